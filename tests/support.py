@@ -12,7 +12,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from milepost.jobs import JOBS
 from milepost.schema import ALL_TABLES
@@ -55,6 +57,13 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
+    """Rows as a DataFrame, by way of Arrow so that reading it needs no Python workers."""
+    schema = StructType.fromDDL(ddl)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def read_rows(folder: str, name: str) -> list[tuple]:
     return [tuple(row.values()) for row in pq.read_table(f"{folder}/{name}.parquet").to_pylist()]
 
