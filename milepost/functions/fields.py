@@ -18,7 +18,7 @@ FORMS = {
     "bigint": "[+-]?[0-9]+",
     "int": "[+-]?[0-9]+",
     "decimal": r"[+-]?[0-9]+(\.[0-9]+)?",
-    "boolean": "(?i)true|false",
+    "boolean": "(?i:true|false)",
     "date": _DATE,
     "timestamp": _DATE + r" [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?",
 }
@@ -28,7 +28,26 @@ _ESCAPES = {r"'\\'": r"'\\\\'", "'|'": r"'\\|'", r"'\n'": r"'\\n'", r"'\r'": r"'
 
 
 def split_line(line: str) -> str:
-    return f"split({line}, '[|]', -1)"
+    """A generator of one row that holds the line's fields.
+
+    As a plain expression, the split would be repeated for every use of a field in a later filter.
+    """
+    return rf"explode(array(split({line}, r'\|', -1)))"
+
+
+def is_well_formed(fields: Sequence[Field], line: str, split: str) -> str:
+    """Whether the line has these fields and none has a ``field_problem``.
+
+    One pattern over the whole line tests everything but whether numbers fit and dates exist.
+    """
+    forms = [rf"[^|\\]{{0,{f.width}}}+ *+" if f.width else _padded_form(f) for f in fields]
+    pattern = r"\|".join(rf"(?:\\N|{form})" for form in forms)
+    fits = [
+        f"({split}[{place}] = {NULL} OR try_cast({split}[{place}] AS {f.spark_type}) IS NOT NULL)"
+        for place, f in enumerate(fields)
+        if not f.width and f.kind != "boolean"
+    ]
+    return rf"if({line} RLIKE r'\A{pattern}\z', {' AND '.join(fits)}, false)"
 
 
 def field_problem(field: Field, raw: str) -> str:
@@ -39,7 +58,7 @@ def field_problem(field: Field, raw: str) -> str:
         # A date in the right form that does not exist is no date; such a number is just too large.
         unfit = "unparseable" if field.kind in ("date", "timestamp") else "out_of_range"
         checks = (
-            rf"WHEN {raw} NOT RLIKE r'\A *({FORMS[field.kind]}) *\z' THEN 'unparseable' "
+            rf"WHEN {raw} NOT RLIKE r'\A{_padded_form(field)}\z' THEN 'unparseable' "
             f"WHEN try_cast({raw} AS {field.spark_type}) IS NULL THEN '{unfit}'"
         )
     return (
@@ -82,6 +101,10 @@ def key_text(fields: Sequence[Field]) -> str:
     return f"concat_ws('|', {', '.join(parts)})"
 
 
+def _padded_form(field: Field) -> str:
+    return f" *+{FORMS[field.kind]} *+"
+
+
 def _six_digit_time(text: str) -> str:
     # Built from the plain cast, because ``date_format`` would apply the session's time zone.
     return f"concat(split_part({text}, '.', 1), '.', rpad(split_part({text}, '.', 2), 6, '0'))"

@@ -9,13 +9,16 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import SECOND, hour_slot
-from milepost.operators.joins import lookup
+from milepost.operators.joins import spread
 from milepost.operators.journeys import legs
-from milepost.sources.scratch import counted, stage
+from milepost.operators.ordering import Ordering
+from milepost.sources.scratch import stage
 from milepost.sources.tables import Data, read_tables
 
 # The limit assumed where a highway has none that is usable. It only sets a scale.
@@ -27,6 +30,10 @@ MIN_LEGS = 5
 # Some cameras record whole seconds, so no travel time is surer than this.
 MIN_SPREAD_SECONDS = 1.0
 
+# Clocks are fitted together in stretches of at most this many neighbouring cameras.
+STRETCH_CAMERAS = 200
+_SEAT = ["highway_num", "stretch", "seat"]
+
 # For normal data: quartiles lie this many deviations apart, and a median varies this much more
 # than a mean.
 _QUARTILE_RANGE = 1.349
@@ -36,30 +43,40 @@ _MEDIAN_VARIANCE = math.pi / 2
 def camera_clock_offsets(spark: SparkSession, data: Data, certainty: float = 3.5) -> DataFrame:
     """Estimate by how many seconds each camera's clock is ahead, and flag those that are off.
 
-    Only differences can be measured, so most clocks are taken to be right. A camera becomes a
-    suspect when it disagrees with its neighbours by over ``certainty`` standard errors and more
-    than any of them does. Its clock is then corrected, which clears the neighbours, and the search
-    is repeated. The offset is null for a camera without traffic in both directions. With a single
-    compared camera, the fault may be that one's.
+    Only differences can be measured, so most clocks are taken to be right, and the suspects are the
+    few whose errors explain the differences, each by over ``certainty`` standard errors. The offset
+    is null for a camera without traffic in both directions. With a single compared camera, the
+    fault may be that one's.
     """
     photos, cameras, highways = read_tables(spark, data, "photos", "cameras", "highways")
-    comparisons = stage(_clock_differences(legs(photos, cameras), highways))
-    corrections = cameras.selectExpr("camera_id", "0D AS correction").limit(0)
-    found = True
-    while found:
-        estimates = stage(_estimates(comparisons, corrections))
-        worst, found = counted(_locally_worst(estimates, comparisons, certainty), keep=stage)
-        corrections = (
-            corrections.union(worst).groupBy("camera_id").agg(F.sum("correction").alias("correction"))
+    along = Ordering(cameras, ["highway_num"], ["mile_marker", "camera_id"])
+    seats = along.numbered(cameras, "place").selectExpr(
+        "camera_id",
+        "highway_num",
+        f"place div {STRETCH_CAMERAS} AS stretch",
+        f"int(place % {STRETCH_CAMERAS}) AS seat",
+    )
+    neighbours = seats.drop("highway_num").toDF("neighbour", "other_stretch", "other_seat")
+    equations = (
+        _clock_differences(legs(photos, cameras), highways)
+        .join(seats, "camera_id")
+        .join(neighbours, "neighbour")
+        .groupBy(*_SEAT, F.expr("if(stretch = other_stretch, other_seat, -1) AS other"))
+        .agg(
+            F.sum("weight").alias("weight"),
+            F.expr("sum(weight * ahead) AS pull"),
+            F.count("*").alias("compared_cameras"),
+            F.sum("legs").alias("leg_count"),
         )
-    return cameras.join(estimates, "camera_id", "left").selectExpr(
+    )
+    return seats.join(_fit_offsets(equations, certainty), _SEAT, "left").selectExpr(
         "camera_id",
         "highway_num",
         "offset AS offset_seconds",
         "error AS standard_error_seconds",
-        "coalesce(neighbours, 0) AS compared_cameras",
-        "coalesce(legs, 0) AS leg_count",
-        f"correction IS NOT NULL AND abs(offset) > {certainty} * error AS is_suspect",
+        "coalesce(compared_cameras, 0) AS compared_cameras",
+        "coalesce(leg_count, 0) AS leg_count",
+        "coalesce(is_suspect, false) AS is_suspect",
     )
 
 
@@ -111,33 +128,45 @@ def _clock_differences(driven: DataFrame, highways: DataFrame) -> DataFrame:
     )
 
 
-def _estimates(comparisons: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Each camera's ``offset`` given its neighbours' corrections, and its ``discord`` with them."""
-    return (
-        comparisons.join(corrections.toDF("neighbour", "known"), "neighbour", "left")
-        .groupBy("camera_id")
-        .agg(
-            F.expr("sum(weight * (ahead + coalesce(known, 0))) / sum(weight) AS offset"),
-            F.expr("1 / sqrt(sum(weight)) AS error"),
-            F.count("*").alias("neighbours"),
-            F.sum("legs").alias("legs"),
-        )
-        .join(corrections, "camera_id", "left")
-        .withColumn("uncorrected", F.expr("offset - coalesce(correction, 0)"))
-        .withColumn("discord", F.expr("abs(uncorrected) / error"))
-    )
+def _fit_offsets(equations: DataFrame, certainty: float) -> DataFrame:
+    """Stepwise weighted least squares within each stretch, cameras outside it counting as right.
 
+    The camera whose error would explain the most becomes a suspect, and a suspect that the others
+    have made unnecessary is cleared again.
+    """
 
-def _locally_worst(estimates: DataFrame, comparisons: DataFrame, certainty: float) -> DataFrame:
-    """Further corrections, never for two neighbours at once, so each lowers the total misfit."""
-    discordant = estimates.where(F.col("discord") > certainty)
-    rivals = (
-        comparisons.join(discordant.selectExpr("camera_id AS neighbour", "discord"), "neighbour")
-        .groupBy("camera_id")
-        .agg(F.expr("max(struct(discord, neighbour AS camera_id)) AS rival"))
-    )
-    return (
-        lookup(discordant, rivals, ["camera_id"])
-        .where("rival IS NULL OR struct(discord, camera_id) > rival")
-        .selectExpr("camera_id", "uncorrected AS correction")
+    # Nested so that it travels with the task, and executors need not have this package.
+    def fit(rows: pa.Table) -> pa.Table:
+        column = {name: rows[name].to_numpy() for name in rows.column_names}
+        seats, first_rows, own = np.unique(column["seat"], return_index=True, return_inverse=True)
+        weight, pull = np.bincount(own, column["weight"]), np.bincount(own, column["pull"])
+        normal, inside = np.diag(weight), column["other"] >= 0
+        normal[own[inside], seats.searchsorted(column["other"][inside])] = -column["weight"][inside]
+
+        suspect = np.zeros(len(seats), bool)
+        while True:
+            covariance = np.linalg.inv(normal[suspect][:, suspect])
+            absorbed = normal[:, suspect] @ covariance
+            precision = weight - (absorbed * normal[:, suspect]).sum(axis=1)
+            # The last trusted camera among suspects is what they are measured against.
+            precision = np.where(precision > 1e-9 * weight, precision, weight)
+            offset, error = (pull - absorbed @ pull[suspect]) / precision, precision**-0.5
+            offset[suspect], error[suspect] = covariance @ pull[suspect], np.diag(covariance) ** 0.5
+
+            excess = (np.abs(offset) / error - certainty) * np.where(suspect, -1, 1)
+            if excess.max() <= 1e-6:
+                break
+            suspect[excess.argmax()] ^= True
+
+        found = {name: column[name][first_rows] for name in _SEAT}
+        for name in ("compared_cameras", "leg_count"):
+            found[name] = np.bincount(own, column[name]).astype(np.int64)
+        return pa.table(found | {"offset": offset, "error": error, "is_suspect": suspect})
+
+    stretch = ["highway_num", "stretch"]
+    stretches = spread(equations, *stretch).groupBy(*stretch)
+    return stretches.applyInArrow(
+        fit,
+        "highway_num bigint, stretch bigint, seat int, compared_cameras bigint, leg_count bigint, "
+        "offset double, error double, is_suspect boolean",
     )

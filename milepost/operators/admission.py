@@ -71,22 +71,27 @@ def block_statuses(blocks: DataFrame, keyed: DataFrame) -> DataFrame:
     against a guess of that, and again against the outcome, until nothing changes. Each pass
     settles at least one more link of every chain of dependent blocks.
     """
-    holdings = stage(keyed.groupBy(*BLOCK, "row_key", "flaw").count())
-    flaws = holdings.groupBy(*BLOCK).agg(
-        F.expr("bool_or(flaw = 'malformed') AS is_malformed"),
-        F.expr("bool_or(flaw = 'null_key' OR count > 1) AS has_bad_key"),
+    mentions = stage(
+        keyed.selectExpr(*BLOCK, "flaw", "posexplode(array_prepend(parent_keys, row_key))")
+        .groupBy(*BLOCK, "flaw", F.col("col").alias("key"), F.expr("pos = 0 AS is_held"))
+        .count()
+    )
+    flaws = (
+        mentions.where("flaw IS NOT NULL OR (is_held AND count > 1)")
+        .groupBy(*BLOCK)
+        .agg(F.expr("bool_or(flaw <=> 'malformed') AS is_malformed"))
     )
     own_fault = (
         F.when(~F.col("table_name").isin(*DATABASE), "unknown_table")
         .when(F.col("is_malformed"), "malformed")
-        .when(F.col("has_bad_key"), "bad_key")
+        .when(~F.col("is_malformed"), "bad_key")
     )
     judged = stage(
         blocks.join(flaws, BLOCK, "left")
         .select(*blocks.columns, own_fault.alias("own_fault"))
         .withColumn("status", F.coalesce("own_fault", F.lit("loaded")))
     )
-    ties = stage(_ties_between_blocks(holdings, keyed))
+    ties = stage(_ties_between_blocks(mentions.where("flaw IS NULL")))
     changed = True
     while changed:
         status = F.coalesce("own_fault", "fault", F.lit("loaded"))
@@ -119,24 +124,21 @@ def _with_keys(lines: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def _ties_between_blocks(holdings: DataFrame, keyed: DataFrame) -> DataFrame:
-    """The keys that each block holds (``is_held``) or needs, where another block could matter.
+def _ties_between_blocks(mentions: DataFrame) -> DataFrame:
+    """Reduce the keys that each block holds or needs to the few that tie it to other blocks.
 
-    A key that one block holds and none needs is left out, as nearly every photo's is.
+    A key that one block holds and none needs is left out, as nearly every photo's is. Keys that the
+    same one or two blocks hold, or none, share their fate and become a single ``tie``.
     """
-    held = holdings.where("flaw IS NULL").selectExpr(*BLOCK, "row_key", "true AS is_held")
-    needed = (
-        keyed.where("flaw IS NULL")
-        .selectExpr(*BLOCK, "explode(parent_keys) AS row_key", "false AS is_held")
-        .distinct()
-    )
-    mentions = held.union(needed)
-    shared = (
-        mentions.groupBy("dump_id", "row_key")
-        .agg(F.expr("count(*) > 1 OR NOT bool_and(is_held) AS matters"))
+    holder = "if(is_held, start_line, NULL)"
+    tie = f"if(count({holder}) > 2, key, concat_ws(' ', min({holder}), max({holder})))"
+    ties = (
+        mentions.groupBy("dump_id", "key")
+        .agg(F.expr(f"{tie} AS tie"), F.expr("count(*) > 1 OR NOT bool_and(is_held) AS matters"))
         .where("matters")
     )
-    return lookup(mentions, shared, ["dump_id", "row_key"], "left_semi")
+    tied = lookup(mentions, ties, ["dump_id", "key"], "inner")
+    return tied.select(*BLOCK, "tie", "is_held").distinct()
 
 
 def _faults_given(judged: DataFrame, ties: DataFrame) -> DataFrame:
@@ -144,7 +146,7 @@ def _faults_given(judged: DataFrame, ties: DataFrame) -> DataFrame:
     first_holders = (
         ties.where("is_held")
         .join(judged.where("status = 'loaded'"), BLOCK, "left_semi")
-        .groupBy("dump_id", "row_key")
+        .groupBy("dump_id", "tie")
         .agg(F.min("start_line").alias("loaded_at"))
     )
     fault = """CASE
@@ -152,7 +154,7 @@ def _faults_given(judged: DataFrame, ties: DataFrame) -> DataFrame:
         WHEN bool_or(NOT is_held AND NOT is_stored) THEN 'orphan'
     END"""
     return (
-        lookup(ties, first_holders, ["dump_id", "row_key"])
+        lookup(ties, first_holders, ["dump_id", "tie"])
         .withColumn("is_stored", F.expr("coalesce(loaded_at < start_line, false)"))
         .groupBy(*BLOCK)
         .agg(F.expr(fault).alias("fault"))

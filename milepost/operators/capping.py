@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.operators.joins import lookup
+from milepost.operators.joins import lookup, spread
 from milepost.operators.ordering import Ordering
 from milepost.schema import OWNER
 from milepost.settings import PAGE_FINES
@@ -88,7 +88,7 @@ class FineLadder:
 
 def capped_fine_total(owners: DataFrame, caps: DataFrame) -> DataFrame:
     """The ``total_fines`` for each distinct ``max_fine_total``: -1 below 1, and 0 for null."""
-    walked = FineLadder(owners).walk(caps.select("max_fine_total").distinct())
+    walked = FineLadder(owners).walk(spread(caps.select("max_fine_total").distinct()))
     return walked.selectExpr(
         "max_fine_total", f"{_answer_sql('max_fine_total', 'total_fines')} AS total_fines"
     )

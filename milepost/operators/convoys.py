@@ -1,9 +1,10 @@
 """Vehicles that pass several cameras together.
 
-At a very busy camera everyone passes close to many strangers, and those chance meetings grow with
-the square of its traffic. They need not be listed. Two vehicles that meet at ``n`` cameras also
-meet at one that is not among the ``n - 1`` busiest of either. So candidates are sought only at each
-vehicle's quieter cameras, and just the candidates are then followed through all their photos.
+At most cameras few photos lie within seconds of each other, and those meetings are simply listed.
+At a busy camera everyone passes close to strangers, and such chance meetings grow with the square
+of its traffic. They need not be listed. Two vehicles that meet at ``n`` cameras also meet at one
+that is not among the ``n - 1`` busiest of either. So candidates are sought without each vehicle's
+busiest cameras, and only the candidates are then followed through the busy ones.
 """
 
 from __future__ import annotations
@@ -13,21 +14,49 @@ from pyspark.sql import functions as F
 
 from milepost.functions.clock import to_micros
 from milepost.functions.plates import plate_is_read
-from milepost.operators.cameras import photo_counts
-from milepost.operators.joins import lookup
+from milepost.operators.joins import dimension, lookup
 from milepost.operators.pairing import in_time_slices, with_partners
-from milepost.schema import PLATE_FIRST, VEHICLE
-from milepost.sources.scratch import stage
+from milepost.schema import VEHICLE
+from milepost.sources.scratch import counted, stage
+
+# A camera is busy if its photos are, on average, closer together than this many meeting windows.
+_BUSY_SPACING = 1
+
+# Photos are matched within slots of this many meeting windows.
+_WINDOWS_PER_SLOT = 16
 
 
 def convoy_pairs(photos: DataFrame, within_micros: int, min_cameras: int) -> DataFrame:
     """Pairs of vehicles photographed at most ``within_micros`` apart at ``min_cameras`` or more."""
-    readable = photos.where(plate_is_read()).withColumn("micros", to_micros("photo_timestamp"))
-    candidates = stage(_candidates(_quieter_photos(readable, min_cameras), within_micros))
-    own, other = F.struct(*VEHICLE), F.col("other")
+    passes = photos.where(plate_is_read()).select(
+        "camera_id",
+        to_micros("photo_timestamp").alias("micros"),
+        F.struct(*VEHICLE).alias("vehicle"),
+    )
+    busy, busy_count = counted(
+        photos.groupBy("camera_id")
+        .agg(
+            F.count("*").alias("load"),
+            F.min("photo_timestamp").alias("first"),
+            F.max("photo_timestamp").alias("last"),
+        )
+        .where(
+            to_micros("last") - to_micros("first")
+            < (F.col("load") - 1) * _BUSY_SPACING * within_micros
+        )
+        .select("camera_id", "load")
+    )
+    if busy_count:
+        busy = dimension(busy)
+        meetings = stage(_meetings(passes.join(busy, "camera_id", "left_anti"), within_micros))
+        crowd = stage(passes.join(busy, "camera_id"))
+        leads = _meetings(_without_busiest(crowd, min_cameras - 1), within_micros)
+        candidates = meetings.union(leads).select("a", "b").distinct()
+        meetings = meetings.union(_meetings_of(candidates, crowd, within_micros))
+    else:
+        meetings = _meetings(passes, within_micros)
     return (
-        _meetings(candidates, readable, within_micros)
-        .groupBy(F.least(own, other).alias("a"), F.greatest(own, other).alias("b"))
+        meetings.groupBy("a", "b")
         .agg(F.count("*").alias("meetings"), F.count_distinct("camera_id").alias("camera_count"))
         .where(F.col("camera_count") >= min_cameras)
         .select("a.*", "b.*", "meetings", "camera_count")
@@ -35,53 +64,54 @@ def convoy_pairs(photos: DataFrame, within_micros: int, min_cameras: int) -> Dat
     )
 
 
-def _quieter_photos(readable: DataFrame, min_cameras: int) -> DataFrame:
-    """Each vehicle's photos without its ``min_cameras - 1`` busiest cameras, and its photo total."""
-    loads = stage(photo_counts(readable))
-    loaded = readable.join(loads, "camera_id")
-    visits = loaded.groupBy(*PLATE_FIRST, "photo_count", "camera_id").count()
-    totals = visits.groupBy(*PLATE_FIRST).agg(F.sum("count").alias("own_photos"))
-    load = F.struct("photo_count", "camera_id")
-    busiest_first = Window.partitionBy(*PLATE_FIRST).orderBy(
-        F.desc("photo_count"), F.desc("camera_id")
-    )
-    ceilings = (
-        visits.withColumn("place", F.row_number().over(busiest_first))
-        .where(F.col("place") == min_cameras)
-        .select(*VEHICLE, load.alias("ceiling"))
-        .join(totals, PLATE_FIRST)
-    )
-    quieter = lookup(loaded, ceilings, PLATE_FIRST, "inner").where(load <= F.col("ceiling"))
-    return stage(quieter.select("camera_id", "micros", "own_photos", *VEHICLE))
-
-
-def _candidates(photos: DataFrame, within_micros: int) -> DataFrame:
-    """Vehicles that met, as the ``other`` with fewer photos and the ``busier`` one."""
-    sliced = in_time_slices(photos, F.lit(within_micros)).withColumn(
-        "who", F.struct("own_photos", F.struct(*VEHICLE).alias("vehicle"))
-    )
+def _meetings(passes: DataFrame, within_micros: int) -> DataFrame:
+    """Every meeting among these photos: the lower vehicle ``a``, the other ``b``, the camera."""
+    sliced = in_time_slices(passes, F.lit(within_micros))
     return (
-        with_partners(sliced, ["slice", "camera_id"], ["micros"], ["micros", "who"])
-        .where(f"is_home AND micros - partner.micros BETWEEN 0 AND {within_micros}")
-        .where("who != partner.who")
+        with_partners(sliced, ["slice", "camera_id"], ["micros"], ["micros", "vehicle"])
+        .where(f"is_home AND micros - partner.micros BETWEEN 1 AND {within_micros}")
+        .where("vehicle != partner.vehicle")
         .selectExpr(
-            "least(who, partner.who).vehicle AS other",
-            "greatest(who, partner.who).vehicle AS busier",
+            "least(vehicle, partner.vehicle) AS a",
+            "greatest(vehicle, partner.vehicle) AS b",
+            "camera_id",
         )
+    )
+
+
+def _without_busiest(crowd: DataFrame, cameras: int) -> DataFrame:
+    busiest_first = Window.partitionBy("vehicle").orderBy(F.desc("load"), "camera_id")
+    busiest = (
+        crowd.select("vehicle", "camera_id", "load")
         .distinct()
+        .withColumn("place", F.row_number().over(busiest_first))
+        .where(F.col("place") <= cameras)
     )
+    return lookup(crowd, busiest, ["vehicle", "camera_id"], "left_anti")
 
 
-def _meetings(candidates: DataFrame, readable: DataFrame, within_micros: int) -> DataFrame:
-    """All meetings of the candidates. Only the photos of the less seen vehicle are repeated."""
-    width = 16 * within_micros + 1
-    near = f"sequence((micros - {within_micros}) div {width}, (micros + {within_micros}) div {width})"
+def _meetings_of(candidates: DataFrame, crowd: DataFrame, within_micros: int) -> DataFrame:
+    """The candidates' meetings, looked up from the photos of whichever of the two has fewer."""
+    seen = crowd.groupBy("vehicle").count()
+    for side in "ab":
+        candidates = lookup(candidates, seen.toDF(side, f"{side}_photos"), [side], "inner")
+    width = _WINDOWS_PER_SLOT * within_micros
+    slots = [f"(micros + {shift}) div {width}" for shift in (-within_micros, within_micros)]
     wanted = (
-        candidates.select("other.*", "other", "busier")
-        .join(readable, VEHICLE)
-        .selectExpr("other", "busier.*", "camera_id", "micros AS met", f"explode({near}) AS slot")
+        candidates.withColumn("vehicle", F.expr("if(a_photos <= b_photos, a, b)"))
+        .join(crowd, "vehicle")
+        .selectExpr(
+            "a",
+            "b",
+            "camera_id",
+            "if(vehicle = a, b, a) AS vehicle",
+            "micros AS met",
+            f"explode(sequence({', '.join(slots)})) AS slot",
+        )
     )
-    slotted = readable.withColumn("slot", F.expr(f"micros div {width}"))
-    return wanted.join(slotted, ["slot", "camera_id", *VEHICLE]).where(
-        f"abs(micros - met) <= {within_micros}"
+    slotted = crowd.withColumn("slot", F.expr(f"micros div {width}"))
+    return (
+        wanted.join(slotted, ["slot", "camera_id", "vehicle"])
+        .where(f"abs(micros - met) <= {within_micros}")
+        .select("a", "b", "camera_id")
     )

@@ -18,7 +18,7 @@ def violations_with_owner(
     violations: DataFrame, vehicles: DataFrame, owners: DataFrame, keep_ownerless: bool = False
 ) -> DataFrame:
     """Add the owner of each row's vehicle, if the vehicle is registered to a known owner."""
-    owned = vehicles.select(*VEHICLE, *OWNER).join(owners.select(*OWNER), OWNER)
+    owned = vehicles.select(*VEHICLE, *OWNER).join(owners, OWNER, "left_semi")
     joined = violations.join(owned, VEHICLE, "left" if keep_ownerless else "inner")
     return joined.select(*violations.columns, *OWNER)
 

@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.settings import BROADCAST_ROWS
+from milepost.sources.scratch import counted
+
 _LANES = 64
 
 
@@ -16,6 +19,16 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def dimension(table: DataFrame) -> DataFrame:
+    """Compute a derived table of short rows now, and mark it for broadcast if it proves small.
+
+    Spark's estimates for joins and aggregates are far too high, so it would shuffle the large side
+    before learning better. A table over the limit is left to an ordinary shuffled join.
+    """
+    table, row_count = counted(table)
+    return F.broadcast(table) if row_count <= BROADCAST_ROWS.get(table.sparkSession) else table
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows in which one key may dominate to an aggregate with one row per key.
 
@@ -25,6 +38,14 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return rows.join(table.hint("rebalance"), list(key), how)
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal rows over all tasks ahead of work that is heavy for their size.
+
+    Left alone, adaptive execution would judge by their bytes and give them to one task.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def with_match_flag(rows: DataFrame, table: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     """Add a boolean column that says whether ``table``, unique in ``key``, has the row's key."""
     present = table.select(*key, F.lit(True).alias(flag))
@@ -38,7 +59,7 @@ def combinations(few: DataFrame, many: DataFrame) -> DataFrame:
     """
     dealt = many.withColumn("_lane", F.pmod(F.hash(*many.columns), F.lit(_LANES)))
     copied = few.withColumn("_lane", F.expr(f"explode(sequence(0, {_LANES - 1}))"))
-    return copied.join(dealt.hint("merge"), "_lane").drop("_lane")
+    return copied.join(spread(dealt, "_lane").hint("merge"), "_lane").drop("_lane")
 
 
 def with_zero_rows(counts: DataFrame, always: DataFrame, key: Sequence[str]) -> DataFrame:

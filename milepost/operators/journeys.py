@@ -61,7 +61,7 @@ def legs(photos: DataFrame, cameras: DataFrame) -> DataFrame:
 
 
 def trips(photos: DataFrame, cameras: DataFrame | None = None) -> DataFrame:
-    """Each vehicle's runs of photos without a stop, numbered, with their ``first`` and ``last``.
+    """Each vehicle's runs of photos without a stop, numbered, with their first and last photo.
 
     With ``cameras``, ``tenths`` is the distance between consecutive photos on the same highway.
     """
@@ -73,17 +73,17 @@ def trips(photos: DataFrame, cameras: DataFrame | None = None) -> DataFrame:
         is_along = f"highway_num = from_highway_num AND gap <= {LONGEST_GAP}"
         covered = f"if({is_along}, abs(position - from_position), NULL)"
         distance = [F.expr(f"coalesce(sum({covered}), 0) AS tenths")]
-    starts_trip = F.expr(f"if(gap <= {LONGEST_GAP}, 0, 1)")
-    photo = F.struct("micros", "camera_id")
-    return (
-        timeline.ordering.running(steps, trip_no=(F.sum, starts_trip))
-        .groupBy(*PLATE_FIRST, "trip_no")
-        .agg(
-            F.min(photo).alias("first"),
-            F.max(photo).alias("last"),
-            F.count("*").alias("photo_count"),
-            *distance,
-        )
+    starts_trip = F.expr(f"coalesce(gap > {LONGEST_GAP}, true)")
+    numbered = timeline.ordering.running(
+        steps, trip_no=(F.sum, starts_trip.cast("int")), place=(F.sum, F.lit(1))
+    )
+    return numbered.groupBy(*PLATE_FIRST, "trip_no").agg(
+        F.min("micros").alias("first_micros"),
+        F.max("micros").alias("last_micros"),
+        F.min_by("camera_id", "place").alias("first_camera_id"),
+        F.max_by("camera_id", "place").alias("last_camera_id"),
+        F.count("*").alias("photo_count"),
+        *distance,
     )
 
 

@@ -131,7 +131,8 @@ class Ordering:
         return self.running(rows, **{name: (F.sum, F.lit(1))})
 
     def _window(self) -> WindowSpec:
-        chunk = [self._chunk] if self.splits_keys else []
+        # With the flag among these, a filter for cut keys passes through the window to the scan.
+        chunk = [self._is_cut, self._chunk] if self.splits_keys else []
         return Window.partitionBy(*self.keys, *chunk).orderBy(*self.order)
 
     def _find_cuts(self, rows: DataFrame, row_count: int) -> tuple[DataFrame | None, int | None]:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.operators.joins import lookup, union_all
+from milepost.operators.joins import lookup, spread, union_all
 from milepost.operators.ordering import Ordering
 
 _NUMBERS_PER_ROW = 16_384
@@ -21,14 +21,8 @@ def with_each_number(rows: DataFrame, name: str, first: Column, last: Column) ->
     """Repeat each row for the numbers ``first`` to ``last``, spreading long runs over tasks."""
     starts = F.sequence(first, last, F.lit(_NUMBERS_PER_ROW).cast("bigint"))
     run = F.sequence("_start", F.least(F.col("_start") + _NUMBERS_PER_ROW - 1, last))
-    spark = rows.sparkSession
-    return (
-        rows.where(first <= last)
-        .withColumn("_start", F.explode(starts))
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
-        .withColumn(name, F.explode(run))
-        .drop("_start")
-    )
+    pieces = spread(rows.where(first <= last).withColumn("_start", F.explode(starts)))
+    return pieces.withColumn(name, F.explode(run)).drop("_start")
 
 
 def count_in_ranges(moments: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:

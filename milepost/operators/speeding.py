@@ -27,7 +27,7 @@ from milepost.functions.speed import (
     to_miles,
     to_tenths,
 )
-from milepost.operators.joins import lookup
+from milepost.operators.joins import dimension, lookup
 from milepost.operators.pairing import crowded_groups, in_time_slices, match_in_cells
 from milepost.operators.ranges import (
     count_in_ranges,
@@ -78,7 +78,7 @@ def sliced_sightings(photos: DataFrame, cameras: DataFrame, highways: DataFrame)
     """The readable photos of enforcing cameras, in time slices that suit their highway."""
     sightings = (
         photos.where(plate_is_read())
-        .join(enforcing_cameras(cameras, highways), "camera_id")
+        .join(dimension(enforcing_cameras(cameras, highways)), "camera_id")
         .withColumn("micros", to_micros("photo_timestamp"))
     )
     return in_time_slices(sightings, F.col("reach"))

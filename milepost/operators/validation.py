@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.fields import field_problem, key_text, split_line
+from milepost.functions.fields import field_problem, is_well_formed, key_text, split_line
 from milepost.operators.joins import union_all
 from milepost.schema import DATABASE, ForeignKey, Table
 
@@ -20,7 +20,7 @@ def check_column_types(lines: DataFrame) -> DataFrame:
     """The invalid fields in data lines of the seven tables, given ``table_name`` and ``line_text``.
 
     A line with the wrong number of fields is reported once, as column ``*``. All tables are checked
-    in one pass: each field looks up its column and is then tested by that column's kind.
+    in one pass. Only malformed lines are taken apart, each field being tested by its column's kind.
     """
     rules = {
         (field.kind, field.width): field for table in DATABASE.values() for field in table.fields
@@ -40,10 +40,14 @@ def check_column_types(lines: DataFrame) -> DataFrame:
         f"WHEN {rule_numbers[rule]} THEN {field_problem(field, 'raw_value')}"
         for rule, field in rules.items()
     )
+    is_fine = " ".join(
+        f"WHEN '{name}' THEN {is_well_formed(table.fields, 'line_text', 'fields')}"
+        for name, table in DATABASE.items()
+    )
     kept = lines.drop("line_text").columns
     return (
-        lines.where(F.col("table_name").isin(*DATABASE))
-        .withColumn("fields", F.expr(split_line("line_text")))
+        lines.withColumn("fields", F.expr(split_line("line_text")))
+        .where(f"NOT CASE table_name {is_fine} ELSE true END")
         .withColumn("fits", F.expr(f"size(fields) = size({names})"))
         .selectExpr("*", "posexplode(if(fits, fields, array(line_text))) AS (place, raw_value)")
         .withColumn("rule", F.expr(f"if(fits, {numbers}[place], -1)"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -80,7 +83,7 @@ def camera_outages(spark: SparkSession, data: Data, min_other_photos: int = 100)
             "first - 1 AS to_micros",
         )
     )
-    neighbours = cameras.join(silences.select("highway_num").distinct(), "highway_num")
+    neighbours = cameras.join(silences.select("highway_num").distinct(), "highway_num", "left_semi")
     return (
         count_in_ranges(timed.join(neighbours, "camera_id"), silences, ["highway_num"])
         .where(F.col("matches") >= min_other_photos)
@@ -177,10 +180,12 @@ def camera_repair_plan(spark: SparkSession, data: Data, repairs: int = 10) -> Da
     at_broken = seen.where("NOT is_camera_working").select("camera_id", *VEHICLE).distinct()
     uncovered = lookup(at_broken, covered, VEHICLE, "left_anti")
 
-    plan, total = [], 0
-    for camera_id, added in greedy_cover(uncovered, "camera_id", VEHICLE, repairs):
-        total += added
-        plan.append((len(plan) + 1, camera_id, added, total))
-    return spark.createDataFrame(
-        plan, "pick_no int, camera_id bigint, vehicles_added bigint, total_added bigint"
-    )
+    picks = greedy_cover(uncovered, "camera_id", VEHICLE, repairs)
+    added = [gain for _, gain in picks]
+    plan = {
+        "pick_no": pa.array(range(1, len(picks) + 1), pa.int32()),
+        "camera_id": pa.array([camera_id for camera_id, _ in picks], pa.int64()),
+        "vehicles_added": pa.array(added, pa.int64()),
+        "total_added": pa.array(accumulate(added), pa.int64()),
+    }
+    return spark.createDataFrame(pa.table(plan))

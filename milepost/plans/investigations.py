@@ -9,7 +9,7 @@ from milepost.functions.clock import SECOND
 from milepost.functions.plates import plate_is_read
 from milepost.operators import convoys
 from milepost.operators.graphs import connected_components
-from milepost.operators.joins import lookup, union_all
+from milepost.operators.joins import dimension, lookup, union_all
 from milepost.schema import OWNER, VEHICLE
 from milepost.sources.scratch import stage
 from milepost.sources.tables import Data, read_table, read_tables
@@ -21,8 +21,9 @@ def expired_license_sightings(spark: SparkSession, data: Data) -> DataFrame:
     photo_date = F.col("photo_timestamp").cast("date")
     # Most licences outlast the last photo. Leaving them out keeps the join with the photos small.
     lapsed = owners.where(F.col("expiration_date") < photos.agg(F.max(photo_date)).scalar())
+    suspects = vehicles.join(lapsed, OWNER).select(*VEHICLE, *OWNER, "expiration_date")
     return (
-        photos.join(vehicles.join(lapsed, OWNER), VEHICLE)
+        photos.join(dimension(suspects), VEHICLE)
         .where(photo_date > F.col("expiration_date"))
         .groupBy(*OWNER, "expiration_date")
         .agg(
@@ -61,13 +62,15 @@ def match_misread_plates(spark: SparkSession, data: Data) -> DataFrame:
     )
     pattern = ["rest", "cut", "vehicle_state"]
     most_seen_first = F.struct((-F.col("photo_count")).alias("rank"), plate.alias("plate"))
+    unknown = patterns.where("NOT is_registered")
     registered = (
         patterns.where("is_registered")
+        .join(dimension(unknown.select(*pattern).distinct()), pattern, "left_semi")
         .groupBy(*pattern)
         .agg(F.count("*").alias("candidates"), F.min(most_seen_first).alias("best"))
     )
     return (
-        lookup(patterns.where("NOT is_registered"), registered, pattern)
+        lookup(unknown, registered, pattern)
         .groupBy(*VEHICLE, "photo_count")
         .agg(
             F.expr("coalesce(sum(candidates), 0) AS candidate_count"),

@@ -64,10 +64,14 @@ def load_dumps_strict(spark: SparkSession, data: Data, output: Output = None) ->
     The loaded rows are published as seven typed tables, marked with their ``dump_id``.
     """
     lines = stage_by_table(read_dumps(spark, data))
-    keyed = stage(keyed_lines(parsed_tables(lines)), partition_by="target")
-    blocks = block_statuses(block_index(lines).drop("end_line"), keyed)
-    loaded = keyed.join(blocks.where("status = 'loaded'"), BLOCK, "left_semi")
-    Snapshots(spark, output).publish(_typed_tables(loaded, "dump_id"))
+    parsed = parsed_tables(lines)
+    blocks = block_statuses(block_index(lines).drop("end_line"), keyed_lines(parsed))
+    loaded = blocks.where("status = 'loaded'")
+    tables = {
+        name: rows.join(loaded, BLOCK, "left_semi").select("dump_id", *DATABASE[name].columns)
+        for name, rows in parsed.items()
+    }
+    Snapshots(spark, output).publish(tables)
     return blocks.withColumn("rows_loaded", F.expr("if(status = 'loaded', line_count, 0)"))
 
 
@@ -83,7 +87,10 @@ def load_dumps_with_quarantine(spark: SparkSession, data: Data, output: Output =
     verdicts = union_all([judged, unknown.withColumn("verdict", F.lit("unknown_table"))]).select(
         *LINE, "table_name", "verdict", "line_text"
     )
-    tables = _typed_tables(judged.where("verdict = 'loaded'"))
+    tables = {
+        name: judged.where(f"target = '{name}' AND verdict = 'loaded'").select(*table.columns)
+        for name, table in DATABASE.items()
+    }
     Snapshots(spark, output).publish(tables | {"quarantine": verdicts.where("verdict != 'loaded'")})
     return verdicts.drop("line_text")
 
@@ -110,13 +117,6 @@ def _write_table_folders(lines: DataFrame, folder: str) -> None:
     side_by_side(lines.sparkSession, write, DATABASE)
 
 
-def _typed_tables(keyed: DataFrame, *extra_columns: str) -> dict[str, DataFrame]:
-    return {
-        name: keyed.where(F.col("target") == name).select(*extra_columns, *table.columns)
-        for name, table in DATABASE.items()
-    }
-
-
 def _column_profile(rows: DataFrame, name: str) -> DataFrame:
     columns = ", ".join(
         f"named_struct('column_name', '{column}', 'column_position', {position}, "

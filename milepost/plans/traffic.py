@@ -13,7 +13,7 @@ from milepost.operators.journeys import LONGEST_GAP, Timeline, legs, trips
 from milepost.operators.ordering import Ordering
 from milepost.operators.roads import highway_links
 from milepost.operators.sightings import highway_photos
-from milepost.schema import VEHICLE
+from milepost.schema import PLATE_FIRST, VEHICLE
 from milepost.sources.scratch import counted, stage
 from milepost.sources.tables import Data, read_table, read_tables
 
@@ -23,10 +23,10 @@ def vehicle_trips(spark: SparkSession, data: Data) -> DataFrame:
     return trips(*read_tables(spark, data, "photos", "cameras")).select(
         *VEHICLE,
         F.col("trip_no").cast("int"),
-        from_micros(F.col("first.micros")).alias("start_time"),
-        from_micros(F.col("last.micros")).alias("end_time"),
-        F.col("first.camera_id").alias("first_camera_id"),
-        F.col("last.camera_id").alias("last_camera_id"),
+        from_micros(F.col("first_micros")).alias("start_time"),
+        from_micros(F.col("last_micros")).alias("end_time"),
+        "first_camera_id",
+        "last_camera_id",
         "photo_count",
         to_miles(F.col("tenths"), precision=18).alias("observed_miles"),
     )
@@ -38,13 +38,13 @@ def origin_destination_matrix(spark: SparkSession, data: Data) -> DataFrame:
         trips(read_table(spark, data, "photos"))
         .where("photo_count > 1")
         .groupBy(
-            F.col("first.camera_id").alias("origin_camera_id"),
-            F.col("last.camera_id").alias("destination_camera_id"),
+            F.col("first_camera_id").alias("origin_camera_id"),
+            F.col("last_camera_id").alias("destination_camera_id"),
         )
         .agg(
             F.count("*").alias("trip_count"),
             F.count_distinct(*VEHICLE).alias("vehicle_count"),
-            (F.avg(F.expr("last.micros - first.micros")) / SECOND).alias("mean_seconds"),
+            (F.avg(F.expr("last_micros - first_micros")) / SECOND).alias("mean_seconds"),
         )
     )
 
@@ -97,19 +97,40 @@ def frequent_camera_routes(
 
 
 def traffic_rollup(spark: SparkSession, data: Data) -> DataFrame:
-    """Count photos, unread plates and distinct vehicles per camera and day, with all roll-ups."""
+    """Count photos, unread plates and distinct vehicles per camera and day, with all roll-ups.
+
+    Counting distinct vehicles level by level would shuffle the photos four times. Instead each
+    vehicle's photos are sorted by highway, camera and time once, and a photo counts as a vehicle at
+    every level at which it differs from the one before. Such counts add up.
+    """
+    photos, cameras = read_tables(spark, data, "photos", "cameras")
     levels = ["highway_num", "camera_id", "photo_date"]
-    grain = F.get(F.lit(["day", "camera", "highway", "all"]), F.bit_count(F.grouping_id()))
-    rollup = (
-        highway_photos(*read_tables(spark, data, "photos", "cameras"))
-        .rollup(*levels)
+    grains = ["all", "highway", "camera", "day"]
+    located = highway_photos(photos, cameras)
+    by_place = Ordering(located, PLATE_FIRST, [*levels[:2], "photo_timestamp"], photos.count())
+    new_from_depth = """CASE
+        WHEN highway_num_before IS NULL THEN 0
+        WHEN highway_num != highway_num_before THEN 1
+        WHEN camera_id != camera_id_before THEN 2
+        WHEN photo_date != photo_date_before THEN 3
+    END"""
+    days = (
+        by_place.previous(located, **{f"{level}_before": level for level in levels})
+        .withColumn("new_from", F.when(plate_is_read(), F.expr(new_from_depth)))
+        .groupBy(*levels)
         .agg(
-            grain.alias("grain"),
-            F.count("*").alias("photo_count"),
-            F.count_if(~plate_is_read()).alias("unread_count"),
-            F.count_distinct(*VEHICLE).alias("vehicle_count"),
+            F.count("*").alias("photos"),
+            F.count_if(~plate_is_read()).alias("unread"),
+            *(F.expr(f"count_if(new_from <= {n}) AS new_in_{g}") for n, g in enumerate(grains)),
         )
     )
+    depth = len(levels) - F.bit_count(F.grouping_id())
+    rollup = days.rollup(*levels).agg(
+        F.lit(grains)[depth].alias("grain"),
+        F.sum("photos").alias("photo_count"),
+        F.sum("unread").alias("unread_count"),
+        F.array(*(F.sum(f"new_in_{grain}") for grain in grains))[depth].alias("vehicle_count"),
+    )
     return with_zero_rows(rollup, spark.sql("SELECT 'all' AS grain"), ["grain", *levels])
 
 

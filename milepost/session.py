@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,9 @@ RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skip the two sorts of a join whose smaller side is measured to fit in memory.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Iterative jobs and streams repeat their plans; let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -18,6 +22,13 @@ RECOMMENDED_CONFIG = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# On one machine tables are small, so they are cut finer to keep all cores busy.
+LOCAL_CONFIG = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
+}
+
 
 def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
@@ -26,4 +37,6 @@ def build_session(
     builder = SparkSession.builder.appName("milepost")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_CONFIG, **(config or {})}).getOrCreate()
+    if master and master.startswith("local"):
+        builder = builder.config(map=LOCAL_CONFIG)
+    return builder.config(map=RECOMMENDED_CONFIG | dict(config or {})).getOrCreate()

@@ -30,3 +30,6 @@ PAGE_FINES = Setting("spark.milepost.pageFines", 65_536)
 
 # Edges of a graph that one task holds in memory.
 BLOCK_EDGES = Setting("spark.milepost.blockEdges", 200_000)
+
+# Rows up to which a measured table of short rows is sent to every executor.
+BROADCAST_ROWS = Setting("spark.milepost.broadcastRows", 1_000_000)

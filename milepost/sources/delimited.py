@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.fields import field_problem, field_text, field_value, split_line
+from milepost.functions.fields import field_text, field_value, is_well_formed, split_line
 from milepost.schema import DATABASE, Table
 
 
@@ -19,12 +19,14 @@ class MalformedLineError(ValueError):
 
 def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     """Add ``is_well_formed`` and the table's typed columns, which mean nothing if that is false."""
-    raws = [f"get(_fields, {place})" for place in range(len(table.fields))]
-    problems = ", ".join(map(field_problem, table.fields, raws))
+    values = [
+        f"{field_value(field, f'get(_fields, {place})')} AS `{field.name}`"
+        for place, field in enumerate(table.fields)
+    ]
     return lines.withColumn("_fields", F.expr(split_line("line_text"))).selectExpr(
         *lines.columns,
-        f"size(_fields) = {len(raws)} AND coalesce({problems}) IS NULL AS is_well_formed",
-        *(f"{field_value(field, raw)} AS `{field.name}`" for field, raw in zip(table.fields, raws)),
+        f"{is_well_formed(table.fields, 'line_text', '_fields')} AS is_well_formed",
+        *values,
     )
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from milepost.sources.files import Files
 # Where a job stores its tables. Without one, they last only as long as the application.
 Output = str | os.PathLike | None
 
+# The folder that this process has made for itself in each checkpoint folder.
+_own_folders: dict[str, str] = {}
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared checkpoint folder. Only a local session may do without the setting."""
@@ -29,8 +33,11 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that is removed when the application ends."""
-    return Files(spark).create_temporary_folder(checkpoint_folder(spark), "milepost")
+    """A path that is not in use yet and is removed when the application ends."""
+    shared = checkpoint_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = Files(spark).create_temporary_folder(shared, "milepost")
+    return f"{_own_folders[shared]}/{uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, output: Output) -> str:
@@ -44,7 +51,7 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     filter pushdown, and the planner knows the true size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = scratch_folder(spark)
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 

@@ -26,7 +26,7 @@ def run_stream(
 
     def apply(batch: DataFrame, number: int) -> None:
         # Writing the batch out runs it once, which commits any state, however often it is read.
-        path = f"{scratch_folder(store.spark)}/batch"
+        path = scratch_folder(store.spark)
         batch.write.parquet(path)
         if number > store.last_batch:
             rows = store.spark.read.schema(batch.schema).parquet(path)

@@ -43,4 +43,5 @@ def test_a_single_camera_is_filtered_in_the_scan(spark, small_data, capsys):
 def test_photos_are_read_and_shuffled_once(spark, small_data, capsys, name):
     plan = plan_of(JOBS[name](spark, small_data), capsys)
     assert plan.count("photos.parquet") == 1
-    assert plan.count("hashpartitioning(vehicle_") == 1
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert len([columns for columns in shuffled if re.search(r"\bmicros#", columns)]) == 1
