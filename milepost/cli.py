@@ -30,7 +30,7 @@ def _parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data", help="folder of input tables")
-        command.add_argument("--result", help="new folder for the result; without it, rows are shown")
+        command.add_argument("--result", help="new folder for the result; else rows are shown")
         command.add_argument("--master", help="Spark master, such as local[*]")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument(

@@ -21,9 +21,13 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
+def micros_between(earlier: str, later: str) -> Column:
+    """Microseconds from one named timestamp column to another."""
+    return F.expr(f"({later} - {earlier}) div {_MICROSECOND}")
+
+
 def to_micros(timestamp: str) -> Column:
-    """Microseconds from the epoch to the named timestamp column."""
-    return F.expr(f"({timestamp} - {_EPOCH}) div {_MICROSECOND}")
+    return micros_between(_EPOCH, timestamp)
 
 
 def from_micros(micros: Column) -> Column:
@@ -31,7 +35,7 @@ def from_micros(micros: Column) -> Column:
 
 
 def micros_at(moment: datetime) -> int:
-    """The same count for a naive Python datetime."""
+    """``to_micros`` for a naive Python datetime."""
     return (moment - datetime(1970, 1, 1)) // timedelta(microseconds=1)
 
 
@@ -42,7 +46,7 @@ def floor_to(micros: Column, step: int) -> Column:
 
 def interval_hours(earlier: str, later: str) -> Column:
     """Hours between two timestamp columns, with their fraction."""
-    return (to_micros(later) - to_micros(earlier)) / HOUR
+    return micros_between(earlier, later) / HOUR
 
 
 def is_weekend(day: Column) -> Column:

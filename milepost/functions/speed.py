@@ -13,6 +13,9 @@ from milepost.functions.clock import HOUR
 # The time that a tenth of a mile takes at one mile per hour.
 MICROS_PER_TENTH = HOUR // 10
 
+# What models assume for a highway whose limit is missing, or 0 or less.
+DEFAULT_LIMIT = 55
+
 
 def to_tenths(miles: str) -> Column:
     return (F.col(miles) * 10).cast("int")
@@ -36,6 +39,10 @@ def mph(tenths: Column, micros: Column) -> Column:
     return average_speed(tenths / 10, micros / HOUR)
 
 
+def usable_limit() -> Column:
+    return F.expr(f"if(speed_limit > 0, speed_limit, {DEFAULT_LIMIT})")
+
+
 def is_faster(tenths: Column, micros: Column, limit: Column) -> Column:
     """Whether covering ``tenths`` in ``micros`` is strictly faster than ``limit`` miles per hour.
 

@@ -36,13 +36,14 @@ def camera_fault_model(spark: SparkSession, data: Data, folds: int = 4) -> DataF
     )
     features = {
         "unread_odds": log_odds("unread", "photos", USUAL_UNREAD_SHARE, PRIOR_PHOTOS),
-        "miss_odds": log_odds("passing_legs", "photos + passing_legs", USUAL_MISS_RATE, PRIOR_PHOTOS),
+        "miss_odds": log_odds("missed", "photos + missed", USUAL_MISS_RATE, PRIOR_PHOTOS),
         "volume": F.expr("ln(1 + photos)"),
         "presence": F.expr("ln(1 + active_days)"),
     }
     placed = cameras.withColumn("position", to_tenths("mile_marker"))
     described = stage(
         with_passing_legs(placed, legs(photos, cameras))
+        .withColumnRenamed("passing_legs", "missed")
         .join(activity, "camera_id", "left")
         .fillna(0, ["photos", "unread", "active_days"])
         .withColumns(features)

@@ -15,15 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import SECOND, hour_slot
+from milepost.functions.speed import usable_limit
 from milepost.operators.joins import spread
 from milepost.operators.journeys import legs
 from milepost.operators.ordering import Ordering
 from milepost.sources.scratch import stage
 from milepost.sources.tables import Data, read_tables
 
-# The limit assumed where a highway has none that is usable. It only sets a scale.
-DEFAULT_LIMIT = 55
-
 # A direction needs this many legs for its median to withstand a stop or a cloned plate.
 MIN_LEGS = 5
 
@@ -86,14 +84,13 @@ def _clock_differences(driven: DataFrame, highways: DataFrame) -> DataFrame:
     Commuters go one way in the morning and back at night, so the usual slowness of each hour is
     taken out of the travel times first.
     """
-    limit = F.expr(f"if(speed_limit > 0, speed_limit, {DEFAULT_LIMIT})")
     timed = stage(
         driven.join(highways, "highway_num", "left").select(
             "camera_id",
             F.col("from_camera_id").alias("neighbour"),
             hour_slot(F.col("from_micros")).alias("slot"),
             (F.col("gap") / SECOND).alias("seconds"),
-            (F.col("tenths") * 360 / limit).alias("at_limit"),
+            (F.col("tenths") / 10 / usable_limit() * 3600).alias("at_limit"),
         )
     )
     # One row for each of the 48 slots.

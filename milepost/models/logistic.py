@@ -31,4 +31,5 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: Column)
 
 def log_odds(hits: str, trials: str, usual: float, strength: float) -> Column:
     """The log odds of a rate, pulled towards ``usual`` as if by ``strength`` further trials."""
-    return F.expr(f"ln(({hits} + {usual * strength}D) / ({trials} - {hits} + {(1 - usual) * strength}D))")
+    rate = (F.expr(hits) + usual * strength) / (F.expr(trials) + strength)
+    return F.log(rate / (1 - rate))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from milepost.functions.clock import WEEK, micros_at, to_micros
 from milepost.models import DEFAULT_CUTOFF
 from milepost.models.logistic import fit_probability, log_odds
+from milepost.operators.joins import dimension
 from milepost.operators.journeys import Timeline, is_leg, leg_mph
 from milepost.operators.speeding import violation_bundles
 from milepost.schema import PLATE_FIRST, VEHICLE
@@ -69,7 +70,9 @@ def speeding_risk_model(
     return described("current").select(*VEHICLE, "sped_later", risk.alias("risk"))
 
 
-def _habits(photos: DataFrame, cameras: DataFrame, highways: DataFrame, **moments: int) -> DataFrame:
+def _habits(
+    photos: DataFrame, cameras: DataFrame, highways: DataFrame, **moments: int
+) -> DataFrame:
     """Per vehicle, a struct for each named moment that sums up its driving before then."""
     timeline = Timeline(photos)
     share_of_limit = F.when(F.col("speed_limit") > 0, leg_mph() / F.col("speed_limit"))
@@ -86,9 +89,10 @@ def _habits(photos: DataFrame, cameras: DataFrame, highways: DataFrame, **moment
         ).alias(name)
         for name, moment in moments.items()
     ]
+    limits = dimension(cameras.join(highways, "highway_num", "left"))
+    past = timeline.located(limits, "speed_limit").where(F.col("micros") < max(moments.values()))
     return (
-        timeline.steps(timeline.located(cameras).where(F.col("micros") < max(moments.values())))
-        .join(highways, "highway_num", "left")
+        timeline.steps(past)
         .withColumn("speed", F.when(is_leg() & F.col("speed_limit").isNotNull(), speed))
         .groupBy(*PLATE_FIRST)
         .agg(*summaries)

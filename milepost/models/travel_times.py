@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import SECOND, from_micros, hour_slot, micros_at
+from milepost.functions.speed import DEFAULT_LIMIT
 from milepost.models import DEFAULT_CUTOFF
 from milepost.operators.journeys import Timeline
 from milepost.sources.scratch import measured, stage
@@ -17,9 +18,6 @@ from milepost.sources.tables import Data, read_tables
 # Legs outside these speeds are stops or cloned plates, and count as if they were at the bound.
 SLOWEST_MPH, FASTEST_MPH = 8, 130
 
-# The speed assumed when there is nothing to learn from.
-DEFAULT_MPH = 50
-
 # An effect is shrunk towards 0 as if this many more legs had shown none.
 SHRINKAGE_LEGS = 3
 
@@ -85,7 +83,7 @@ def _with_expected_pace(legs: DataFrame, training: DataFrame) -> DataFrame:
         F.expr("sum(legs * log_pace) / sum(legs)"),
         keep=stage,
     )
-    base = F.lit(-math.log(DEFAULT_MPH) if overall is None else overall)
+    base = F.lit(-math.log(DEFAULT_LIMIT) if overall is None else overall)
     cells, legs = cells.withColumn("expected", base), legs.withColumn("expected", base)
     unexplained = f"sum(legs * (log_pace - expected)) / (sum(legs) + {SHRINKAGE_LEGS})"
     for name, key in _EFFECTS.items():

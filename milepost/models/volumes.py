@@ -7,7 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.clock import DAY, HOUR, floor_to, from_micros, hour_slot, micros_at, to_micros
+from milepost.functions.clock import (
+    DAY,
+    HOUR,
+    floor_to,
+    from_micros,
+    hour_slot,
+    micros_at,
+    to_micros,
+)
 from milepost.models import DEFAULT_CUTOFF
 from milepost.operators.sightings import highway_photos
 from milepost.sources.scratch import stage

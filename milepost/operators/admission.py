@@ -116,11 +116,12 @@ def _with_keys(lines: DataFrame, table: Table) -> DataFrame:
         return f"if({has_null(columns)}, NULL, concat('{table_name}|', {text}))"
 
     parents = ", ".join(labelled(key.parent, key.columns) for key in table.foreign_keys)
+    nothing = "string(NULL)"
     return lines.selectExpr(
         "*",
         f"if(is_well_formed, if({has_null(table.key)}, 'null_key', NULL), 'malformed') AS flaw",
         f"if(is_well_formed, {labelled(table.name, table.key)}, NULL) AS row_key",
-        f"array_except(CAST(array({parents}) AS array<string>), array(string(NULL))) AS parent_keys",
+        f"array_except(array({parents or nothing}), array({nothing})) AS parent_keys",
     )
 
 

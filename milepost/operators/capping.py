@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.operators.joins import lookup, spread
@@ -43,10 +43,10 @@ class FineLadder:
             )
         )
         page_size = PAGE_FINES.get(owners.sparkSession)
-        descending = self.rungs.withColumn("negated", -F.col("rung"))
+        rungs = self.rungs.withColumn("negated", -F.col("rung"))
         flights = (
-            Ordering(descending, by, ["negated"], rung_count)
-            .numbered(descending, "place")
+            Ordering(rungs, by, ["negated"], rung_count)
+            .numbered(rungs, "place")
             .groupBy(
                 *by,
                 F.expr(f"(place - 1) div {page_size} AS page"),
@@ -58,11 +58,11 @@ class FineLadder:
                     F.min("rung").alias("bottom"),
                     F.sum("owners").alias("owners"),
                     F.sum("amount").alias("amount"),
-                    F.expr("sort_array(collect_list(struct(rung, owners, amount)), false) AS rungs"),
+                    _descending(F.struct("rung", "owners", "amount")).alias("rungs"),
                 ).alias("flight")
             )
         )
-        packed = F.expr("sort_array(collect_list(flight), false) AS flights")
+        packed = _descending(F.col("flight")).alias("flights")
         self.pages = [
             flights.where(F.col("page") == page).groupBy(*by).agg(packed)
             for page in range(math.ceil(rung_count / page_size))
@@ -143,6 +143,10 @@ def fines_within_cap(owners: DataFrame, cap: int | None = None) -> DataFrame:
     )
 
 
+def _descending(value: Column) -> Column:
+    return F.sort_array(F.collect_list(value), asc=False)
+
+
 def _answer_sql(cap: str, total: str) -> str:
     return f"CASE WHEN {cap} > 0 THEN {total} WHEN {cap} <= 0 THEN {INVALID_CAP} ELSE 0 END"
 

@@ -12,16 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.clock import to_micros
+from milepost.functions.clock import micros_between, to_micros
 from milepost.functions.plates import plate_is_read
 from milepost.operators.joins import dimension, lookup
 from milepost.operators.pairing import in_time_slices, with_partners
 from milepost.schema import VEHICLE
 from milepost.sources.scratch import counted, stage
 
-# A camera is busy if its photos are, on average, closer together than this many meeting windows.
-_BUSY_SPACING = 1
-
 # Photos are matched within slots of this many meeting windows.
 _WINDOWS_PER_SLOT = 16
 
@@ -33,6 +30,7 @@ def convoy_pairs(photos: DataFrame, within_micros: int, min_cameras: int) -> Dat
         to_micros("photo_timestamp").alias("micros"),
         F.struct(*VEHICLE).alias("vehicle"),
     )
+    # A camera is busy if its photos are, on average, close enough to make a meeting.
     busy, busy_count = counted(
         photos.groupBy("camera_id")
         .agg(
@@ -40,10 +38,7 @@ def convoy_pairs(photos: DataFrame, within_micros: int, min_cameras: int) -> Dat
             F.min("photo_timestamp").alias("first"),
             F.max("photo_timestamp").alias("last"),
         )
-        .where(
-            to_micros("last") - to_micros("first")
-            < (F.col("load") - 1) * _BUSY_SPACING * within_micros
-        )
+        .where(micros_between("first", "last") < (F.col("load") - 1) * within_micros)
         .select("camera_id", "load")
     )
     if busy_count:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.operators.joins import lookup
 from milepost.sources.scratch import pin, stage
 
 # One bit of a signed 64-bit mask for each set on the shortlist.
@@ -40,7 +41,7 @@ def greedy_cover(
         if len(leaders) <= shortlist:
             break
         taken = sum(bits[leader] for leader, _ in picked)
-        members = members.join(masks.where(f"mask & {taken} = 0"), list(item), "left_semi")
+        members = lookup(members, masks.where(f"mask & {taken} = 0"), item, "left_semi")
     return chosen
 
 

@@ -4,6 +4,9 @@ Components and shortest paths deal the edges into blocks of bounded size and set
 memory before exchanging results, which takes far fewer shuffles than moving one edge at a time.
 Nodes may be numbers or texts. Every iteration is stored, so a lost executor repeats only its share
 of the current one.
+
+The functions that run in tasks are nested, so that they travel with the task and executors need
+not have this package installed.
 """
 
 from __future__ import annotations
@@ -11,21 +14,28 @@ from __future__ import annotations
 import heapq
 import math
 from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.operators.joins import lookup, union_all
+from milepost.operators.joins import lookup, spread, union_all
 from milepost.settings import BLOCK_EDGES
-from milepost.sources.scratch import counted, measured, stage
+from milepost.sources.scratch import counted, measured, pin, stage
+
+# The two 64-bit halves of an edge's fingerprint.
+_MARKS = ["mark_1", "mark_2"]
+
+# Planning slows down with the length of a chain of joins, so it is cut after this many.
+_STEPS_PER_PLAN = 5
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Every edge as it is and reversed."""
-    ends = "inline(array(struct(src, dst), struct(dst AS src, src AS dst)))"
-    return edges.selectExpr(ends, *edges.drop("src", "dst").columns)
+    others = edges.drop("src", "dst").columns
+    return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", *others)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,50 +45,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     inside some block. That shrinks any graph by a constant factor, until no edge is left. Edges are
     dealt without regard to their ends, so a node with very many burdens no task.
     """
-    node_type = edges.schema["src"].dataType.simpleString()
-
-    # Nested so that it travels with the task, and executors need not have this package.
-    def contract(block: pd.DataFrame) -> pd.DataFrame:
-        ends = pd.concat([block.src, block.dst], ignore_index=True)
-        priorities = np.concatenate([block.src_priority, block.dst_priority])
-        nodes = pd.DataFrame({"node": ends, "priority": priorities}).drop_duplicates()
-        nodes = nodes.sort_values(["priority", "node"], ignore_index=True)
-        first, second = pd.Index(nodes.node).get_indexer(ends).reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[first] != root[second]).any():
-            pair = root[first], root[second]
-            np.minimum.at(root, np.maximum(*pair), np.minimum(*pair))
-            while (root != root[root]).any():
-                root = root[root]
-        return nodes.assign(component=nodes.node.values[root], priority=nodes.priority.values[root])
-
     merges = []
     edges, remaining = counted(_simple_edges(edges))
     while remaining:
-        draw = F.lit(len(merges))
         blocks = _block_count(edges, remaining)
-        merged = stage(
-            edges.withColumns({f"{end}_priority": F.xxhash64(draw, end) for end in ("src", "dst")})
-            .groupBy(F.pmod(F.hash("src", "dst"), F.lit(blocks)).alias("block"))
-            .applyInPandas(contract, f"node {node_type}, component {node_type}, priority bigint")
-            .groupBy("node")
-            .agg(F.min_by("component", "priority").alias("component"))
-        )
+        merged = stage(_merge_within_blocks(edges, blocks, draw=len(merges)))
         merges.append(merged)
         if blocks == 1:
             break
-        for end in ("src", "dst"):
-            edges = edges.join(merged.toDF(end, "into"), end).withColumn(end, F.col("into"))
-            edges = edges.drop("into")
-        edges, remaining = counted(_simple_edges(edges))
+        contracted = (
+            edges.join(merged.toDF("src", "new_src"), "src")
+            .join(merged.toDF("dst", "new_dst"), "dst")
+            .selectExpr("new_src AS src", "new_dst AS dst")
+        )
+        edges, remaining = counted(_simple_edges(contracted))
 
     if not merges:
         return edges.toDF("node", "component")
     components = merges.pop()
     for merged in reversed(merges):
-        components = lookup(merged, components.toDF("component", "final"), ["component"]).select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        followed = lookup(merged, components.toDF("component", "final"), ["component"])
+        components = stage(followed.selectExpr("node", "coalesce(final, component) AS component"))
     return components
 
 
@@ -89,38 +76,19 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     block, and an iteration follows paths as far as their block goes, so an area should be a
     connected piece of modest size.
     """
-    node_type = edges.schema["src"].dataType.simpleString()
-
-    def dijkstra(block: pd.DataFrame, reached: pd.DataFrame) -> pd.DataFrame:
-        onward = defaultdict(list)
-        for src, dst, cost in zip(block.src, block.dst, block.cost):
-            onward[src].append((dst, cost))
-        distances, parents = dict(zip(reached.node, reached.distance)), {}
-        queue = sorted((distance, node) for node, distance in distances.items())
-        while queue:
-            distance, node = heapq.heappop(queue)
-            for dst, cost in onward.pop(node, ()):
-                if distance + cost < distances.get(dst, math.inf):
-                    distances[dst], parents[dst] = distance + cost, node
-                    heapq.heappush(queue, (distance + cost, dst))
-        found = [(node, distances[node], parent) for node, parent in parents.items()]
-        return pd.DataFrame(found, columns=["node", "distance", "parent"])
-
     edges, edge_count = counted(edges, keep=stage)
     blocks = _block_count(edges, edge_count)
-    edges = edges.select("src", "dst", "cost", F.pmod(F.hash("area"), F.lit(blocks)).alias("block"))
+    edges = edges.selectExpr("src", "dst", "cost", f"pmod(xxhash64(area), {blocks}) AS block")
     entrances = edges.selectExpr("src AS node", "block AS entered").distinct()
     best = sources.selectExpr("node", "0L AS distance", "true AS is_new")
     while True:
         frontier = best.where("is_new").select("node", "distance").join(entrances, "node")
-        offers = (
-            edges.groupBy("block")
-            .cogroup(frontier.groupBy("entered"))
-            .applyInPandas(dijkstra, f"node {node_type}, distance bigint, parent {node_type}")
-        )
-        known, offered = best.withColumn("is_new", F.lit(False)), offers.withColumn("is_new", F.lit(True))
+        ways = [
+            best.withColumn("is_new", F.lit(False)),
+            _paths_within_blocks(edges, frontier).withColumn("is_new", F.lit(True)),
+        ]
         best, has_improved = measured(
-            union_all([known, offered])
+            union_all(ways)
             .groupBy("node")
             .agg(F.min(F.struct("distance", "is_new", "parent")).alias("way"))
             .select("node", "way.*"),
@@ -137,46 +105,23 @@ def bridges(edges: DataFrame) -> DataFrame:
     A bridge lies in every spanning tree, and is the only edge that leaves the subtree below it.
     Each edge gets a 128-bit fingerprint. When those of all edges at a subtree's nodes are XORed,
     the inner ones cancel, so for a bridge just its own remains. Any other edge passes with
-    probability 2**-128. Subtrees are summed by pointer doubling, in log(depth) steps.
+    probability 2**-128.
     """
-    marks = ["mark_1", "mark_2"]
-
-    def fingerprint(first: str, second: str) -> list:
-        return [F.xxhash64(F.lit(m), F.least(first, second), F.greatest(first, second)) for m in marks]
-
     edges = stage(_simple_edges(edges))
     components = connected_components(edges)
-    tree, depth = measured(
-        shortest_paths(
-            both_ways(edges).selectExpr("*", "1L AS cost", "hash(src, dst) AS area"),
-            components.selectExpr("component AS node").distinct(),
-        ),
-        F.max("distance"),
-    )
-    own_marks = [F.bit_xor(mark).alias(name) for mark, name in zip(fingerprint("src", "dst"), marks)]
-    below = (
-        both_ways(edges)
-        .groupBy(F.col("src").alias("node"))
-        .agg(*own_marks)
-        .join(tree.selectExpr("node", "parent AS ancestor", "1L AS size"), "node")
+    tree = shortest_paths(
+        both_ways(edges).selectExpr("*", "1L AS cost", "xxhash64(src, dst) AS area"),
+        components.selectExpr("component AS node").distinct(),
     )
-    for _ in range((depth or 0).bit_length()):
-        handed_up = below.dropna().select(F.col("ancestor").alias("node"), "size", *marks)
-        further = below.selectExpr("node AS ancestor", "ancestor AS further")
-        below = stage(
-            union_all([below.join(further, "ancestor", "left"), handed_up])
-            .groupBy("node")
-            .agg(
-                F.max("further").alias("ancestor"),
-                F.sum("size").alias("size"),
-                *(F.bit_xor(name).alias(name) for name in marks),
-            )
-        )
+    own_marks = [F.bit_xor(mark).alias(name) for name, mark in _fingerprint("src", "dst").items()]
+    nodes = both_ways(edges).groupBy(F.col("src").alias("node")).agg(*own_marks)
+    depth = tree.agg(F.max("distance")).first()[0] or 0
+    subtrees = _subtree_totals(tree.join(nodes, "node"), depth)
     return (
-        below.join(tree.dropna(), "node")
-        .where(F.array(*marks) == F.array(*fingerprint("node", "parent")))
+        subtrees.join(tree.where("parent IS NOT NULL"), "node")
+        .where(F.array(*_MARKS) == F.array(*_fingerprint("node", "parent").values()))
         .join(components, "node")
-        .join(below.selectExpr("node AS component", "size AS whole"), "component")
+        .join(subtrees.selectExpr("node AS component", "size AS whole"), "component")
         .selectExpr(
             "least(node, parent) AS src",
             "greatest(node, parent) AS dst",
@@ -188,30 +133,35 @@ def bridges(edges: DataFrame) -> DataFrame:
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The ``rank`` of every ``node`` by the ``weight`` of the directed edges; ranks sum to 1.
 
-    What no edge carries, the damped share and the ranks of dead ends, goes equally to all nodes.
+    In each iteration, what no edge carries, the damped share and the ranks of dead ends, goes
+    equally to all nodes. Waiting for that sum would take a job per iteration. But ranks are linear
+    in those handouts, so it is enough to follow one unit per node along the edges, noting where it
+    has ``arrived`` after each number of steps, and to weigh the steps afterwards.
     """
     edges = stage(edges)
     totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
-    shares = lookup(edges, totals, ["src"], "inner").select(
-        F.col("src").alias("node"), "dst", (damping * F.col("weight") / F.col("total")).alias("share")
+    shares = lookup(edges, totals, ["src"], "inner").selectExpr(
+        "src AS node", "dst", f"{damping}D * weight / total AS share"
     )
     # A loop that carries nothing keeps each node in the result without another join.
-    loops = nodes.selectExpr("node", "node AS dst", "0D AS share", "true AS is_loop")
-    shares, node_count = measured(union_all([shares, loops]), F.count("is_loop"), keep=stage)
-
-    received, handed_on = nodes.selectExpr("node", "0D AS received"), 0.0
-
-    def rank():
-        return F.col("received") + (1 - (handed_on or 0)) / max(node_count, 1)
-
-    for _ in range(iterations):
-        received, handed_on = measured(
-            shares.join(received, "node")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("share") * rank()).alias("received")),
-            F.sum("received"),
-        )
-    return received.select("node", rank().alias("rank"))
+    shares = stage(shares.union(nodes.selectExpr("node", "node AS dst", "0D AS share")))
+
+    arrived = [f"arrived_{steps}" for steps in range(iterations + 1)]
+    one_step = [F.expr(f"sum(share * {here}) AS {there}") for here, there in pairwise(arrived)]
+    units = nodes.selectExpr("node", *(f"1D AS {name}" for name in arrived))
+    for done in range(1, iterations + 1):
+        moved = shares.join(units, "node").groupBy(F.col("dst").alias("node"))
+        units = moved.agg(F.lit(1.0).alias(arrived[0]), *one_step)
+        if done % _STEPS_PER_PLAN == 0 or done == iterations:
+            units = pin(units)
+
+    kept = units.selectExpr(*(f"coalesce(sum({name}), 1)" for name in arrived)).first()
+    handouts: list[float] = []
+    for _ in arrived:
+        carried = sum(amount * total for amount, total in zip(handouts, kept[1:]))
+        handouts.insert(0, (1 - carried) / kept[0])
+    rank = sum(F.col(name) * amount for name, amount in zip(arrived, handouts))
+    return units.select("node", rank.alias("rank"))
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
@@ -221,3 +171,89 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 def _block_count(edges: DataFrame, edge_count: int) -> int:
     return max(1, math.ceil(edge_count / BLOCK_EDGES.get(edges.sparkSession)))
+
+
+def _node_type(edges: DataFrame) -> str:
+    return edges.schema["src"].dataType.simpleString()
+
+
+def _merge_within_blocks(edges: DataFrame, blocks: int, draw: int) -> DataFrame:
+    def union_find(block: pd.DataFrame) -> pd.DataFrame:
+        ends = pd.concat([block.src, block.dst], ignore_index=True)
+        priorities = np.concatenate([block.src_priority, block.dst_priority])
+        nodes = pd.DataFrame({"node": ends, "priority": priorities}).drop_duplicates()
+        nodes = nodes.sort_values(["priority", "node"], ignore_index=True)
+        first, second = pd.Index(nodes.node).get_indexer(ends).reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (root[first] != root[second]).any():
+            pair = root[first], root[second]
+            np.minimum.at(root, np.maximum(*pair), np.minimum(*pair))
+            while (root != root[root]).any():
+                root = root[root]
+        return nodes.assign(component=nodes.node.values[root], priority=nodes.priority.values[root])
+
+    dealt = edges.selectExpr(
+        "*",
+        f"xxhash64({draw}, src) AS src_priority",
+        f"xxhash64({draw}, dst) AS dst_priority",
+        f"pmod(xxhash64(src, dst), {blocks}) AS block",
+    )
+    node = _node_type(edges)
+    return (
+        spread(dealt, "block")
+        .groupBy("block")
+        .applyInPandas(union_find, f"node {node}, component {node}, priority bigint")
+        .groupBy("node")
+        .agg(F.min_by("component", "priority").alias("component"))
+    )
+
+
+def _paths_within_blocks(edges: DataFrame, frontier: DataFrame) -> DataFrame:
+    def dijkstra(block: pd.DataFrame, reached: pd.DataFrame) -> pd.DataFrame:
+        onward = defaultdict(list)
+        for src, dst, cost in zip(block.src, block.dst, block.cost):
+            onward[src].append((dst, cost))
+        distances, parents = dict(zip(reached.node, reached.distance)), {}
+        queue = sorted((distance, node) for node, distance in distances.items())
+        while queue:
+            distance, node = heapq.heappop(queue)
+            for dst, cost in onward.pop(node, ()):
+                if distance + cost < distances.get(dst, math.inf):
+                    distances[dst], parents[dst] = distance + cost, node
+                    heapq.heappush(queue, (distance + cost, dst))
+        found = [(node, distances[node], parent) for node, parent in parents.items()]
+        return pd.DataFrame(found, columns=["node", "distance", "parent"])
+
+    node = _node_type(edges)
+    return (
+        spread(edges, "block")
+        .groupBy("block")
+        .cogroup(frontier.groupBy("entered"))
+        .applyInPandas(dijkstra, f"node {node}, distance bigint, parent {node}")
+    )
+
+
+def _fingerprint(first: str, second: str) -> dict[str, Column]:
+    ends = F.least(first, second), F.greatest(first, second)
+    return {name: F.xxhash64(F.lit(name), *ends) for name in _MARKS}
+
+
+def _subtree_totals(tree: DataFrame, depth: int) -> DataFrame:
+    """The ``size`` and the XORed marks of every node's subtree, in log(depth) steps.
+
+    Each step hands a node's totals to its ``ancestor``, and then doubles how far up that lies.
+    """
+    below = tree.selectExpr("node", "parent AS ancestor", "1L AS size", *_MARKS)
+    for _ in range(depth.bit_length()):
+        further = below.selectExpr("node AS ancestor", "ancestor AS further")
+        handed_up = below.dropna().selectExpr("ancestor AS node", "size", *_MARKS)
+        below = stage(
+            union_all([below.join(further, "ancestor", "left"), handed_up])
+            .groupBy("node")
+            .agg(
+                F.max("further").alias("ancestor"),
+                F.sum("size").alias("size"),
+                *(F.bit_xor(name).alias(name) for name in _MARKS),
+            )
+        )
+    return below

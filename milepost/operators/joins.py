@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from milepost.settings import BROADCAST_ROWS
 from milepost.sources.scratch import counted
 
-_LANES = 64
+_LANES_PER_TASK = 8
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -43,7 +43,7 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 
     Left alone, adaptive execution would judge by their bytes and give them to one task.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    return rows.repartition(_task_count(rows), *key)
 
 
 def with_match_flag(rows: DataFrame, table: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
@@ -52,13 +52,20 @@ def with_match_flag(rows: DataFrame, table: DataFrame, key: Sequence[str], flag:
     return rows.join(present, list(key), "left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def in_lanes(dealt: DataFrame, copied: DataFrame, lanes: int) -> tuple[DataFrame, DataFrame]:
+    """Salt a join: give each row of ``dealt`` one ``_lane``, and each of ``copied`` every lane."""
+    return (
+        dealt.withColumn("_lane", F.pmod(F.hash(*dealt.columns), F.lit(lanes))),
+        copied.withColumn("_lane", F.expr(f"explode(sequence(0, {lanes - 1}))")),
+    )
+
+
 def combinations(few: DataFrame, many: DataFrame) -> DataFrame:
     """One row for each row of ``few`` with each of ``many``, for reports that are such a grid.
 
     ``many`` is dealt into lanes and ``few`` is copied to each, so neither has to fit one task.
     """
-    dealt = many.withColumn("_lane", F.pmod(F.hash(*many.columns), F.lit(_LANES)))
-    copied = few.withColumn("_lane", F.expr(f"explode(sequence(0, {_LANES - 1}))"))
+    dealt, copied = in_lanes(many, few, _LANES_PER_TASK * _task_count(many))
     return copied.join(spread(dealt, "_lane").hint("merge"), "_lane").drop("_lane")
 
 
@@ -67,3 +74,7 @@ def with_zero_rows(counts: DataFrame, always: DataFrame, key: Sequence[str]) ->
     measures = [name for name in counts.columns if name not in key]
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures]
     return union_all([counts, always]).groupBy(*key).agg(*sums)
+
+
+def _task_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -24,10 +24,10 @@ class Timeline:
         )
         self.ordering = Ordering(self.photos, PLATE_FIRST, ["micros", "camera_id"], photos.count())
 
-    def located(self, cameras: DataFrame, how: str = "left") -> DataFrame:
-        """The photos with their camera's highway and ``position`` in tenths of a mile."""
+    def located(self, cameras: DataFrame, *more: str, how: str = "left") -> DataFrame:
+        """The photos with their camera's highway, ``position`` in tenths and ``more`` columns."""
         position = to_tenths("mile_marker").alias("position")
-        places = cameras.select("camera_id", "highway_num", position)
+        places = cameras.select("camera_id", "highway_num", position, *more)
         return self.photos.join(places, "camera_id", how)
 
     def steps(self, photos: DataFrame) -> DataFrame:

@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.operators.joins import lookup, union_all
+from milepost.operators.roads import PLACE
 from milepost.operators.sightings import TRACK
 
-_PLACE = ["highway_num", "position"]
-
 
 def with_passing_legs(places: DataFrame, legs: DataFrame) -> DataFrame:
     """Add ``passing_legs``: those with the place's ``position`` strictly between their ends."""
@@ -52,9 +51,9 @@ def _leg_changes(legs: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _totals_at(places: DataFrame, changes: DataFrame, measures: Sequence[str]) -> DataFrame:
     along = Window.partitionBy("highway_num").orderBy("position")
     totals = (
-        union_all([changes.select(*_PLACE, *measures), places.select(*_PLACE)])
-        .groupBy(*_PLACE)
+        union_all([changes.select(*PLACE, *measures), places.select(*PLACE)])
+        .groupBy(*PLACE)
         .agg(*(F.sum(name).alias(name) for name in measures))
         .withColumns({name: F.sum(name).over(along) for name in measures})
     )
-    return lookup(places, totals, _PLACE).fillna(0, list(measures))
+    return lookup(places, totals, PLACE).fillna(0, list(measures))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.clock import HOUR, from_micros, to_micros
+from milepost.functions.clock import interval_hours
 from milepost.functions.plates import plate_is_read
 from milepost.functions.speed import marker_distance
 from milepost.operators.pairing import with_partners
@@ -42,18 +42,17 @@ def photo_pairs(photos: DataFrame, cameras: DataFrame) -> DataFrame:
     The result grows with the square of a vehicle's sightings, so nothing else is built on it:
     ``speeding`` finds violations without listing these pairs.
     """
-    sightings = vehicle_sightings(photos, cameras).withColumn("micros", to_micros("photo_timestamp"))
-    pairs = with_partners(sightings, TRACK, PHOTO, ["camera_id", "micros", "mile_marker"])
-    return pairs.where("partner.micros < micros").select(
+    shown = ["camera_id", "photo_timestamp", "mile_marker"]
+    pairs = with_partners(vehicle_sightings(photos, cameras), TRACK, PHOTO, shown)
+    return pairs.where("partner.photo_timestamp < photo_timestamp").selectExpr(
         "highway_num",
         *VEHICLE,
-        F.col("partner.camera_id").alias("first_camera_id"),
-        from_micros(F.col("partner.micros")).alias("first_timestamp"),
-        F.col("partner.mile_marker").alias("first_mile_marker"),
-        F.col("camera_id").alias("second_camera_id"),
-        F.col("photo_timestamp").alias("second_timestamp"),
-        F.col("mile_marker").alias("second_mile_marker"),
-        (F.expr("micros - partner.micros") / HOUR).alias("elapsed_hours"),
+        "partner.camera_id AS first_camera_id",
+        "partner.photo_timestamp AS first_timestamp",
+        "partner.mile_marker AS first_mile_marker",
+        "camera_id AS second_camera_id",
+        "photo_timestamp AS second_timestamp",
+        "mile_marker AS second_mile_marker",
     )
 
 
@@ -64,5 +63,5 @@ def distances_and_intervals(photos: DataFrame, cameras: DataFrame) -> DataFrame:
         "highway_num",
         *VEHICLE,
         miles.alias("dist_between_camera_mile_markers"),
-        F.col("elapsed_hours").alias("photo_interval_in_hours"),
+        interval_hours("first_timestamp", "second_timestamp").alias("photo_interval_in_hours"),
     )

@@ -64,14 +64,15 @@ def enforcing_cameras(cameras: DataFrame, highways: DataFrame) -> DataFrame:
     placed = cameras.where("mile_marker IS NOT NULL").select(
         "camera_id", "highway_num", to_tenths("mile_marker").alias("position")
     )
-    spans = placed.groupBy("highway_num").agg(F.expr("max(position) - min(position) AS span"))
     reach = f"if(speed_limit > 0, span * {MICROS_PER_TENTH}L div speed_limit, NULL) AS reach"
-    return (
-        placed.join(highways, "highway_num")
-        .join(spans, "highway_num")
+    limits = (
+        placed.groupBy("highway_num")
+        .agg(F.expr("max(position) - min(position) AS span"))
+        .join(highways, "highway_num")
         .where("speed_limit < 0 OR (speed_limit >= 0 AND span > 0)")
-        .selectExpr("camera_id", "highway_num", "position", "speed_limit", reach)
+        .selectExpr("highway_num", "speed_limit", reach)
     )
+    return lookup(placed, limits, ["highway_num"], "inner")
 
 
 def sliced_sightings(photos: DataFrame, cameras: DataFrame, highways: DataFrame) -> DataFrame:

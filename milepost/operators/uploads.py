@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.clock import HOUR, to_micros
+from milepost.functions.clock import HOUR, micros_between
 from milepost.functions.plates import plate_is_read, plate_is_too_long
-from milepost.operators.joins import lookup, with_match_flag
+from milepost.operators.joins import dimension, lookup, with_match_flag
 from milepost.schema import PHOTO, PHOTOS, VEHICLE
 from milepost.sources.scratch import stage
 
@@ -21,18 +21,16 @@ def trim_plates(uploads: DataFrame) -> DataFrame:
 
 
 def delay_micros() -> Column:
-    return to_micros("received_at") - to_micros("photo_timestamp")
+    return micros_between("photo_timestamp", "received_at")
 
 
-def with_upload_problem(uploads: DataFrame, cameras: DataFrame) -> DataFrame:
-    """Add ``problem``: why a trimmed upload cannot be a photo, or null if it can."""
-    problem = (
+def upload_problem() -> Column:
+    """Why a trimmed upload with a ``has_camera`` flag cannot be a photo, or null if it can."""
+    return (
         F.when(F.expr("camera_id IS NULL OR photo_timestamp IS NULL"), "null_key")
         .when(plate_is_too_long(), "too_long")
-        .when(~F.col("has_camera"), "unknown_camera")
+        .when(F.expr("has_camera IS NOT TRUE"), "unknown_camera")
     )
-    flagged = with_match_flag(uploads, cameras, ["camera_id"], "has_camera")
-    return flagged.select(*uploads.columns, problem.alias("problem"))
 
 
 def first_uploads(uploads: DataFrame) -> DataFrame:
@@ -52,7 +50,8 @@ def stored_among(photos: DataFrame, keys: DataFrame) -> DataFrame:
     Asking this way round lets Spark send a small delivery to the large table, where an anti join
     of the delivery would shuffle the whole table.
     """
-    return photos.join(keys.select(*PHOTO), PHOTO, "left_semi").select(*photos.columns)
+    wanted = dimension(keys.select(*PHOTO).distinct())
+    return photos.join(wanted, PHOTO, "left_semi").select(*photos.columns)
 
 
 def unstored_photos(feed: DataFrame, photos: DataFrame) -> DataFrame:
@@ -66,13 +65,10 @@ def upload_verdicts(
     feed: DataFrame, photos: DataFrame, cameras: DataFrame, vehicles: DataFrame
 ) -> DataFrame:
     """Each distinct upload, trimmed, with the ``verdict`` of trying to insert it into photos."""
-    uploads = with_upload_problem(trim_plates(feed).distinct(), cameras)
-    is_stranger = plate_is_read() & ~F.col("is_registered")
-    checked = stage(
-        with_match_flag(uploads, vehicles, VEHICLE, "is_registered").withColumn(
-            "problem", F.coalesce("problem", F.when(is_stranger, "unknown_vehicle"))
-        )
-    )
+    uploads = with_match_flag(trim_plates(feed).distinct(), cameras, ["camera_id"], "has_camera")
+    uploads = with_match_flag(uploads, vehicles, VEHICLE, "is_registered")
+    problem = upload_problem().when(plate_is_read() & ~F.col("is_registered"), "unknown_vehicle")
+    checked = stage(uploads.withColumn("problem", problem))
     valid = checked.where("problem IS NULL")
     claims = valid.groupBy(*PHOTO).agg(F.min("upload_id").alias("first_upload_id"))
     claims = with_match_flag(claims, stored_among(photos, valid), PHOTO, "is_stored")

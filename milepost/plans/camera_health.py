@@ -157,7 +157,7 @@ def camera_coverage_gaps(spark: SparkSession, data: Data) -> DataFrame:
         .where("mile_marker BETWEEN 0 AND length")
         .selectExpr("highway_num", "mile_marker AS gap_start", "1 AS cameras")
     )
-    ends = roads.selectExpr("highway_num", "explode(array(0.0, length)) AS gap_start", "0 AS cameras")
+    ends = roads.selectExpr("highway_num", "explode(array(0.0, length))", "0")
     # Only distinct markers reach this window, and a highway has at most 10,000.
     along = Window.partitionBy("highway_num").orderBy("gap_start")
     widest = "max(struct(gap_end - gap_start AS gap_miles, -gap_start, gap_start, gap_end))"

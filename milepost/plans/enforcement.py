@@ -10,7 +10,7 @@ from milepost.functions.fines import tiered_fine
 from milepost.functions.speed import mph
 from milepost.operators import sightings, speeding
 from milepost.operators.fines import apply_fines, violations_per_owner, violations_with_owner
-from milepost.operators.joins import union_all
+from milepost.operators.joins import lookup, union_all
 from milepost.operators.ordering import Ordering
 from milepost.operators.registry import registrations
 from milepost.schema import OWNER, PLATE_FIRST, VEHICLE
@@ -56,7 +56,8 @@ def speeding_violations(spark: SparkSession, data: Data) -> DataFrame:
 def owner_violation_fines(spark: SparkSession, data: Data) -> DataFrame:
     """Say which owners were speeding, how often, and what each is fined."""
     vehicles, owners = read_tables(spark, data, "vehicles", "owners")
-    return violations_per_owner(speeding.violation_bundles(*read_tables(spark, data, *EVIDENCE)), vehicles, owners)
+    bundles = speeding.violation_bundles(*read_tables(spark, data, *EVIDENCE))
+    return violations_per_owner(bundles, vehicles, owners)
 
 
 def apply_fines_snapshot(
@@ -81,14 +82,9 @@ def violations_by_owner_at_time(spark: SparkSession, data: Data) -> DataFrame:
             *VEHICLE, "second_timestamp AS moment", "violations"
         )
     )
-    titles = (
-        registrations(vehicles, changes)
-        .join(offences.select(*VEHICLE).distinct(), VEHICLE, "left_semi")
-        .select(
-            *VEHICLE,
-            F.col("changed_at").alias("moment"),
-            F.struct("changed_at", *OWNER).alias("title"),
-        )
+    offending = offences.select(*VEHICLE).distinct()
+    titles = lookup(registrations(vehicles, changes), offending, VEHICLE, "left_semi").select(
+        *VEHICLE, F.col("changed_at").alias("moment"), F.struct("changed_at", *OWNER).alias("title")
     )
     # A registration has no violations, and nulls sort first, so it precedes those of its instant.
     timeline, events = counted(union_all([offences, titles]))

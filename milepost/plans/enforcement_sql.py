@@ -14,7 +14,7 @@ SELECT photos.*, highway_num, mile_marker, photo_timestamp::DATE AS photo_date
 FROM photos JOIN cameras USING (camera_id)
 """
 
-PHOTO_PAIRS = f"WITH {PAIRS} SELECT * EXCLUDE (miles, micros, is_sound) FROM pairs"
+PHOTO_PAIRS = f"WITH {PAIRS} SELECT * EXCLUDE (miles, micros, elapsed_hours, is_sound) FROM pairs"
 
 DISTANCES_AND_INTERVALS = f"""
 WITH {PAIRS}

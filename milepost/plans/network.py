@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.speed import to_miles, to_tenths
@@ -13,7 +13,7 @@ from milepost.operators.journeys import Timeline, legs
 from milepost.operators.ordering import Ordering
 from milepost.operators.passages import with_passing_vehicles
 from milepost.schema import EXIT
-from milepost.sources.scratch import pin
+from milepost.sources.scratch import stage
 from milepost.sources.tables import Data, read_table, read_tables
 
 
@@ -104,8 +104,9 @@ def highway_components(spark: SparkSession, data: Data) -> DataFrame:
     usable = roads.between_exits(
         roads.between_known_highways(interchanges, highways), roads.passable(exits).select(*EXIT)
     )
-    groups = graphs.connected_components(usable.select("highway_num1", "highway_num2").toDF("src", "dst"))
-    members = highways.join(groups.toDF("highway_num", "group"), "highway_num", "left").selectExpr(
+    links = usable.selectExpr("highway_num1 AS src", "highway_num2 AS dst")
+    groups = graphs.connected_components(links).toDF("highway_num", "group")
+    members = highways.join(groups, "highway_num", "left").selectExpr(
         "highway_num", "coalesce(group, highway_num) AS group"
     )
     components = members.groupBy("group").agg(
@@ -117,41 +118,23 @@ def highway_components(spark: SparkSession, data: Data) -> DataFrame:
 def shortest_miles_from_hub(spark: SparkSession, data: Data) -> DataFrame:
     """Compute the shortest drive from the best-connected highway to every exit.
 
-    Closed exits can be driven past but not used to change highways. Only neighbouring markers are
-    linked, which gives the same distances as linking every two exits of a highway.
+    Closed exits can be driven past but not used to change highways.
     """
     exits, interchanges = read_tables(spark, data, "exits", "interchanges")
-    placed = exits.where("mile_marker IS NOT NULL").withColumn("position", to_tenths("mile_marker"))
-    placed = placed.withColumn("node", _place_name("position"))
-    ramps = pin(roads.between_exits(interchanges, roads.passable(placed).select(*EXIT, "node")))
-
-    ends = ramps.selectExpr("explode(array(highway_num1, highway_num2)) AS highway_num", "1 AS end")
-    busiest = (
-        union_all([ends, placed.select("highway_num")])
+    placed = roads.placed_exits(exits)
+    ramps = stage(roads.ramps(interchanges, exits).where("is_open"))
+    best_connected = (
+        union_all([ramps.withColumnRenamed("from_highway_num", "highway_num"), placed])
         .groupBy("highway_num")
-        .agg(F.count("end").alias("ends"))
-        .orderBy(F.desc("ends"), "highway_num")
+        .agg(F.count("leave").alias("ramps"))
+        .orderBy(F.desc("ramps"), "highway_num")
         .first()
     )
-    hub = F.lit(busiest.highway_num if busiest else None).cast("bigint")
-
-    # Only distinct markers reach this window, and a highway has at most 20,000.
-    along = Window.partitionBy("highway_num").orderBy("position")
-    stops = placed.select("highway_num", "position", "node").distinct()
-    stretches = (
-        stops.withColumn("next", F.lead("position").over(along))
-        .where("next IS NOT NULL")
-        .withColumn("dst", _place_name("next"))
-        .selectExpr("node AS src", "dst", "bigint(next - position) AS cost", "highway_num AS area")
-    )
-    changes = ramps.selectExpr(
-        "node1 AS src", "node2 AS dst", "0L AS cost", "xxhash64(node1, node2) AS area"
-    )
-    reached = graphs.shortest_paths(
-        graphs.both_ways(stretches.union(changes)), stops.where(F.col("highway_num") == hub)
-    )
-    return placed.join(reached, "node", "left").select(
-        *EXIT, hub.alias("hub_highway_num"), to_miles(F.col("distance"), 12).alias("miles")
+    hub = best_connected.highway_num if best_connected else None
+    return roads.with_distance_from(placed, ramps, hub).select(
+        *EXIT,
+        F.lit(hub).cast("bigint").alias("hub_highway_num"),
+        to_miles(F.col("distance"), precision=12).alias("miles"),
     )
 
 
@@ -159,7 +142,8 @@ def critical_highway_links(spark: SparkSession, data: Data) -> DataFrame:
     """Find the connections between highways whose closure would cut the network in two."""
     highways, interchanges = read_tables(spark, data, "highways", "interchanges")
     links = roads.highway_links(roads.between_known_highways(interchanges, highways))
-    return graphs.bridges(links.toDF("src", "dst")).toDF("highway_a", "highway_b", "highways_cut_off")
+    critical = graphs.bridges(links.toDF("src", "dst"))
+    return critical.toDF("highway_a", "highway_b", "highways_cut_off")
 
 
 def camera_flow_rank(
@@ -178,7 +162,3 @@ def camera_flow_rank(
     )
     ranks = graphs.page_rank(known.toDF("node"), flows, iterations, damping)
     return ranks.toDF("camera_id", "flow_rank")
-
-
-def _place_name(position: str) -> Column:
-    return F.concat_ws("@", "highway_num", position)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from milepost.functions.clock import HOUR, SECOND, floor_to, from_micros
 from milepost.functions.plates import plate_is_read
 from milepost.functions.speed import MICROS_PER_TENTH, mph, to_miles
-from milepost.operators.joins import with_match_flag, with_zero_rows
+from milepost.operators.joins import dimension, with_match_flag, with_zero_rows
 from milepost.operators.journeys import LONGEST_GAP, Timeline, legs, trips
 from milepost.operators.ordering import Ordering
 from milepost.operators.roads import highway_links
@@ -54,7 +54,7 @@ def highway_transfers(spark: SparkSession, data: Data) -> DataFrame:
     photos, cameras, interchanges = read_tables(spark, data, "photos", "cameras", "interchanges")
     timeline = Timeline(photos)
     transfers = (
-        timeline.moves(timeline.located(cameras.where("highway_num IS NOT NULL"), "inner"))
+        timeline.moves(timeline.located(cameras.where("highway_num IS NOT NULL"), how="inner"))
         .where("highway_num != from_highway_num")
         .groupBy("from_highway_num", F.col("highway_num").alias("to_highway_num"))
         .agg(F.count("*").alias("transfers"), F.count_distinct(*VEHICLE).alias("vehicle_count"))
@@ -145,16 +145,20 @@ def segment_speed_percentiles(spark: SparkSession, data: Data) -> DataFrame:
         driven.withColumnRenamed("camera_id", "to_camera_id").select(*segment, "mph", "micros"),
         keep=stage,
     )
-    sizes = speeds.groupBy(*segment).agg(F.count("*").alias("leg_count"))
     ranked = Ordering(speeds, segment, ["mph", "micros"], speed_count).numbered(speeds, "place")
-
-    def percentile(percent: int) -> str:
-        return f"max(if(place = ({percent} * leg_count + 99) div 100, mph, NULL))"
-
+    wanted = (
+        speeds.groupBy(*segment)
+        .agg(F.count("*").alias("leg_count"))
+        .withColumn("percent", F.explode(F.lit([50, 85])))
+        .withColumn("place", F.expr("(percent * leg_count + 99) div 100"))
+    )
     return (
-        ranked.join(sizes, segment)
+        ranked.join(dimension(wanted), [*segment, "place"])
         .groupBy(*segment, "leg_count")
-        .agg(F.expr(f"{percentile(50)} AS median_mph"), F.expr(f"{percentile(85)} AS p85_mph"))
+        .agg(
+            F.expr("max(if(percent = 50, mph, NULL)) AS median_mph"),
+            F.expr("max(if(percent = 85, mph, NULL)) AS p85_mph"),
+        )
     )
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.concurrency import side_by_side
 from milepost.schema import DATABASE, Table
+from milepost.sources.files import Files
 
 PAIR_VIEW = "distances_and_intervals"
 
@@ -33,11 +35,16 @@ def create_tables(
 ) -> None:
     """Drop ``namespace`` if it exists and create it anew with the seven tables and the pair view.
 
-    The tables are external, in a new subfolder of ``folder``, so resetting the namespace later
-    forgets them but deletes none of their files.
+    The tables are external, in a new subfolder of ``folder``, so a later reset forgets them but
+    deletes none of their files. A namespace that owns files, which are those of somebody's managed
+    tables, is refused, because dropping it would destroy them.
     """
     if not namespace.isidentifier():
         raise ValueError(f"{namespace!r} is not a plain namespace name")
+    if spark.catalog.databaseExists(namespace):
+        location = unquote(spark.catalog.getDatabase(namespace).locationUri)
+        if Files(spark).names_in(location):
+            raise FileExistsError(f"dropping {namespace} would delete the files in {location}")
     home = f"{folder}/{namespace}-{uuid4().hex}"
 
     def write(table: Table) -> None:

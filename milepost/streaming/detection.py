@@ -29,16 +29,14 @@ class _Evidence:
     def __init__(self, store: Snapshots, cameras: DataFrame, highways: DataFrame):
         self._store = store
         self._cameras, self._days_of_reach = measured(
-            enforcing_cameras(cameras, highways), F.ceil(F.max("reach") / DAY), keep=stage
+            enforcing_cameras(cameras, highways), F.ceil(F.max("reach") / DAY)
         )
 
-    def among(self, photos: DataFrame) -> DataFrame:
+    def among(self, stream: DataFrame) -> DataFrame:
         """Those photos, with a ``day`` that is null where any gap in time can be a violation."""
-        return (
-            photos.dropna(subset=PHOTOS.columns)
-            .join(self._cameras, "camera_id")
-            .selectExpr(*PHOTOS.columns, "if(reach IS NULL, NULL, date(photo_timestamp)) AS day")
-        )
+        photos = join_static(stream.dropna(subset=PHOTOS.columns), self._cameras, ["camera_id"])
+        day = "if(reach IS NULL, NULL, date(photo_timestamp)) AS day"
+        return photos.selectExpr(*PHOTOS.columns, day)
 
     def before(self, batch: DataFrame) -> DataFrame | None:
         """The earlier photos that the batch could pair with, or None for the first batch."""

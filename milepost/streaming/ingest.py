@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from milepost.operators.exits import closed_exits
 from milepost.operators.requests import OPEN_EXITS, calls_of
-from milepost.operators.uploads import first_uploads, stored_among, trim_plates, with_upload_problem
+from milepost.operators.uploads import first_uploads, stored_among, trim_plates, upload_problem
 from milepost.schema import EXIT, PHOTO, PHOTO_FEED, VEHICLE
 from milepost.sources.scratch import Output
 from milepost.sources.snapshots import Snapshots, Upsert
 from milepost.sources.tables import Data, read_table, read_tables, stream_table
-from milepost.streaming.runner import on_days_of, run_stream
+from milepost.streaming.runner import join_static, on_days_of, run_stream
 
 
 def stream_photo_ingest(
@@ -23,7 +23,7 @@ def stream_photo_ingest(
     Each camera and time keeps the valid upload with the lowest id, whenever it arrives. Invalid
     uploads go to ``rejected_uploads`` with their problem.
     """
-    cameras = read_table(spark, data, "cameras")
+    cameras = read_table(spark, data, "cameras").selectExpr("camera_id", "true AS has_camera")
     store = Snapshots(spark, output)
 
     def changes_for(batch: DataFrame) -> dict:
@@ -44,8 +44,11 @@ def stream_photo_ingest(
             "rejected_uploads": Upsert(rejected, ["upload_id"]),
         }
 
-    feed = stream_table(spark, data, "photo_feed", files_per_batch)
-    run_stream(with_upload_problem(trim_plates(feed), cameras), store, changes_for)
+    feed = trim_plates(stream_table(spark, data, "photo_feed", files_per_batch))
+    checked = join_static(feed, cameras, ["camera_id"], "left").select(
+        *feed.columns, upload_problem().alias("problem")
+    )
+    run_stream(checked, store, changes_for)
     return store.read("photos").select(*PHOTO, *VEHICLE, "upload_id", "received_at")
 
 
@@ -62,7 +65,7 @@ def stream_exit_reopenings(
         store.publish({"exits": exits})
 
     def changes_for(batch: DataFrame) -> dict:
-        opened = closed_exits(exits).join(batch, "highway_num")
+        opened = closed_exits(exits).join(batch.join(highways, "highway_num"), "highway_num")
         now_open = opened.withColumn("is_exit_open", F.lit(True)).select(*exits.columns)
         return {
             "exits": Upsert(now_open, EXIT),
@@ -71,7 +74,6 @@ def stream_exit_reopenings(
 
     first_calls = (
         calls_of(stream_table(spark, data, "service_calls", files_per_batch), OPEN_EXITS)
-        .join(highways, "highway_num")
         .groupBy("highway_num")
         .agg(
             F.min("call_id").alias("opened_by_call_id"),

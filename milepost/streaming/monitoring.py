@@ -10,13 +10,13 @@ from milepost.functions.clock import SECOND, from_micros, to_micros
 from milepost.functions.plates import plate_is_read
 from milepost.operators.joins import union_all
 from milepost.operators.ordering import Ordering
-from milepost.operators.sightings import TRACK, highway_photos, vehicle_sightings
+from milepost.operators.sightings import TRACK
 from milepost.operators.uploads import TIMELY_MICROS, delay_micros, trim_plates
 from milepost.schema import OWNER, PLATE_FIRST, VEHICLE
 from milepost.sources.scratch import Output, output_folder, stage
 from milepost.sources.snapshots import Snapshots, Upsert
 from milepost.sources.tables import Data, read_table, read_tables, stream_table
-from milepost.streaming.runner import run_stream
+from milepost.streaming.runner import join_static, run_stream
 
 SESSION_GAP = 1800 * SECOND
 
@@ -72,7 +72,7 @@ def stream_highway_volume(
     )
     # Watermarks need instants. Reading the wall clock as UTC keeps the session's zone out of it.
     counts = (
-        highway_photos(feed.where(is_timely), read_table(spark, data, "cameras"))
+        _on_highways(feed.where(is_timely), read_table(spark, data, "cameras"))
         .withColumn("taken", F.timestamp_micros(to_micros("photo_timestamp")))
         .withWatermark("taken", f"{TIMELY_MICROS // SECOND + disorder_seconds + 1} seconds")
         .dropDuplicates(["camera_id", "taken"])
@@ -123,7 +123,7 @@ def stream_vehicle_sessions(
         return {"sessions": Upsert(_sessions(numbered), _SESSION, deleted=absorbed)}
 
     photos = stream_table(spark, data, "photos", files_per_batch)
-    sightings = vehicle_sightings(photos, read_table(spark, data, "cameras"))
+    sightings = _on_highways(photos.where(plate_is_read()), read_table(spark, data, "cameras"))
     begin = to_micros("photo_timestamp").alias("begin")
     run_stream(sightings.select(*TRACK, begin), store, changes_for)
     return store.read("sessions").drop("open_until")
@@ -137,12 +137,13 @@ def stream_fined_vehicle_watch(
     watched = vehicles.join(owners.where("fine > 0"), OWNER).select(*VEHICLE, *OWNER, "fine")
     shown = [*OWNER, "fine", "last_seen", "camera_id", "highway_num", "mile_marker"]
     latest_then_lowest = F.struct("last_seen", F.bitwise_not("camera_id"))
-    positions = (
+    uploads = (
         trim_plates(stream_table(spark, data, "photo_feed", files_per_batch))
         .where("photo_timestamp <= received_at")
         .withColumnRenamed("photo_timestamp", "last_seen")
-        .join(stage(watched), VEHICLE)
-        .join(cameras, "camera_id")
+    )
+    positions = (
+        join_static(join_static(uploads, watched, VEHICLE), cameras, ["camera_id"])
         .groupBy(*PLATE_FIRST)
         .agg(F.max_by(F.struct(*shown), latest_then_lowest).alias("sighting"))
         .select(*VEHICLE, "sighting.*")
@@ -152,6 +153,10 @@ def stream_fined_vehicle_watch(
     return store.read("positions")
 
 
+def _on_highways(stream: DataFrame, cameras: DataFrame) -> DataFrame:
+    return join_static(stream, cameras.select("camera_id", "highway_num").dropna(), ["camera_id"])
+
+
 def _stays_near(sessions: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored stays that a photo of the batch could extend, as pieces."""
     first_day = batch.agg(from_micros(F.min("begin")).cast("date")).first()[0]

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from milepost.sources.scratch import scratch_folder
+from milepost.operators.joins import in_lanes
+from milepost.settings import BROADCAST_ROWS
+from milepost.sources.scratch import counted, scratch_folder
 from milepost.sources.snapshots import Change, Snapshots
 
+_LANES = 16
+
 
 def run_stream(
     stream: DataFrame,
@@ -46,6 +50,21 @@ def run_stream(
     return query
 
 
+def join_static(
+    stream: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a stream in which one key may dominate to a table of short rows, read once per run.
+
+    Adaptive execution does not split skewed joins in a stream. So the table is broadcast if it
+    proves small, and otherwise copied to several lanes over which each key's rows are dealt.
+    """
+    table, row_count = counted(table)
+    if row_count <= BROADCAST_ROWS.get(table.sparkSession):
+        return stream.join(F.broadcast(table), list(key), how)
+    dealt, copied = in_lanes(stream, table, _LANES)
+    return dealt.join(copied.hint("merge"), [*key, "_lane"], how).drop("_lane")
+
+
 def on_days_of(stored: DataFrame, batch: DataFrame, day: str, margin: int = 0) -> DataFrame:
     """The stored rows dated within ``margin`` days of some row of the batch, or not dated at all.
 

@@ -23,13 +23,19 @@ NAMES = [None, "", "  ", "Ana Tél", " ana  TÉL ", "Ana Tel", "Bo|Ek", "back\\s
 
 # Texts for a dump field of each kind: valid ones, and ones at or beyond the edge of validity.
 FIELDS = {
-    "bigint": (["1", "2", "3", "002", "+3", " 1 "], ["", "1.0", "٣", "1\t", str(2**63), str(-(2**63))]),
+    "bigint": (
+        ["1", "2", "3", "002", "+3", " 1 "],
+        ["", "1.0", "٣", "1\t", str(2**63), str(-(2**63))],
+    ),
     "int": (["0", "-0", "55"], ["1e3", str(2**31), "9" * 50, "--1", "0" * 50 + "7"]),
     "decimal": (["1", "2.25", "-2.25", "999.94", "-0.04"], ["999.95", ".5", "5.", "1." + "4" * 60]),
     "boolean": (["TRUE", "false", " tRuE "], ["t", "1", "", "FALſE"]),
-    "date": (["2024-02-29", " 1500-03-01"], ["2023-02-29", "2024-2-3", "0000-01-01", "2024-01-01T"]),
+    "date": (
+        ["2024-02-29", " 1500-03-01"],
+        ["2023-02-29", "2024-2-3", "0000-01-01", "2024-01-01T"],
+    ),
     "timestamp": (
-        [f"2024-03-10 02:{minute}:00{part}" for minute in range(10, 30) for part in ("", ".0", ".25")],
+        [f"2024-03-10 02:{n}:00{part}" for n in range(10, 30) for part in ("", ".0", ".25")],
         ["2024-03-10 24:00:00", "2024-03-10", "2024-03-10 01:00:60", "2024-03-10 01:00:00.1234567"],
     ),
     "code": (["A", "A  ", "a", "B"], ["", " A", "😀😀", "TOOLONGCODE", "A\\B", "\\n"]),
@@ -73,14 +79,15 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         (pick([0, 1, *range(25)]), rng.randrange(4), rng.randrange(25), rng.randrange(4))
         for _ in range(42)
     ]
-    cameras = [(n, pick([0, 0, 0, 1, 1, *range(8), None]), pick(MARKERS), pick(FLAGS)) for n in range(30)]
+    watched = [0, 0, 0, 1, 1, *range(8), None]
+    cameras = [(n, pick(watched), pick(MARKERS), pick(FLAGS)) for n in range(30)]
     cameras += [(40 + n, 1, 2.0 * n, pick(FLAGS)) for n in range(6)] + [(50, 0, 3.0, True)]
 
     days = [None, date(1500, 1, 1), date(2024, 3, 9), date(2024, 3, 10), date(9999, 12, 31)]
     addresses = [None, "", " ", "1 Main St", "1  MAIN st ", *(f"{n} Elm Way" for n in range(25))]
     owners = [
-        (pick(STATES), pick(LICENCES), pick(NAMES[:6] + NAMES), pick(addresses), pick(days), pick(days))
-        + (pick([None, 0, 1, 2, 3, -1, INT_MAX]), pick(FINES))
+        (pick(STATES), pick(LICENCES), pick(NAMES[:6] + NAMES), pick(addresses))
+        + (pick(days), pick(days), pick([None, 0, 1, 2, 3, -1, INT_MAX]), pick(FINES))
         for _ in range(90)
     ]
     owners.append(("AA", "L1", "Ana Tel", None, None, days[2], 1, 10))

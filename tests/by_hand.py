@@ -232,9 +232,10 @@ def shortest_miles_from_hub(folder: str) -> list[tuple]:
     usable = {row[:2] for row in exits if row[6] is not False}
     ramps = [(r[:2], r[2:]) for r in read_rows(folder, "interchanges") if {r[:2], r[2:]} <= usable]
     ends = Counter(end[0] for ramp in ramps for end in ramp)
-    hub = min((row[0] for row in exits), key=lambda highway: (-ends[highway], highway), default=None)
+    hub = min((row[0] for row in exits), key=lambda road: (-ends[road], road), default=None)
     edges = [(a, b, 0) for a, b in ramps]
-    edges += [(a, b, abs(markers[a] - markers[b])) for a, b in combinations(markers, 2) if a[0] == b[0]]
+    drives = [(a, b) for a, b in combinations(markers, 2) if a[0] == b[0]]
+    edges += [(a, b, abs(markers[a] - markers[b])) for a, b in drives]
     edges += [(b, a, cost) for a, b, cost in edges]
     miles = relaxed(edges, [place for place in markers if place[0] == hub])
     return [(*place, hub, miles.get(place)) for place in markers]
@@ -270,7 +271,8 @@ def linked_owner_groups(folder: str) -> list[tuple]:
     def tidy(text: str | None) -> str:
         return " ".join(word for word in (text or "").lower().split(" ") if word)
 
-    owners = {row[:2]: (tidy(row[2]), tidy(row[3]), row[7] or 0) for row in read_rows(folder, "owners")}
+    rows = read_rows(folder, "owners")
+    owners = {row[:2]: (tidy(row[2]), tidy(row[3]), row[7] or 0) for row in rows}
     neighbours = undirected(
         (a, b)
         for (a, (name, address, _)), (b, other) in combinations(owners.items(), 2)

@@ -33,6 +33,7 @@ def splitting_spark(spark):
     session.conf.set(settings.TILE_ROWS.key, 6)
     session.conf.set(settings.PAGE_FINES.key, 5)
     session.conf.set(settings.BLOCK_EDGES.key, 12)
+    session.conf.set(settings.BROADCAST_ROWS.key, 2)
     return session
 
 

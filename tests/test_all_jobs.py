@@ -37,7 +37,8 @@ def compare(spark, folder, name):
 def comparisons(request):
     """The selected comparisons of one case, started together since each leaves most cores idle."""
     spark, folder = map(request.getfixturevalue, CASES[request.param])
-    chosen = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = request.session.items
+    chosen = [item.callspec.params for item in items if item.module is request.module]
     names = [params["name"] for params in chosen if params["comparisons"] == request.param]
     pool = ThreadPoolExecutor(6)
     yield {name: pool.submit(compare, spark, folder, name) for name in names}

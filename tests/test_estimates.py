@@ -46,8 +46,9 @@ def test_distinct_vehicles(spark, data, tmp_path):
 
 
 def test_speed_quantiles(spark, data):
-    query = "SELECT highway_num, hour(photo_timestamp), list(mph ORDER BY mph) FROM legs GROUP BY ALL"
-    truth = {row[:2]: row[2] for row in run_sql(data, f"WITH {LEGS} {query}")[1]}
+    query = f"""WITH {LEGS}
+        SELECT highway_num, hour(photo_timestamp), list(mph ORDER BY mph) FROM legs GROUP BY ALL"""
+    truth = {row[:2]: row[2] for row in run_sql(data, query)[1]}
     rows = rows_of(estimates.approx_speed_quantiles(spark, data))
     assert {row[:2]: row[2] for row in rows} == {key: len(speeds) for key, speeds in truth.items()}
     for highway, hour, count, *found in rows:

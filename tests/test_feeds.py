@@ -10,7 +10,8 @@ from tests.support import assert_matches_sql, assert_same_rows, read_rows, rows_
 
 def test_merging_a_feed_twice_inserts_once(spark, awkward_data, tmp_path):
     def merge():
-        return Counter(row.verdict for row in feeds.merge_photo_feed(spark, awkward_data, tmp_path).collect())
+        verdicts = feeds.merge_photo_feed(spark, awkward_data, tmp_path)
+        return Counter(row.verdict for row in verdicts.collect())
 
     first, second = merge(), merge()
     assert first["inserted"] > 0 == second["inserted"]
@@ -18,7 +19,8 @@ def test_merging_a_feed_twice_inserts_once(spark, awkward_data, tmp_path):
     store, before = Snapshots(spark, tmp_path), read_rows(awkward_data, "photos")
     photos = rows_of(store.read("photos"))
     assert set(before) < set(photos)
-    assert len({(row[0], row[3]) for row in photos}) == len(photos) == len(before) + first["inserted"]
+    assert len({(row[0], row[3]) for row in photos}) == len(photos)
+    assert len(photos) == len(before) + first["inserted"]
     invalid = ["null_key", "too_long", "unknown_camera", "unknown_vehicle"]
     rejected = Counter(row.verdict for row in store.read("rejected_uploads").collect())
     assert rejected == {verdict: first[verdict] for verdict in invalid}

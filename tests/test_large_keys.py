@@ -81,7 +81,12 @@ def test_rows_in_reach_meet_in_exactly_one_slice(spark, reach):
 
 def test_ranges_count_the_moments_inside_them(splitting_spark):
     moments = [(key, place // 2) for key, _, place, _ in ROWS if key]
-    ranges = [(key, low, low + size) for key in ("large", "none") for low in (-9, 0, 70) for size in (-2, 0, 200)]
+    ranges = [
+        (key, low, low + size)
+        for key in ("large", "none")
+        for low in (-9, 0, 70)
+        for size in (-2, 0, 200)
+    ]
     counted = count_in_ranges(
         frame(splitting_spark, moments, "key string, micros bigint"),
         frame(splitting_spark, ranges, "key string, from_micros bigint, to_micros bigint"),

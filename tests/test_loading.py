@@ -20,7 +20,7 @@ def test_large_files_keep_their_line_order_when_read_in_pieces(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 1500)
     session.conf.set("spark.sql.files.openCostInBytes", 1)
-    files = [[f"{name} é {n}" * (n % 3) for n in range(size)] for name, size in zip("abc", (900, 3, 40))]
+    files = [[f"{size} é {n}" * (n % 3) for n in range(size)] for size in (900, 3, 40)]
     for name, lines in zip("abc", files):
         (tmp_path / f"{name}.sql").write_bytes("".join(f"{line}\r\n" for line in lines).encode())
     assert rows_of(read_dump_files(session, str(tmp_path)).drop("file")) == [
@@ -115,3 +115,11 @@ def test_the_namespace_is_reset_and_holds_the_pair_view(spark, small_data, awkwa
     assert first_files < set(tmp_path.rglob("*.parquet"))
     view = spark.newSession().table("roads.distances_and_intervals")
     assert_matches_sql(view, awkward_data, DISTANCES_AND_INTERVALS)
+
+
+def test_a_namespace_that_owns_files_is_not_dropped(spark, empty_data, tmp_path):
+    spark.sql(f"CREATE NAMESPACE payroll LOCATION '{tmp_path}/pay roll'")
+    spark.range(1).write.saveAsTable("payroll.staff")
+    with pytest.raises(FileExistsError):
+        loading.create_schema_tables(spark, empty_data, "payroll")
+    assert spark.table("payroll.staff").count() == 1

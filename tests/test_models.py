@@ -43,7 +43,8 @@ def test_travel_times(spark, medium_data):
     rows = rows_of(travel_time_model(spark, medium_data))
     query = f"""WITH {LEGS}
         SELECT from_camera_id, from_timestamp, camera_id, micros / 1e6,
-            miles * (SELECT sum(micros) / 1e6 / sum(miles) FROM legs WHERE photo_timestamp < {CUTOFF})
+            miles * (
+                SELECT sum(micros) / 1e6 / sum(miles) FROM legs WHERE photo_timestamp < {CUTOFF})
         FROM legs WHERE from_timestamp >= {CUTOFF}"""
     one_speed = run_sql(medium_data, query)[1]
     assert_same_rows([row[:4] for row in rows], [row[:4] for row in one_speed])
@@ -73,7 +74,8 @@ def test_volume_forecast(spark, medium_data):
 def test_speeding_risk(spark, medium_data):
     rows = rows_of(speeding_risk_model(spark, medium_data))
     query = f"""WITH {VIOLATIONS}
-        SELECT vehicle_state, vehicle_license_plate, count(*) FILTER (first_timestamp >= {CUTOFF}) > 0
+        SELECT vehicle_state, vehicle_license_plate,
+            count(*) FILTER (first_timestamp >= {CUTOFF}) > 0
         FROM vehicles LEFT JOIN violations USING (vehicle_state, vehicle_license_plate)
         SEMI JOIN (FROM photos WHERE photo_timestamp < {CUTOFF})
             USING (vehicle_state, vehicle_license_plate)

@@ -53,7 +53,13 @@ SCENARIO = {
         *drive("B", "CAB", 5, (1, 0), (2, 10), (9, 11)),
     ],
 }
-FINES = [("A", "X", 3, 150), ("A", "Y", 2, 40), ("A", "Z", 1, 10), ("B", "X", 2, 40), ("B", "Z", 0, 0)]
+FINES = [
+    ("A", "X", 3, 150),
+    ("A", "Y", 2, 40),
+    ("A", "Z", 1, 10),
+    ("B", "X", 2, 40),
+    ("B", "Z", 0, 0),
+]
 
 
 @pytest.fixture(scope="module")
@@ -89,7 +95,7 @@ def test_a_missing_table_raises_instead_of_looking_like_an_unknown_camera(spark,
         service.camera_photo_report(spark, tmp_path, 3).collect()
 
 
-def test_reopening_counts_closed_exits_and_leaves_nothing_for_a_second_run(spark, scenario, tmp_path):
+def test_reopening_leaves_nothing_for_a_second_run(spark, scenario, tmp_path):
     requests = table_of(spark, "highway_num", 99, 20, 10, 30)
     assert rows_of(service.open_all_exits(spark, scenario, requests, tmp_path)) == [
         (10, 2, "2 exits were opened by openAllExits"),

@@ -99,7 +99,8 @@ def test_the_stored_exits_follow_the_requests(spark, awkward_data, tmp_path):
 
 def test_untimely_uploads_are_set_aside(spark, awkward_data, tmp_path):
     monitoring.stream_highway_volume(spark, awkward_data, tmp_path)
-    delays = {r[0]: (r[5] - r[4]).total_seconds() for r in read_rows(awkward_data, "photo_feed") if r[4]}
+    feed = read_rows(awkward_data, "photo_feed")
+    delays = {row[0]: (row[5] - row[4]).total_seconds() for row in feed if row[4]}
     set_aside = Snapshots(spark, tmp_path / "set_aside").read("uploads")
     assert rows_of(set_aside.select("upload_id", "problem")) == sorted(
         (upload, "future" if delay < 0 else "late")
