@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.clock import micros_between, to_micros
 from milepost.functions.plates import plate_is_read
-from milepost.operators.joins import dimension, lookup
+from milepost.operators.joins import broadcast_if_small, lookup
 from milepost.operators.pairing import in_time_slices, with_partners
 from milepost.schema import VEHICLE
 from milepost.sources.scratch import counted, stage
@@ -42,7 +42,7 @@ def convoy_pairs(photos: DataFrame, within_micros: int, min_cameras: int) -> Dat
         .select("camera_id", "load")
     )
     if busy_count:
-        busy = dimension(busy)
+        busy = broadcast_if_small(busy, busy_count)
         meetings = stage(_meetings(passes.join(busy, "camera_id", "left_anti"), within_micros))
         crowd = stage(passes.join(busy, "camera_id"))
         leads = _meetings(_without_busiest(crowd, min_cameras - 1), within_micros)

@@ -14,23 +14,19 @@ from __future__ import annotations
 import heapq
 import math
 from collections import defaultdict
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.operators.joins import lookup, spread, union_all
+from milepost.operators.joins import broadcast_if_small, lookup, spread, union_all
 from milepost.settings import BLOCK_EDGES
 from milepost.sources.scratch import counted, measured, pin, stage
 
 # The two 64-bit halves of an edge's fingerprint.
 _MARKS = ["mark_1", "mark_2"]
 
-# Planning slows down with the length of a chain of joins, so it is cut after this many.
-_STEPS_PER_PLAN = 5
-
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Every edge as it is and reversed."""
@@ -133,10 +129,7 @@ def bridges(edges: DataFrame) -> DataFrame:
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The ``rank`` of every ``node`` by the ``weight`` of the directed edges; ranks sum to 1.
 
-    In each iteration, what no edge carries, the damped share and the ranks of dead ends, goes
-    equally to all nodes. Waiting for that sum would take a job per iteration. But ranks are linear
-    in those handouts, so it is enough to follow one unit per node along the edges, noting where it
-    has ``arrived`` after each number of steps, and to weigh the steps afterwards.
+    What no edge carries, the damped share and the ranks of dead ends, goes equally to all nodes.
     """
     edges = stage(edges)
     totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
@@ -144,24 +137,19 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         "src AS node", "dst", f"{damping}D * weight / total AS share"
     )
     # A loop that carries nothing keeps each node in the result without another join.
-    shares = stage(shares.union(nodes.selectExpr("node", "node AS dst", "0D AS share")))
-
-    arrived = [f"arrived_{steps}" for steps in range(iterations + 1)]
-    one_step = [F.expr(f"sum(share * {here}) AS {there}") for here, there in pairwise(arrived)]
-    units = nodes.selectExpr("node", *(f"1D AS {name}" for name in arrived))
-    for done in range(1, iterations + 1):
-        moved = shares.join(units, "node").groupBy(F.col("dst").alias("node"))
-        units = moved.agg(F.lit(1.0).alias(arrived[0]), *one_step)
-        if done % _STEPS_PER_PLAN == 0 or done == iterations:
-            units = pin(units)
-
-    kept = units.selectExpr(*(f"coalesce(sum({name}), 1)" for name in arrived)).first()
-    handouts: list[float] = []
-    for _ in arrived:
-        carried = sum(amount * total for amount, total in zip(handouts, kept[1:]))
-        handouts.insert(0, (1 - carried) / kept[0])
-    rank = sum(F.col(name) * amount for name, amount in zip(arrived, handouts))
-    return units.select("node", rank.alias("rank"))
+    shares = pin(shares.union(nodes.selectExpr("node", "node AS dst", "0D AS share")))
+
+    node_count = max(nodes.count(), 1)
+    ranks = nodes.select("node", F.lit(1 / node_count).alias("rank"))
+    for _ in range(iterations):
+        received, carried = measured(
+            shares.join(broadcast_if_small(ranks, node_count), "node")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.expr("sum(share * rank) AS rank")),
+            F.expr("coalesce(sum(rank), 0)"),
+        )
+        ranks = received.withColumn("rank", F.col("rank") + (1 - carried) / node_count)
+    return ranks
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:

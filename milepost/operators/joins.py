@@ -19,14 +19,17 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
+    return F.broadcast(table) if row_count <= BROADCAST_ROWS.get(table.sparkSession) else table
+
+
 def dimension(table: DataFrame) -> DataFrame:
     """Compute a derived table of short rows now, and mark it for broadcast if it proves small.
 
     Spark's estimates for joins and aggregates are far too high, so it would shuffle the large side
     before learning better. A table over the limit is left to an ordinary shuffled join.
     """
-    table, row_count = counted(table)
-    return F.broadcast(table) if row_count <= BROADCAST_ROWS.get(table.sparkSession) else table
+    return broadcast_if_small(*counted(table))
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
