@@ -87,7 +87,7 @@ def field_text(field: Field) -> str:
     elif field.kind == "boolean":
         text = f"upper({text})"
     elif field.kind == "timestamp":
-        text = f"if(contains({text}, '.'), {_six_digit_time(text)}, {text})"
+        text = f"replace({_six_digit_time(text)}, '.000000', '')"
     return f"coalesce({text}, {NULL})"
 
 
@@ -107,4 +107,4 @@ def _padded_form(field: Field) -> str:
 
 def _six_digit_time(text: str) -> str:
     # Built from the plain cast, because ``date_format`` would apply the session's time zone.
-    return f"concat(split_part({text}, '.', 1), '.', rpad(split_part({text}, '.', 2), 6, '0'))"
+    return f"overlay(rpad({text}, 26, '0') PLACING '.' FROM 20)"

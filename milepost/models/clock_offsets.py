@@ -14,11 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.clock import SECOND, hour_slot
+from milepost.functions.clock import SECOND, from_micros, hour_slot, to_micros
 from milepost.functions.speed import usable_limit
-from milepost.operators.joins import spread
+from milepost.operators.fines import violations_per_owner
+from milepost.operators.joins import dimension, spread
 from milepost.operators.journeys import legs
 from milepost.operators.ordering import Ordering
+from milepost.operators.speeding import violation_bundles
+from milepost.schema import OWNER, VEHICLE
 from milepost.sources.scratch import stage
 from milepost.sources.tables import Data, read_tables
 
@@ -78,6 +81,45 @@ def camera_clock_offsets(spark: SparkSession, data: Data, certainty: float = 3.5
     )
 
 
+def fines_with_corrected_clocks(
+    spark: SparkSession, data: Data, certainty: float = 3.5
+) -> DataFrame:
+    """Find the owners whose violations change once the suspect cameras' clocks are put right.
+
+    Only vehicles that such a camera saw are assessed a second time.
+    """
+    photos, cameras, highways, vehicles, owners = read_tables(
+        spark, data, "photos", "cameras", "highways", "vehicles", "owners"
+    )
+    errors = dimension(
+        camera_clock_offsets(spark, data, certainty)
+        .where("is_suspect")
+        .selectExpr("camera_id", f"bigint(offset_seconds * {SECOND}) AS error")
+    )
+    misdated = dimension(photos.join(errors, "camera_id").select(*VEHICLE).distinct())
+    true_time = from_micros(to_micros("photo_timestamp") - F.expr("coalesce(error, 0)"))
+    corrected = (
+        photos.join(misdated, VEHICLE)
+        .join(errors, "camera_id", "left")
+        .withColumn("photo_timestamp", true_time)
+    )
+    recorded = stage(violation_bundles(photos, cameras, highways).select(*VEHICLE, "violations"))
+    revised = recorded.join(misdated, VEHICLE, "left_anti").union(
+        violation_bundles(stage(corrected), cameras, highways).select(*recorded.columns)
+    )
+
+    def assessed(bundles: DataFrame, label: str) -> DataFrame:
+        counts = violations_per_owner(bundles, vehicles, owners)
+        return counts.toDF(*OWNER, f"{label}_violations", f"{label}_fine")
+
+    return (
+        assessed(recorded, "recorded")
+        .join(assessed(revised, "corrected"), OWNER, "full")
+        .fillna(0)
+        .where("recorded_violations != corrected_violations")
+    )
+
+
 def _clock_differences(driven: DataFrame, highways: DataFrame) -> DataFrame:
     """How far a camera is ``ahead`` of each ``neighbour``, with the ``weight`` of that finding.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from milepost.functions.fines import tiered_fine
 from milepost.operators.ordering import Ordering
 from milepost.operators.ranges import with_each_number
+from milepost.operators.speeding import violation_bundles
 from milepost.schema import OWNER, VEHICLE
 from milepost.sources.scratch import counted
 
@@ -26,19 +27,8 @@ def violations_with_owner(
 def violations_per_owner(
     bundles: DataFrame, vehicles: DataFrame, owners: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Each offender's ``speeding_violations`` and ``fine``, optionally split ``by`` more columns.
-
-    Counts are summed per vehicle and then per owner, so each join meets one row per key.
-    """
-    return (
-        bundles.groupBy(*VEHICLE, *by)
-        .agg(F.sum("violations").alias("violations"))
-        .join(vehicles.select(*VEHICLE, *OWNER), VEHICLE)
-        .groupBy(*OWNER, *by)
-        .agg(F.sum("violations").alias("speeding_violations"))
-        .join(owners.select(*OWNER), OWNER)
-        .withColumn("fine", tiered_fine(F.col("speeding_violations")))
-    )
+    """Each known offender's ``speeding_violations`` and ``fine``, split ``by`` any columns."""
+    return _per_registrant(bundles, vehicles, by).join(owners.select(*OWNER), OWNER)
 
 
 def apply_fines(owners: DataFrame, assessed: DataFrame) -> DataFrame:
@@ -52,6 +42,18 @@ def apply_fines(owners: DataFrame, assessed: DataFrame) -> DataFrame:
     return owners.join(fresh, OWNER, "left").withColumns(updates).select(*owners.columns)
 
 
+def assess_owners(
+    owners: DataFrame,
+    vehicles: DataFrame,
+    photos: DataFrame,
+    cameras: DataFrame,
+    highways: DataFrame,
+) -> DataFrame:
+    """The owners after a whole assessment of the photos."""
+    bundles = violation_bundles(photos, cameras, highways)
+    return apply_fines(owners, _per_registrant(bundles, vehicles))
+
+
 def fines_descending(owners: DataFrame) -> DataFrame:
     """Every stored fine with its ``sort_position``: nulls first, then largest to smallest.
 
@@ -66,3 +68,15 @@ def fines_descending(owners: DataFrame) -> DataFrame:
     )
     numbered = with_each_number(placed, "sort_position", F.expr("last - count + 1"), F.col("last"))
     return numbered.select("sort_position", "fine")
+
+
+def _per_registrant(bundles: DataFrame, vehicles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Sum per vehicle and then per owner named in the registry, so joins meet one row per key."""
+    return (
+        bundles.groupBy(*VEHICLE, *by)
+        .agg(F.sum("violations").alias("violations"))
+        .join(vehicles.select(*VEHICLE, *OWNER).dropna(), VEHICLE)
+        .groupBy(*OWNER, *by)
+        .agg(F.sum("violations").alias("speeding_violations"))
+        .withColumn("fine", tiered_fine(F.col("speeding_violations")))
+    )

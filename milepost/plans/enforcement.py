@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import from_micros
 from milepost.functions.fines import tiered_fine
 from milepost.functions.speed import mph
 from milepost.operators import sightings, speeding
-from milepost.operators.fines import apply_fines, violations_per_owner, violations_with_owner
+from milepost.operators.fines import assess_owners, violations_per_owner, violations_with_owner
 from milepost.operators.joins import lookup, union_all
 from milepost.operators.ordering import Ordering
 from milepost.operators.registry import registrations
+from milepost.operators.sampling import sample_violations
 from milepost.schema import OWNER, PLATE_FIRST, VEHICLE
 from milepost.sources.catalog import PAIR_VIEW
 from milepost.sources.scratch import Output, counted, stage
@@ -66,7 +67,7 @@ def apply_fines_snapshot(
     """Merge fresh counts and fines into the owners and return them as saved in a new version."""
     store = Snapshots(spark, output)
     owners = store.read_or("owners", read_table(spark, data, "owners"))
-    fined = apply_fines(owners, owner_violation_fines(spark, data))
+    fined = assess_owners(owners, *read_tables(spark, data, "vehicles", *EVIDENCE))
     return store.publish({"owners": fined}, version).read("owners")
 
 
@@ -149,21 +150,13 @@ def cloned_plate_suspects(
 def violation_audit_sample(
     spark: SparkSession, data: Data, per_highway: int = 20, seed: int = 0
 ) -> DataFrame:
-    """Draw a repeatable random sample of each highway's violations for checking by hand.
-
-    Violations are drawn by a hash of their two photos, so the sample does not depend on how the
-    input is partitioned. Every task keeps only its best ``per_highway`` before the shuffle.
-    """
-    pair = ["first_camera_id", "first_timestamp", "second_camera_id", "second_timestamp"]
-    evidence = read_tables(spark, data, *EVIDENCE)
-    violations = stage(speeding.speeding_violations(*evidence).select(*pair, "highway_num"))
-    totals = violations.groupBy("highway_num").agg(F.count("*").alias("highway_violations"))
-    draw = Window.partitionBy("highway_num").orderBy(F.xxhash64(F.lit(seed), *pair), *pair)
-    drawn = F.least("highway_violations", F.lit(per_highway))
-    return (
-        violations.withColumn("draw", F.row_number().over(draw))
-        .where(F.col("draw") <= per_highway)
-        .join(totals, "highway_num")
-        .withColumn("sample_weight", F.col("highway_violations") / drawn)
-        .select(*pair, "highway_num", "highway_violations", "sample_weight")
+    """Draw a repeatable random sample of each highway's violations for checking by hand."""
+    photos, cameras, highways = read_tables(spark, data, *EVIDENCE)
+    bundles = stage(speeding.violation_bundles(photos, cameras, highways))
+    totals = bundles.groupBy("highway_num").agg(F.sum("violations").alias("highway_violations"))
+    sample = sample_violations(bundles, photos, per_highway, seed)
+    return sample.join(totals, "highway_num").selectExpr(
+        *sample.columns,
+        "highway_violations",
+        f"highway_violations / least(highway_violations, {per_highway}) AS sample_weight",
     )

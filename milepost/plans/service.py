@@ -14,8 +14,8 @@ from milepost.functions.messages import report_message
 from milepost.operators.cameras import UNKNOWN_CAMERA, camera_photo_count
 from milepost.operators.capping import capped_fine_total, register_fines_function
 from milepost.operators.exits import open_exits, reopening_report
-from milepost.operators.fines import apply_fines
-from milepost.operators.joins import lookup, union_all
+from milepost.operators.fines import assess_owners
+from milepost.operators.joins import lookup, spread, union_all
 from milepost.operators.requests import (
     ARGUMENTS,
     ASSESS_FINES,
@@ -25,7 +25,7 @@ from milepost.operators.requests import (
     calls_of,
     distinct_arguments,
 )
-from milepost.plans.enforcement import owner_violation_fines
+from milepost.plans.enforcement import EVIDENCE
 from milepost.sources.scratch import Output, measured, stage
 from milepost.sources.snapshots import Append, Snapshots
 from milepost.sources.tables import Data, read_table, read_tables
@@ -81,7 +81,7 @@ def assess_speeding_fines(
     store = Snapshots(spark, output)
     owners = store.read_or("owners", read_table(spark, data, "owners"))
     if not caps.where(_CAP_STARTS_ASSESSMENT).isEmpty():
-        fined = apply_fines(owners, owner_violation_fines(spark, data))
+        fined = assess_owners(owners, *read_tables(spark, data, "vehicles", *EVIDENCE))
         owners = store.publish({"owners": fined}).read("owners")
     message = (
         F.when(F.col("max_fine_total").isNull(), None)
@@ -101,9 +101,9 @@ def capped_fine_total_sql(spark: SparkSession, data: Data) -> DataFrame:
     return spark.sql(
         """
         SELECT call_id, max_fine_total, capped_fine_total(max_fine_total) AS total_fines
-        FROM (SELECT DISTINCT call_id, max_fine_total FROM {calls})
+        FROM {calls}
         """,
-        calls=calls_of(calls, ASSESS_FINES),
+        calls=spread(calls_of(calls, ASSESS_FINES).select("call_id", "max_fine_total").distinct()),
     )
 
 
@@ -132,7 +132,8 @@ def run_service_calls(spark: SparkSession, data: Data, output: Output = None) ->
     exits = store.read_or("exits", read_table(spark, data, "exits"))
     owners = store.read_or("owners", read_table(spark, data, "owners"))
     if assessments:
-        owners = apply_fines(owners, stage(owner_violation_fines(spark, data)))
+        vehicles = read_table(spark, data, "vehicles")
+        owners = stage(assess_owners(owners, vehicles, photos, cameras, highways))
 
     is_served = F.coalesce(F.col("call_kind").isin(*ARGUMENTS), F.lit(False))
     results = union_all(
@@ -145,9 +146,10 @@ def run_service_calls(spark: SparkSession, data: Data, output: Output = None) ->
     )
     changes = {
         "exits": open_exits(exits, highways, calls_of(calls, OPEN_EXITS)),
-        "owners": owners,
         "call_results": Append(results.select("call_id", "call_kind", "result")),
     }
+    if assessments or "owners" not in store:
+        changes["owners"] = owners
     return store.publish(changes).read("call_results")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from milepost.operators.joins import lookup
 from milepost.operators.ordering import Ordering
-from milepost.schema import DATABASE
+from milepost.schema import ALL_TABLES, DATABASE
 from milepost.sources.delimited import parse_lines
 from milepost.sources.files import Files
 from milepost.sources.scratch import counted, stage
@@ -29,8 +29,9 @@ _NAMED_TABLE = "lower(regexp_extract(line_text, '^.{4} +([^ ]*)', 1))"
 
 
 def read_dumps(spark: SparkSession, data: Data) -> DataFrame:
-    """The table ``dump_lines``, or, where a folder has none, the lines of its text files."""
-    if isinstance(data, Mapping) or Files(spark).exists(table_path(data, "dump_lines")):
+    """The table ``dump_lines``, or, given a path without any tables, the text files there."""
+    exists = Files(spark).exists
+    if isinstance(data, Mapping) or any(exists(table_path(data, name)) for name in ALL_TABLES):
         return read_table(spark, data, "dump_lines")
     return read_dump_files(spark, os.fspath(data)).drop("file")
 

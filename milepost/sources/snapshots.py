@@ -1,15 +1,15 @@
 """Versioned output: tables that change together, one all-or-nothing version at a time.
 
-Parquet cannot be updated in place, so every change is written to a new folder, and a version is a
-small JSON file that lists the folders of each table. That file is written last. A stopped write
-therefore never shows, and earlier versions stay readable. One job at a time may publish to a
-folder.
+Parquet cannot be updated in place, so every change is written to a new folder, a *part*, and a
+version is a small JSON file that lists the parts of each table. That file is written last. A
+stopped write therefore never shows, and earlier versions stay readable. One job at a time may
+publish to a folder.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +20,9 @@ from milepost.concurrency import side_by_side
 from milepost.sources.files import Files
 from milepost.sources.scratch import Output, output_folder
 
-# A table that has gathered this many folders of changes is rewritten as one.
-MAX_PARTS = 64
+# This many parts that each hold equally many changes are merged into one. A table thus has few
+# parts however often it changes, and a row is rewritten only a few times.
+PARTS_PER_MERGE = 16
 
 
 @dataclass
@@ -44,8 +45,24 @@ class Upsert:
 Change = DataFrame | Append | Upsert
 
 
+@dataclass
+class _Table:
+    """A table's entry in a version.
+
+    ``parts`` maps each folder, oldest first, to the number of changes in it. With a ``key``, the
+    parts after the first hold upserts, which also have the columns ``_version`` and ``_deleted``.
+    """
+
+    schema: dict
+    parts: dict[str, int]
+    key: list[str] | None = None
+
+
 class Snapshots:
-    """The versions stored in one folder."""
+    """The versions stored in one folder.
+
+    ``version`` is the latest, or 0, and ``last_batch`` the last batch of a stream in it, or -1.
+    """
 
     def __init__(self, spark: SparkSession, folder: Output = None):
         self.spark = spark
@@ -54,20 +71,15 @@ class Snapshots:
         names = self._files.names_in(f"{self.folder}/versions")
         finished = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self.version = max(finished, default=0)
-        self._listing = self._read_listing(self.version) if finished else {"tables": {}}
+        self.last_batch, self._tables = self._load(self.version) if finished else (-1, {})
 
     def __contains__(self, name: str) -> bool:
-        return name in self._listing["tables"]
-
-    @property
-    def last_batch(self) -> int:
-        """The last batch of a stream that is part of the latest version, or -1."""
-        return self._listing.get("batch", -1)
+        return name in self._tables
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """A table as of the given version, by default the latest."""
-        listing = self._listing if version is None else self._read_listing(version)
-        return self._read_table(listing["tables"][name])
+        tables = self._tables if version is None else self._load(version)[1]
+        return self._rows(tables[name])
 
     def read_or(self, name: str, initial: DataFrame) -> DataFrame:
         return self.read(name) if name in self else initial
@@ -77,59 +89,79 @@ class Snapshots:
     ) -> Snapshots:
         """Store the changes as a new version. Tables that are not named carry over."""
         version = self.version + 1 if version is None else version
+        batch = self.last_batch if batch is None else batch
         if version <= self.version:
             raise FileExistsError(f"{self.folder} has already reached version {version}")
-        written = side_by_side(self.spark, lambda name: self._write(name, changes[name]), changes)
-        listing = {
-            "batch": self.last_batch if batch is None else batch,
-            "tables": self._listing["tables"] | dict(zip(changes, written)),
-        }
+
+        def write(name: str) -> tuple[str, _Table]:
+            return name, self._merged(name, self._changed(name, changes[name], version))
+
+        tables = self._tables | dict(side_by_side(self.spark, write, changes))
+        listing = {"batch": batch, "tables": {name: asdict(tables[name]) for name in tables}}
         self._files.create_text(self._listing_path(version), json.dumps(listing))
-        self.version, self._listing = version, listing
+        self.version, self.last_batch, self._tables = version, batch, tables
         return self
 
     def _listing_path(self, version: int) -> str:
         return f"{self.folder}/versions/{version:08d}.json"
 
-    def _read_listing(self, version: int) -> dict:
-        return json.loads(self._files.read_text(self._listing_path(version)))
+    def _load(self, version: int) -> tuple[int, dict[str, _Table]]:
+        listing = json.loads(self._files.read_text(self._listing_path(version)))
+        tables = {name: _Table(**entry) for name, entry in listing["tables"].items()}
+        return listing["batch"], tables
 
-    def _write(self, name: str, change: Change) -> dict:
-        replaces = isinstance(change, DataFrame)
-        rows = change if replaces else change.rows
-        earlier = [] if replaces or name not in self else self._listing["tables"][name]["parts"]
+    def _write_part(self, name: str, rows: DataFrame) -> str:
         part = f"{name}/{uuid4().hex}"
-        table = {"schema": rows.schema.jsonValue(), "parts": [*earlier, part]}
-        if earlier and isinstance(change, Upsert):
-            table["key"] = change.key
+        rows.write.parquet(f"{self.folder}/{part}")
+        return part
+
+    def _changed(self, name: str, change: Change, version: int) -> _Table:
+        rows = change if isinstance(change, DataFrame) else change.rows
+        if isinstance(change, DataFrame) or name not in self:
+            return _Table(rows.schema.jsonValue(), {self._write_part(name, rows): 1})
+
+        table = self._tables[name]
+        key = change.key if isinstance(change, Upsert) else None
+        if len(table.parts) > 1 and key != table.key:
+            raise ValueError(f"{name} cannot mix appends and upserts, or upserts by different keys")
+        if key:
             rows = rows.withColumn("_deleted", F.lit(False))
             if change.deleted is not None:
-                gone = change.deleted.select(*change.key, F.lit(True).alias("_deleted"))
+                gone = change.deleted.select(*key, F.lit(True).alias("_deleted"))
                 rows = rows.unionByName(gone, allowMissingColumns=True)
-            rows = rows.withColumn("_part", F.lit(len(earlier)))
-        elif earlier and "key" in self._listing["tables"][name]:
-            raise ValueError(f"{name} is kept by key, so rows cannot be appended to it")
-        rows.write.parquet(f"{self.folder}/{part}")
-        if len(table["parts"]) >= MAX_PARTS:
-            return self._write(name, self._read_table(table))
-        return table
-
-    def _read_table(self, table: dict) -> DataFrame:
-        schema = StructType.fromJson(table["schema"])
-        paths = [f"{self.folder}/{part}" for part in table["parts"]]
-        if "key" not in table:
-            return self.spark.read.schema(schema).parquet(*paths)
-        base = self.spark.read.schema(schema).parquet(paths[0])
-        marked = StructType(list(schema)).add("_deleted", "boolean").add("_part", "integer")
-        upserts = self.spark.read.schema(marked).parquet(*paths[1:])
-        latest = (
-            upserts.groupBy(*table["key"])
-            .agg(F.max_by(F.struct(*schema.names, "_deleted"), "_part").alias("row"))
-            .where("NOT row._deleted")
-            .select("row.*")
-        )
-        untouched = base.join(upserts, table["key"], "left_anti")
-        return untouched.select(*schema.names).union(latest.select(*schema.names))
+            rows = rows.withColumn("_version", F.lit(version).cast("bigint"))
+        return _Table(table.schema, table.parts | {self._write_part(name, rows): 1}, key)
+
+    def _merged(self, name: str, table: _Table) -> _Table:
+        parts = list(table.parts.items())
+        kept, newest = dict(parts[:-PARTS_PER_MERGE]), dict(parts[-PARTS_PER_MERGE:])
+        if len(newest) < PARTS_PER_MERGE or len(set(newest.values())) > 1:
+            return table
+        if table.key and kept:
+            rows = self._latest_upserts(table, list(newest))
+        else:
+            rows = self._rows(replace(table, parts=newest))
+        merged = {self._write_part(name, rows): sum(newest.values())}
+        return self._merged(name, replace(table, parts=kept | merged))
+
+    def _scan(self, schema: StructType, parts: list[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{part}" for part in parts))
+
+    def _latest_upserts(self, table: _Table, parts: list[str]) -> DataFrame:
+        schema = StructType.fromJson(table.schema)
+        upserts = self._scan(schema.add("_deleted", "boolean").add("_version", "long"), parts)
+        # The key stays outside the struct, so that a filter on it reaches the files.
+        latest = F.max_by(F.struct(*upserts.drop(*table.key).columns), "_version")
+        return upserts.groupBy(*table.key).agg(latest.alias("row")).select(*table.key, "row.*")
+
+    def _rows(self, table: _Table) -> DataFrame:
+        schema, (first, *later) = StructType.fromJson(table.schema), table.parts
+        if not (table.key and later):
+            return self._scan(schema, [first, *later])
+        touched = self._scan(schema, later).select(*table.key)
+        untouched = self._scan(schema, [first]).join(touched, table.key, "left_anti")
+        upserted = self._latest_upserts(table, later).where("NOT _deleted")
+        return untouched.select(*schema.names).union(upserted.select(*schema.names))
 
 
 def write_snapshot(

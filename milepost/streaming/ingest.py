@@ -40,7 +40,7 @@ def stream_photo_ingest(
             )
         rejected = batch.where("problem IS NOT NULL").distinct()
         return {
-            "photos": Upsert(winners.sortWithinPartitions("photo_date"), PHOTO),
+            "photos": Upsert(winners.sortWithinPartitions("photo_date"), [*PHOTO, "photo_date"]),
             "rejected_uploads": Upsert(rejected, ["upload_id"]),
         }
 

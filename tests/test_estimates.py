@@ -12,7 +12,7 @@ from milepost.plans.common_sql import LEGS, UPLOADS
 from milepost.plans.enforcement_sql import SPEEDING_VIOLATIONS
 from milepost.sources.snapshots import Snapshots
 from milepost.sources.tables import read_database
-from tests.support import read_rows, rows_of, run_sql
+from tests.support import at, read_rows, rows_of, run_sql
 
 SIGHTINGS = """
 SELECT highway_num, photo_timestamp::DATE, vehicle_state, vehicle_license_plate
@@ -132,3 +132,24 @@ def test_audit_sample(spark, data):
 
     reshuffled = {name: rows.repartition(5) for name, rows in read_database(spark, data).items()}
     assert rows_of(enforcement.violation_audit_sample(spark, reshuffled)) == sample
+
+
+def test_a_crowded_plate_is_sampled_evenly(splitting_spark, make_data):
+    """Each of 40 highways has 100 violations of one plate and 100 of a plate each."""
+    photos = []
+    for highway in range(40):
+        for camera in (0, 1):
+            place = 2 * highway + camera
+            photos += [(place, "AA", "ALL", at(100 * camera + n)) for n in range(50 - 48 * camera)]
+            photos += [(place, "AA", str(n), at(1000 + n + camera)) for n in range(100)]
+    data = make_data(
+        highways=[(highway, 20.0, 60) for highway in range(40)],
+        cameras=[(place, place // 2, 10.0 * (place % 2)) for place in range(80)],
+        photos=photos,
+    )
+    sample = rows_of(enforcement.violation_audit_sample(splitting_spark, data))
+    violations = {row[:4] for row in run_sql(data, SPEEDING_VIOLATIONS)[1]}
+    assert len({row[:4] for row in sample} & violations) == len(sample) == 800
+    crowded = [row[1].second for row in sample if row[1] < at(1000)]
+    assert len(crowded) == pytest.approx(400, abs=45)
+    assert sum(crowded) / len(crowded) == pytest.approx(24.5, abs=2.5)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from milepost.models import DEFAULT_CUTOFF
 from milepost.models.camera_faults import camera_fault_model
-from milepost.models.clock_offsets import camera_clock_offsets
+from milepost.models.clock_offsets import camera_clock_offsets, fines_with_corrected_clocks
 from milepost.models.next_camera import next_camera_model
 from milepost.models.segments import driver_segments
 from milepost.models.speeding_risk import speeding_risk_model
@@ -144,3 +144,24 @@ def test_wrong_clocks_are_found_and_their_neighbours_cleared(spark, make_data):
     truth = [errors.get(camera, 0) for camera in range(8)]
     assert [row.offset_seconds for row in measured] == pytest.approx(truth, abs=6)
     assert (idle.offset_seconds, idle.leg_count, idle.is_suspect) == (None, 0, False)
+
+
+def test_correcting_a_clock_clears_the_owners_it_wronged(spark, make_data):
+    """Everyone takes 200 seconds for three miles, but the middle clock is a minute ahead."""
+    photos = [
+        (camera, "AA", str(number), at(7 * number + 200 * place + 60 * (camera == 1)))
+        for number in range(200)
+        for place, camera in enumerate(sorted(range(3), reverse=number % 2))
+    ]
+    photos += [(0, "AA", "0", at(days=1)), (2, "AA", "0", at(100, days=1))]
+    data = make_data(
+        highways=[(1, 9.0, 60)],
+        cameras=[(camera, 1, 3.0 * camera) for camera in range(3)],
+        photos=photos,
+        vehicles=[("AA", "0", "AA", "FAST"), ("AA", "1", "AA", "SLOW")],
+        owners=[("AA", "FAST"), ("AA", "SLOW")],
+    )
+    assert rows_of(fines_with_corrected_clocks(spark, data)) == [
+        ("AA", "FAST", 2, 40, 1, 10),
+        ("AA", "SLOW", 1, 10, 0, 0),
+    ]

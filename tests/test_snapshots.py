@@ -39,19 +39,31 @@ def test_a_writer_that_was_overtaken_is_refused(spark, rows, tmp_path):
     assert rows_of(Snapshots(spark, tmp_path).read("a")) == [(1, "quick")]
 
 
-@pytest.mark.parametrize("max_parts", [3, snapshots.MAX_PARTS])
-def test_the_latest_upsert_of_a_key_wins(spark, rows, tmp_path, monkeypatch, max_parts):
-    monkeypatch.setattr(snapshots, "MAX_PARTS", max_parts)
+@pytest.mark.parametrize("parts_per_merge", [2, 3, snapshots.PARTS_PER_MERGE])
+def test_the_latest_upsert_of_a_key_wins(spark, rows, tmp_path, monkeypatch, parts_per_merge):
+    monkeypatch.setattr(snapshots, "PARTS_PER_MERGE", parts_per_merge)
     store = Snapshots(spark, tmp_path)
     store.publish({"a": Upsert(rows((1, "a"), (2, "b"), (3, "c"), (4, "d")), ["key"])})
     store.publish({"a": Upsert(rows((1, "x"), (5, "e")), ["key"], deleted=rows((2,), (3,)))})
     store.publish({"a": Upsert(rows((1, None), (2, "back")), ["key"], deleted=rows((5,)))})
     store.publish({"a": Upsert(rows((6, "f")), ["key"])})
     assert rows_of(store.read("a")) == [(1, None), (2, "back"), (4, "d"), (6, "f")]
+    store.publish({"a": Upsert(rows((7, "g")), ["key"], deleted=rows((4,)))})
+    store.publish({"a": Upsert(rows((7, "h")), ["key"])})
+    assert rows_of(store.read("a")) == [(1, None), (2, "back"), (6, "f"), (7, "h")]
     with pytest.raises(ValueError):
         store.publish({"a": Append(rows((1, "again")))})
 
 
+def test_many_appends_leave_few_parts(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "PARTS_PER_MERGE", 3)
+    store = Snapshots(spark, tmp_path)
+    for number in range(10):
+        store.publish({"a": Append(rows((number, "")))})
+    assert rows_of(store.read("a")) == [(number, "") for number in range(10)]
+    assert len({file.rsplit("/", 1)[0] for file in store.read("a").inputFiles()}) == 2
+
+
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark, rows):
     file = stage(rows((1, "a"))).inputFiles()[0]
     assert spark.sparkContext.getCheckpointDir().removeprefix("file:") in file
