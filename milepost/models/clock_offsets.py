@@ -21,6 +21,7 @@ from milepost.operators.joins import dimension, spread
 from milepost.operators.journeys import legs
 from milepost.operators.ordering import Ordering
 from milepost.operators.speeding import violation_bundles
+from milepost.plans.evidence import read_evidence
 from milepost.schema import OWNER, VEHICLE
 from milepost.sources.scratch import stage
 from milepost.sources.tables import Data, read_tables
@@ -29,7 +30,7 @@ from milepost.sources.tables import Data, read_tables
 MIN_LEGS = 5
 
 # Some cameras record whole seconds, so no travel time is surer than this.
-MIN_SPREAD_SECONDS = 1.0
+CLOCK_TICK_SECONDS = 1.0
 
 # Clocks are fitted together in stretches of at most this many neighbouring cameras.
 STRETCH_CAMERAS = 200
@@ -88,9 +89,8 @@ def fines_with_corrected_clocks(
 
     Only vehicles that such a camera saw are assessed a second time.
     """
-    photos, cameras, highways, vehicles, owners = read_tables(
-        spark, data, "photos", "cameras", "highways", "vehicles", "owners"
-    )
+    vehicles, owners = read_tables(spark, data, "vehicles", "owners")
+    photos, traps = read_evidence(spark, data)
     errors = dimension(
         camera_clock_offsets(spark, data, certainty)
         .where("is_suspect")
@@ -103,9 +103,9 @@ def fines_with_corrected_clocks(
         .join(errors, "camera_id", "left")
         .withColumn("photo_timestamp", true_time)
     )
-    recorded = stage(violation_bundles(photos, cameras, highways).select(*VEHICLE, "violations"))
+    recorded = stage(violation_bundles(photos, traps).select(*VEHICLE, "violations"))
     revised = recorded.join(misdated, VEHICLE, "left_anti").union(
-        violation_bundles(stage(corrected), cameras, highways).select(*recorded.columns)
+        violation_bundles(stage(corrected), traps).select(*recorded.columns)
     )
 
     def assessed(bundles: DataFrame, label: str) -> DataFrame:
@@ -139,23 +139,23 @@ def _clock_differences(driven: DataFrame, highways: DataFrame) -> DataFrame:
     slowness = timed.groupBy("slot").agg(
         F.expr("percentile_approx(seconds / at_limit, array(0.25, 0.5, 0.75), 200) AS quartiles")
     )
-    spread = f"at_limit * (quartiles[2] - quartiles[0]) / {_QUARTILE_RANGE}"
+    deviation = f"at_limit * (quartiles[2] - quartiles[0]) / {_QUARTILE_RANGE}"
     directions = (
         timed.join(F.broadcast(slowness), "slot")
         .groupBy("camera_id", "neighbour")
         .agg(
             F.count("*").alias("legs"),
             F.expr("percentile_approx(seconds - at_limit * quartiles[1], 0.5) AS delay"),
-            F.expr(f"greatest(avg({spread}), {MIN_SPREAD_SECONDS}) AS spread"),
+            F.expr(f"greatest(avg({deviation}), {CLOCK_TICK_SECONDS}) AS deviation"),
         )
         .where(F.col("legs") >= MIN_LEGS)
     )
     seen_from_both_ends = """inline(array(
         struct(camera_id, neighbour, delay),
         struct(neighbour AS camera_id, camera_id AS neighbour, -delay AS delay)))"""
-    variance = f"{_MEDIAN_VARIANCE} * sum(spread * spread / legs) / 4 + {MIN_SPREAD_SECONDS**2}"
+    variance = f"{_MEDIAN_VARIANCE} * sum(pow(deviation, 2) / legs) / 4 + {CLOCK_TICK_SECONDS**2}"
     return (
-        directions.selectExpr(seen_from_both_ends, "legs", "spread")
+        directions.selectExpr(seen_from_both_ends, "legs", "deviation")
         .groupBy("camera_id", "neighbour")
         .agg(
             F.count("*").alias("directions"),

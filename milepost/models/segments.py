@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from milepost.functions.clock import hour_slot, to_micros
 from milepost.functions.plates import plate_is_read
 from milepost.schema import VEHICLE
-from milepost.sources.scratch import counted, stage
+from milepost.sources.scratch import measured, stage
 from milepost.sources.tables import Data, read_table
 
 # Four quarters of the day, on weekdays and on weekend days.
@@ -28,16 +28,17 @@ def driver_segments(
     """
     part = F.floor(hour_slot(to_micros("photo_timestamp")) / HOURS_PER_PART)
     shares = [F.expr(f"count_if(part = {number}) / count(*)") for number in range(PARTS)]
-    profiles, vehicle_count = counted(
+    profiles, profiles_differ = measured(
         read_table(spark, data, "photos")
         .where(plate_is_read())
         .withColumn("part", part)
         .groupBy(*VEHICLE)
         .agg(F.count("*").alias("photo_count"), F.array(*shares).alias("profile"))
         .where(F.col("photo_count") >= min_photos),
+        F.min("profile") != F.max("profile"),
         keep=stage,
     )
-    if vehicle_count:
+    if profiles_differ:
         vectors = profiles.withColumn("features", array_to_vector("profile"))
         clustering = KMeans(k=segments, seed=seed, tol=5e-3, predictionCol="segment")
         assigned = clustering.fit(vectors).transform(vectors)

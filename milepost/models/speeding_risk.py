@@ -12,7 +12,7 @@ from milepost.models import DEFAULT_CUTOFF
 from milepost.models.logistic import fit_probability, log_odds
 from milepost.operators.joins import dimension
 from milepost.operators.journeys import Timeline, is_leg, leg_mph
-from milepost.operators.speeding import violation_bundles
+from milepost.operators.speeding import speed_traps, violation_bundles
 from milepost.schema import PLATE_FIRST, VEHICLE
 from milepost.sources.scratch import stage
 from milepost.sources.tables import Data, read_tables
@@ -39,8 +39,9 @@ def speeding_risk_model(
     )
     now = micros_at(cutoff)
     week_ago = now - WEEK
+    recent = photos.where(to_micros("photo_timestamp") >= week_ago)
     caught = (
-        violation_bundles(photos.where(to_micros("photo_timestamp") >= week_ago), cameras, highways)
+        violation_bundles(recent, speed_traps(cameras, highways))
         .groupBy(*PLATE_FIRST)
         .agg(
             F.bool_or(F.col("second_micros") < now).alias("sped_last_week"),

@@ -68,38 +68,37 @@ def block_statuses(blocks: DataFrame, keyed: DataFrame) -> DataFrame:
     """Add each block's ``status`` when every dump runs in order against its own empty database.
 
     A block's fate depends only on which earlier blocks loaded. So all blocks are judged at once
-    against a guess of that, and again against the outcome, until nothing changes. Each pass
-    settles at least one more link of every chain of dependent blocks.
+    against a guess of that, and again against the outcome, until no block that others depend on
+    changes. Each pass settles at least one more link of every chain of dependent blocks.
     """
+    all_keys = "posexplode(array_prepend(parent_keys, row_key)) AS (place, key)"
     mentions = stage(
-        keyed.selectExpr(*BLOCK, "flaw", "posexplode(array_prepend(parent_keys, row_key))")
-        .groupBy(*BLOCK, "flaw", F.col("col").alias("key"), F.expr("pos = 0 AS is_held"))
+        keyed.selectExpr(*BLOCK, "flaw", all_keys)
+        .groupBy(*BLOCK, "flaw", "key", F.expr("place = 0 AS is_held"))
         .count()
     )
     flaws = (
         mentions.where("flaw IS NOT NULL OR (is_held AND count > 1)")
         .groupBy(*BLOCK)
-        .agg(F.expr("bool_or(flaw <=> 'malformed') AS is_malformed"))
-    )
-    own_fault = (
-        F.when(~F.col("table_name").isin(*DATABASE), "unknown_table")
-        .when(F.col("is_malformed"), "malformed")
-        .when(~F.col("is_malformed"), "bad_key")
+        .agg(F.expr("if(bool_or(flaw = 'malformed'), 'malformed', 'bad_key') AS flaw"))
     )
+    is_known = F.col("table_name").isin(*DATABASE)
+    own_fault = F.when(is_known, F.col("flaw")).otherwise("unknown_table")
     judged = stage(
         blocks.join(flaws, BLOCK, "left")
         .select(*blocks.columns, own_fault.alias("own_fault"))
         .withColumn("status", F.coalesce("own_fault", F.lit("loaded")))
     )
     ties = stage(_ties_between_blocks(mentions.where("flaw IS NULL")))
-    changed = True
-    while changed:
-        status = F.coalesce("own_fault", "fault", F.lit("loaded"))
-        judged, changed = measured(
+    status = F.coalesce("own_fault", "fault", F.lit("loaded"))
+    affects_others = F.col("holds_a_tie") & ((status == "loaded") != (F.col("status") == "loaded"))
+    is_unsettled = True
+    while is_unsettled:
+        judged, is_unsettled = measured(
             judged.join(_faults_given(judged, ties), BLOCK, "left")
-            .withColumns({"status": status, "has_changed": status != F.col("status")})
-            .drop("fault"),
-            F.bool_or("has_changed"),
+            .withColumns({"status": status, "affects_others": affects_others})
+            .drop("fault", "holds_a_tie"),
+            F.bool_or("affects_others"),
             keep=stage,
         )
     return judged.select(*blocks.columns, "status")
@@ -158,5 +157,5 @@ def _faults_given(judged: DataFrame, ties: DataFrame) -> DataFrame:
         lookup(ties, first_holders, ["dump_id", "tie"])
         .withColumn("is_stored", F.expr("coalesce(loaded_at < start_line, false)"))
         .groupBy(*BLOCK)
-        .agg(F.expr(fault).alias("fault"))
+        .agg(F.expr(fault).alias("fault"), F.bool_or("is_held").alias("holds_a_tie"))
     )

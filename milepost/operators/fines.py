@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.fines import tiered_fine
+from milepost.operators.joins import broadcast_if_small
 from milepost.operators.ordering import Ordering
 from milepost.operators.ranges import with_each_number
 from milepost.operators.speeding import violation_bundles
 from milepost.schema import OWNER, VEHICLE
-from milepost.sources.scratch import counted
+from milepost.sources.scratch import counted, measured
+
+_INT_MAX = 2**31 - 1
 
 
 def violations_with_owner(
@@ -32,26 +35,27 @@ def violations_per_owner(
 
 
 def apply_fines(owners: DataFrame, assessed: DataFrame) -> DataFrame:
-    """Overwrite the count and fine of the assessed owners; all others keep what is stored."""
+    """Overwrite the count and fine of the assessed owners; all others keep what is stored.
+
+    The two columns keep their type, unless a fine needs 64 bits, as a huge fleet's can.
+    """
     stored = ["speeding_violations", "fine"]
-    fresh = assessed.select(*OWNER, F.struct(*stored).alias("fresh"))
-    updates = {
-        name: F.coalesce(F.col("fresh")[name].cast(owners.schema[name].dataType), F.col(name))
-        for name in stored
-    }
-    return owners.join(fresh, OWNER, "left").withColumns(updates).select(*owners.columns)
+    fresh, offenders, is_too_wide = measured(
+        assessed.select(*OWNER, F.struct(*stored).alias("fresh")),
+        F.count("*"),
+        F.max("fresh.fine") > _INT_MAX,
+    )
+    types = {name: "bigint" if is_too_wide else owners.schema[name].dataType for name in stored}
+    updates = {name: F.coalesce(f"fresh.{name}", name).cast(types[name]) for name in stored}
+    joined = owners.join(broadcast_if_small(fresh, offenders), OWNER, "left")
+    return joined.withColumns(updates).select(*owners.columns)
 
 
 def assess_owners(
-    owners: DataFrame,
-    vehicles: DataFrame,
-    photos: DataFrame,
-    cameras: DataFrame,
-    highways: DataFrame,
+    owners: DataFrame, vehicles: DataFrame, photos: DataFrame, traps: DataFrame
 ) -> DataFrame:
     """The owners after a whole assessment of the photos."""
-    bundles = violation_bundles(photos, cameras, highways)
-    return apply_fines(owners, _per_registrant(bundles, vehicles))
+    return apply_fines(owners, _per_registrant(violation_bundles(photos, traps), vehicles))
 
 
 def fines_descending(owners: DataFrame) -> DataFrame:

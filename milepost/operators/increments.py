@@ -6,58 +6,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.concurrency import side_by_side
-from milepost.operators.joins import with_match_flag
-from milepost.operators.sightings import TRACK
-from milepost.operators.speeding import sliced_sightings, speeding_violations, violation_bundles
+from milepost.operators.joins import dimension, with_match_flag
+from milepost.operators.speeding import (
+    SLICE,
+    sliced_sightings,
+    speeding_violations,
+    violation_bundles,
+)
 from milepost.schema import PHOTOS, VEHICLE
 from milepost.sources.scratch import stage
 
 
-def photos_in_reach(
-    arrived: DataFrame, history: DataFrame, cameras: DataFrame, highways: DataFrame
-) -> DataFrame:
-    """The photos of ``history`` that share a time slice with a new photo of their vehicle."""
-    cell = [*TRACK, "slice"]
-    touched = stage(sliced_sightings(arrived, cameras, highways).select(*cell).distinct())
-    return stage(
-        sliced_sightings(history, cameras, highways)
-        .join(touched, cell, "left_semi")
-        .select(*PHOTOS.columns)
-        .distinct()
-    )
+def added_violations(arrived: DataFrame, history: DataFrame | None, traps: DataFrame) -> DataFrame:
+    """Per vehicle, the number of ``violations`` that involve at least one new photo."""
 
+    def counts(photos: DataFrame) -> DataFrame:
+        return violation_bundles(photos, traps).select(*VEHICLE, "violations")
 
-def added_violations(
-    arrived: DataFrame, history: DataFrame | None, cameras: DataFrame, highways: DataFrame
-) -> DataFrame:
-    """Per vehicle, the number of ``violations`` that involve at least one new photo."""
     if history is None:
-        return violation_bundles(arrived, cameras, highways).select(*VEHICLE, "violations")
-    nearby = photos_in_reach(arrived, history, cameras, highways)
-    after, before = side_by_side(
-        arrived.sparkSession,
-        lambda photos: violation_bundles(photos, cameras, highways),
-        [nearby.unionByName(arrived), nearby],
-    )
+        return counts(arrived)
+    nearby = _photos_in_reach(arrived, history, traps)
+    after, before = side_by_side(traps.sparkSession, counts, [nearby.unionByName(arrived), nearby])
     return (
-        after.select(*VEHICLE, "violations")
-        .union(before.select(*VEHICLE, -F.col("violations")))
+        after.union(before.withColumn("violations", -F.col("violations")))
         .groupBy(*VEHICLE)
         .agg(F.sum("violations").alias("violations"))
         .where("violations > 0")
     )
 
 
-def new_violations(
-    arrived: DataFrame, history: DataFrame | None, cameras: DataFrame, highways: DataFrame
-) -> DataFrame:
+def new_violations(arrived: DataFrame, history: DataFrame | None, traps: DataFrame) -> DataFrame:
     """The rows of ``speeding_violations`` that involve at least one new photo."""
     if history is None:
-        return speeding_violations(arrived, cameras, highways)
-    nearby = photos_in_reach(arrived, history, cameras, highways)
-    found = violations = speeding_violations(nearby.unionByName(arrived), cameras, highways)
+        return speeding_violations(arrived, traps)
+    nearby = _photos_in_reach(arrived, history, traps)
+    found = violations = speeding_violations(nearby.unionByName(arrived), traps)
     for end in ("first", "second"):
         names = {"camera_id": f"{end}_camera_id", "photo_timestamp": f"{end}_timestamp"}
         new = arrived.withColumnsRenamed(names)
         found = with_match_flag(found, new, new.columns, f"{end}_is_new")
     return found.where("first_is_new OR second_is_new").select(*violations.columns)
+
+
+def _photos_in_reach(arrived: DataFrame, history: DataFrame, traps: DataFrame) -> DataFrame:
+    """The photos of ``history`` that share a time slice with a new photo of their vehicle."""
+    touched = dimension(sliced_sightings(arrived, traps).select(*SLICE).distinct())
+    sharing = sliced_sightings(history, traps).join(touched, SLICE, "left_semi")
+    return stage(sharing.select(*PHOTOS.columns).distinct())

@@ -36,9 +36,11 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     """Join rows in which one key may dominate to an aggregate with one row per key.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
-    aggregate is partitioned by its key already, so it is given a shuffle of its own here.
+    aggregate is partitioned by its key already and would get none. Passing the key through a
+    generator makes it a new column, which is shuffled like any other unless the table is broadcast.
     """
-    return rows.join(table.hint("rebalance"), list(key), how)
+    rekeyed = table.select(F.inline(F.array(F.struct(*key))), *table.drop(*key).columns)
+    return rows.join(rekeyed, list(key), how)
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:

@@ -7,7 +7,7 @@ slices and compared only within a slice, which takes one shuffle.
 
 A plate can still crowd a slice, for instance a placeholder that cameras emit for anything
 unreadable. Those slices are not paired at all. For each photo and each other camera, the photos
-that would make a violation lie in one time range, and ranges are counted in linear time.
+that would make a violation lie in one time range, and that is counted without visiting them.
 """
 
 from __future__ import annotations
@@ -40,9 +40,11 @@ from milepost.schema import VEHICLE
 from milepost.sources.scratch import stage
 
 # Longer than the time between any two timestamps.
-FOREVER = 2**60
+_FOREVER = 2**60
+
+# The photos that are compared with each other.
+SLICE = [*TRACK, "slice"]
 
-_GROUP = [*TRACK, "slice"]
 _PAIR_COLUMNS = [
     *TRACK,
     "speed_limit",
@@ -56,7 +58,7 @@ _PAIR_COLUMNS = [
 _BUNDLE_COLUMNS = [*_PAIR_COLUMNS, "earliest_micros", "violations"]
 
 
-def enforcing_cameras(cameras: DataFrame, highways: DataFrame) -> DataFrame:
+def speed_traps(cameras: DataFrame, highways: DataFrame) -> DataFrame:
     """The cameras that can witness speeding, with their ``position``, limit and ``reach``.
 
     Reach is in microseconds, and null where the limit is 0 or less and no gap is too long.
@@ -72,22 +74,22 @@ def enforcing_cameras(cameras: DataFrame, highways: DataFrame) -> DataFrame:
         .where("speed_limit < 0 OR (speed_limit >= 0 AND span > 0)")
         .selectExpr("highway_num", "speed_limit", reach)
     )
-    return lookup(placed, limits, ["highway_num"], "inner")
+    return dimension(lookup(placed, limits, ["highway_num"], "inner"))
 
 
-def sliced_sightings(photos: DataFrame, cameras: DataFrame, highways: DataFrame) -> DataFrame:
-    """The readable photos of enforcing cameras, in time slices that suit their highway."""
+def sliced_sightings(photos: DataFrame, traps: DataFrame) -> DataFrame:
+    """The readable photos of the speed traps, in time slices that suit their highway."""
     sightings = (
         photos.where(plate_is_read())
-        .join(dimension(enforcing_cameras(cameras, highways)), "camera_id")
+        .join(traps, "camera_id")
         .withColumn("micros", to_micros("photo_timestamp"))
     )
     return in_time_slices(sightings, F.col("reach"))
 
 
-def speeding_violations(photos: DataFrame, cameras: DataFrame, highways: DataFrame) -> DataFrame:
+def speeding_violations(photos: DataFrame, traps: DataFrame) -> DataFrame:
     """One row per pair of photos whose average speed is strictly above the highway's limit."""
-    sliced, crowd = _slices(photos, cameras, highways)
+    sliced, crowd = _slices(photos, traps)
     pairs = _tested_pairs(sliced)
     if crowd is not None:
         ranges, moments = _counted_ranges(crowd)
@@ -111,12 +113,12 @@ def speeding_violations(photos: DataFrame, cameras: DataFrame, highways: DataFra
 
 def violation_bundles(
     photos: DataFrame,
-    cameras: DataFrame,
-    highways: DataFrame,
+    traps: DataFrame,
+    *,
     margins: Sequence[int] = (0,),
     simultaneous: bool = False,
 ) -> DataFrame:
-    """Violations for counting, which unlike listing stays linear however many there are.
+    """Violations for counting, at a cost that does not grow with how many there are.
 
     A row stands for ``violations`` pairs that share their later photo and their earlier camera,
     ``tenths`` of a mile apart. Their earlier photos date from ``earliest_micros`` to
@@ -125,7 +127,7 @@ def violation_bundles(
     """
     if min(margins) < 0:
         raise ValueError("a margin cannot be negative")
-    sliced, crowd = _slices(photos, cameras, highways)
+    sliced, crowd = _slices(photos, traps)
     bundles = _tested_pairs(sliced, margins, simultaneous).selectExpr(
         "*", "first_micros AS earliest_micros", "1L AS violations"
     )
@@ -138,17 +140,15 @@ def violation_bundles(
     return bundles.withColumn("second_timestamp", from_micros(F.col("second_micros")))
 
 
-def _slices(
-    photos: DataFrame, cameras: DataFrame, highways: DataFrame
-) -> tuple[DataFrame, DataFrame | None]:
+def _slices(photos: DataFrame, traps: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The sightings in ordinary time slices, and those in crowded ones if there are any."""
-    sliced = sliced_sightings(photos, cameras, highways)
-    crowded = crowded_groups(sliced, _GROUP, ["camera_id", "photo_timestamp"])
-    sliced = sliced.select(*_GROUP, "is_home", "speed_limit", "camera_id", "position", "micros")
+    sliced = sliced_sightings(photos, traps)
+    crowded = crowded_groups(sliced, SLICE, ["camera_id", "photo_timestamp"])
+    sliced = sliced.select(*SLICE, "is_home", "speed_limit", "camera_id", "position", "micros")
     if crowded is None:
         return sliced, None
-    crowd = stage(sliced.join(crowded, _GROUP, "left_semi"))
-    return sliced.join(crowded, _GROUP, "left_anti"), crowd
+    crowd = stage(sliced.join(crowded, SLICE, "left_semi"))
+    return sliced.join(crowded, SLICE, "left_anti"), crowd
 
 
 def _with_rules(pairs: DataFrame, margins: Sequence[int], simultaneous: bool) -> DataFrame:
@@ -170,7 +170,7 @@ def _with_rules(pairs: DataFrame, margins: Sequence[int], simultaneous: bool) ->
 def _tested_pairs(
     sliced: DataFrame, margins: Sequence[int] = (0,), simultaneous: bool = False
 ) -> DataFrame:
-    pairs = match_in_cells(sliced, _GROUP, ["camera_id", "position", "micros"]).where("is_home")
+    pairs = match_in_cells(sliced, SLICE, ["camera_id", "position", "micros"]).where("is_home")
     gap = F.expr("micros - partner.micros")
     return (
         _with_rules(pairs, margins, simultaneous)
@@ -184,15 +184,15 @@ def _counted_ranges(
     crowd: DataFrame, margins: Sequence[int] = (0,), simultaneous: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """The non-empty range of too-recent photos per photo and camera, and those photos by rank."""
-    stops = crowd.select(*_GROUP, F.struct("camera_id", "position").alias("partner")).distinct()
+    stops = crowd.select(*SLICE, F.struct("camera_id", "position").alias("partner")).distinct()
     longest_gap = F.expr(
         f"""CASE
-            WHEN allowed_mph < 0 OR (allowed_mph = 0 AND tenths > 0) THEN {FOREVER}
+            WHEN allowed_mph < 0 OR (allowed_mph = 0 AND tenths > 0) THEN {_FOREVER}
             WHEN tenths > 0 THEN (tenths * {MICROS_PER_TENTH}L - 1) div allowed_mph
         END"""
     )
     ranges = (
-        _with_rules(lookup(crowd.where("is_home"), stops, _GROUP, "inner"), margins, simultaneous)
+        _with_rules(lookup(crowd.where("is_home"), stops, SLICE, "inner"), margins, simultaneous)
         .where(longest_gap >= F.col("least_gap"))
         .select(
             *(name for name in _PAIR_COLUMNS if name != "first_micros"),
@@ -201,7 +201,7 @@ def _counted_ranges(
             (F.col("micros") - F.col("least_gap")).alias("to_micros"),
         )
     )
-    keys = [*_GROUP, "first_camera_id"]
+    keys = [*SLICE, "first_camera_id"]
     moments = crowd.withColumnRenamed("camera_id", "first_camera_id")
     ranges = count_in_ranges(moments, ranges, keys).where("matches > 0")
     return ranges, stage(ranked_moments(moments, keys))

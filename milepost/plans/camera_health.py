@@ -36,6 +36,7 @@ def camera_peak_hour(spark: SparkSession, data: Data) -> DataFrame:
             named_struct('micros', taken - {HOUR - 1}, 'is_photo', false),
             named_struct('micros', taken, 'is_photo', true)))""",
     )
+    # Two plain aggregations find the earliest peak without the sort that one over structs needs.
     return (
         Ordering(events, ["camera_id"], ["micros", "is_photo"], 2 * photos.count())
         .running(events, still_ahead=(F.sum, F.expr("if(is_photo, -1, 1)")))
@@ -155,16 +156,16 @@ def camera_coverage_gaps(spark: SparkSession, data: Data) -> DataFrame:
         cameras.where("is_camera_working")
         .join(roads, "highway_num")
         .where("mile_marker BETWEEN 0 AND length")
-        .selectExpr("highway_num", "mile_marker AS gap_start", "1 AS cameras")
+        .selectExpr("highway_num", "mile_marker AS gap_start", "camera_id")
     )
-    ends = roads.selectExpr("highway_num", "explode(array(0.0, length))", "0")
+    ends = roads.selectExpr("highway_num", "explode(array(0.0, length)) AS gap_start")
     # Only distinct markers reach this window, and a highway has at most 10,000.
     along = Window.partitionBy("highway_num").orderBy("gap_start")
     widest = "max(struct(gap_end - gap_start AS gap_miles, -gap_start, gap_start, gap_end))"
     return (
-        watched.union(ends)
+        union_all([watched, ends])
         .groupBy("highway_num", "gap_start")
-        .agg(F.sum("cameras").alias("cameras"))
+        .agg(F.count("camera_id").alias("cameras"))
         .withColumn("gap_end", F.lead("gap_start").over(along))
         .groupBy("highway_num")
         .agg(F.sum("cameras").alias("working_cameras"), F.expr(widest).alias("gap"))

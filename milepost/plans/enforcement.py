@@ -14,15 +14,13 @@ from milepost.operators.joins import lookup, union_all
 from milepost.operators.ordering import Ordering
 from milepost.operators.registry import registrations
 from milepost.operators.sampling import sample_violations
+from milepost.plans.evidence import read_evidence
 from milepost.schema import OWNER, PLATE_FIRST, VEHICLE
 from milepost.sources.catalog import PAIR_VIEW
 from milepost.sources.scratch import Output, counted, stage
 from milepost.sources.snapshots import Snapshots, write_snapshot
 from milepost.sources.tables import Data, read_table, read_tables
 
-# The tables from which violations are found.
-EVIDENCE = ("photos", "cameras", "highways")
-
 # No road vehicle averages this much over a mile or more.
 IMPOSSIBLE_MPH = 200
 IMPOSSIBLE_FROM_TENTHS = 10
@@ -48,16 +46,15 @@ def distances_and_intervals(spark: SparkSession, data: Data) -> DataFrame:
 
 def speeding_violations(spark: SparkSession, data: Data) -> DataFrame:
     """List every speeding pair of photos as evidence, with its owner where there is one."""
-    evidence = read_tables(spark, data, *EVIDENCE)
     vehicles, owners = read_tables(spark, data, "vehicles", "owners")
-    violations = speeding.speeding_violations(*evidence)
+    violations = speeding.speeding_violations(*read_evidence(spark, data))
     return violations_with_owner(violations, vehicles, owners, keep_ownerless=True)
 
 
 def owner_violation_fines(spark: SparkSession, data: Data) -> DataFrame:
     """Say which owners were speeding, how often, and what each is fined."""
     vehicles, owners = read_tables(spark, data, "vehicles", "owners")
-    bundles = speeding.violation_bundles(*read_tables(spark, data, *EVIDENCE))
+    bundles = speeding.violation_bundles(*read_evidence(spark, data))
     return violations_per_owner(bundles, vehicles, owners)
 
 
@@ -67,7 +64,7 @@ def apply_fines_snapshot(
     """Merge fresh counts and fines into the owners and return them as saved in a new version."""
     store = Snapshots(spark, output)
     owners = store.read_or("owners", read_table(spark, data, "owners"))
-    fined = assess_owners(owners, *read_tables(spark, data, "vehicles", *EVIDENCE))
+    fined = assess_owners(owners, read_table(spark, data, "vehicles"), *read_evidence(spark, data))
     return store.publish({"owners": fined}, version).read("owners")
 
 
@@ -79,7 +76,7 @@ def violations_by_owner_at_time(spark: SparkSession, data: Data) -> DataFrame:
     """
     vehicles, changes, owners = read_tables(spark, data, "vehicles", "vehicle_changes", "owners")
     offences = stage(
-        speeding.violation_bundles(*read_tables(spark, data, *EVIDENCE)).selectExpr(
+        speeding.violation_bundles(*read_evidence(spark, data)).selectExpr(
             *VEHICLE, "second_timestamp AS moment", "violations"
         )
     )
@@ -102,7 +99,7 @@ def violations_by_owner_at_time(spark: SparkSession, data: Data) -> DataFrame:
 
 def highway_speeding_summary(spark: SparkSession, data: Data) -> DataFrame:
     """Compare highways by how many of the vehicles seen on them were speeding, and how fast."""
-    photos, cameras, highways = read_tables(spark, data, *EVIDENCE)
+    photos, cameras, highways = read_tables(spark, data, "photos", "cameras", "highways")
     seen = (
         sightings.vehicle_sightings(photos, cameras)
         .groupBy("highway_num")
@@ -110,7 +107,7 @@ def highway_speeding_summary(spark: SparkSession, data: Data) -> DataFrame:
     )
     speed = mph(F.col("tenths"), F.expr("second_micros - first_micros"))
     caught = (
-        speeding.violation_bundles(photos, cameras, highways)
+        speeding.violation_bundles(photos, speeding.speed_traps(cameras, highways))
         .groupBy("highway_num")
         .agg(
             F.count_distinct(*VEHICLE).alias("vehicles_speeding"),
@@ -135,7 +132,7 @@ def cloned_plate_suspects(
     photos, cameras = read_tables(spark, data, "photos", "cameras")
     limits = cameras.select("highway_num", F.lit(impossible_mph).alias("speed_limit")).distinct()
     return (
-        speeding.violation_bundles(photos, cameras, limits, simultaneous=True)
+        speeding.violation_bundles(photos, speeding.speed_traps(cameras, limits), simultaneous=True)
         .where(F.col("tenths") >= IMPOSSIBLE_FROM_TENTHS)
         .groupBy(*VEHICLE)
         .agg(
@@ -151,8 +148,8 @@ def violation_audit_sample(
     spark: SparkSession, data: Data, per_highway: int = 20, seed: int = 0
 ) -> DataFrame:
     """Draw a repeatable random sample of each highway's violations for checking by hand."""
-    photos, cameras, highways = read_tables(spark, data, *EVIDENCE)
-    bundles = stage(speeding.violation_bundles(photos, cameras, highways))
+    photos, traps = read_evidence(spark, data)
+    bundles = stage(speeding.violation_bundles(photos, traps))
     totals = bundles.groupBy("highway_num").agg(F.sum("violations").alias("highway_violations"))
     sample = sample_violations(bundles, photos, per_highway, seed)
     return sample.join(totals, "highway_num").selectExpr(

@@ -15,7 +15,8 @@ from milepost.operators import registry, uploads
 from milepost.operators.fines import violations_per_owner
 from milepost.operators.increments import added_violations
 from milepost.operators.ordering import Ordering
-from milepost.plans.enforcement import owner_violation_fines
+from milepost.operators.speeding import violation_bundles
+from milepost.plans.evidence import read_evidence
 from milepost.schema import OWNER, PHOTOS
 from milepost.sources.scratch import Output, stage
 from milepost.sources.snapshots import Append, Snapshots, Upsert
@@ -50,17 +51,17 @@ def reassess_fines_after_feed(spark: SparkSession, data: Data, output: Output =
     The first run assesses the stored photos. After that only vehicles with a new photo are looked
     at again. The photos taken from feeds are remembered in ``assessed_uploads``.
     """
-    feed, photos, cameras, highways, vehicles, owners = read_tables(
-        spark, data, "photo_feed", "photos", "cameras", "highways", "vehicles", "owners"
-    )
+    feed, vehicles, owners = read_tables(spark, data, "photo_feed", "vehicles", "owners")
+    photos, traps = read_evidence(spark, data)
     store = Snapshots(spark, output)
     if "assessment" not in store:
-        store.publish({"assessment": owner_violation_fines(spark, data)})
+        bundles = violation_bundles(photos, traps)
+        store.publish({"assessment": violations_per_owner(bundles, vehicles, owners)})
     if "assessed_uploads" in store:
         photos = photos.union(store.read("assessed_uploads"))
 
     arrived = stage(uploads.unstored_photos(feed, photos))
-    added = added_violations(arrived, photos, cameras, highways)
+    added = added_violations(arrived, photos, traps)
     before = store.read("assessment").selectExpr(*OWNER, "speeding_violations AS old_violations")
     changed = stage(
         violations_per_owner(added, vehicles, owners)

@@ -93,13 +93,14 @@ def linked_owner_groups(spark: SparkSession, data: Data) -> DataFrame:
     Records are linked by their address, or by name and licence id together. Addresses and persons
     are the nodes of the graph and each record is one edge, so a shared address costs no pairs.
     """
-    name, address = _normalised("name"), _normalised("address")
     records = stage(
-        read_table(spark, data, "owners").select(
+        read_table(spark, data, "owners")
+        .withColumns({text: _normalised(text) for text in ("name", "address")})
+        .selectExpr(
             *OWNER,
             "fine",
-            F.concat(F.lit("at "), address).alias("home"),
-            F.concat(F.length(name), F.lit(" "), name, "owner_license_id").alias("person"),
+            "if(address != '', 'at ' || address, NULL) AS home",
+            "if(name != '', length(name) || ' ' || name || owner_license_id, NULL) AS person",
         )
     )
     recurring = records.groupBy("person").count().where("count > 1")
@@ -130,5 +131,5 @@ def linked_owner_groups(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def _normalised(column: str) -> Column:
-    """Lower case with single blanks between words, or null if nothing is left."""
-    return F.nullif(F.lower(F.trim(F.regexp_replace(column, " +", " "))), F.lit(""))
+    """Lower case with single blanks between words."""
+    return F.lower(F.trim(F.regexp_replace(column, "  +", " ")))

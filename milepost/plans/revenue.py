@@ -13,7 +13,8 @@ from milepost.operators.fines import violations_per_owner
 from milepost.operators.joins import combinations, with_zero_rows
 from milepost.operators.requests import ASSESS_FINES, calls_of, distinct_arguments
 from milepost.operators.speeding import violation_bundles
-from milepost.plans.enforcement import EVIDENCE, owner_violation_fines
+from milepost.plans.enforcement import owner_violation_fines
+from milepost.plans.evidence import read_evidence
 from milepost.schema import OWNER, VEHICLE
 from milepost.sources.scratch import Output, output_folder, pin
 from milepost.sources.tables import Data, read_table, read_tables
@@ -91,7 +92,7 @@ def speed_margin_what_if(
     """Show how violations, offenders and fines would fall with a margin above the limit."""
     margins = sorted(set(margins))
     vehicles, owners = read_tables(spark, data, "vehicles", "owners")
-    bundles = violation_bundles(*read_tables(spark, data, *EVIDENCE), margins=margins)
+    bundles = violation_bundles(*read_evidence(spark, data), margins=margins)
     totals = violations_per_owner(bundles, vehicles, owners, by=["margin_mph"]).selectExpr(
         "margin_mph", "speeding_violations AS violations", "1 AS offenders", "fine AS total_fines"
     )
@@ -105,7 +106,7 @@ def fines_without_broken_cameras(spark: SparkSession, data: Data) -> DataFrame:
     flags = cameras.select("camera_id", "is_camera_working")
     counts = ["all_violations", "sound_violations"]
     return (
-        violation_bundles(*read_tables(spark, data, *EVIDENCE))
+        violation_bundles(*read_evidence(spark, data))
         .join(flags.toDF("first_camera_id", "first_works"), "first_camera_id")
         .join(flags.toDF("second_camera_id", "second_works"), "second_camera_id")
         .groupBy(*VEHICLE)
@@ -155,7 +156,7 @@ def top_offenders_per_state(spark: SparkSession, data: Data, top: int = 10) -> D
 def repeat_offender_streaks(spark: SparkSession, data: Data, min_days: int = 2) -> DataFrame:
     """Find owners who were speeding on several days in a row, with any of their vehicles."""
     vehicles, owners = read_tables(spark, data, "vehicles", "owners")
-    bundles = violation_bundles(*read_tables(spark, data, *EVIDENCE))
+    bundles = violation_bundles(*read_evidence(spark, data))
     dated = bundles.withColumn("day", F.expr("date(second_timestamp)"))
     # An owner has one row per day here, so the calendar bounds this window.
     by_day = Window.partitionBy(*OWNER).orderBy("day")
@@ -198,7 +199,7 @@ def owner_fine_statements(spark: SparkSession, data: Data, output: Output = None
 def _offending_vehicles(spark: SparkSession, data: Data) -> DataFrame:
     """Each registered vehicle's violations and the date of its last one, with its owner's key."""
     return (
-        violation_bundles(*read_tables(spark, data, *EVIDENCE))
+        violation_bundles(*read_evidence(spark, data))
         .groupBy(*VEHICLE)
         .agg(
             F.sum("violations").alias("violations"),

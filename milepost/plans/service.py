@@ -25,7 +25,7 @@ from milepost.operators.requests import (
     calls_of,
     distinct_arguments,
 )
-from milepost.plans.enforcement import EVIDENCE
+from milepost.plans.evidence import read_evidence
 from milepost.sources.scratch import Output, measured, stage
 from milepost.sources.snapshots import Append, Snapshots
 from milepost.sources.tables import Data, read_table, read_tables
@@ -81,7 +81,8 @@ def assess_speeding_fines(
     store = Snapshots(spark, output)
     owners = store.read_or("owners", read_table(spark, data, "owners"))
     if not caps.where(_CAP_STARTS_ASSESSMENT).isEmpty():
-        fined = assess_owners(owners, *read_tables(spark, data, "vehicles", *EVIDENCE))
+        vehicles = read_table(spark, data, "vehicles")
+        fined = assess_owners(owners, vehicles, *read_evidence(spark, data))
         owners = store.publish({"owners": fined}).read("owners")
     message = (
         F.when(F.col("max_fine_total").isNull(), None)
@@ -133,7 +134,7 @@ def run_service_calls(spark: SparkSession, data: Data, output: Output = None) ->
     owners = store.read_or("owners", read_table(spark, data, "owners"))
     if assessments:
         vehicles = read_table(spark, data, "vehicles")
-        owners = stage(assess_owners(owners, vehicles, photos, cameras, highways))
+        owners = stage(assess_owners(owners, vehicles, *read_evidence(spark, data)))
 
     is_served = F.coalesce(F.col("call_kind").isin(*ARGUMENTS), F.lit(False))
     results = union_all(

@@ -2,5 +2,6 @@
 
 A job works through whatever has arrived, returns its table and stops. Run it again with the same
 ``output`` folder, on a schedule or after a failure, and it carries on where it left off.
-``files_per_batch`` limits how much of a backlog one batch takes.
+Each stream needs a folder of its own. ``files_per_batch`` limits how much of a backlog one batch
+takes.
 """

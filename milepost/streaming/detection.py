@@ -14,10 +14,10 @@ from milepost.functions.clock import DAY
 from milepost.functions.fines import tiered_fine
 from milepost.operators.fines import violations_per_owner
 from milepost.operators.increments import added_violations, new_violations
-from milepost.operators.speeding import enforcing_cameras
+from milepost.operators.speeding import speed_traps
 from milepost.operators.uploads import stored_among, trim_plates
 from milepost.schema import OWNER, PHOTOS, VEHICLE
-from milepost.sources.scratch import Output, measured, stage
+from milepost.sources.scratch import Output, stage
 from milepost.sources.snapshots import Append, Snapshots, Upsert
 from milepost.sources.tables import Data, read_tables, stream_table
 from milepost.streaming.runner import join_static, on_days_of, run_stream
@@ -26,15 +26,13 @@ from milepost.streaming.runner import join_static, on_days_of, run_stream
 class _Evidence:
     """The photos of a stream that could be part of a violation."""
 
-    def __init__(self, store: Snapshots, cameras: DataFrame, highways: DataFrame):
-        self._store = store
-        self._cameras, self._days_of_reach = measured(
-            enforcing_cameras(cameras, highways), F.ceil(F.max("reach") / DAY)
-        )
+    def __init__(self, store: Snapshots, traps: DataFrame):
+        self._store, self._traps = store, traps
+        self._days_of_reach = traps.agg(F.ceil(F.max("reach") / DAY)).first()[0] or 0
 
     def among(self, stream: DataFrame) -> DataFrame:
         """Those photos, with a ``day`` that is null where any gap in time can be a violation."""
-        photos = join_static(stream.dropna(subset=PHOTOS.columns), self._cameras, ["camera_id"])
+        photos = join_static(stream.dropna(subset=PHOTOS.columns), self._traps, ["camera_id"])
         day = "if(reach IS NULL, NULL, date(photo_timestamp)) AS day"
         return photos.selectExpr(*PHOTOS.columns, day)
 
@@ -43,7 +41,7 @@ class _Evidence:
         if "evidence" not in self._store:
             return None
         stored = self._store.read("evidence")
-        return on_days_of(stored, batch, "day", self._days_of_reach or 0).drop("day")
+        return on_days_of(stored, batch, "day", self._days_of_reach).drop("day")
 
     def addition(self, arrived: DataFrame) -> dict:
         return {"evidence": Append(arrived.sortWithinPartitions("day"))}
@@ -53,16 +51,16 @@ def stream_speeding_alerts(
     spark: SparkSession, data: Data, output: Output = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Append one alert for each speeding pair as soon as both of its photos have been uploaded."""
-    cameras, highways = read_tables(spark, data, "cameras", "highways")
+    traps = speed_traps(*read_tables(spark, data, "cameras", "highways"))
     store = Snapshots(spark, output)
-    evidence = _Evidence(store, cameras, highways)
+    evidence = _Evidence(store, traps)
 
     def changes_for(batch: DataFrame) -> dict:
         arrived, history = batch.distinct(), evidence.before(batch)
         if history is not None:
             arrived = arrived.join(stored_among(history, batch), PHOTOS.columns, "left_anti")
         arrived = stage(arrived)
-        alerts = new_violations(arrived.drop("day"), history, cameras, highways).select(
+        alerts = new_violations(arrived.drop("day"), history, traps).select(
             *VEHICLE,
             "first_camera_id",
             "first_timestamp",
@@ -85,18 +83,17 @@ def stream_owner_fines(
 
     An owner's first violation in the stream replaces what was stored, and later ones add to it.
     """
-    cameras, highways, vehicles, owners = read_tables(
-        spark, data, "cameras", "highways", "vehicles", "owners"
-    )
+    vehicles, owners = read_tables(spark, data, "vehicles", "owners")
+    traps = speed_traps(*read_tables(spark, data, "cameras", "highways"))
     store = Snapshots(spark, output)
-    evidence = _Evidence(store, cameras, highways)
+    evidence = _Evidence(store, traps)
     if "owner_fines" not in store:
         stored = [F.col(name).cast("bigint") for name in ("speeding_violations", "fine")]
         initial = owners.select(*OWNER, *stored, F.lit(False).alias("is_assessed"))
         store.publish({"owner_fines": initial})
 
     def changes_for(batch: DataFrame) -> dict:
-        added = added_violations(batch.drop("day"), evidence.before(batch), cameras, highways)
+        added = added_violations(batch.drop("day"), evidence.before(batch), traps)
         assessed = store.read("owner_fines").where("is_assessed")
         total = F.expr("speeding_violations + coalesce(so_far, 0)")
         changed = (

@@ -8,20 +8,14 @@ from pyspark.sql import functions as F
 from milepost.concurrency import side_by_side
 from milepost.functions.clock import SECOND, from_micros, to_micros
 from milepost.functions.plates import plate_is_read
-from milepost.operators.joins import union_all
-from milepost.operators.ordering import Ordering
-from milepost.operators.sightings import TRACK
+from milepost.operators.sessions import SESSION, extend_sessions, sessions
 from milepost.operators.uploads import TIMELY_MICROS, delay_micros, trim_plates
 from milepost.schema import OWNER, PLATE_FIRST, VEHICLE
-from milepost.sources.scratch import Output, output_folder, stage
+from milepost.sources.scratch import Output, output_folder
 from milepost.sources.snapshots import Snapshots, Upsert
 from milepost.sources.tables import Data, read_table, read_tables, stream_table
 from milepost.streaming.runner import join_static, run_stream
 
-SESSION_GAP = 1800 * SECOND
-
-_SESSION = [*VEHICLE, "highway_num", "session_start"]
-
 
 def stream_camera_photo_counts(
     spark: SparkSession, data: Data, output: Output = None, files_per_batch: int | None = None
@@ -61,7 +55,7 @@ def stream_highway_volume(
     Uploads that are late or dated in the future are kept in the subfolder ``set_aside``. All others
     are at most an hour old, so a watermark can forget older photos and windows. That relies on
     files landing in order of ``received_at``, give or take ``disorder_seconds``. If they do not and
-    a photo goes uncounted, the job fails rather than return short counts.
+    a photo goes uncounted, that run fails, and the counts must be rebuilt in a new folder.
     """
     folder = output_folder(spark, output)
     volumes, set_aside = Snapshots(spark, folder), Snapshots(spark, f"{folder}/set_aside")
@@ -111,21 +105,14 @@ def stream_vehicle_sessions(
     store = Snapshots(spark, output)
 
     def changes_for(batch: DataFrame) -> dict:
-        pieces = batch.selectExpr(*TRACK, "begin", "begin AS end", "1L AS photos", "true AS is_new")
         if "sessions" not in store:
-            return {"sessions": _sessions(_numbered_pieces(pieces))}
-        numbered = stage(
-            _numbered_pieces(stage(union_all([pieces, _stays_near(store.read("sessions"), batch)])))
-        )
-        absorbed = numbered.where("NOT is_new AND NOT starts_session").withColumn(
-            "session_start", from_micros(F.col("begin"))
-        )
-        return {"sessions": Upsert(_sessions(numbered), _SESSION, deleted=absorbed)}
+            return {"sessions": sessions(batch)}
+        changed, absorbed = extend_sessions(store.read("sessions"), batch)
+        return {"sessions": Upsert(changed, SESSION, deleted=absorbed)}
 
     photos = stream_table(spark, data, "photos", files_per_batch)
     sightings = _on_highways(photos.where(plate_is_read()), read_table(spark, data, "cameras"))
-    begin = to_micros("photo_timestamp").alias("begin")
-    run_stream(sightings.select(*TRACK, begin), store, changes_for)
+    run_stream(sightings.drop("camera_id"), store, changes_for)
     return store.read("sessions").drop("open_until")
 
 
@@ -155,45 +142,3 @@ def stream_fined_vehicle_watch(
 
 def _on_highways(stream: DataFrame, cameras: DataFrame) -> DataFrame:
     return join_static(stream, cameras.select("camera_id", "highway_num").dropna(), ["camera_id"])
-
-
-def _stays_near(sessions: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored stays that a photo of the batch could extend, as pieces."""
-    first_day = batch.agg(from_micros(F.min("begin")).cast("date")).first()[0]
-    return (
-        sessions.where(F.col("open_until") >= F.lit(first_day))
-        .join(batch.select(*TRACK).distinct(), TRACK, "left_semi")
-        .select(
-            *TRACK,
-            to_micros("session_start").alias("begin"),
-            to_micros("session_end").alias("end"),
-            F.col("photo_count").alias("photos"),
-            F.lit(False).alias("is_new"),
-        )
-    )
-
-
-def _numbered_pieces(pieces: DataFrame) -> DataFrame:
-    """Give spans of time from ``begin`` to ``end`` the number of the session that they make up."""
-    by_time = Ordering(pieces, TRACK, ["begin", "is_new"])
-    covered = by_time.running(pieces, covered=(F.max, F.col("end")))
-    flagged = by_time.previous(covered, covered_before="covered").withColumn(
-        "starts_session", F.expr(f"coalesce(begin - covered_before >= {SESSION_GAP}, true)")
-    )
-    return by_time.running(flagged, session=(F.sum, F.col("starts_session").cast("int")))
-
-
-def _sessions(numbered: DataFrame) -> DataFrame:
-    """The sessions with a new photo. ``open_until`` lets later batches skip the old ones."""
-    return (
-        numbered.groupBy(*TRACK, "session")
-        .agg(
-            from_micros(F.min("begin")).alias("session_start"),
-            from_micros(F.max("end")).alias("session_end"),
-            F.sum("photos").alias("photo_count"),
-            from_micros(F.max("end") + SESSION_GAP).cast("date").alias("open_until"),
-            F.bool_or("is_new").alias("has_changed"),
-        )
-        .where("has_changed")
-        .select(*_SESSION, "session_end", "photo_count", "open_until")
-    )

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from milepost.operators.joins import combinations
+from milepost.operators.joins import combinations, dimension, lookup
 from milepost.operators.ordering import Ordering
 from milepost.operators.pairing import crowded_groups, in_time_slices, with_partners
 from milepost.operators.ranges import count_in_ranges, with_each_number
-from milepost.settings import CHUNK_ROWS
+from milepost.settings import BROADCAST_ROWS, CHUNK_ROWS
 from tests.support import assert_same_rows, frame, rows_of
 
 _RNG = random.Random(0)
@@ -108,3 +108,28 @@ def test_long_runs_of_numbers_are_whole(spark):
 def test_combinations(spark):
     grid = combinations(spark.range(3).toDF("a"), spark.range(100).toDF("b"))
     assert rows_of(grid) == [(a, b) for a in range(3) for b in range(100)]
+
+
+def test_a_lookup_splits_a_key_with_a_third_of_the_rows(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "32k")
+    session.conf.set("spark.sql.shuffle.partitions", 40)
+    rows = session.range(90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload"
+    )
+    joined = lookup(rows, rows.groupBy("key").count(), ["key"])
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.expr("count_if(payload != 0)")).collect()
+    assert sum(task[1] for task in tasks) == 90_000
+    assert max(task[1] for task in tasks) < 10_000
+
+
+@pytest.mark.parametrize(("size", "is_broadcast"), [(10, True), (11, False)])
+def test_only_a_small_dimension_is_broadcast(spark, capsys, size, is_broadcast):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set(BROADCAST_ROWS.key, 10)
+    session.range(100).join(dimension(session.range(size)), "id").explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast

@@ -125,6 +125,12 @@ def test_segments(spark, request, folder):
     assert (distances**2).sum() < 0.65 * ((points - points.mean()) ** 2).to_numpy().sum()
 
 
+def test_vehicles_that_all_drive_alike_make_one_segment(spark, make_data):
+    photos = [(camera, "AA", str(camera), at(n)) for camera in (1, 2) for n in range(5)]
+    segments = driver_segments(spark, make_data(photos=photos))
+    assert rows_of(segments) == [("AA", "1", 5, 0, 0.0), ("AA", "2", 5, 0, 0.0)]
+
+
 def test_wrong_clocks_are_found_and_their_neighbours_cleared(spark, make_data):
     """Traffic runs up the highway in a slow morning and back down in a fast evening."""
     rng, errors, photos = random.Random(0), {2: 45, 3: -30, 7: 80}, []

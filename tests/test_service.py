@@ -5,10 +5,12 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import AnalysisException
 
+from milepost.operators.fines import apply_fines
 from milepost.plans import service
 from milepost.plans.enforcement import apply_fines_snapshot
 from milepost.sources.snapshots import Snapshots
-from tests.support import at, rows_of, write_file, write_tables
+from milepost.sources.tables import read_table
+from tests.support import at, frame, rows_of, write_file, write_tables
 
 
 def owner(state, licence, violations=0, fine=0):
@@ -147,6 +149,13 @@ def test_fines_overwrite_those_of_offenders_and_leave_the_rest(spark, make_data,
     assert stored_fines(spark, tmp_path, 1) == stored_fines(spark, tmp_path, 2) == expected
 
 
+def test_a_fine_beyond_32_bits_is_stored_whole(spark, scenario):
+    columns = "owner_state string, owner_license_id string, speeding_violations bigint, fine bigint"
+    assessed = frame(spark, [("A", "X", 10**9, 5 * 10**10)], columns)
+    fined = apply_fines(read_table(spark, scenario, "owners"), assessed)
+    assert [row[-1] for row in rows_of(fined)] == [5 * 10**10, 0, 0, 0, 0]
+
+
 def test_calls_are_served_in_order_and_once_across_runs(spark, tmp_path):
     first = [
         (1, at(), "open_exits", None, 10),

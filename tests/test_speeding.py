@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from milepost.functions.clock import interval_hours
 from milepost.functions.fines import tiered_fine
 from milepost.functions.speed import average_speed
-from milepost.operators.speeding import violation_bundles
+from milepost.operators.speeding import speed_traps, violation_bundles
 from milepost.plans import enforcement
 from milepost.sources.tables import read_tables
 from tests.support import at, rows_of, write_tables
@@ -72,14 +72,14 @@ def test_violations(spark, data, tile_rows):
 
 
 def test_a_crowded_plate_is_counted_without_forming_its_pairs(spark, data):
-    cameras, highways = read_tables(spark, data, "cameras", "highways")
+    traps = speed_traps(*read_tables(spark, data, "cameras", "highways"))
     photos = spark.range(200_000).selectExpr(
         "20 + id % 2 AS camera_id",
         "'AA' AS vehicle_state",
         "'NOPLATE' AS vehicle_license_plate",
         "TIMESTAMP_NTZ '2024-03-01 00:00:00' + INTERVAL 1 SECOND * id AS photo_timestamp",
     )
-    bundles = violation_bundles(photos, cameras, highways)
+    bundles = violation_bundles(photos, traps)
     assert bundles.agg(F.sum("violations")).first()[0] == 100_000**2
 
 
