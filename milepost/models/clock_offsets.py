@@ -20,7 +20,7 @@ from milepost.operators.fines import violations_per_owner
 from milepost.operators.joins import dimension, spread
 from milepost.operators.journeys import legs
 from milepost.operators.ordering import Ordering
-from milepost.operators.speeding import violation_bundles
+from milepost.operators.speeding import violation_counts
 from milepost.plans.evidence import read_evidence
 from milepost.schema import OWNER, VEHICLE
 from milepost.sources.scratch import stage
@@ -103,14 +103,14 @@ def fines_with_corrected_clocks(
         .join(errors, "camera_id", "left")
         .withColumn("photo_timestamp", true_time)
     )
-    recorded = stage(violation_bundles(photos, traps).select(*VEHICLE, "violations"))
+    recorded = stage(violation_counts(photos, traps).select(*VEHICLE, "violations"))
     revised = recorded.join(misdated, VEHICLE, "left_anti").union(
-        violation_bundles(stage(corrected), traps).select(*recorded.columns)
+        violation_counts(stage(corrected), traps).select(*recorded.columns)
     )
 
-    def assessed(bundles: DataFrame, label: str) -> DataFrame:
-        counts = violations_per_owner(bundles, vehicles, owners)
-        return counts.toDF(*OWNER, f"{label}_violations", f"{label}_fine")
+    def assessed(counts: DataFrame, label: str) -> DataFrame:
+        offenders = violations_per_owner(counts, vehicles, owners)
+        return offenders.toDF(*OWNER, f"{label}_violations", f"{label}_fine")
 
     return (
         assessed(recorded, "recorded")

@@ -11,7 +11,7 @@ from milepost.functions.fines import tiered_fine
 from milepost.operators.joins import broadcast_if_small
 from milepost.operators.ordering import Ordering
 from milepost.operators.ranges import with_each_number
-from milepost.operators.speeding import violation_bundles
+from milepost.operators.speeding import violation_counts
 from milepost.schema import OWNER, VEHICLE
 from milepost.sources.scratch import counted, measured
 
@@ -28,10 +28,10 @@ def violations_with_owner(
 
 
 def violations_per_owner(
-    bundles: DataFrame, vehicles: DataFrame, owners: DataFrame, by: Sequence[str] = ()
+    counts: DataFrame, vehicles: DataFrame, owners: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
     """Each known offender's ``speeding_violations`` and ``fine``, split ``by`` any columns."""
-    return _per_registrant(bundles, vehicles, by).join(owners.select(*OWNER), OWNER)
+    return _per_registrant(counts, vehicles, by).join(owners.select(*OWNER), OWNER)
 
 
 def apply_fines(owners: DataFrame, assessed: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def assess_owners(
     owners: DataFrame, vehicles: DataFrame, photos: DataFrame, traps: DataFrame
 ) -> DataFrame:
     """The owners after a whole assessment of the photos."""
-    return apply_fines(owners, _per_registrant(violation_bundles(photos, traps), vehicles))
+    return apply_fines(owners, _per_registrant(violation_counts(photos, traps), vehicles))
 
 
 def fines_descending(owners: DataFrame) -> DataFrame:
@@ -74,10 +74,10 @@ def fines_descending(owners: DataFrame) -> DataFrame:
     return numbered.select("sort_position", "fine")
 
 
-def _per_registrant(bundles: DataFrame, vehicles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def _per_registrant(counts: DataFrame, vehicles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sum per vehicle and then per owner named in the registry, so joins meet one row per key."""
     return (
-        bundles.groupBy(*VEHICLE, *by)
+        counts.groupBy(*VEHICLE, *by)
         .agg(F.sum("violations").alias("violations"))
         .join(vehicles.select(*VEHICLE, *OWNER).dropna(), VEHICLE)
         .groupBy(*OWNER, *by)

@@ -11,7 +11,7 @@ from milepost.operators.speeding import (
     SLICE,
     sliced_sightings,
     speeding_violations,
-    violation_bundles,
+    violation_counts,
 )
 from milepost.schema import PHOTOS, VEHICLE
 from milepost.sources.scratch import stage
@@ -21,7 +21,7 @@ def added_violations(arrived: DataFrame, history: DataFrame | None, traps: DataF
     """Per vehicle, the number of ``violations`` that involve at least one new photo."""
 
     def counts(photos: DataFrame) -> DataFrame:
-        return violation_bundles(photos, traps).select(*VEHICLE, "violations")
+        return violation_counts(photos, traps).select(*VEHICLE, "violations")
 
     if history is None:
         return counts(arrived)

@@ -3,60 +3,33 @@
 Any earlier and later photo can make a violation, neighbours or not, but the pairs are never all
 formed. A vehicle at the limit needs a known time to pass all of a highway's cameras, its *reach*,
 and photos further apart than that prove nothing. Each vehicle's photos are therefore cut into time
-slices and compared only within a slice, which takes one shuffle.
+slices and compared only within a slice, which takes one shuffle. Slices that are too crowded for
+that are left to ``crowds``.
 
-A plate can still crowd a slice, for instance a placeholder that cameras emit for anything
-unreadable. Those slices are not paired at all. For each photo and each other camera, the photos
-that would make a violation lie in one time range, and that is counted without visiting them.
+Violations come in three degrees of detail. For a crowded plate, less detail is much cheaper.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import HOUR, from_micros, to_micros
 from milepost.functions.plates import plate_is_read
-from milepost.functions.speed import (
-    MICROS_PER_TENTH,
-    is_faster,
-    marker_distance,
-    mph,
-    to_miles,
-    to_tenths,
-)
+from milepost.functions.speed import MICROS_PER_TENTH, is_faster, mph, to_miles, to_tenths
+from milepost.operators.crowds import count_by_halving, too_recent_ranges
 from milepost.operators.joins import dimension, lookup
 from milepost.operators.pairing import crowded_groups, in_time_slices, match_in_cells
-from milepost.operators.ranges import (
-    count_in_ranges,
-    ranked_moments,
-    with_each_number,
-    with_moment_at,
-)
+from milepost.operators.ranges import with_each_number, with_moment_at
 from milepost.operators.sightings import TRACK
-from milepost.schema import VEHICLE
+from milepost.schema import PHOTO, VEHICLE
 from milepost.sources.scratch import stage
 
-# Longer than the time between any two timestamps.
-_FOREVER = 2**60
-
 # The photos that are compared with each other.
 SLICE = [*TRACK, "slice"]
 
-_PAIR_COLUMNS = [
-    *TRACK,
-    "speed_limit",
-    "margin_mph",
-    "first_camera_id",
-    "first_micros",
-    "second_camera_id",
-    "second_micros",
-    "tenths",
-]
-_BUNDLE_COLUMNS = [*_PAIR_COLUMNS, "earliest_micros", "violations"]
-
 
 def speed_traps(cameras: DataFrame, highways: DataFrame) -> DataFrame:
     """The cameras that can witness speeding, with their ``position``, limit and ``reach``.
@@ -87,16 +60,59 @@ def sliced_sightings(photos: DataFrame, traps: DataFrame) -> DataFrame:
     return in_time_slices(sightings, F.col("reach"))
 
 
+def violation_counts(
+    photos: DataFrame, traps: DataFrame, margins: Sequence[int] = (0,)
+) -> DataFrame:
+    """Numbers of ``violations``, to be summed, by vehicle, highway and ``second_timestamp``.
+
+    Every pair is judged once per ``margin_mph`` in ``margins``, as if the limit were that much
+    higher.
+    """
+    if min(margins) < 0:
+        raise ValueError("a margin cannot be negative")
+
+    def with_margins(rows: DataFrame) -> DataFrame:
+        each = rows.withColumn("margin_mph", F.explode(F.lit(list(margins))))
+        return each.withColumn("speed_limit", F.expr("bigint(speed_limit) + margin_mph"))
+
+    sliced, crowd = _slices(photos, traps)
+    pairs = with_margins(_tested_pairs(sliced, F.lit(1))).where(_is_too_fast())
+    counts = pairs.selectExpr(*TRACK, "margin_mph", "second_micros AS micros", "1L AS violations")
+    if crowd is not None:
+        halved = count_by_halving(with_margins(crowd), [*SLICE, "margin_mph"])
+        counts = counts.union(halved.select(*counts.columns))
+    return counts.withColumn("second_timestamp", from_micros(F.col("micros"))).drop("micros")
+
+
+def violation_bundles(photos: DataFrame, traps: DataFrame, simultaneous: bool = False) -> DataFrame:
+    """Rows that each stand for ``violations`` pairs with the same later photo and earlier camera.
+
+    The cameras are ``tenths`` of a mile apart, and the earlier photos date from ``earliest_micros``
+    to ``first_micros``. With ``simultaneous``, two photos of the same instant are a pair too.
+    """
+    least_gap = F.expr("if(first_camera_id < second_camera_id, 0, 1)" if simultaneous else "1")
+    sliced, crowd = _slices(photos, traps)
+    bundles = _tested_pairs(sliced, least_gap).selectExpr(
+        "*", "first_micros AS earliest_micros", "1L AS violations"
+    )
+    if crowd is not None:
+        ranges, moments = too_recent_ranges(crowd, SLICE, least_gap)
+        found = with_moment_at(ranges, moments, "last_rank", "first_micros")
+        found = with_moment_at(found, moments, "first_rank", "earliest_micros")
+        found = found.withColumnRenamed("matches", "violations")
+        bundles = bundles.union(found.select(*bundles.columns))
+    return bundles
+
+
 def speeding_violations(photos: DataFrame, traps: DataFrame) -> DataFrame:
     """One row per pair of photos whose average speed is strictly above the highway's limit."""
     sliced, crowd = _slices(photos, traps)
-    pairs = _tested_pairs(sliced)
+    pairs = _tested_pairs(sliced, F.lit(1))
     if crowd is not None:
-        ranges, moments = _counted_ranges(crowd)
+        ranges, moments = too_recent_ranges(crowd, SLICE, F.lit(1))
         each = with_each_number(ranges, "_rank", F.col("first_rank"), F.col("last_rank"))
         found = with_moment_at(each, moments, "_rank", "first_micros")
-        pairs = pairs.union(found.select(*_PAIR_COLUMNS))
-    elapsed = F.col("second_micros") - F.col("first_micros")
+        pairs = pairs.union(found.select(*pairs.columns))
     return pairs.select(
         "first_camera_id",
         from_micros(F.col("first_micros")).alias("first_timestamp"),
@@ -105,45 +121,24 @@ def speeding_violations(photos: DataFrame, traps: DataFrame) -> DataFrame:
         "highway_num",
         *VEHICLE,
         to_miles(F.col("tenths")).alias("miles"),
-        (elapsed / HOUR).alias("elapsed_hours"),
-        mph(F.col("tenths"), elapsed).alias("average_mph"),
+        (_elapsed() / HOUR).alias("elapsed_hours"),
+        mph(F.col("tenths"), _elapsed()).alias("average_mph"),
         "speed_limit",
     )
 
 
-def violation_bundles(
-    photos: DataFrame,
-    traps: DataFrame,
-    *,
-    margins: Sequence[int] = (0,),
-    simultaneous: bool = False,
-) -> DataFrame:
-    """Violations for counting, at a cost that does not grow with how many there are.
+def _elapsed() -> Column:
+    return F.expr("second_micros - first_micros")
 
-    A row stands for ``violations`` pairs that share their later photo and their earlier camera,
-    ``tenths`` of a mile apart. Their earlier photos date from ``earliest_micros`` to
-    ``first_micros``. Every pair is judged once per ``margin_mph`` in ``margins``, as if the limit
-    were that much higher. With ``simultaneous``, two photos of the same instant are a pair too.
-    """
-    if min(margins) < 0:
-        raise ValueError("a margin cannot be negative")
-    sliced, crowd = _slices(photos, traps)
-    bundles = _tested_pairs(sliced, margins, simultaneous).selectExpr(
-        "*", "first_micros AS earliest_micros", "1L AS violations"
-    )
-    if crowd is not None:
-        ranges, moments = _counted_ranges(crowd, margins, simultaneous)
-        found = with_moment_at(ranges, moments, "last_rank", "first_micros")
-        found = with_moment_at(found, moments, "first_rank", "earliest_micros")
-        found = found.withColumnRenamed("matches", "violations")
-        bundles = bundles.union(found.select(*_BUNDLE_COLUMNS))
-    return bundles.withColumn("second_timestamp", from_micros(F.col("second_micros")))
+
+def _is_too_fast() -> Column:
+    return is_faster(F.col("tenths"), _elapsed(), F.col("speed_limit"))
 
 
 def _slices(photos: DataFrame, traps: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The sightings in ordinary time slices, and those in crowded ones if there are any."""
     sliced = sliced_sightings(photos, traps)
-    crowded = crowded_groups(sliced, SLICE, ["camera_id", "photo_timestamp"])
+    crowded = crowded_groups(sliced, SLICE, PHOTO)
     sliced = sliced.select(*SLICE, "is_home", "speed_limit", "camera_id", "position", "micros")
     if crowded is None:
         return sliced, None
@@ -151,57 +146,18 @@ def _slices(photos: DataFrame, traps: DataFrame) -> tuple[DataFrame, DataFrame |
     return sliced.join(crowded, SLICE, "left_anti"), crowd
 
 
-def _with_rules(pairs: DataFrame, margins: Sequence[int], simultaneous: bool) -> DataFrame:
-    """Add what decides between a photo and a ``partner`` camera: distance, limit, least gap."""
-    margin = F.explode(F.lit(list(margins))) if len(margins) > 1 else F.lit(margins[0])
-    least_gap = "if(partner.camera_id < camera_id, 0, 1)" if simultaneous else "1"
-    return pairs.withColumn("margin_mph", margin).withColumns(
-        {
-            "first_camera_id": F.col("partner.camera_id"),
-            "second_camera_id": F.col("camera_id"),
-            "second_micros": F.col("micros"),
-            "tenths": marker_distance(F.col("partner.position"), F.col("position")),
-            "allowed_mph": F.expr("bigint(speed_limit) + margin_mph"),
-            "least_gap": F.expr(least_gap),
-        }
-    )
-
-
-def _tested_pairs(
-    sliced: DataFrame, margins: Sequence[int] = (0,), simultaneous: bool = False
-) -> DataFrame:
-    pairs = match_in_cells(sliced, SLICE, ["camera_id", "position", "micros"]).where("is_home")
-    gap = F.expr("micros - partner.micros")
+def _tested_pairs(sliced: DataFrame, least_gap: Column) -> DataFrame:
     return (
-        _with_rules(pairs, margins, simultaneous)
-        .where((gap >= F.col("least_gap")) & is_faster(F.col("tenths"), gap, F.col("allowed_mph")))
-        .withColumn("first_micros", F.col("partner.micros"))
-        .select(*_PAIR_COLUMNS)
-    )
-
-
-def _counted_ranges(
-    crowd: DataFrame, margins: Sequence[int] = (0,), simultaneous: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """The non-empty range of too-recent photos per photo and camera, and those photos by rank."""
-    stops = crowd.select(*SLICE, F.struct("camera_id", "position").alias("partner")).distinct()
-    longest_gap = F.expr(
-        f"""CASE
-            WHEN allowed_mph < 0 OR (allowed_mph = 0 AND tenths > 0) THEN {_FOREVER}
-            WHEN tenths > 0 THEN (tenths * {MICROS_PER_TENTH}L - 1) div allowed_mph
-        END"""
-    )
-    ranges = (
-        _with_rules(lookup(crowd.where("is_home"), stops, SLICE, "inner"), margins, simultaneous)
-        .where(longest_gap >= F.col("least_gap"))
-        .select(
-            *(name for name in _PAIR_COLUMNS if name != "first_micros"),
-            "slice",
-            (F.col("micros") - longest_gap).alias("from_micros"),
-            (F.col("micros") - F.col("least_gap")).alias("to_micros"),
+        match_in_cells(sliced, SLICE, ["camera_id", "position", "micros"])
+        .where("is_home")
+        .selectExpr(
+            *TRACK,
+            "speed_limit",
+            "partner.camera_id AS first_camera_id",
+            "partner.micros AS first_micros",
+            "camera_id AS second_camera_id",
+            "micros AS second_micros",
+            "abs(position - partner.position) AS tenths",
         )
+        .where((_elapsed() >= least_gap) & _is_too_fast())
     )
-    keys = [*SLICE, "first_camera_id"]
-    moments = crowd.withColumnRenamed("camera_id", "first_camera_id")
-    ranges = count_in_ranges(moments, ranges, keys).where("matches > 0")
-    return ranges, stage(ranked_moments(moments, keys))

@@ -54,8 +54,8 @@ def speeding_violations(spark: SparkSession, data: Data) -> DataFrame:
 def owner_violation_fines(spark: SparkSession, data: Data) -> DataFrame:
     """Say which owners were speeding, how often, and what each is fined."""
     vehicles, owners = read_tables(spark, data, "vehicles", "owners")
-    bundles = speeding.violation_bundles(*read_evidence(spark, data))
-    return violations_per_owner(bundles, vehicles, owners)
+    counts = speeding.violation_counts(*read_evidence(spark, data))
+    return violations_per_owner(counts, vehicles, owners)
 
 
 def apply_fines_snapshot(
@@ -76,7 +76,7 @@ def violations_by_owner_at_time(spark: SparkSession, data: Data) -> DataFrame:
     """
     vehicles, changes, owners = read_tables(spark, data, "vehicles", "vehicle_changes", "owners")
     offences = stage(
-        speeding.violation_bundles(*read_evidence(spark, data)).selectExpr(
+        speeding.violation_counts(*read_evidence(spark, data)).selectExpr(
             *VEHICLE, "second_timestamp AS moment", "violations"
         )
     )

@@ -15,7 +15,7 @@ from milepost.operators import registry, uploads
 from milepost.operators.fines import violations_per_owner
 from milepost.operators.increments import added_violations
 from milepost.operators.ordering import Ordering
-from milepost.operators.speeding import violation_bundles
+from milepost.operators.speeding import violation_counts
 from milepost.plans.evidence import read_evidence
 from milepost.schema import OWNER, PHOTOS
 from milepost.sources.scratch import Output, stage
@@ -55,8 +55,8 @@ def reassess_fines_after_feed(spark: SparkSession, data: Data, output: Output =
     photos, traps = read_evidence(spark, data)
     store = Snapshots(spark, output)
     if "assessment" not in store:
-        bundles = violation_bundles(photos, traps)
-        store.publish({"assessment": violations_per_owner(bundles, vehicles, owners)})
+        counts = violation_counts(photos, traps)
+        store.publish({"assessment": violations_per_owner(counts, vehicles, owners)})
     if "assessed_uploads" in store:
         photos = photos.union(store.read("assessed_uploads"))
 

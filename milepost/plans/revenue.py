@@ -12,7 +12,7 @@ from milepost.operators import capping, fines
 from milepost.operators.fines import violations_per_owner
 from milepost.operators.joins import combinations, with_zero_rows
 from milepost.operators.requests import ASSESS_FINES, calls_of, distinct_arguments
-from milepost.operators.speeding import violation_bundles
+from milepost.operators.speeding import violation_bundles, violation_counts
 from milepost.plans.enforcement import owner_violation_fines
 from milepost.plans.evidence import read_evidence
 from milepost.schema import OWNER, VEHICLE
@@ -92,8 +92,8 @@ def speed_margin_what_if(
     """Show how violations, offenders and fines would fall with a margin above the limit."""
     margins = sorted(set(margins))
     vehicles, owners = read_tables(spark, data, "vehicles", "owners")
-    bundles = violation_bundles(*read_evidence(spark, data), margins=margins)
-    totals = violations_per_owner(bundles, vehicles, owners, by=["margin_mph"]).selectExpr(
+    counts = violation_counts(*read_evidence(spark, data), margins)
+    totals = violations_per_owner(counts, vehicles, owners, by=["margin_mph"]).selectExpr(
         "margin_mph", "speeding_violations AS violations", "1 AS offenders", "fine AS total_fines"
     )
     always = spark.range(1, numPartitions=1).select(F.explode(F.lit(margins)).alias("margin_mph"))
@@ -156,8 +156,8 @@ def top_offenders_per_state(spark: SparkSession, data: Data, top: int = 10) -> D
 def repeat_offender_streaks(spark: SparkSession, data: Data, min_days: int = 2) -> DataFrame:
     """Find owners who were speeding on several days in a row, with any of their vehicles."""
     vehicles, owners = read_tables(spark, data, "vehicles", "owners")
-    bundles = violation_bundles(*read_evidence(spark, data))
-    dated = bundles.withColumn("day", F.expr("date(second_timestamp)"))
+    counts = violation_counts(*read_evidence(spark, data))
+    dated = counts.withColumn("day", F.expr("date(second_timestamp)"))
     # An owner has one row per day here, so the calendar bounds this window.
     by_day = Window.partitionBy(*OWNER).orderBy("day")
     return (
@@ -199,7 +199,7 @@ def owner_fine_statements(spark: SparkSession, data: Data, output: Output = None
 def _offending_vehicles(spark: SparkSession, data: Data) -> DataFrame:
     """Each registered vehicle's violations and the date of its last one, with its owner's key."""
     return (
-        violation_bundles(*read_evidence(spark, data))
+        violation_counts(*read_evidence(spark, data))
         .groupBy(*VEHICLE)
         .agg(
             F.sum("violations").alias("violations"),

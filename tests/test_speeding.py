@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import datetime
+from math import comb
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from milepost.functions.clock import interval_hours
 from milepost.functions.fines import tiered_fine
 from milepost.functions.speed import average_speed
-from milepost.operators.speeding import speed_traps, violation_bundles
+from milepost.operators.speeding import speed_traps, violation_bundles, violation_counts
 from milepost.plans import enforcement
+from milepost.plans.evidence import read_evidence
 from milepost.sources.tables import read_tables
 from tests.support import at, rows_of, write_tables
 
@@ -67,20 +69,26 @@ def test_pairs_are_also_a_sql_view(spark, data):
 def test_violations(spark, data, tile_rows):
     session = spark.newSession()
     session.conf.set("spark.milepost.tileRows", tile_rows)
-    violations = enforcement.speeding_violations(session, data)
-    assert plates(violations) == Counter({plate: rule[2] for plate, rule in RULES.items()})
-
-
-def test_a_crowded_plate_is_counted_without_forming_its_pairs(spark, data):
-    traps = speed_traps(*read_tables(spark, data, "cameras", "highways"))
-    photos = spark.range(200_000).selectExpr(
-        "20 + id % 2 AS camera_id",
+    expected = {plate: rule[2] for plate, rule in RULES.items() if rule[2]}
+    assert plates(enforcement.speeding_violations(session, data)) == expected
+    for count in (violation_counts, violation_bundles):
+        counted = count(*read_evidence(session, data)).groupBy("vehicle_license_plate")
+        assert dict(rows_of(counted.sum("violations"))) == expected
+
+
+@pytest.mark.parametrize(("count", "cameras"), [(violation_counts, 2000), (violation_bundles, 2)])
+def test_a_crowded_plate_is_counted_without_forming_its_pairs(spark, make_data, count, cameras):
+    """Under a limit of 0, any two of 100,000 photos are a violation unless they share a camera."""
+    data = make_data(highways=[(1, 200.0, 0)], cameras=[(n, 1, n / 10) for n in range(cameras)])
+    photos = spark.range(100_000).selectExpr(
+        f"id % {cameras} AS camera_id",
         "'AA' AS vehicle_state",
         "'NOPLATE' AS vehicle_license_plate",
         "TIMESTAMP_NTZ '2024-03-01 00:00:00' + INTERVAL 1 SECOND * id AS photo_timestamp",
     )
-    bundles = violation_bundles(photos, traps)
-    assert bundles.agg(F.sum("violations")).first()[0] == 100_000**2
+    counted = count(photos, speed_traps(*read_tables(spark, data, "cameras", "highways")))
+    expected = comb(100_000, 2) - cameras * comb(100_000 // cameras, 2)
+    assert counted.agg(F.sum("violations")).first()[0] == expected
 
 
 def test_fine_tiers(spark):
