@@ -11,7 +11,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import SECOND, from_micros, hour_slot, to_micros
@@ -32,6 +32,10 @@ MIN_LEGS = 5
 # Some cameras record whole seconds, so no travel time is surer than this.
 CLOCK_TICK_SECONDS = 1.0
 
+# What is assumed beforehand: the share of clocks that are wrong, and typically by how much.
+WRONG_SHARE = 0.02
+WRONG_BY_SECONDS = 90.0
+
 # Clocks are fitted together in stretches of at most this many neighbouring cameras.
 STRETCH_CAMERAS = 200
 _SEAT = ["highway_num", "stretch", "seat"]
@@ -46,9 +50,12 @@ def camera_clock_offsets(spark: SparkSession, data: Data, certainty: float = 3.5
     """Estimate by how many seconds each camera's clock is ahead, and flag those that are off.
 
     Only differences can be measured, so most clocks are taken to be right, and the suspects are the
-    few whose errors explain the differences, each by over ``certainty`` standard errors. The offset
-    is null for a camera without traffic in both directions. With a single compared camera, the
-    fault may be that one's.
+    few whose errors explain the differences, each by over ``certainty`` standard errors. With a
+    single compared camera, the fault may be that one's.
+
+    ``measured_seconds`` is what the travel times say, and ``offset_seconds`` the best estimate,
+    which discounts that by the chance of its being noise. Both are null for a camera without
+    traffic in both directions.
     """
     photos, cameras, highways = read_tables(spark, data, "photos", "cameras", "highways")
     along = Ordering(cameras, ["highway_num"], ["mile_marker", "camera_id"])
@@ -71,10 +78,12 @@ def camera_clock_offsets(spark: SparkSession, data: Data, certainty: float = 3.5
             F.sum("legs").alias("leg_count"),
         )
     )
-    return seats.join(_fit_offsets(equations, certainty), _SEAT, "left").selectExpr(
+    fitted = seats.join(_fit_offsets(equations, certainty), _SEAT, "left")
+    return fitted.withColumn("offset_seconds", _likely_offset()).selectExpr(
         "camera_id",
         "highway_num",
-        "offset AS offset_seconds",
+        "offset_seconds",
+        "offset AS measured_seconds",
         "error AS standard_error_seconds",
         "coalesce(compared_cameras, 0) AS compared_cameras",
         "coalesce(leg_count, 0) AS leg_count",
@@ -120,6 +129,18 @@ def fines_with_corrected_clocks(
     )
 
 
+def _likely_offset() -> Column:
+    """The mean offset given the measured one, if a clock is either right or normally off."""
+
+    def log_density(variance: Column) -> Column:
+        return -(F.col("offset") ** 2 / variance + F.log(variance)) / 2
+
+    if_right = F.col("error") ** 2
+    if_wrong = if_right + WRONG_BY_SECONDS**2
+    odds_of_right = (1 / WRONG_SHARE - 1) * F.exp(log_density(if_right) - log_density(if_wrong))
+    return F.col("offset") * WRONG_BY_SECONDS**2 / if_wrong / (1 + odds_of_right)
+
+
 def _clock_differences(driven: DataFrame, highways: DataFrame) -> DataFrame:
     """How far a camera is ``ahead`` of each ``neighbour``, with the ``weight`` of that finding.
 

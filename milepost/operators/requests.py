@@ -14,8 +14,8 @@ ASSESS_FINES = "assess_fines"
 # The column of a service call that holds the argument of each kind.
 ARGUMENTS = {CAMERA_REPORT: "camera_id", OPEN_EXITS: "highway_num", ASSESS_FINES: "max_fine_total"}
 
-# One argument, or a table with a column of them.
-Requests = int | DataFrame
+# One argument, a list of them, or a table with a column of them.
+Requests = int | list[int] | DataFrame
 
 
 def calls_of(calls: DataFrame, kind: str) -> DataFrame:
@@ -26,15 +26,20 @@ def distinct_arguments(spark: SparkSession, requests: Requests, kind: str) -> Da
     """The distinct arguments asked for. A null cap is a request; any other null is not."""
     column = ARGUMENTS[kind]
     if not isinstance(requests, DataFrame):
-        requests = spark.sql(f"SELECT CAST(:value AS BIGINT) AS {column}", {"value": requests})
+        values = F.lit(_as_list(requests)).cast("array<bigint>")
+        requests = spark.range(1, numPartitions=1).select(F.explode(values).alias(column))
     arguments = requests.select(column).distinct()
     return arguments if kind == ASSESS_FINES else arguments.dropna()
 
 
 def requested_rows(rows: DataFrame, requests: Requests, kind: str) -> DataFrame:
-    """The rows that hold a requested argument. A single one is a filter that reaches the scan."""
+    """The rows that hold a requested argument. Given by value, they are filtered in the scan."""
     column = ARGUMENTS[kind]
     if not isinstance(requests, DataFrame):
-        return rows.where(F.col(column) == requests)
+        return rows.where(F.col(column).isin(_as_list(requests)))
     wanted = distinct_arguments(rows.sparkSession, requests, kind)
     return lookup(rows, wanted, [column], "left_semi").select(*rows.columns)
+
+
+def _as_list(requests: int | list[int]) -> list[int]:
+    return requests if isinstance(requests, list) else [requests]

@@ -47,8 +47,8 @@ def first_uploads(uploads: DataFrame) -> DataFrame:
 def stored_among(photos: DataFrame, keys: DataFrame) -> DataFrame:
     """The stored photos that have one of these keys.
 
-    Asking this way round lets Spark send a small delivery to the large table, where an anti join
-    of the delivery would shuffle the whole table.
+    Asking in this direction lets Spark send a small delivery to the large table, where an anti
+    join of the delivery would shuffle the whole table.
     """
     wanted = dimension(keys.select(*PHOTO).distinct())
     return photos.join(wanted, PHOTO, "left_semi").select(*photos.columns)

@@ -61,7 +61,8 @@ def load_delimited_tables(
 def load_dumps_strict(spark: SparkSession, data: Data, output: Output = None) -> DataFrame:
     """Run each dump as a database would: block by block, each loading whole or not at all.
 
-    The loaded rows are published as seven typed tables, marked with their ``dump_id``.
+    The loaded rows are published as seven typed tables, marked with their ``dump_id``, and the
+    status of every block as ``blocks``.
     """
     lines = stage_by_table(read_dumps(spark, data))
     parsed = parsed_tables(lines)
@@ -71,8 +72,8 @@ def load_dumps_strict(spark: SparkSession, data: Data, output: Output = None) ->
         name: rows.join(loaded, BLOCK, "left_semi").select("dump_id", *DATABASE[name].columns)
         for name, rows in parsed.items()
     }
-    Snapshots(spark, output).publish(tables)
-    return blocks.withColumn("rows_loaded", F.expr("if(status = 'loaded', line_count, 0)"))
+    report = blocks.withColumn("rows_loaded", F.expr("if(status = 'loaded', line_count, 0)"))
+    return Snapshots(spark, output).publish(tables | {"blocks": report}).read("blocks")
 
 
 def load_dumps_with_quarantine(spark: SparkSession, data: Data, output: Output = None) -> DataFrame:

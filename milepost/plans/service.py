@@ -1,8 +1,8 @@
 """The three operations of the authority: camera reports, reopening exits and assessing fines.
 
-Each answers a whole table of requests in one pass. ``requests`` may be one argument or a DataFrame
-of them; by default they are the calls of that kind in ``service_calls``. Jobs that are given the
-same ``output`` folder continue from the exits and owners that were last saved there.
+Each answers a whole table of requests in one pass. ``requests`` may be one argument, a list or a
+DataFrame of them; by default they are the calls of that kind in ``service_calls``. Jobs that are
+given the same ``output`` folder continue from the exits and owners that were last saved there.
 """
 
 from __future__ import annotations
@@ -45,13 +45,19 @@ def camera_photo_report(
 def open_all_exits(
     spark: SparkSession, data: Data, requests: Requests | None = None, output: Output = None
 ) -> DataFrame:
-    """Reopen the closed exits of the requested highways, save them and say how many opened."""
+    """Reopen the closed exits of the requested highways, save them and say how many opened.
+
+    The report is saved in the same version as the exits, since a rerun could no longer give it.
+    """
     requests = _or_logged(spark, data, requests, OPEN_EXITS)
     store = Snapshots(spark, output)
     exits = store.read_or("exits", read_table(spark, data, "exits"))
     highways = read_table(spark, data, "highways")
-    store.publish({"exits": open_exits(exits, highways, requests)})
-    return reopening_report(exits, highways, requests)
+    changes = {
+        "exits": open_exits(exits, highways, requests),
+        "reopening_report": reopening_report(exits, highways, requests),
+    }
+    return store.publish(changes).read("reopening_report")
 
 
 def open_exits_snapshot(
@@ -134,7 +140,7 @@ def run_service_calls(spark: SparkSession, data: Data, output: Output = None) ->
     owners = store.read_or("owners", read_table(spark, data, "owners"))
     if assessments:
         vehicles = read_table(spark, data, "vehicles")
-        owners = stage(assess_owners(owners, vehicles, *read_evidence(spark, data)))
+        owners = assess_owners(owners, vehicles, *read_evidence(spark, data))
 
     is_served = F.coalesce(F.col("call_kind").isin(*ARGUMENTS), F.lit(False))
     results = union_all(

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.schema import ALL_TABLES, DATABASE
 from milepost.sources.files import Files
+from milepost.sources.snapshots import Snapshots
 
-# A folder with one ``<table>.parquet`` file or directory per table, or the tables themselves.
+# A folder with one ``<table>.parquet`` file or directory per table, a folder that a job has
+# published tables to, or the tables themselves.
 Data = str | os.PathLike | Mapping[str, DataFrame]
 
 
@@ -19,7 +21,10 @@ def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
     table = ALL_TABLES[name]
     if isinstance(data, Mapping):
         return data[name].select(*table.columns)
-    return spark.read.schema(table.ddl).parquet(table_path(data, name))
+    path = table_path(data, name)
+    if not Files(spark).exists(path) and name in (published := Snapshots(spark, data)):
+        return published.read(name).select(*table.columns)
+    return spark.read.schema(table.ddl).parquet(path)
 
 
 def read_tables(spark: SparkSession, data: Data, *names: str) -> list[DataFrame]:

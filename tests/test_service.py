@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from milepost.operators.fines import apply_fines
-from milepost.plans import service
+from milepost.plans import loading, service
 from milepost.plans.enforcement import apply_fines_snapshot
+from milepost.schema import DATABASE
 from milepost.sources.snapshots import Snapshots
 from milepost.sources.tables import read_table
 from tests.support import at, frame, rows_of, write_file, write_tables
@@ -70,7 +71,7 @@ def scenario(tmp_path_factory):
 
 
 def table_of(spark, column, *values):
-    return spark.createDataFrame([(value,) for value in values], f"{column} bigint")
+    return frame(spark, [(value,) for value in values], f"{column} bigint")
 
 
 def stored_fines(spark, folder, version=None):
@@ -179,3 +180,21 @@ def test_calls_are_served_in_order_and_once_across_runs(spark, tmp_path):
     assert results() == results() == [2, 0, -1, None, 0, 1, 160]
     assert stored_fines(spark, output) == FINES
     assert Snapshots(spark, output).version == 2
+
+
+def test_from_a_load_script_to_the_three_operations(spark, scenario, tmp_path):
+    exported = rows_of(loading.export_delimited_tables(spark, scenario))
+    with open(tmp_path / "load.sql", "w") as script:
+        for name in DATABASE:
+            lines = [line for table, line in exported if table == name]
+            print(f"COPY {name} FROM stdin;", *lines, "\\.", sep="\n", file=script)
+    database = tmp_path / "database"
+    loading.load_dumps_with_quarantine(spark, tmp_path / "load.sql", database)
+
+    cameras = service.camera_photo_report(spark, database, [1, 4, 9])
+    assert rows_of(cameras.select("camera_id", "photo_count")) == [(1, 5), (4, 0), (9, None)]
+    opened = service.open_all_exits(spark, database, [10, 20, 99], database)
+    assert rows_of(opened.drop("message")) == [(10, 2), (20, 0), (99, -1)]
+    totals = service.assess_speeding_fines(spark, database, [165, 300], database)
+    assert rows_of(totals.drop("message")) == [(165, 160), (300, 240)]
+    assert stored_fines(spark, database) == FINES
