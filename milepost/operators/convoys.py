@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.clock import micros_between, to_micros
+from milepost.functions.clock import to_micros
 from milepost.functions.plates import plate_is_read
 from milepost.operators.joins import broadcast_if_small, lookup
 from milepost.operators.pairing import in_time_slices, with_partners
@@ -30,17 +30,7 @@ def convoy_pairs(photos: DataFrame, within_micros: int, min_cameras: int) -> Dat
         to_micros("photo_timestamp").alias("micros"),
         F.struct(*VEHICLE).alias("vehicle"),
     )
-    # A camera is busy if its photos are, on average, close enough to make a meeting.
-    busy, busy_count = counted(
-        photos.groupBy("camera_id")
-        .agg(
-            F.count("*").alias("load"),
-            F.min("photo_timestamp").alias("first"),
-            F.max("photo_timestamp").alias("last"),
-        )
-        .where(micros_between("first", "last") < (F.col("load") - 1) * within_micros)
-        .select("camera_id", "load")
-    )
+    busy, busy_count = counted(_busy_cameras(passes, within_micros))
     if busy_count:
         busy = broadcast_if_small(busy, busy_count)
         meetings = stage(_meetings(passes.join(busy, "camera_id", "left_anti"), within_micros))
@@ -59,6 +49,18 @@ def convoy_pairs(photos: DataFrame, within_micros: int, min_cameras: int) -> Dat
     )
 
 
+def _busy_cameras(passes: DataFrame, within_micros: int) -> DataFrame:
+    """The cameras whose photos are, on average, close enough to meet, with their ``load``."""
+    # The period over which evenly spread times have this deviation. Stray dates hardly move it.
+    period = F.expr("sqrt(12) * stddev_pop(micros) AS period")
+    return (
+        passes.groupBy("camera_id")
+        .agg(F.count("*").alias("load"), period)
+        .where(f"period < (load - 1) * {within_micros}")
+        .drop("period")
+    )
+
+
 def _meetings(passes: DataFrame, within_micros: int) -> DataFrame:
     """Every meeting among these photos: the lower vehicle ``a``, the other ``b``, the camera."""
     sliced = in_time_slices(passes, F.lit(within_micros))

@@ -95,6 +95,38 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
             return best.drop("is_new")
 
 
+def spanning_forest(edges: DataFrame) -> DataFrame:
+    """A shallow tree per component: each ``node`` with its ``parent`` and ``distance`` in edges.
+
+    The root, whose parent is null, is the node with the most edges.
+    """
+    edges = stage(_simple_edges(edges))
+    roots = (
+        both_ways(edges)
+        .groupBy(F.col("src").alias("node"))
+        .count()
+        .join(connected_components(edges), "node")
+        .groupBy("component")
+        .agg(F.max(F.struct("count", "node"))["node"].alias("node"))
+    )
+    hops = both_ways(edges).selectExpr("*", "1L AS cost", "xxhash64(src, dst) AS area")
+    return shortest_paths(hops, pin(roots))
+
+
+def paths_to_root(forest: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``root`` and the ``path`` of every ``step`` on the way there.
+
+    ``forest`` is a ``spanning_forest`` with a ``step`` from each node to its parent.
+    """
+    paths = forest.selectExpr(
+        "node", "coalesce(parent, node) AS root", "array_compact(array(step)) AS path"
+    )
+    for _ in range(_doublings(forest)):
+        onward = paths.join(paths.toDF("root", "further", "rest"), "root")
+        paths = stage(onward.selectExpr("node", "further AS root", "concat(path, rest) AS path"))
+    return paths
+
+
 def bridges(edges: DataFrame) -> DataFrame:
     """The edges whose removal splits their component, with the ``smaller_side`` in nodes.
 
@@ -103,21 +135,14 @@ def bridges(edges: DataFrame) -> DataFrame:
     the inner ones cancel, so for a bridge just its own remains. Any other edge passes with
     probability 2**-128.
     """
-    edges = stage(_simple_edges(edges))
-    components = connected_components(edges)
-    tree = shortest_paths(
-        both_ways(edges).selectExpr("*", "1L AS cost", "xxhash64(src, dst) AS area"),
-        components.selectExpr("component AS node").distinct(),
-    )
+    forest = spanning_forest(edges)
     own_marks = [F.bit_xor(mark).alias(name) for name, mark in _fingerprint("src", "dst").items()]
-    nodes = both_ways(edges).groupBy(F.col("src").alias("node")).agg(*own_marks)
-    depth = tree.agg(F.max("distance")).first()[0] or 0
-    subtrees = _subtree_totals(tree.join(nodes, "node"), depth)
+    nodes = both_ways(_simple_edges(edges)).groupBy(F.col("src").alias("node")).agg(*own_marks)
+    subtrees = _subtree_totals(forest.join(nodes, "node"), _doublings(forest))
     return (
-        subtrees.join(tree.where("parent IS NOT NULL"), "node")
+        subtrees.join(forest.where("parent IS NOT NULL"), "node")
         .where(F.array(*_MARKS) == F.array(*_fingerprint("node", "parent").values()))
-        .join(components, "node")
-        .join(subtrees.selectExpr("node AS component", "size AS whole"), "component")
+        .join(subtrees.selectExpr("node AS root", "size AS whole"), "root")
         .selectExpr(
             "least(node, parent) AS src",
             "greatest(node, parent) AS dst",
@@ -221,25 +246,31 @@ def _paths_within_blocks(edges: DataFrame, frontier: DataFrame) -> DataFrame:
     )
 
 
+def _doublings(forest: DataFrame) -> int:
+    """How often a step up the trees must be doubled to get past every root."""
+    return (forest.agg(F.max("distance")).first()[0] or 0).bit_length()
+
+
 def _fingerprint(first: str, second: str) -> dict[str, Column]:
     ends = F.least(first, second), F.greatest(first, second)
     return {name: F.xxhash64(F.lit(name), *ends) for name in _MARKS}
 
 
-def _subtree_totals(tree: DataFrame, depth: int) -> DataFrame:
-    """The ``size`` and the XORed marks of every node's subtree, in log(depth) steps.
+def _subtree_totals(tree: DataFrame, doublings: int) -> DataFrame:
+    """The ``size`` and the XORed marks of every node's subtree, and its tree's ``root``.
 
     Each step hands a node's totals to its ``ancestor``, and then doubles how far up that lies.
     """
-    below = tree.selectExpr("node", "parent AS ancestor", "1L AS size", *_MARKS)
-    for _ in range(depth.bit_length()):
-        further = below.selectExpr("node AS ancestor", "ancestor AS further")
+    below = tree.selectExpr("node", "parent AS ancestor", "node AS root", "1L AS size", *_MARKS)
+    for _ in range(doublings):
+        further = below.selectExpr("node AS ancestor", "ancestor AS further", "root AS higher")
         handed_up = below.dropna().selectExpr("ancestor AS node", "size", *_MARKS)
         below = stage(
             union_all([below.join(further, "ancestor", "left"), handed_up])
             .groupBy("node")
             .agg(
                 F.max("further").alias("ancestor"),
+                F.max(F.coalesce("higher", "root")).alias("root"),
                 F.sum("size").alias("size"),
                 *(F.bit_xor(name).alias(name) for name in _MARKS),
             )

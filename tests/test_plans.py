@@ -45,3 +45,12 @@ def test_photos_are_read_and_shuffled_once(spark, small_data, capsys, name):
     assert plan.count("photos.parquet") == 1
     shuffled = re.findall(r"\) Exchange\nInput .*", plan)
     assert len([columns for columns in shuffled if re.search(r"\bmicros#", columns)]) == 1
+
+
+@pytest.mark.parametrize("name", ["assess_speeding_fines", "highway_components"])
+def test_results_depend_on_nothing_that_an_executor_holds(spark, small_data, name):
+    held = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(held())
+    result = JOBS[name](spark, small_data)
+    assert set(held()) <= before
+    assert not result.isEmpty()
