@@ -77,6 +77,7 @@ def _habits(
     """Per vehicle, a struct for each named moment that sums up its driving before then."""
     timeline = Timeline(photos)
     share_of_limit = F.when(F.col("speed_limit") > 0, leg_mph() / F.col("speed_limit"))
+    # Under a limit of 0 or less there is no share, and ``least`` then gives the highest.
     speed = F.least(share_of_limit, F.lit(HIGHEST_SHARE_OF_LIMIT))
     summaries = [
         F.expr(

@@ -50,10 +50,8 @@ def travel_time_model(
 
     explained = _with_expected_pace(legs, legs.where(is_training))
     surprised = explained.withColumn("surprise", F.expr("log_pace - expected"))
-    chained = stage(
-        timeline.ordering.previous(surprised, last_surprise="surprise", last_end="micros")
-        .withColumn("is_unbroken", F.col("last_end") == F.col("from_micros"))
-    )
+    chained = timeline.ordering.previous(surprised, last_surprise="surprise", last_end="micros")
+    chained = stage(chained.withColumn("is_unbroken", F.col("last_end") == F.col("from_micros")))
     # At most three rows: for true, for false, and for no previous leg.
     shares = (
         chained.where(is_training)

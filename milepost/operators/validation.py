@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.fields import field_problem, is_well_formed, key_text, split_line
 from milepost.operators.joins import union_all
-from milepost.schema import DATABASE, ForeignKey, Table
+from milepost.schema import DATABASE, Field, ForeignKey, Table
 
 
 def has_null(columns: list[str]) -> str:
@@ -22,40 +22,22 @@ def check_column_types(lines: DataFrame) -> DataFrame:
     A line with the wrong number of fields is reported once, as column ``*``. All tables are checked
     in one pass. Only malformed lines are taken apart, each field being tested by its column's kind.
     """
-    rules = {
-        (field.kind, field.width): field for table in DATABASE.values() for field in table.fields
-    }
-    rule_numbers = {rule: number for number, rule in enumerate(rules)}
-
-    def by_table(describe) -> str:
-        arrays = (
-            f"'{name}', array({', '.join(map(describe, table.fields))})"
-            for name, table in DATABASE.items()
-        )
-        return f"map({', '.join(arrays)})[table_name]"
-
-    names = by_table(lambda field: f"'{field.name}'")
-    numbers = by_table(lambda field: str(rule_numbers[field.kind, field.width]))
-    tests = " ".join(
-        f"WHEN {rule_numbers[rule]} THEN {field_problem(field, 'raw_value')}"
-        for rule, field in rules.items()
-    )
-    is_fine = " ".join(
-        f"WHEN '{name}' THEN {is_well_formed(table.fields, 'line_text', 'fields')}"
-        for name, table in DATABASE.items()
-    )
-    kept = lines.drop("line_text").columns
+    fields = [field for table in DATABASE.values() for field in table.fields]
+    problem = _case("column.rule", {_rule(f): field_problem(f, "raw_value") for f in fields})
+    is_fine = _per_table(lambda table: is_well_formed(table.fields, "line_text", "fields"))
+    columns = _per_table(lambda table: f"array({', '.join(map(_described, table.fields))})")
     return (
         lines.withColumn("fields", F.expr(split_line("line_text")))
-        .where(f"NOT CASE table_name {is_fine} ELSE true END")
-        .withColumn("fits", F.expr(f"size(fields) = size({names})"))
+        .where(f"NOT {is_fine}")
+        .withColumn("columns", F.expr(columns))
+        .withColumn("fits", F.expr("size(fields) = size(columns)"))
         .selectExpr("*", "posexplode(if(fits, fields, array(line_text))) AS (place, raw_value)")
-        .withColumn("rule", F.expr(f"if(fits, {numbers}[place], -1)"))
+        .withColumn("column", F.expr("columns[place]"))
         .selectExpr(
-            *kept,
-            f"if(fits, {names}[place], '*') AS column_name",
+            *lines.drop("line_text").columns,
+            "if(fits, column.name, '*') AS column_name",
             "raw_value",
-            f"CASE rule {tests} ELSE 'field_count' END AS problem",
+            f"if(fits, {problem}, 'field_count') AS problem",
         )
         .where("problem IS NOT NULL")
     )
@@ -75,6 +57,25 @@ def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _case(value: str, outcomes: Mapping[str, str]) -> str:
+    branches = " ".join(f"WHEN '{text}' THEN {outcome}" for text, outcome in outcomes.items())
+    return f"CASE {value} {branches} END"
+
+
+def _per_table(expression: Callable[[Table], str]) -> str:
+    """SQL that picks the expression of the row's table; null for an unknown table."""
+    return _case("table_name", {name: expression(table) for name, table in DATABASE.items()})
+
+
+def _rule(field: Field) -> str:
+    """A name for the fields that are tested alike."""
+    return f"{field.kind}({field.width or ''})"
+
+
+def _described(field: Field) -> str:
+    return f"struct('{field.name}' AS name, '{_rule(field)}' AS rule)"
+
+
 def _bad_keys(rows: DataFrame, table: Table) -> DataFrame:
     return (
         rows.groupBy(*table.key)
