@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from milepost.functions.clock import SECOND, from_micros, hour_slot, to_micros
 from milepost.functions.speed import usable_limit
-from milepost.operators.fines import violations_per_owner
+from milepost.operators.fines import compare_assessments
 from milepost.operators.joins import dimension, spread
 from milepost.operators.journeys import legs
 from milepost.operators.ordering import Ordering
 from milepost.operators.speeding import violation_counts
 from milepost.plans.evidence import read_evidence
-from milepost.schema import OWNER, VEHICLE
+from milepost.schema import VEHICLE
 from milepost.sources.scratch import stage
 from milepost.sources.tables import Data, read_tables
 
@@ -116,17 +116,7 @@ def fines_with_corrected_clocks(
     revised = recorded.join(misdated, VEHICLE, "left_anti").union(
         violation_counts(stage(corrected), traps).select(*recorded.columns)
     )
-
-    def assessed(counts: DataFrame, label: str) -> DataFrame:
-        offenders = violations_per_owner(counts, vehicles, owners)
-        return offenders.toDF(*OWNER, f"{label}_violations", f"{label}_fine")
-
-    return (
-        assessed(recorded, "recorded")
-        .join(assessed(revised, "corrected"), OWNER, "full")
-        .fillna(0)
-        .where("recorded_violations != corrected_violations")
-    )
+    return compare_assessments(vehicles, owners, recorded=recorded, corrected=revised)
 
 
 def _likely_offset() -> Column:

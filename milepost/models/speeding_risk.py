@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.concurrency import side_by_side
 from milepost.functions.clock import WEEK, micros_at, to_micros
 from milepost.models import DEFAULT_CUTOFF
 from milepost.models.logistic import fit_probability, log_odds
-from milepost.operators.joins import dimension
+from milepost.operators.joins import dimension, with_match_flag
 from milepost.operators.journeys import Timeline, is_leg, leg_mph
-from milepost.operators.speeding import speed_traps, violation_bundles
+from milepost.operators.speeding import speed_traps, violation_counts
 from milepost.schema import PLATE_FIRST, VEHICLE
 from milepost.sources.scratch import stage
 from milepost.sources.tables import Data, read_tables
@@ -39,21 +40,16 @@ def speeding_risk_model(
     )
     now = micros_at(cutoff)
     week_ago = now - WEEK
-    recent = photos.where(to_micros("photo_timestamp") >= week_ago)
-    caught = (
-        violation_bundles(recent, speed_traps(cameras, highways))
-        .groupBy(*PLATE_FIRST)
-        .agg(
-            F.bool_or(F.col("second_micros") < now).alias("sped_last_week"),
-            F.bool_or(F.col("first_micros") >= now).alias("sped_later"),
-        )
-    )
-    history = stage(
-        _habits(photos, cameras, highways, earlier=week_ago, current=now)
-        .join(vehicles.select(*VEHICLE), PLATE_FIRST)
-        .join(caught, PLATE_FIRST, "left")
-        .fillna(False, ["sped_last_week", "sped_later"])
-    )
+    traps, taken = speed_traps(cameras, highways), to_micros("photo_timestamp")
+    periods = {"sped_last_week": taken.between(week_ago, now - 1), "sped_later": taken >= now}
+
+    def offenders(period: Column) -> DataFrame:
+        return violation_counts(photos.where(period), traps).select(*PLATE_FIRST).distinct()
+
+    history = _habits(photos, cameras, highways, earlier=week_ago, current=now)
+    for name, caught in zip(periods, side_by_side(spark, offenders, periods.values())):
+        history = with_match_flag(history, caught, PLATE_FIRST, name)
+    history = stage(history.join(vehicles, PLATE_FIRST, "left_semi"))
     features = {
         "exposure": F.expr("ln(1 + legs)"),
         "recent_exposure": F.expr("ln(1 + recent_photos)"),

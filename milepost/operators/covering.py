@@ -32,7 +32,8 @@ def greedy_cover(
         if not leaders:
             break
         bits = {leader: 1 << place for place, (leader, _) in enumerate(leaders[:shortlist])}
-        bit = F.map_from_arrays(F.lit(list(bits)), F.lit(list(bits.values())))[F.col(set_id)]
+        shortlisted = F.lit(list(bits)).cast("array<bigint>")
+        bit = F.map_from_arrays(shortlisted, F.lit(list(bits.values())))[F.col(set_id)]
         masks = members.groupBy(*item).agg(F.coalesce(F.sum(bit), F.lit(0)).alias("mask"))
         picked = _pick_from_masks(
             pin(masks.groupBy("mask").count()), bits, leaders[shortlist:], picks - len(chosen)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.fines import tiered_fine
-from milepost.operators.joins import broadcast_if_small
+from milepost.operators.joins import broadcast_if_small, union_all
 from milepost.operators.ordering import Ordering
 from milepost.operators.ranges import with_each_number
 from milepost.operators.speeding import violation_counts
@@ -34,6 +34,26 @@ def violations_per_owner(
     return _per_registrant(counts, vehicles, by).join(owners.select(*OWNER), OWNER)
 
 
+def compare_assessments(vehicles: DataFrame, owners: DataFrame, **counts: DataFrame) -> DataFrame:
+    """The owners on whom two named sets of violation counts differ, with both counts and fines."""
+    first, second = numbers = [f"{name}_violations" for name in counts]
+    stacked = union_all(
+        rows.select(*VEHICLE, F.col("violations").alias(number))
+        for rows, number in zip(counts.values(), numbers)
+    )
+    sums = [F.expr(f"coalesce(sum({number}), 0) AS {number}") for number in numbers]
+    return (
+        stacked.groupBy(*VEHICLE)
+        .agg(*sums)
+        .join(vehicles, VEHICLE)
+        .groupBy(*OWNER)
+        .agg(*sums)
+        .where(F.col(first) != F.col(second))
+        .join(owners.select(*OWNER), OWNER)
+        .withColumns({f"{name}_fine": tiered_fine(F.col(f"{name}_violations")) for name in counts})
+    )
+
+
 def apply_fines(owners: DataFrame, assessed: DataFrame) -> DataFrame:
     """Overwrite the count and fine of the assessed owners; all others keep what is stored.
 

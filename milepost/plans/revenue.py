@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from milepost.functions.fines import fine_tier, tiered_fine
 from milepost.operators import capping, fines
-from milepost.operators.fines import violations_per_owner
-from milepost.operators.joins import combinations, with_zero_rows
+from milepost.operators.fines import compare_assessments, violations_per_owner
+from milepost.operators.joins import broadcast_if_small, combinations, with_zero_rows
 from milepost.operators.requests import ASSESS_FINES, calls_of, distinct_arguments
-from milepost.operators.speeding import violation_bundles, violation_counts
+from milepost.operators.speeding import violation_counts
 from milepost.plans.enforcement import owner_violation_fines
 from milepost.plans.evidence import read_evidence
 from milepost.schema import OWNER, VEHICLE
-from milepost.sources.scratch import Output, output_folder, pin
+from milepost.sources.scratch import Output, counted, output_folder, pin
 from milepost.sources.tables import Data, read_table, read_tables
 
 
@@ -101,27 +101,22 @@ def speed_margin_what_if(
 
 
 def fines_without_broken_cameras(spark: SparkSession, data: Data) -> DataFrame:
-    """Find owners whose fines rest on cameras not known to work, and what they owe without them."""
+    """Find owners whose fines rest on cameras not known to work, and what they owe without them.
+
+    Only the offending vehicles are assessed a second time, on the photos of working cameras.
+    """
     cameras, vehicles, owners = read_tables(spark, data, "cameras", "vehicles", "owners")
-    flags = cameras.select("camera_id", "is_camera_working")
-    counts = ["all_violations", "sound_violations"]
-    return (
-        violation_bundles(*read_evidence(spark, data))
-        .join(flags.toDF("first_camera_id", "first_works"), "first_camera_id")
-        .join(flags.toDF("second_camera_id", "second_works"), "second_camera_id")
+    photos, traps = read_evidence(spark, data)
+    offending, offending_count = counted(
+        violation_counts(photos, traps)
         .groupBy(*VEHICLE)
-        .agg(
-            F.sum("violations").alias("all_violations"),
-            F.expr("sum(if(first_works AND second_works, violations, 0)) AS sound_violations"),
-        )
-        .join(vehicles, VEHICLE)
-        .groupBy(*OWNER)
-        .agg(*(F.sum(name).alias(name) for name in counts))
-        .where("sound_violations < all_violations")
-        .join(owners.select(*OWNER), OWNER)
-        .withColumn("all_fine", tiered_fine(F.col("all_violations")))
-        .withColumn("sound_fine", tiered_fine(F.col("sound_violations")))
+        .agg(F.sum("violations").alias("violations"))
+    )
+    trusted = photos.join(cameras.where("is_camera_working"), "camera_id", "left_semi").join(
+        broadcast_if_small(offending, offending_count), VEHICLE, "left_semi"
     )
+    sound = violation_counts(trusted, traps)
+    return compare_assessments(vehicles, owners, all=offending, sound=sound)
 
 
 def top_offenders_per_state(spark: SparkSession, data: Data, top: int = 10) -> DataFrame:

@@ -58,7 +58,7 @@ def test_bridges(spark):
 
 @pytest.mark.parametrize("shortlist", [2, 62])
 def test_greedy_cover_is_exact_whatever_the_shortlist(spark, shortlist):
-    sets = {name: set(_RNG.sample(range(30), 9)) for name in range(-6, 6)}
+    sets = {name: set(_RNG.sample(range(30), 9)) for name in range(-6, 6)} | {2**40: {99}}
     rows = [(name, item) for name, items in sets.items() for item in items]
     members = frame(spark, rows, "name bigint, item int")
     assert greedy_cover(members, "name", ["item"], 8, shortlist) == by_hand.greedy_cover(sets, 8)

@@ -17,6 +17,7 @@ from milepost.models.speeding_risk import speeding_risk_model
 from milepost.models.travel_times import travel_time_model
 from milepost.models.volumes import highway_volume_forecast
 from milepost.plans.common_sql import LEGS, VIOLATIONS, steps
+from milepost.schema import OWNER
 from milepost.sources.tables import read_database
 from tests import by_hand
 from tests.support import assert_same_rows, at, rows_of, run_sql
@@ -167,7 +168,9 @@ def test_correcting_a_clock_clears_the_owners_it_wronged(spark, make_data):
         vehicles=[("AA", "0", "AA", "FAST"), ("AA", "1", "AA", "SLOW")],
         owners=[("AA", "FAST"), ("AA", "SLOW")],
     )
-    assert rows_of(fines_with_corrected_clocks(spark, data)) == [
+    before_and_after = "recorded_violations recorded_fine corrected_violations corrected_fine"
+    changed = fines_with_corrected_clocks(spark, data).select(*OWNER, *before_and_after.split())
+    assert rows_of(changed) == [
         ("AA", "FAST", 2, 40, 1, 10),
         ("AA", "SLOW", 1, 10, 0, 0),
     ]
