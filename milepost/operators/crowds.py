@@ -20,6 +20,9 @@ from milepost.sources.scratch import stage
 # Longer than the time between any two timestamps.
 _FOREVER = 2**60
 
+# The two scales on which photos are ranked, as the sign with which their counts are added up.
+_CLOCK, _TIMETABLE = 1, -1
+
 
 def count_by_halving(crowd: DataFrame, group: Sequence[str]) -> DataFrame:
     """The ``violations`` that end at each ``micros``, at a cost of photos times log(markers).
@@ -27,48 +30,15 @@ def count_by_halving(crowd: DataFrame, group: Sequence[str]) -> DataFrame:
     The markers are halved again and again, so that any two lie in opposite halves exactly once.
     Between two halves the direction of travel is known. A photo's violations with the opposite
     half are then the photos there that are earlier, less those that are early enough to be lawful:
-    that is, not later on a ``timetable`` of driving that way at the limit. Both are running counts.
+    that is, not later on a timetable of driving that way at the limit. Both are running counts.
     """
-    markers = Window.partitionBy(*group)
-    places = (
-        crowd.groupBy(*group, "position")
-        .agg(F.min("micros").alias("begin"))
-        .withColumn("rank", F.row_number().over(markers.orderBy("position")) - 1)
-        .withColumn("levels", F.length(F.bin(F.max("rank").over(markers))))
-        .withColumn("begin", F.min("begin").over(markers))
-    )
-
-    def event(half: str, line: int, at: str, is_question: bool) -> str:
-        # Within a tie, questions go first by the clock, for "<", and last by the timetable.
-        turn = int(is_question == (line < 0))
-        return f"{half}, {line}, {at}, {turn}, {is_question}"
-
-    def timetable(setting_out_from: str) -> str:
-        along = f"if({setting_out_from} % 2 = 0, position, -position)"
-        return f"speed_limit * (micros - begin) - {along} * {MICROS_PER_TENTH}L"
-
-    events = [
-        event("own", 1, "micros", False),
-        event("opposite", 1, "micros", True),
-        event("own", -1, timetable("own"), False),
-        event("opposite", -1, timetable("opposite"), True),
-    ]
-    # Under a negative limit even standing still is too fast, so there is nothing to halve.
-    lines = (
-        lookup(crowd, places, [*group, "position"], "inner")
-        .withColumn("level", F.expr("explode(sequence(0, if(speed_limit < 0, 0, levels - 1)))"))
-        .withColumn("own", F.expr("if(speed_limit < 0, 0, shiftright(rank, level))"))
-        .withColumn("opposite", F.expr("if(speed_limit < 0, 0, own ^ 1)"))
-        .withColumn("speed_limit", F.expr("greatest(speed_limit, 0)"))
-        .selectExpr("*", f"stack(4, {', '.join(events)}) AS (half, line, at, turn, is_question)")
-        .where("(is_home OR NOT is_question) AND (line > 0 OR speed_limit > 0)")
-    )
+    events = _events(_halves(crowd, group))
     return (
-        Ordering(lines, [*group, "level", "half", "line"], ["at", "turn"])
-        .running(lines, seen=(F.sum, F.expr("int(NOT is_question)")))
+        Ordering(events, [*group, "level", "half", "scale"], ["at", "turn"])
+        .running(events, seen=(F.sum, F.expr("int(NOT is_question)")))
         .where("is_question")
         .groupBy(*group, "micros")
-        .agg(F.expr("sum(line * seen) AS violations"))
+        .agg(F.expr("sum(scale * seen) AS violations"))
         .where("violations > 0")
     )
 
@@ -101,3 +71,45 @@ def too_recent_ranges(
     moments = crowd.withColumnRenamed("camera_id", "first_camera_id")
     ranges = count_in_ranges(moments, ranges, keys).where("matches > 0")
     return ranges, stage(ranked_moments(moments, keys))
+
+
+def _halves(crowd: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each photo once per ``level`` of halving, with its ``own`` half and the ``opposite`` one."""
+    # Only distinct markers reach this window, and a highway has at most 20,000.
+    markers = Window.partitionBy(*group)
+    places = (
+        crowd.groupBy(*group, "position")
+        .agg(F.min("micros").alias("begin"))
+        .withColumn("rank", F.row_number().over(markers.orderBy("position")) - 1)
+        .withColumn("levels", F.length(F.bin(F.max("rank").over(markers))))
+        .withColumn("begin", F.min("begin").over(markers))
+    )
+    # Under a negative limit even standing still is too fast, so there is nothing to halve.
+    return (
+        lookup(crowd, places, [*group, "position"], "inner")
+        .withColumn("level", F.expr("explode(sequence(0, if(speed_limit < 0, 0, levels - 1)))"))
+        .withColumn("own", F.expr("if(speed_limit < 0, 0, shiftright(rank, level))"))
+        .withColumn("opposite", F.expr("if(speed_limit < 0, 0, own ^ 1)"))
+    )
+
+
+def _events(halves: DataFrame) -> DataFrame:
+    """On each scale, a photo is counted in its own half and asks for the count in the opposite one.
+
+    Without a positive limit no gap is lawful, and the timetable is left out.
+    """
+
+    def timetable(setting_out_from: str) -> str:
+        along = f"if({setting_out_from} % 2 = 0, position, -position)"
+        return f"greatest(speed_limit, 0) * (micros - begin) - {along} * {MICROS_PER_TENTH}L"
+
+    # ``turn`` settles ties: the same instant is not earlier, and exactly the limit is lawful.
+    events = f"""stack(4,
+        own,      {_CLOCK},     micros,                  1, false,
+        opposite, {_CLOCK},     micros,                  0, true,
+        own,      {_TIMETABLE}, {timetable("own")},      0, false,
+        opposite, {_TIMETABLE}, {timetable("opposite")}, 1, true
+    ) AS (half, scale, at, turn, is_question)"""
+    return halves.selectExpr("*", events).where(
+        f"(is_home OR NOT is_question) AND (scale = {_CLOCK} OR speed_limit > 0)"
+    )

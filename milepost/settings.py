@@ -1,4 +1,4 @@
-"""Sizes that decide how work is split. They change the speed of a job, never its result."""
+"""Sizes that decide how work is split. They change a job's speed, and no exact result."""
 
 from __future__ import annotations
 
