@@ -24,6 +24,11 @@ class Files:
         system, location = self._open(path)
         return system.exists(location) and system.getFileStatus(location).isFile()
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and authority, so that it means the same on every machine."""
+        system, location = self._open(path)
+        return system.makeQualified(location).toString()
+
     def names_in(self, folder: str) -> list[str]:
         system, location = self._open(folder)
         if not system.exists(location):
@@ -57,3 +62,7 @@ class Files:
         system.mkdirs(location)
         system.deleteOnExit(location)
         return path
+
+    def remove(self, path: str) -> None:
+        system, location = self._open(path)
+        system.delete(location, True)

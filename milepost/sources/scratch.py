@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ Output = str | os.PathLike | None
 # The folder that this process has made for itself in each checkpoint folder.
 _own_folders: dict[str, str] = {}
 
+# The folder that ``stage`` wrote for each DataFrame that it returned.
+_staged: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared checkpoint folder. Only a local session may do without the setting."""
@@ -53,7 +57,16 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark)
     rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    staged = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    _staged[staged] = path
+    return staged
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of results of ``stage`` that nothing will read again. Others are ignored."""
+    for table in tables:
+        if path := _staged.pop(table, None):
+            Files(table.sparkSession).remove(path)
 
 
 def pin(rows: DataFrame) -> DataFrame:
