@@ -84,7 +84,7 @@ def fit_classifier(
         fitted = _fit(examples, np.array(classes, int), np.array(folds), shared_counts.get(), cost)
         yield pa.record_batch([[part.tobytes()] for part in fitted], ["weights", "calibration"])
 
-    (fitted,) = (
+    fitted = (
         annotate(_sample(labelled, max_rows, max_bytes), _feature_lists, "features array<int>")
         # Copies of a text share a fold, so none is validated against itself.
         .select("draw", "label", "features", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).alias("fold"))
@@ -93,7 +93,9 @@ def fit_classifier(
         .mapInArrow(fit, "weights binary, calibration binary")
         .collect()
     )
-    return Classifier(log_count_ratios(counts), *map(np.frombuffer, fitted))
+    untrained = np.zeros(FEATURES + 1), np.zeros(2)
+    parts = map(np.frombuffer, fitted[0]) if fitted else untrained
+    return Classifier(log_count_ratios(counts), *parts)
 
 
 def classify(docs: DataFrame, classifier: Classifier, threshold: float = 0.5) -> DataFrame:
