@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -14,8 +15,11 @@ MAX_JOBS_AT_ONCE = 8
 def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """``[action(item) for item in items]``, with the actions sharing the cluster.
 
-    The threads inherit the caller's job group, so cancelling the caller cancels them too.
+    The threads inherit the caller's context and job group, so cancelling it cancels them too.
     """
     with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [job.result() for job in running]

@@ -30,6 +30,7 @@ from milepost.plans import (
     revenue,
     service,
     traffic,
+    upkeep,
 )
 from milepost.streaming import detection, ingest, monitoring
 
@@ -41,6 +42,7 @@ _MODULES = [
     enforcement,
     revenue,
     feeds,
+    upkeep,
     investigations,
     traffic,
     camera_health,

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.speed import MICROS_PER_TENTH
+from milepost.functions.speed import MICROS_PER_TENTH, is_faster, mph
 from milepost.operators.joins import lookup
 from milepost.operators.ordering import Ordering
 from milepost.operators.ranges import count_in_ranges, ranked_moments
@@ -20,32 +20,72 @@ from milepost.sources.scratch import stage
 # Longer than the time between any two timestamps.
 _FOREVER = 2**60
 
-# The two scales on which photos are ranked, as the sign with which their counts are added up.
-_CLOCK, _TIMETABLE = 1, -1
+# The two scales on which photos are ranked.
+_CLOCK, _TIMETABLE = 0, 1
 
 
-def count_by_halving(crowd: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The ``violations`` that end at each ``micros``, at a cost of photos times log(markers).
+def count_by_halving(
+    crowd: DataFrame,
+    group: Sequence[str],
+    at_earlier: bool = False,
+    least_tenths: int = 1,
+    simultaneous: bool = False,
+) -> DataFrame:
+    """The ``violations`` that end at each photo, at a cost of photos times log(markers).
 
     The markers are halved again and again, so that any two lie in opposite halves exactly once.
     Between two halves the direction of travel is known. A photo's violations with the opposite
     half are then the photos there that are earlier, less those that are early enough to be lawful:
     that is, not later on a timetable of driving that way at the limit. Both are running counts.
+
+    With ``at_earlier``, violations are counted at the photo where they begin. Under a positive
+    limit, pairs closer than ``least_tenths`` can be left out, and ``simultaneous`` counts two
+    photos of one instant as a violation too, once, and reports how many are of that kind.
     """
-    events = _events(_halves(crowd, group))
+    direction = -1 if at_earlier else 1
+    # The later photo of a pair must be at home in the slice, and the earlier may be a guest.
+    asks, answers = ("true", "is_home") if at_earlier else ("is_home", "true")
+    events = _events(
+        _halves(crowd.withColumn("micros", direction * F.col("micros")), group, least_tenths),
+        simultaneous,
+    ).where(f"if(is_question, {asks}, {answers})")
     return (
         Ordering(events, [*group, "level", "half", "scale"], ["at", "turn"])
         .running(events, seen=(F.sum, F.expr("int(NOT is_question)")))
         .where("is_question")
-        .groupBy(*group, "micros")
-        .agg(F.expr("sum(scale * seen) AS violations"))
+        .groupBy(*group, "camera_id", (direction * F.col("micros")).alias("micros"))
+        .agg(
+            F.expr("sum(weight * seen) AS violations"),
+            F.expr("sum(tie_weight * seen) AS simultaneous"),
+        )
         .where("violations > 0")
     )
 
 
-def too_recent_ranges(
-    crowd: DataFrame, group: Sequence[str], least_gap: Column
-) -> tuple[DataFrame, DataFrame]:
+def top_speeds(crowd: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The ``top_mph`` among each group's violations.
+
+    No average over a longer time can exceed all its parts, so it lies between neighbouring
+    instants.
+    """
+    instants = stage(
+        crowd.groupBy(*group, "speed_limit", "micros").agg(
+            F.min("position").alias("low"), F.max("position").alias("high")
+        )
+    )
+    steps = Ordering(instants, group, ["micros"]).previous(
+        instants, before=F.struct("micros", "low", "high")
+    )
+    tenths = F.expr("greatest(high - before.low, before.high - low)")
+    elapsed = F.expr("micros - before.micros")
+    return (
+        steps.where(is_faster(tenths, elapsed, F.col("speed_limit")))
+        .groupBy(*group)
+        .agg(F.max(mph(tenths, elapsed)).alias("top_mph"))
+    )
+
+
+def too_recent_ranges(crowd: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Which photos of each ``first_camera_id`` make a violation with each photo.
 
     They lie in one range of time, so this costs photos times cameras. Returned are the non-empty
@@ -62,9 +102,9 @@ def too_recent_ranges(
         lookup(crowd.where("is_home"), stops.distinct(), group, "inner")
         .withColumn("tenths", F.expr("abs(position - first_position)"))
         .withColumnsRenamed({"camera_id": "second_camera_id", "micros": "second_micros"})
-        .where(longest_gap >= least_gap)
+        .where(longest_gap > 0)
         .withColumn("from_micros", F.col("second_micros") - longest_gap)
-        .withColumn("to_micros", F.col("second_micros") - least_gap)
+        .withColumn("to_micros", F.col("second_micros") - 1)
         .drop("is_home", "position", "first_position")
     )
     keys = [*group, "first_camera_id"]
@@ -73,43 +113,64 @@ def too_recent_ranges(
     return ranges, stage(ranked_moments(moments, keys))
 
 
-def _halves(crowd: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Each photo once per ``level`` of halving, with its ``own`` half and the ``opposite`` one."""
+def _halves(crowd: DataFrame, group: Sequence[str], least_tenths: int) -> DataFrame:
+    """Each photo once per ``level`` of halving, with its ``own`` half and those it asks about.
+
+    Over all levels, the halves ``below`` and ``above`` hold each marker that is far enough once.
+    """
     # Only distinct markers reach this window, and a highway has at most 20,000.
     markers = Window.partitionBy(*group)
+    along = markers.orderBy("position")
     places = (
         crowd.groupBy(*group, "position")
         .agg(F.min("micros").alias("begin"))
-        .withColumn("rank", F.row_number().over(markers.orderBy("position")) - 1)
+        .withColumn("rank", F.row_number().over(along) - 1)
+        .withColumn("lowest_near", F.min("rank").over(along.rangeBetween(1 - least_tenths, 0)))
+        .withColumn("highest_near", F.max("rank").over(along.rangeBetween(0, least_tenths - 1)))
         .withColumn("levels", F.length(F.bin(F.max("rank").over(markers))))
         .withColumn("begin", F.min("begin").over(markers))
     )
+    below = "if(getbit(lowest_near, level) = 1, shiftright(lowest_near, level) - 1, NULL)"
+    above = "if(getbit(highest_near, level) = 0, shiftright(highest_near, level) + 1, NULL)"
     # Under a negative limit even standing still is too fast, so there is nothing to halve.
     return (
         lookup(crowd, places, [*group, "position"], "inner")
         .withColumn("level", F.expr("explode(sequence(0, if(speed_limit < 0, 0, levels - 1)))"))
         .withColumn("own", F.expr("if(speed_limit < 0, 0, shiftright(rank, level))"))
-        .withColumn("opposite", F.expr("if(speed_limit < 0, 0, own ^ 1)"))
+        .withColumn("below", F.expr(f"if(speed_limit < 0, 0, {below})"))
+        .withColumn("above", F.expr(f"if(speed_limit < 0, NULL, {above})"))
     )
 
 
-def _events(halves: DataFrame) -> DataFrame:
-    """On each scale, a photo is counted in its own half and asks for the count in the opposite one.
+def _events(halves: DataFrame, simultaneous: bool) -> DataFrame:
+    """On each scale, a photo is counted in its own half and asks for the counts in the others.
 
     Without a positive limit no gap is lawful, and the timetable is left out.
     """
 
-    def timetable(setting_out_from: str) -> str:
-        along = f"if({setting_out_from} % 2 = 0, position, -position)"
-        return f"greatest(speed_limit, 0) * (micros - begin) - {along} * {MICROS_PER_TENTH}L"
-
-    # ``turn`` settles ties: the same instant is not earlier, and exactly the limit is lawful.
-    events = f"""stack(4,
-        own,      {_CLOCK},     micros,                  1, false,
-        opposite, {_CLOCK},     micros,                  0, true,
-        own,      {_TIMETABLE}, {timetable("own")},      0, false,
-        opposite, {_TIMETABLE}, {timetable("opposite")}, 1, true
-    ) AS (half, scale, at, turn, is_question)"""
-    return halves.selectExpr("*", events).where(
-        f"(is_home OR NOT is_question) AND (scale = {_CLOCK} OR speed_limit > 0)"
+    def event(half: str, scale: int, turn: int, weight: int = 0, tie_weight: int = 0) -> str:
+        along = f"if({half} % 2 = 0, position, -position)"
+        timetable = f"greatest(speed_limit, 0) * (micros - begin) - {along} * {MICROS_PER_TENTH}L"
+        at = "micros" if scale == _CLOCK else timetable
+        return f"{half}, {scale}, {at}, {turn}, {weight}, {tie_weight}"
+
+    # A question's ``turn`` puts it before or after the photos that tie with it: the same instant is
+    # not earlier, and exactly the limit is lawful. Simultaneous pairs count at their upper photo.
+    events = [
+        event("own", _CLOCK, 0),
+        event("own", _TIMETABLE, 0),
+        event("above", _CLOCK, -1, weight=1),
+        event("above", _TIMETABLE, 1, weight=-1),
+        event("below", _TIMETABLE, 1, weight=-1),
+    ]
+    if simultaneous:
+        events.append(event("below", _CLOCK, -1, tie_weight=-1))
+        events.append(event("below", _CLOCK, 1, weight=1, tie_weight=1))
+    else:
+        events.append(event("below", _CLOCK, -1, weight=1))
+    stacked = f"stack({len(events)}, {', '.join(events)})"
+    return (
+        halves.selectExpr("*", f"{stacked} AS (half, scale, at, turn, weight, tie_weight)")
+        .where(f"half IS NOT NULL AND (scale = {_CLOCK} OR speed_limit > 0)")
+        .withColumn("is_question", F.col("turn") != 0)
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.fines import tiered_fine
@@ -13,9 +13,10 @@ from milepost.operators.ordering import Ordering
 from milepost.operators.ranges import with_each_number
 from milepost.operators.speeding import violation_counts
 from milepost.schema import OWNER, VEHICLE
-from milepost.sources.scratch import counted, measured
+from milepost.sources.scratch import counted
 
-_INT_MAX = 2**31 - 1
+# The columns of the owners that an assessment overwrites.
+ASSESSED = ["speeding_violations", "fine"]
 
 
 def violations_with_owner(
@@ -57,18 +58,28 @@ def compare_assessments(vehicles: DataFrame, owners: DataFrame, **counts: DataFr
 def apply_fines(owners: DataFrame, assessed: DataFrame) -> DataFrame:
     """Overwrite the count and fine of the assessed owners; all others keep what is stored.
 
-    The two columns keep their type, unless a fine needs 64 bits, as a huge fleet's can.
+    The two columns are always 64-bit afterwards, since a huge fleet's fine can need that.
     """
-    stored = ["speeding_violations", "fine"]
-    fresh, offenders, is_too_wide = measured(
-        assessed.select(*OWNER, F.struct(*stored).alias("fresh")),
-        F.count("*"),
-        F.max("fresh.fine") > _INT_MAX,
-    )
-    types = {name: "bigint" if is_too_wide else owners.schema[name].dataType for name in stored}
-    updates = {name: F.coalesce(f"fresh.{name}", name).cast(types[name]) for name in stored}
+    fresh, offenders = counted(assessed.select(*OWNER, F.struct(*ASSESSED).alias("fresh")))
+    updates = {name: F.coalesce(f"fresh.{name}", name) for name in ASSESSED}
     joined = owners.join(broadcast_if_small(fresh, offenders), OWNER, "left")
-    return joined.withColumns(updates).select(*owners.columns)
+    return with_wide_fines(joined.withColumns(updates).select(*owners.columns))
+
+
+def with_wide_fines(owners: DataFrame) -> DataFrame:
+    """The owners with the column types in which they are saved."""
+    return owners.withColumns({name: F.col(name).cast("bigint") for name in ASSESSED})
+
+
+def with_narrow_fines(owners: DataFrame) -> DataFrame:
+    """The owners with the 32-bit columns of the given table. A value that does not fit raises."""
+
+    def narrowed(name: str) -> Column:
+        narrow = F.col(name).try_cast("int")
+        overflow = F.raise_error(F.concat(F.lit(f"{name} does not fit 32 bits: "), F.col(name)))
+        return F.when(narrow.eqNullSafe(F.col(name)), narrow).otherwise(overflow)
+
+    return owners.withColumns({name: narrowed(name) for name in ASSESSED})
 
 
 def assess_owners(

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.concurrency import side_by_side
+from milepost.functions.clock import DAY
+from milepost.operators.history import near_days_of, with_photo_date
 from milepost.operators.joins import dimension, with_match_flag
 from milepost.operators.speeding import (
     SLICE,
@@ -17,6 +19,26 @@ from milepost.schema import PHOTOS, VEHICLE
 from milepost.sources.scratch import stage
 
 
+def days_of_reach(traps: DataFrame) -> int:
+    """How many days can lie between the photos of a violation under a positive limit."""
+    return traps.agg(F.ceil(F.max("reach") / DAY)).first()[0] or 0
+
+
+def history_near(arrived: DataFrame, dated_photos: DataFrame, traps: DataFrame) -> DataFrame:
+    """The stored photos of the days within reach of the new ones.
+
+    Under a limit of 0 or less no gap is too long. Only if a new photo is from such a highway are
+    the other days read too, and then only that highway's photos are kept.
+    """
+    touched = stage(traps.join(arrived.select("camera_id").distinct(), "camera_id"))
+    is_near = near_days_of(with_photo_date(arrived), "photo_date", days_of_reach(touched))
+    history, endless = dated_photos.where(is_near), touched.where("reach IS NULL")
+    if not endless.isEmpty():
+        cameras = dimension(traps.join(endless, "highway_num", "left_semi").select("camera_id"))
+        history = history.unionByName(dated_photos.where(~is_near).join(cameras, "camera_id"))
+    return history.select(*PHOTOS.columns)
+
+
 def added_violations(arrived: DataFrame, history: DataFrame | None, traps: DataFrame) -> DataFrame:
     """Per vehicle, the number of ``violations`` that involve at least one new photo."""
 

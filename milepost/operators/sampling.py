@@ -1,9 +1,10 @@
 """A uniform sample of each highway's violations, drawn without listing them all.
 
 Every violation waits an exponentially distributed time, and the first to be done are drawn. The
-waits within a bundle can be generated in order: the next of ``n`` remaining ones takes ``1/n`` of
-an ordinary wait. So bundles are first ranked by their shortest wait, and only the leading ones are
-opened. All chance comes from hashes of the photos, so equal input gives an equal sample.
+waits of the violations that end at one photo can be generated in order: the next of ``n`` remaining
+ones takes ``1/n`` of an ordinary wait. So later photos are first ranked by their shortest wait,
+which needs only their counts, and just the leading ones are paired up. All chance comes from hashes
+of the photos, so equal input gives an equal sample.
 """
 
 from __future__ import annotations
@@ -13,42 +14,47 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.clock import from_micros, to_micros
-from milepost.operators.joins import broadcast_if_small
-from milepost.schema import VEHICLE
-from milepost.sources.scratch import counted
+from milepost.functions.clock import micros_between
+from milepost.functions.speed import is_faster
+from milepost.operators.joins import dimension
+from milepost.operators.sightings import TRACK
+from milepost.schema import PHOTO
 
-_BUNDLE = ["second_micros", "second_camera_id", "first_camera_id", "earliest_micros"]
+_LATER = ["second_timestamp", "second_camera_id"]
 
 
-def sample_violations(bundles: DataFrame, photos: DataFrame, size: int, seed: int) -> DataFrame:
-    """Up to ``size`` photo pairs per highway out of ``speeding.violation_bundles``."""
+def sample_violations(
+    counts: DataFrame, photos: DataFrame, traps: DataFrame, size: int, seed: int
+) -> DataFrame:
+    """Up to ``size`` photo pairs per highway, given one row of ``violations`` per later photo."""
 
     def wait(place: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), place, *_BUNDLE), 12) + 1) / 2**52
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), place, *_LATER), 12) + 1) / 2**52
         return -F.log(uniform) / (F.col("violations") - place + 1)
 
-    leading, leading_count = counted(_lowest(bundles, ["highway_num"], wait(F.lit(1)), size))
-    earlier_photos = photos.select(
-        *VEHICLE,
-        F.col("camera_id").alias("first_camera_id"),
-        to_micros("photo_timestamp").alias("micros"),
+    leading = dimension(
+        _lowest(counts, ["highway_num"], wait(F.lit(1)), size)
+        .join(
+            traps.selectExpr("camera_id AS second_camera_id", "position AS end"), "second_camera_id"
+        )
+        .select(*TRACK, *_LATER, "violations", "end")
     )
-    opened = earlier_photos.join(
-        broadcast_if_small(leading.where("violations > 1"), leading_count),
-        [*VEHICLE, "first_camera_id"],
-    ).where("micros BETWEEN earliest_micros AND first_micros")
-    single = leading.where("violations = 1").withColumn("micros", F.col("first_micros"))
-
-    shuffled = F.xxhash64(F.lit(seed), "micros", *_BUNDLE)
-    pairs = _lowest(single.unionByName(opened), _BUNDLE, shuffled, size).withColumn(
-        "waited", F.sum(wait(F.col("place"))).over(Window.partitionBy(*_BUNDLE).orderBy("place"))
+    elapsed = micros_between("photo_timestamp", "second_timestamp")
+    opened = (
+        photos.join(traps, "camera_id")
+        .join(leading, TRACK)
+        .where(elapsed > 0)
+        .where(is_faster(F.expr("abs(end - position)"), elapsed, F.col("speed_limit")))
     )
-    return _lowest(pairs, ["highway_num"], F.col("waited"), size).select(
-        "first_camera_id",
-        from_micros(F.col("micros")).alias("first_timestamp"),
+    shuffled = F.xxhash64(F.lit(seed), *PHOTO, *_LATER)
+    pairs = _lowest(opened, _LATER, shuffled, size).withColumn(
+        "waited", F.sum(wait(F.col("place"))).over(Window.partitionBy(*_LATER).orderBy("place"))
+    )
+    return _lowest(pairs, ["highway_num"], F.col("waited"), size).selectExpr(
+        "camera_id AS first_camera_id",
+        "photo_timestamp AS first_timestamp",
         "second_camera_id",
-        from_micros(F.col("second_micros")).alias("second_timestamp"),
+        "second_timestamp",
         "highway_num",
     )
 

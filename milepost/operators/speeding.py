@@ -6,7 +6,7 @@ and photos further apart than that prove nothing. Each vehicle's photos are ther
 slices and compared only within a slice, which takes one shuffle. Slices that are too crowded for
 that are left to ``crowds``.
 
-Violations come in three degrees of detail. For a crowded plate, less detail is much cheaper.
+Only ``speeding_violations`` lists a crowded plate's pairs. Everything else just counts them.
 """
 
 from __future__ import annotations
@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from milepost.functions.clock import HOUR, from_micros, to_micros
 from milepost.functions.plates import plate_is_read
 from milepost.functions.speed import MICROS_PER_TENTH, is_faster, mph, to_miles, to_tenths
-from milepost.operators.crowds import count_by_halving, too_recent_ranges
-from milepost.operators.joins import dimension, lookup
+from milepost.operators.crowds import count_by_halving, too_recent_ranges, top_speeds
+from milepost.operators.joins import dimension, lookup, union_all
 from milepost.operators.pairing import crowded_groups, in_time_slices, match_in_cells
 from milepost.operators.ranges import with_each_number, with_moment_at
 from milepost.operators.sightings import TRACK
-from milepost.schema import PHOTO, VEHICLE
+from milepost.schema import PHOTO, PHOTOS, VEHICLE
 from milepost.sources.scratch import stage
 
 # The photos that are compared with each other.
@@ -63,10 +63,10 @@ def sliced_sightings(photos: DataFrame, traps: DataFrame) -> DataFrame:
 def violation_counts(
     photos: DataFrame, traps: DataFrame, margins: Sequence[int] = (0,)
 ) -> DataFrame:
-    """Numbers of ``violations``, to be summed, by vehicle, highway and ``second_timestamp``.
+    """Numbers of ``violations``, to be summed, by vehicle, highway and later photo.
 
-    Every pair is judged once per ``margin_mph`` in ``margins``, as if the limit were that much
-    higher.
+    That photo is given by ``second_camera_id`` and ``second_timestamp``. Every pair is judged once
+    per ``margin_mph`` in ``margins``, as if the limit were that much higher.
     """
     if min(margins) < 0:
         raise ValueError("a margin cannot be negative")
@@ -76,40 +76,69 @@ def violation_counts(
         return each.withColumn("speed_limit", F.expr("bigint(speed_limit) + margin_mph"))
 
     sliced, crowd = _slices(photos, traps)
-    pairs = with_margins(_tested_pairs(sliced, F.lit(1))).where(_is_too_fast())
-    counts = pairs.selectExpr(*TRACK, "margin_mph", "second_micros AS micros", "1L AS violations")
+    pairs = with_margins(_tested_pairs(sliced)).where(_is_too_fast())
+    counts = pairs.selectExpr(
+        *TRACK, "margin_mph", "second_camera_id", "second_micros AS micros", "1L AS violations"
+    )
     if crowd is not None:
         halved = count_by_halving(with_margins(crowd), [*SLICE, "margin_mph"])
-        counts = counts.union(halved.select(*counts.columns))
+        counts = counts.union(
+            halved.select(*TRACK, "margin_mph", "camera_id", "micros", "violations")
+        )
     return counts.withColumn("second_timestamp", from_micros(F.col("micros"))).drop("micros")
 
 
-def violation_bundles(photos: DataFrame, traps: DataFrame, simultaneous: bool = False) -> DataFrame:
-    """Rows that each stand for ``violations`` pairs with the same later photo and earlier camera.
+def violations_and_speeds(photos: DataFrame, traps: DataFrame) -> DataFrame:
+    """Rows by vehicle and highway, with ``violations`` to sum and ``top_mph`` to compare."""
+    sliced, crowd = _slices(photos, traps)
+    speed = mph(F.col("tenths"), _elapsed())
+    parts = [_tested_pairs(sliced).withColumns({"violations": F.lit(1), "top_mph": speed})]
+    if crowd is not None:
+        parts += [count_by_halving(crowd, SLICE), top_speeds(crowd, SLICE)]
+    return union_all(parts).select(*TRACK, "violations", "top_mph")
+
 
-    The cameras are ``tenths`` of a mile apart, and the earlier photos date from ``earliest_micros``
-    to ``first_micros``. With ``simultaneous``, two photos of the same instant are a pair too.
+def impossible_pair_counts(photos: DataFrame, traps: DataFrame, least_tenths: int) -> DataFrame:
+    """Numbers of ``violations`` over some distance, by vehicle, highway and starting ``micros``.
+
+    The limits must be positive. Two photos of one instant count too, and also as ``simultaneous``.
     """
-    least_gap = F.expr("if(first_camera_id < second_camera_id, 0, 1)" if simultaneous else "1")
     sliced, crowd = _slices(photos, traps)
-    bundles = _tested_pairs(sliced, least_gap).selectExpr(
-        "*", "first_micros AS earliest_micros", "1L AS violations"
+    counts = (
+        _tested_pairs(sliced, least_gap="if(first_camera_id < second_camera_id, 0, 1)")
+        .where(F.col("tenths") >= least_tenths)
+        .selectExpr(
+            *TRACK,
+            "first_micros AS micros",
+            "1L AS violations",
+            "bigint(first_micros = second_micros) AS simultaneous",
+        )
     )
     if crowd is not None:
-        ranges, moments = too_recent_ranges(crowd, SLICE, least_gap)
-        found = with_moment_at(ranges, moments, "last_rank", "first_micros")
-        found = with_moment_at(found, moments, "first_rank", "earliest_micros")
-        found = found.withColumnRenamed("matches", "violations")
-        bundles = bundles.union(found.select(*bundles.columns))
-    return bundles
+        halved = count_by_halving(
+            crowd, SLICE, at_earlier=True, least_tenths=least_tenths, simultaneous=True
+        )
+        counts = counts.union(halved.select(*counts.columns))
+    return counts
+
+
+def evidence_photos(photos: DataFrame, traps: DataFrame) -> DataFrame:
+    """The photos with which some violation begins or ends, each once."""
+    sliced, crowd = _slices(photos, traps)
+    ends = "stack(2, first_camera_id, first_micros, second_camera_id, second_micros)"
+    parts = [_tested_pairs(sliced).selectExpr(*VEHICLE, f"{ends} AS (camera_id, micros)")]
+    if crowd is not None:
+        parts += [count_by_halving(crowd, SLICE, at_earlier) for at_earlier in (False, True)]
+    found = union_all(parts).withColumn("photo_timestamp", from_micros(F.col("micros")))
+    return found.select(*PHOTOS.columns).distinct()
 
 
 def speeding_violations(photos: DataFrame, traps: DataFrame) -> DataFrame:
     """One row per pair of photos whose average speed is strictly above the highway's limit."""
     sliced, crowd = _slices(photos, traps)
-    pairs = _tested_pairs(sliced, F.lit(1))
+    pairs = _tested_pairs(sliced)
     if crowd is not None:
-        ranges, moments = too_recent_ranges(crowd, SLICE, F.lit(1))
+        ranges, moments = too_recent_ranges(crowd, SLICE)
         each = with_each_number(ranges, "_rank", F.col("first_rank"), F.col("last_rank"))
         found = with_moment_at(each, moments, "_rank", "first_micros")
         pairs = pairs.union(found.select(*pairs.columns))
@@ -146,7 +175,7 @@ def _slices(photos: DataFrame, traps: DataFrame) -> tuple[DataFrame, DataFrame |
     return sliced.join(crowded, SLICE, "left_anti"), crowd
 
 
-def _tested_pairs(sliced: DataFrame, least_gap: Column) -> DataFrame:
+def _tested_pairs(sliced: DataFrame, least_gap: str = "1") -> DataFrame:
     return (
         match_in_cells(sliced, SLICE, ["camera_id", "position", "micros"])
         .where("is_home")
@@ -159,5 +188,5 @@ def _tested_pairs(sliced: DataFrame, least_gap: Column) -> DataFrame:
             "micros AS second_micros",
             "abs(position - partner.position) AS tenths",
         )
-        .where((_elapsed() >= least_gap) & _is_too_fast())
+        .where((_elapsed() >= F.expr(least_gap)) & _is_too_fast())
     )

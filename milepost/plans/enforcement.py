@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from milepost.functions.clock import from_micros
 from milepost.functions.fines import tiered_fine
-from milepost.functions.speed import mph
 from milepost.operators import sightings, speeding
-from milepost.operators.fines import assess_owners, violations_per_owner, violations_with_owner
+from milepost.operators.fines import (
+    assess_owners,
+    violations_per_owner,
+    violations_with_owner,
+    with_narrow_fines,
+)
 from milepost.operators.joins import lookup, union_all
 from milepost.operators.ordering import Ordering
 from milepost.operators.registry import registrations
@@ -18,8 +22,8 @@ from milepost.plans.evidence import read_evidence
 from milepost.schema import OWNER, PLATE_FIRST, VEHICLE
 from milepost.sources.catalog import PAIR_VIEW
 from milepost.sources.scratch import Output, counted, stage
-from milepost.sources.snapshots import Snapshots, write_snapshot
-from milepost.sources.tables import Data, read_table, read_tables
+from milepost.sources.snapshots import write_snapshot
+from milepost.sources.tables import Data, open_output, read_tables
 
 # No road vehicle averages this much over a mile or more.
 IMPOSSIBLE_MPH = 200
@@ -28,8 +32,9 @@ IMPOSSIBLE_FROM_TENTHS = 10
 
 def locate_photos(spark: SparkSession, data: Data, output: Output = None) -> DataFrame:
     """Give every photo its highway and mile marker, and publish the table ``sightings``."""
+    data, store = open_output(spark, data, output)
     located = sightings.locate_photos(*read_tables(spark, data, "photos", "cameras"))
-    return write_snapshot(located, "sightings", output)
+    return write_snapshot(located, "sightings", store)
 
 
 def photo_pairs(spark: SparkSession, data: Data) -> DataFrame:
@@ -61,11 +66,15 @@ def owner_violation_fines(spark: SparkSession, data: Data) -> DataFrame:
 def apply_fines_snapshot(
     spark: SparkSession, data: Data, output: Output = None, version: int | None = None
 ) -> DataFrame:
-    """Merge fresh counts and fines into the owners and return them as saved in a new version."""
-    store = Snapshots(spark, output)
-    owners = store.read_or("owners", read_table(spark, data, "owners"))
-    fined = assess_owners(owners, read_table(spark, data, "vehicles"), *read_evidence(spark, data))
-    return store.publish({"owners": fined}, version).read("owners")
+    """Merge fresh counts and fines into the owners and return them as saved in a new version.
+
+    Both columns are saved with 64 bits. They are returned with the 32 of the given table, and
+    reading a value that does not fit there raises.
+    """
+    data, store = open_output(spark, data, output)
+    owners, vehicles = read_tables(spark, data, "owners", "vehicles")
+    fined = assess_owners(owners, vehicles, *read_evidence(spark, data))
+    return with_narrow_fines(write_snapshot(fined, "owners", store, version))
 
 
 def violations_by_owner_at_time(spark: SparkSession, data: Data) -> DataFrame:
@@ -105,14 +114,13 @@ def highway_speeding_summary(spark: SparkSession, data: Data) -> DataFrame:
         .groupBy("highway_num")
         .agg(F.count_distinct(*VEHICLE).alias("vehicles_seen"))
     )
-    speed = mph(F.col("tenths"), F.expr("second_micros - first_micros"))
     caught = (
-        speeding.violation_bundles(photos, speeding.speed_traps(cameras, highways))
+        speeding.violations_and_speeds(photos, speeding.speed_traps(cameras, highways))
         .groupBy("highway_num")
         .agg(
             F.count_distinct(*VEHICLE).alias("vehicles_speeding"),
             F.sum("violations").alias("violations"),
-            F.max(speed).alias("top_mph"),
+            F.max("top_mph").alias("top_mph"),
         )
     )
     counts = ["vehicles_seen", "vehicles_speeding", "violations"]
@@ -129,17 +137,19 @@ def cloned_plate_suspects(
     spark: SparkSession, data: Data, impossible_mph: int = IMPOSSIBLE_MPH
 ) -> DataFrame:
     """Find plates seen at places that no single vehicle could connect in time."""
+    if impossible_mph <= 0:
+        raise ValueError("the impossible speed must be positive")
     photos, cameras = read_tables(spark, data, "photos", "cameras")
     limits = cameras.select("highway_num", F.lit(impossible_mph).alias("speed_limit")).distinct()
+    traps = speeding.speed_traps(cameras, limits)
     return (
-        speeding.violation_bundles(photos, speeding.speed_traps(cameras, limits), simultaneous=True)
-        .where(F.col("tenths") >= IMPOSSIBLE_FROM_TENTHS)
+        speeding.impossible_pair_counts(photos, traps, IMPOSSIBLE_FROM_TENTHS)
         .groupBy(*VEHICLE)
         .agg(
             F.sum("violations").alias("impossible_pairs"),
-            F.expr("count_if(first_micros = second_micros) AS simultaneous_pairs"),
+            F.sum("simultaneous").alias("simultaneous_pairs"),
             F.count_distinct("highway_num").alias("highway_count"),
-            from_micros(F.min("earliest_micros")).alias("first_seen"),
+            from_micros(F.min("micros")).alias("first_seen"),
         )
     )
 
@@ -149,9 +159,13 @@ def violation_audit_sample(
 ) -> DataFrame:
     """Draw a repeatable random sample of each highway's violations for checking by hand."""
     photos, traps = read_evidence(spark, data)
-    bundles = stage(speeding.violation_bundles(photos, traps))
-    totals = bundles.groupBy("highway_num").agg(F.sum("violations").alias("highway_violations"))
-    sample = sample_violations(bundles, photos, per_highway, seed)
+    counts = stage(
+        speeding.violation_counts(photos, traps)
+        .groupBy(*sightings.TRACK, "second_camera_id", "second_timestamp")
+        .agg(F.sum("violations").alias("violations"))
+    )
+    totals = counts.groupBy("highway_num").agg(F.sum("violations").alias("highway_violations"))
+    sample = sample_violations(counts, photos, traps, per_highway, seed)
     return sample.join(totals, "highway_num").selectExpr(
         *sample.columns,
         "highway_violations",

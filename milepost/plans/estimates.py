@@ -15,7 +15,7 @@ from milepost.operators.uploads import trim_plates
 from milepost.schema import VEHICLE
 from milepost.sources.scratch import Output, stage
 from milepost.sources.snapshots import write_snapshot
-from milepost.sources.tables import Data, read_tables
+from milepost.sources.tables import Data, open_output, read_tables
 
 # Base-2 logarithms of the sketch sizes. Both give a standard error of about 1%.
 HLL_PRECISION = 13
@@ -34,6 +34,7 @@ def approx_distinct_vehicles(spark: SparkSession, data: Data, output: Output = N
     One HyperLogLog sketch per highway and day is published as ``daily_vehicles``. Longer periods
     are unions of those sketches and never touch the photos.
     """
+    data, store = open_output(spark, data, output)
     sketches = (
         vehicle_sightings(*read_tables(spark, data, "photos", "cameras"))
         .groupBy("highway_num", "photo_date")
@@ -42,7 +43,7 @@ def approx_distinct_vehicles(spark: SparkSession, data: Data, output: Output = N
             F.hll_sketch_agg(vehicle_hash(), HLL_PRECISION).alias("sketch"),
         )
     )
-    stored = write_snapshot(sketches, "daily_vehicles", output)
+    stored = write_snapshot(sketches, "daily_vehicles", store)
     return vehicles_over_days(stored, 7).withColumnRenamed("period_vehicles", "week_vehicles")
 
 
@@ -132,8 +133,9 @@ def approx_registry_screen(spark: SparkSession, data: Data, output: Output = Non
     The summary, published as ``registry_filter``, takes two bytes per vehicle. A registered plate
     is never flagged, and about one unregistered plate in 500 slips through.
     """
+    data, store = open_output(spark, data, output)
     feed, vehicles = read_tables(spark, data, "photo_feed", "vehicles")
-    bloom = write_snapshot(bloom_filter(vehicles, VEHICLE), "registry_filter", output)
+    bloom = write_snapshot(bloom_filter(vehicles, VEHICLE), "registry_filter", store)
     uploads = trim_plates(feed).where(plate_is_read()).select(*VEHICLE, "upload_id")
     return (
         certainly_absent(uploads, bloom, VEHICLE)

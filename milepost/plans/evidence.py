@@ -1,14 +1,24 @@
-"""The input that every job about speeding starts from."""
+"""Inputs that many jobs start from: the evidence of speeding, and the requests to answer."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.operators.requests import Requests, calls_of
 from milepost.operators.speeding import speed_traps
-from milepost.sources.tables import Data, read_tables
+from milepost.sources.tables import Data, read_table, read_tables
 
 
 def read_evidence(spark: SparkSession, data: Data) -> tuple[DataFrame, DataFrame]:
     """The photos and the speed traps, as the functions of ``operators.speeding`` take them."""
     photos, cameras, highways = read_tables(spark, data, "photos", "cameras", "highways")
     return photos, speed_traps(cameras, highways)
+
+
+def given_or_logged(
+    spark: SparkSession, data: Data, requests: Requests | None, kind: str
+) -> Requests:
+    """The given requests, or else the calls of that kind in ``service_calls``."""
+    if requests is not None:
+        return requests
+    return calls_of(read_table(spark, data, "service_calls"), kind)

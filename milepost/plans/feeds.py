@@ -13,14 +13,14 @@ from milepost.functions.clock import SECOND
 from milepost.functions.fines import tiered_fine
 from milepost.operators import registry, uploads
 from milepost.operators.fines import violations_per_owner
-from milepost.operators.increments import added_violations
+from milepost.operators.history import DATED_PHOTO, in_date_order, near_days_of, with_photo_date
+from milepost.operators.increments import added_violations, history_near
 from milepost.operators.ordering import Ordering
-from milepost.operators.speeding import violation_counts
-from milepost.plans.evidence import read_evidence
-from milepost.schema import OWNER, PHOTOS
+from milepost.operators.speeding import speed_traps, violation_counts
+from milepost.schema import OWNER
 from milepost.sources.scratch import Output, stage
-from milepost.sources.snapshots import Append, Snapshots, Upsert
-from milepost.sources.tables import Data, read_table, read_tables
+from milepost.sources.snapshots import Append, Upsert
+from milepost.sources.tables import Data, open_output, read_dated_photos, read_table, read_tables
 
 _VALID_VERDICTS = ["already_stored", "duplicate", "inserted"]
 
@@ -28,17 +28,19 @@ _VALID_VERDICTS = ["already_stored", "duplicate", "inserted"]
 def merge_photo_feed(spark: SparkSession, data: Data, output: Output = None) -> DataFrame:
     """Merge raw uploads into the photos under that table's rules, with a verdict for each upload.
 
-    The merged ``photos`` and the invalid ``rejected_uploads`` are published as one version.
+    The merged ``photos`` and the invalid ``rejected_uploads`` are published as one version. The
+    first run saves the photos in date order, and later ones read only the days of their uploads.
     """
+    data, store = open_output(spark, data, output)
     feed, cameras, vehicles = read_tables(spark, data, "photo_feed", "cameras", "vehicles")
-    store = Snapshots(spark, output)
-    photos = store.read_or("photos", read_table(spark, data, "photos"))
-    judged = stage(uploads.upload_verdicts(feed, photos, cameras, vehicles))
-    inserted = judged.where("verdict = 'inserted'").select(*PHOTOS.columns)
+    photos = read_dated_photos(spark, data)
+    judged = stage(uploads.upload_verdicts(feed, _same_days(photos, feed), cameras, vehicles))
+    inserted = in_date_order(judged.where("verdict = 'inserted'"))
     rejected = judged.where(~F.col("verdict").isin(_VALID_VERDICTS))
+    can_append = "photos" in store and store.read("photos").columns == DATED_PHOTO
     store.publish(
         {
-            "photos": Append(inserted) if "photos" in store else photos.union(inserted),
+            "photos": Append(inserted) if can_append else in_date_order(photos).union(inserted),
             "rejected_uploads": Upsert(rejected, ["upload_id"]),
         }
     )
@@ -49,19 +51,20 @@ def reassess_fines_after_feed(spark: SparkSession, data: Data, output: Output =
     """Bring the saved ``assessment`` up to date with new photos, and list the owners it changed.
 
     The first run assesses the stored photos. After that only vehicles with a new photo are looked
-    at again. The photos taken from feeds are remembered in ``assessed_uploads``.
+    at again, on the days within its reach. What the assessment rests on is kept by date in
+    ``assessed_photos``, so it counts each photo once even if ``photos`` is merged or purged later.
     """
+    data, store = open_output(spark, data, output)
     feed, vehicles, owners = read_tables(spark, data, "photo_feed", "vehicles", "owners")
-    photos, traps = read_evidence(spark, data)
-    store = Snapshots(spark, output)
+    traps = speed_traps(*read_tables(spark, data, "cameras", "highways"))
     if "assessment" not in store:
-        counts = violation_counts(photos, traps)
-        store.publish({"assessment": violations_per_owner(counts, vehicles, owners)})
-    if "assessed_uploads" in store:
-        photos = photos.union(store.read("assessed_uploads"))
+        photos = read_table(spark, data, "photos")
+        assessment = violations_per_owner(violation_counts(photos, traps), vehicles, owners)
+        store.publish({"assessment": assessment, "assessed_photos": in_date_order(photos)})
 
-    arrived = stage(uploads.unstored_photos(feed, photos))
-    added = added_violations(arrived, photos, traps)
+    assessed = store.read("assessed_photos")
+    arrived = stage(uploads.unstored_photos(feed, _same_days(assessed, feed)))
+    added = added_violations(arrived, history_near(arrived, assessed, traps), traps)
     before = store.read("assessment").selectExpr(*OWNER, "speeding_violations AS old_violations")
     changed = stage(
         violations_per_owner(added, vehicles, owners)
@@ -77,7 +80,9 @@ def reassess_fines_after_feed(spark: SparkSession, data: Data, output: Output =
         )
     )
     fresh = changed.selectExpr(*OWNER, "new_violations AS speeding_violations", "new_fine AS fine")
-    store.publish({"assessment": Upsert(fresh, OWNER), "assessed_uploads": Append(arrived)})
+    store.publish(
+        {"assessment": Upsert(fresh, OWNER), "assessed_photos": Append(in_date_order(arrived))}
+    )
     return changed
 
 
@@ -114,14 +119,14 @@ def merge_vehicle_changes(spark: SparkSession, data: Data, output: Output = None
     Each vehicle's deciding change is saved too, deletions included, so that an older change that
     only arrives with a later delivery cannot undo it. Unusable ones go to ``rejected_changes``.
     """
+    data, store = open_output(spark, data, output)
     vehicles, changes = read_tables(spark, data, "vehicles", "vehicle_changes")
-    store = Snapshots(spark, output)
     earlier = store.read_or("deciding_changes", changes.limit(0))
     deciding = registry.deciding_changes(changes.union(earlier))
     rejected = changes.withColumn("problem", registry.change_problem()).dropna(subset="problem")
     store.publish(
         {
-            "vehicles": registry.apply_changes(store.read_or("vehicles", vehicles), deciding),
+            "vehicles": registry.apply_changes(vehicles, deciding),
             "deciding_changes": deciding,
             "rejected_changes": Upsert(rejected.distinct(), ["change_id"]),
         }
@@ -132,3 +137,7 @@ def merge_vehicle_changes(spark: SparkSession, data: Data, output: Output = None
 def vehicle_ownership_history(spark: SparkSession, data: Data) -> DataFrame:
     """Build the periods in which each vehicle belonged to each owner."""
     return registry.ownership_periods(*read_tables(spark, data, "vehicles", "vehicle_changes"))
+
+
+def _same_days(dated_photos: DataFrame, feed: DataFrame) -> DataFrame:
+    return dated_photos.where(near_days_of(with_photo_date(feed), "photo_date"))

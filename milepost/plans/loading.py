@@ -5,6 +5,8 @@ Jobs that read dumps take the table ``dump_lines`` or a folder of dump text file
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,16 +25,29 @@ from milepost.sources.dumps import (
     read_dumps,
     stage_by_table,
 )
+from milepost.sources.exports import export
 from milepost.sources.scratch import Output, output_folder, stage
 from milepost.sources.snapshots import Snapshots
-from milepost.sources.tables import Data, read_database, read_table
+from milepost.sources.tables import Data, open_output, read_database
+
+OWN_NAMESPACE = "milepost"
 
 
 def create_schema_tables(
-    spark: SparkSession, data: Data, namespace: str = "milepost", output: Output = None
+    spark: SparkSession,
+    data: Data,
+    namespace: str = OWN_NAMESPACE,
+    output: Output = None,
+    reset: bool = False,
 ) -> DataFrame:
-    """Reset a namespace, store the seven tables and the pair view, and profile every column."""
-    create_tables(spark, namespace, read_database(spark, data), output_folder(spark, output))
+    """Reset a namespace, store the seven tables and the pair view, and profile every column.
+
+    Milepost's own namespace is always emptied. Another one that holds managed tables is emptied
+    only with ``reset``. Either way, tables are just forgotten and no file is deleted.
+    """
+    data, store = open_output(spark, data, output)
+    tables = read_database(spark, data)
+    create_tables(spark, namespace, tables, store.folder, reset or namespace == OWN_NAMESPACE)
     return union_all(_column_profile(spark.table(f"{namespace}.{name}"), name) for name in DATABASE)
 
 
@@ -65,12 +80,12 @@ def load_dumps_strict(spark: SparkSession, data: Data, output: Output = None) ->
     status of every block as ``blocks``.
     """
     lines = stage_by_table(read_dumps(spark, data))
-    parsed = parsed_tables(lines)
-    blocks = block_statuses(block_index(lines).drop("end_line"), keyed_lines(parsed))
-    loaded = blocks.where("status = 'loaded'")
+    keyed = stage(keyed_lines(parsed_tables(lines)).drop("line_text"), partition_by="target")
+    blocks = block_statuses(block_index(lines).drop("end_line"), keyed)
+    loaded = keyed.join(blocks.where("status = 'loaded'"), BLOCK, "left_semi")
     tables = {
-        name: rows.join(loaded, BLOCK, "left_semi").select("dump_id", *DATABASE[name].columns)
-        for name, rows in parsed.items()
+        name: loaded.where(F.col("target") == name).select("dump_id", *table.columns)
+        for name, table in DATABASE.items()
     }
     report = blocks.withColumn("rows_loaded", F.expr("if(status = 'loaded', line_count, 0)"))
     return Snapshots(spark, output).publish(tables | {"blocks": report}).read("blocks")
@@ -98,13 +113,13 @@ def load_dumps_with_quarantine(spark: SparkSession, data: Data, output: Output =
 
 def export_delimited_tables(spark: SparkSession, data: Data, output: Output = None) -> DataFrame:
     """Write the seven tables in the pipe-delimited load format, and return the lines as written."""
-    folder = output_folder(spark, output)
-
-    def export(name: str) -> DataFrame:
-        write_lines(format_lines(read_table(spark, data, name), DATABASE[name]), f"{folder}/{name}")
-        return read_lines(spark, f"{folder}/{name}").select(_table_name(name), "line_text")
-
-    return union_all(side_by_side(spark, export, DATABASE))
+    data, store = open_output(spark, data, output)
+    tables = read_database(spark, data)
+    _export_lines(spark, store.folder, lambda name: format_lines(tables[name], DATABASE[name]))
+    return union_all(
+        read_lines(spark, f"{store.folder}/{name}").select(_table_name(name), "line_text")
+        for name in DATABASE
+    )
 
 
 def _table_name(name: str) -> Column:
@@ -112,10 +127,14 @@ def _table_name(name: str) -> Column:
 
 
 def _write_table_folders(lines: DataFrame, folder: str) -> None:
-    def write(name: str) -> None:
-        write_lines(data_lines(lines, name), f"{folder}/{name}")
+    _export_lines(lines.sparkSession, folder, lambda name: data_lines(lines, name))
+
+
+def _export_lines(spark: SparkSession, folder: str, lines_of: Callable[[str], DataFrame]) -> None:
+    def write(draft: str) -> None:
+        side_by_side(spark, lambda name: write_lines(lines_of(name), f"{draft}/{name}"), DATABASE)
 
-    side_by_side(lines.sparkSession, write, DATABASE)
+    export(spark, folder, DATABASE, write)
 
 
 def _column_profile(rows: DataFrame, name: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Extracts and counts that the service desk pulls from single tables."""
+"""Extracts and counts that the service desk pulls from single tables.
+
+``requests`` may be one argument, a list or a DataFrame of them; by default they are the calls of
+that kind in ``service_calls``. Arguments given by value are filtered in the scan.
+"""
 
 from __future__ import annotations
 
@@ -7,20 +11,29 @@ from pyspark.sql import DataFrame, SparkSession
 from milepost.operators import cameras as camera_ops
 from milepost.operators import capping
 from milepost.operators import exits as exit_ops
-from milepost.operators.requests import ASSESS_FINES, CAMERA_REPORT, OPEN_EXITS, calls_of
-from milepost.sources.tables import Data, read_table, read_tables
+from milepost.operators.requests import (
+    ASSESS_FINES,
+    CAMERA_REPORT,
+    OPEN_EXITS,
+    Requests,
+    distinct_arguments,
+)
+from milepost.plans.evidence import given_or_logged
+from milepost.sources.tables import Data, read_table
 
 
-def photos_by_camera(spark: SparkSession, data: Data) -> DataFrame:
-    """Extract the full photo records of every camera that a report was requested for."""
-    calls, photos = read_tables(spark, data, "service_calls", "photos")
-    return camera_ops.photos_by_camera(photos, calls_of(calls, CAMERA_REPORT))
+def photos_by_camera(
+    spark: SparkSession, data: Data, requests: Requests | None = None
+) -> DataFrame:
+    """Extract the full photo records of every requested camera."""
+    requests = given_or_logged(spark, data, requests, CAMERA_REPORT)
+    return camera_ops.photos_by_camera(read_table(spark, data, "photos"), requests)
 
 
-def camera_by_id(spark: SparkSession, data: Data) -> DataFrame:
-    """Look up every camera that a report was requested for."""
-    calls, cameras = read_tables(spark, data, "service_calls", "cameras")
-    return camera_ops.camera_by_id(cameras, calls_of(calls, CAMERA_REPORT))
+def camera_by_id(spark: SparkSession, data: Data, requests: Requests | None = None) -> DataFrame:
+    """Look up every requested camera."""
+    requests = given_or_logged(spark, data, requests, CAMERA_REPORT)
+    return camera_ops.camera_by_id(read_table(spark, data, "cameras"), requests)
 
 
 def photo_counts(spark: SparkSession, data: Data) -> DataFrame:
@@ -28,16 +41,18 @@ def photo_counts(spark: SparkSession, data: Data) -> DataFrame:
     return camera_ops.photo_counts(read_table(spark, data, "photos"))
 
 
-def highway_by_number(spark: SparkSession, data: Data) -> DataFrame:
-    """Look up every highway that a reopening was requested for."""
-    calls, highways = read_tables(spark, data, "service_calls", "highways")
-    return exit_ops.highway_by_number(highways, calls_of(calls, OPEN_EXITS))
+def highway_by_number(
+    spark: SparkSession, data: Data, requests: Requests | None = None
+) -> DataFrame:
+    """Look up every requested highway."""
+    requests = given_or_logged(spark, data, requests, OPEN_EXITS)
+    return exit_ops.highway_by_number(read_table(spark, data, "highways"), requests)
 
 
-def closed_exits(spark: SparkSession, data: Data) -> DataFrame:
-    """List the closed exits under every highway number that a reopening was requested for."""
-    calls, exits = read_tables(spark, data, "service_calls", "exits")
-    return exit_ops.closed_exits(exits, calls_of(calls, OPEN_EXITS))
+def closed_exits(spark: SparkSession, data: Data, requests: Requests | None = None) -> DataFrame:
+    """List the closed exits under every requested highway number."""
+    requests = given_or_logged(spark, data, requests, OPEN_EXITS)
+    return exit_ops.closed_exits(read_table(spark, data, "exits"), requests)
 
 
 def closed_exit_counts(spark: SparkSession, data: Data) -> DataFrame:
@@ -45,7 +60,10 @@ def closed_exit_counts(spark: SparkSession, data: Data) -> DataFrame:
     return exit_ops.closed_exit_counts(read_table(spark, data, "exits"))
 
 
-def capped_fine_total(spark: SparkSession, data: Data) -> DataFrame:
+def capped_fine_total(
+    spark: SparkSession, data: Data, requests: Requests | None = None
+) -> DataFrame:
     """Total the fines as stored under each distinct requested cap, assessing nothing."""
-    calls, owners = read_tables(spark, data, "service_calls", "owners")
-    return capping.capped_fine_total(owners, calls_of(calls, ASSESS_FINES))
+    requests = given_or_logged(spark, data, requests, ASSESS_FINES)
+    caps = distinct_arguments(spark, requests, ASSESS_FINES)
+    return capping.capped_fine_total(read_table(spark, data, "owners"), caps)

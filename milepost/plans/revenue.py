@@ -16,8 +16,9 @@ from milepost.operators.speeding import violation_counts
 from milepost.plans.enforcement import owner_violation_fines
 from milepost.plans.evidence import read_evidence
 from milepost.schema import OWNER, VEHICLE
-from milepost.sources.scratch import Output, counted, output_folder, pin
-from milepost.sources.tables import Data, read_table, read_tables
+from milepost.sources.exports import export
+from milepost.sources.scratch import Output, counted, pin
+from milepost.sources.tables import Data, open_output, read_table, read_tables
 
 
 def fines_descending(spark: SparkSession, data: Data) -> DataFrame:
@@ -172,6 +173,7 @@ def repeat_offender_streaks(spark: SparkSession, data: Data, min_days: int = 2)
 
 def owner_fine_statements(spark: SparkSession, data: Data, output: Output = None) -> DataFrame:
     """Write one statement per offender, broken down by vehicle, into one folder per state."""
+    data, store = open_output(spark, data, output)
     line = F.struct(*VEHICLE, "violations", "last_violation_date")
     statements = (
         _offending_vehicles(spark, data)
@@ -185,10 +187,13 @@ def owner_fine_statements(spark: SparkSession, data: Data, output: Output = None
         .select(*OWNER, "name", "address", "speeding_violations", "fine", "vehicle_lines")
     )
     # Folders are named by a copy of the state, because folder names turn an empty text into null.
-    path = f"{output_folder(spark, output)}/statements"
     by_state = statements.withColumn("state", F.col("owner_state")).hint("rebalance", "state")
-    by_state.write.parquet(path, partitionBy="state")
-    return spark.read.schema(by_state.schema).parquet(path).drop("state")
+
+    def write(draft: str) -> None:
+        by_state.write.parquet(f"{draft}/statements", partitionBy="state")
+
+    export(spark, store.folder, ["statements"], write)
+    return spark.read.schema(by_state.schema).parquet(f"{store.folder}/statements").drop("state")
 
 
 def _offending_vehicles(spark: SparkSession, data: Data) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each answers a whole table of requests in one pass. ``requests`` may be one argument, a list or a
 DataFrame of them; by default they are the calls of that kind in ``service_calls``. Jobs that are
-given the same ``output`` folder continue from the exits and owners that were last saved there.
+given the same ``output`` folder continue from the tables that were last saved there.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from milepost.functions.messages import report_message
 from milepost.operators.cameras import UNKNOWN_CAMERA, camera_photo_count
 from milepost.operators.capping import capped_fine_total, register_fines_function
 from milepost.operators.exits import open_exits, reopening_report
-from milepost.operators.fines import assess_owners
+from milepost.operators.fines import assess_owners, with_wide_fines
 from milepost.operators.joins import lookup, spread, union_all
 from milepost.operators.requests import (
     ARGUMENTS,
@@ -25,10 +25,10 @@ from milepost.operators.requests import (
     calls_of,
     distinct_arguments,
 )
-from milepost.plans.evidence import read_evidence
+from milepost.plans.evidence import given_or_logged, read_evidence
 from milepost.sources.scratch import Output, measured, stage
-from milepost.sources.snapshots import Append, Snapshots
-from milepost.sources.tables import Data, read_table, read_tables
+from milepost.sources.snapshots import Append
+from milepost.sources.tables import Data, open_output, read_table, read_tables
 
 # Only a cap of 0 or less is turned away before the assessment. A null cap is not.
 _CAP_STARTS_ASSESSMENT = "coalesce(max_fine_total > 0, true)"
@@ -39,7 +39,8 @@ def camera_photo_report(
 ) -> DataFrame:
     """Report each requested camera's location and photo count, telling unknown from idle."""
     cameras, photos = read_tables(spark, data, "cameras", "photos")
-    return camera_photo_count(cameras, photos, _or_logged(spark, data, requests, CAMERA_REPORT))
+    requests = given_or_logged(spark, data, requests, CAMERA_REPORT)
+    return camera_photo_count(cameras, photos, requests)
 
 
 def open_all_exits(
@@ -49,9 +50,9 @@ def open_all_exits(
 
     The report is saved in the same version as the exits, since a rerun could no longer give it.
     """
-    requests = _or_logged(spark, data, requests, OPEN_EXITS)
-    store = Snapshots(spark, output)
-    exits = store.read_or("exits", read_table(spark, data, "exits"))
+    requests = given_or_logged(spark, data, requests, OPEN_EXITS)
+    data, store = open_output(spark, data, output)
+    exits = read_table(spark, data, "exits")
     highways = read_table(spark, data, "highways")
     changes = {
         "exits": open_exits(exits, highways, requests),
@@ -68,9 +69,9 @@ def open_exits_snapshot(
     version: int | None = None,
 ) -> DataFrame:
     """Apply reopening requests and return the exits as saved. A version is never overwritten."""
-    requests = _or_logged(spark, data, requests, OPEN_EXITS)
-    store = Snapshots(spark, output)
-    exits = store.read_or("exits", read_table(spark, data, "exits"))
+    requests = given_or_logged(spark, data, requests, OPEN_EXITS)
+    data, store = open_output(spark, data, output)
+    exits = read_table(spark, data, "exits")
     opened = open_exits(exits, read_table(spark, data, "highways"), requests)
     return store.publish({"exits": opened}, version).read("exits")
 
@@ -83,9 +84,10 @@ def assess_speeding_fines(
     A cap limits only the total that is reported, never the fines that are stored. If every cap is
     0 or less, nothing is assessed or saved.
     """
-    caps = distinct_arguments(spark, _or_logged(spark, data, requests, ASSESS_FINES), ASSESS_FINES)
-    store = Snapshots(spark, output)
-    owners = store.read_or("owners", read_table(spark, data, "owners"))
+    requests = given_or_logged(spark, data, requests, ASSESS_FINES)
+    caps = distinct_arguments(spark, requests, ASSESS_FINES)
+    data, store = open_output(spark, data, output)
+    owners = read_table(spark, data, "owners")
     if not caps.where(_CAP_STARTS_ASSESSMENT).isEmpty():
         vehicles = read_table(spark, data, "vehicles")
         fined = assess_owners(owners, vehicles, *read_evidence(spark, data))
@@ -122,7 +124,7 @@ def run_service_calls(spark: SparkSession, data: Data, output: Output = None) ->
     are answered together. The three tables are saved as one version, and a later run serves only
     the calls that have no result yet.
     """
-    store = Snapshots(spark, output)
+    data, store = open_output(spark, data, output)
     calls = read_table(spark, data, "service_calls").drop("called_at").distinct()
     if "call_results" in store:
         calls = calls.join(store.read("call_results"), "call_id", "left_anti")
@@ -136,8 +138,8 @@ def run_service_calls(spark: SparkSession, data: Data, output: Output = None) ->
         return store.read("call_results")
 
     highways, cameras, photos = read_tables(spark, data, "highways", "cameras", "photos")
-    exits = store.read_or("exits", read_table(spark, data, "exits"))
-    owners = store.read_or("owners", read_table(spark, data, "owners"))
+    exits = read_table(spark, data, "exits")
+    owners = read_table(spark, data, "owners")
     if assessments:
         vehicles = read_table(spark, data, "vehicles")
         owners = assess_owners(owners, vehicles, *read_evidence(spark, data))
@@ -156,16 +158,10 @@ def run_service_calls(spark: SparkSession, data: Data, output: Output = None) ->
         "call_results": Append(results.select("call_id", "call_kind", "result")),
     }
     if assessments or "owners" not in store:
-        changes["owners"] = owners
+        changes["owners"] = with_wide_fines(owners)
     return store.publish(changes).read("call_results")
 
 
-def _or_logged(spark: SparkSession, data: Data, requests: Requests | None, kind: str) -> Requests:
-    if requests is not None:
-        return requests
-    return calls_of(read_table(spark, data, "service_calls"), kind)
-
-
 def _camera_results(calls: DataFrame, cameras: DataFrame, photos: DataFrame) -> DataFrame:
     answers = camera_photo_count(cameras, photos, calls).select(
         "camera_id", F.coalesce("photo_count", F.lit(UNKNOWN_CAMERA)).alias("result")

@@ -170,6 +170,24 @@ DUMP_LINES = Table(
     key=["dump_id", "line_no"],
 )
 
+HIGHWAY_CAPACITIES = Table(
+    "highway_capacities",
+    [Field("highway_num", "bigint"), Field("lanes", "int"), Field("hourly_capacity", "int")],
+    key=["highway_num"],
+)
+TRIP_SURVEY = Table(
+    "trip_survey",
+    [
+        Field("trip_id", "bigint"),
+        Field("origin_highway_num", "bigint"),
+        Field("origin_exit_num", "bigint"),
+        Field("destination_highway_num", "bigint"),
+        Field("destination_exit_num", "bigint"),
+        Field("vehicles_per_hour", "decimal(7,2)"),
+    ],
+    key=["trip_id"],
+)
+
 # The seven database tables, parents before children.
 DATABASE = {
     table.name: table
@@ -181,4 +199,6 @@ RAW_INPUTS = {
     table.name: table for table in (PHOTO_FEED, VEHICLE_CHANGES, SERVICE_CALLS, DUMP_LINES)
 }
 
-ALL_TABLES = DATABASE | RAW_INPUTS
+PLANNING_INPUTS = {table.name: table for table in (HIGHWAY_CAPACITIES, TRIP_SURVEY)}
+
+ALL_TABLES = DATABASE | RAW_INPUTS | PLANNING_INPUTS

@@ -7,62 +7,104 @@ from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from milepost.concurrency import side_by_side
 from milepost.schema import DATABASE, Table
+from milepost.settings import TILE_ROWS
 from milepost.sources.files import Files
 
 PAIR_VIEW = "distances_and_intervals"
 
-# A stored view is fixed SQL text and cannot measure its input first, so it leaves a crowded plate
-# to Spark's handling of skewed joins. ``operators.sightings`` gives the same rows by tiling.
+# A plate with more photos on a highway than fit a tile is dealt into tiles, and every two of them
+# meet under a join key of their own. Any other plate has one tile, and none of its rows is copied.
 _PAIR_VIEW_QUERY = """
 WITH sightings AS (
-    SELECT highway_num, vehicle_state, vehicle_license_plate, mile_marker, photo_timestamp
-    FROM {namespace}.photos JOIN {namespace}.cameras USING (camera_id))
+    SELECT highway_num, vehicle_state, vehicle_license_plate, mile_marker, photo_timestamp,
+        camera_id
+    FROM {namespace}.photos JOIN {namespace}.cameras USING (camera_id)),
+crowded AS (
+    SELECT vehicle_license_plate, vehicle_state, highway_num, ceil(count(*) / {tile_rows}) AS tiles
+    FROM sightings GROUP BY ALL HAVING tiles > 1),
+tiled AS (
+    SELECT *, pmod(xxhash64(camera_id, photo_timestamp), coalesce(tiles, 1)) AS tile,
+        explode(sequence(0, coalesce(tiles, 1) - 1)) AS meets
+    FROM sightings LEFT JOIN crowded USING (vehicle_license_plate, vehicle_state, highway_num))
 SELECT highway_num, vehicle_state, vehicle_license_plate,
     abs(later.mile_marker - earlier.mile_marker) AS dist_between_camera_mile_markers,
     ((later.photo_timestamp - earlier.photo_timestamp) div INTERVAL '0.000001' SECOND) / 3.6e9
         AS photo_interval_in_hours
-FROM sightings earlier
-JOIN sightings later USING (vehicle_license_plate, vehicle_state, highway_num)
+FROM (SELECT *, tile AS first_tile, meets AS second_tile FROM tiled) earlier
+JOIN (SELECT *, meets AS first_tile, tile AS second_tile FROM tiled) later
+    USING (vehicle_license_plate, vehicle_state, highway_num, first_tile, second_tile)
 WHERE later.photo_timestamp > earlier.photo_timestamp
 """
 
 
 def create_tables(
-    spark: SparkSession, namespace: str, tables: Mapping[str, DataFrame], folder: str
+    spark: SparkSession,
+    namespace: str,
+    tables: Mapping[str, DataFrame],
+    folder: str,
+    reset: bool = False,
 ) -> None:
     """Drop ``namespace`` if it exists and create it anew with the seven tables and the pair view.
 
-    The tables are external, in a new subfolder of ``folder``, so a later reset forgets them but
-    deletes none of their files. A namespace that owns files, which are those of somebody's managed
-    tables, is refused, because dropping it would destroy them.
+    The tables are external, in a new subfolder of ``folder``, and have their declared types, except
+    that 64-bit numbers stay so. A namespace that owns files, which are those of somebody's managed
+    tables, is refused without ``reset``. With it those tables are dropped, but their files stay.
     """
     if not namespace.isidentifier():
         raise ValueError(f"{namespace!r} is not a plain namespace name")
+    owns_files = False
     if spark.catalog.databaseExists(namespace):
         location = unquote(spark.catalog.getDatabase(namespace).locationUri)
-        if Files(spark).names_in(location):
-            raise FileExistsError(f"dropping {namespace} would delete the files in {location}")
+        owns_files = bool(Files(spark).names_in(location))
+        if owns_files and not reset:
+            raise FileExistsError(f"{namespace} has tables of its own in {location}")
     home = f"{folder}/{namespace}-{uuid4().hex}"
 
-    def write(table: Table) -> None:
-        typed = [f"CAST(`{f.name}` AS {f.spark_type}) AS `{f.name}`" for f in table.fields]
-        tables[table.name].selectExpr(*typed).write.parquet(f"{home}/{table.name}")
+    def write(table: Table) -> str:
+        rows = tables[table.name]
+        wide = {name for name, kind in rows.dtypes if kind == "bigint"}
+        types = {
+            field.name: "bigint" if field.kind == "int" and field.name in wide else field.spark_type
+            for field in table.fields
+        }
+        typed = rows.select(*(F.col(name).cast(kind) for name, kind in types.items()))
+        typed.write.parquet(f"{home}/{table.name}")
+        return ", ".join(f"{name} {kind}" for name, kind in typed.dtypes)
 
     # The files come first: a failed write leaves the old namespace as it was.
-    side_by_side(spark, write, DATABASE.values())
+    schemas = side_by_side(spark, write, DATABASE.values())
+    if owns_files:
+        _disown_files(spark, namespace, f"{home}/nothing")
     spark.sql(f"DROP NAMESPACE IF EXISTS {namespace} CASCADE")
     spark.sql(f"CREATE NAMESPACE {namespace} LOCATION {_quoted(f'{home}/namespace')}")
-    for table in DATABASE.values():
+    for table, schema in zip(DATABASE.values(), schemas):
         spark.sql(
-            f"CREATE TABLE {namespace}.{table.name} ({table.ddl}) "
+            f"CREATE TABLE {namespace}.{table.name} ({schema}) "
             f"USING parquet LOCATION {_quoted(f'{home}/{table.name}')}"
         )
-    query = _PAIR_VIEW_QUERY.format(namespace=namespace)
+    query = _PAIR_VIEW_QUERY.format(namespace=namespace, tile_rows=TILE_ROWS.get(spark))
     spark.sql(f"CREATE VIEW {namespace}.{PAIR_VIEW} AS {query}")
 
 
+def _disown_files(spark: SparkSession, namespace: str, unused_folder: str) -> None:
+    """Point a namespace and its managed tables elsewhere, so that dropping them deletes no data."""
+    elsewhere = f"SET LOCATION {_quoted(Files(spark).qualified(unused_folder))}"
+    for table in spark.catalog.listTables(namespace):
+        if table.tableType != "MANAGED":
+            continue
+        name = f"{namespace}.`{table.name}`"
+        if any(column.isPartition for column in spark.catalog.listColumns(name)):
+            for (partition,) in spark.sql(f"SHOW PARTITIONS {name}").collect():
+                values = (map(unquote, part.split("=", 1)) for part in partition.split("/"))
+                spec = ", ".join(f"`{column}` = {_quoted(value)}" for column, value in values)
+                spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) {elsewhere}")
+        spark.sql(f"ALTER TABLE {name} {elsewhere}")
+    spark.sql(f"ALTER NAMESPACE {namespace} {elsewhere}")
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -45,14 +45,19 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Make a new file appear whole or not at all. An existing file is never replaced."""
-        system, location = self._open(path)
-        draft = self._path_class(f"{path}.{uuid4().hex}.draft")
-        stream = system.create(draft, False)
+        draft = f"{path}.{uuid4().hex}.draft"
+        system, location = self._open(draft)
+        stream = system.create(location, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if system.exists(location) or not system.rename(draft, location):
+        self.rename(draft, path)
+
+    def rename(self, draft: str, path: str) -> None:
+        """Give a file or folder its final name, which must be free."""
+        system, location = self._open(path)
+        if system.exists(location) or not system.rename(self._path_class(draft), location):
             raise FileExistsError(path)
 
     def create_temporary_folder(self, parent: str, prefix: str) -> str:

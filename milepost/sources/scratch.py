@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -24,6 +27,9 @@ _own_folders: dict[str, str] = {}
 # The folder that ``stage`` wrote for each DataFrame that it returned.
 _staged: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
+# What has been staged within the innermost ``releasing_staged`` block.
+_staged_in_block: ContextVar[list[DataFrame]] = ContextVar("staged_in_block")
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared checkpoint folder. Only a local session may do without the setting."""
@@ -32,7 +38,8 @@ def checkpoint_folder(spark: SparkSession) -> str:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="milepost-"))
+        local = f"file:{tempfile.gettempdir()}"
+        context.setCheckpointDir(folder or Files(spark).create_temporary_folder(local, "milepost"))
     return context.getCheckpointDir()
 
 
@@ -48,17 +55,20 @@ def output_folder(spark: SparkSession, output: Output) -> str:
     return scratch_folder(spark) if output is None else os.fspath(output)
 
 
-def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Write ``rows`` as a table and read them back.
+def stage(
+    rows: DataFrame, partition_by: str | None = None, reader: SparkSession | None = None
+) -> DataFrame:
+    """Write ``rows`` as a table and read them back, in their own session or in ``reader``.
 
     Use it for a large result that is read several times: every reader gets column pruning and
     filter pushdown, and the planner knows the true size.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     path = scratch_folder(spark)
     rows.write.parquet(path, partitionBy=partition_by)
     staged = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
     _staged[staged] = path
+    _staged_in_block.get([]).append(staged)
     return staged
 
 
@@ -69,6 +79,18 @@ def release(*tables: DataFrame) -> None:
             Files(table.sparkSession).remove(path)
 
 
+@contextmanager
+def releasing_staged() -> Iterator[None]:
+    """Release everything that is staged within the block when it ends."""
+    tables: list[DataFrame] = []
+    token = _staged_in_block.set(tables)
+    try:
+        yield
+    finally:
+        _staged_in_block.reset(token)
+        release(*tables)
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage. Cheaper than ``stage`` for narrow results."""
     checkpoint_folder(rows.sparkSession)

@@ -62,6 +62,7 @@ class Snapshots:
     """The versions stored in one folder.
 
     ``version`` is the latest, or 0, and ``last_batch`` the last batch of a stream in it, or -1.
+    ``sources`` are the folders, latest first, from whose tables these versions were made.
     """
 
     def __init__(self, spark: SparkSession, folder: Output = None):
@@ -71,7 +72,8 @@ class Snapshots:
         names = self._files.names_in(f"{self.folder}/versions")
         finished = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self.version = max(finished, default=0)
-        self.last_batch, self._tables = self._load(self.version) if finished else (-1, {})
+        latest = self._load(self.version) if finished else (-1, {}, [])
+        self.last_batch, self._tables, self.sources = latest
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -97,7 +99,8 @@ class Snapshots:
             return name, self._merged(name, self._changed(name, changes[name], version))
 
         tables = self._tables | dict(side_by_side(self.spark, write, changes))
-        listing = {"batch": batch, "tables": {name: asdict(tables[name]) for name in tables}}
+        entries = {name: asdict(tables[name]) for name in tables}
+        listing = {"batch": batch, "tables": entries, "sources": self.sources}
         self._files.create_text(self._listing_path(version), json.dumps(listing))
         self.version, self.last_batch, self._tables = version, batch, tables
         return self
@@ -105,10 +108,10 @@ class Snapshots:
     def _listing_path(self, version: int) -> str:
         return f"{self.folder}/versions/{version:08d}.json"
 
-    def _load(self, version: int) -> tuple[int, dict[str, _Table]]:
+    def _load(self, version: int) -> tuple[int, dict[str, _Table], list[str]]:
         listing = json.loads(self._files.read_text(self._listing_path(version)))
         tables = {name: _Table(**entry) for name, entry in listing["tables"].items()}
-        return listing["batch"], tables
+        return listing["batch"], tables, listing.get("sources", [])
 
     def _write_part(self, name: str, rows: DataFrame) -> str:
         part = f"{name}/{uuid4().hex}"
@@ -165,7 +168,7 @@ class Snapshots:
 
 
 def write_snapshot(
-    rows: DataFrame, name: str, folder: Output = None, version: int | None = None
+    rows: DataFrame, name: str, store: Snapshots, version: int | None = None
 ) -> DataFrame:
     """Store ``rows`` as the next version of one table and return them as read back."""
-    return Snapshots(rows.sparkSession, folder).publish({name: rows}, version).read(name)
+    return store.publish({name: rows}, version).read(name)

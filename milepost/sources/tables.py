@@ -1,30 +1,58 @@
-"""Access to the input tables by name."""
+"""Access to the tables by name. Every job finds a table's latest version the same way."""
 
 from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.operators.history import DATED_PHOTO, with_photo_date
 from milepost.schema import ALL_TABLES, DATABASE
 from milepost.sources.files import Files
+from milepost.sources.scratch import Output
 from milepost.sources.snapshots import Snapshots
 
+
+@dataclass(frozen=True)
+class Continued:
+    """The ``given`` tables, except for those that have since been saved in ``store``."""
+
+    given: Data
+    store: Snapshots
+
+
 # A folder with one ``<table>.parquet`` file or directory per table, a folder that a job has
 # published tables to, or the tables themselves.
-Data = str | os.PathLike | Mapping[str, DataFrame]
+Data = str | os.PathLike | Mapping[str, DataFrame] | Continued
+
+
+def open_output(spark: SparkSession, data: Data, output: Output) -> tuple[Continued, Snapshots]:
+    """The input and the store of a job that saves tables.
+
+    The job then reads whatever any job has saved in ``output``. The store also notes where the
+    other tables lie, so that ``output`` alone is a complete input for the next job.
+    """
+    store = Snapshots(spark, output)
+    if isinstance(data, (str, os.PathLike)):
+        given = [Files(spark).qualified(os.fspath(data)), *Snapshots(spark, data).sources]
+        store.sources = list(dict.fromkeys([*given, *store.sources]))
+    return Continued(data, store), store
 
 
 def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
-    """One table with its declared schema. A missing table raises; it never reads as empty."""
-    table = ALL_TABLES[name]
-    if isinstance(data, Mapping):
-        return data[name].select(*table.columns)
-    path = table_path(data, name)
-    if not Files(spark).exists(path) and name in (published := Snapshots(spark, data)):
-        return published.read(name).select(*table.columns)
-    return spark.read.schema(table.ddl).parquet(path)
+    """The latest saved version of a table, or else the given one. A missing table raises."""
+    return _latest(spark, data, name).select(*ALL_TABLES[name].columns)
+
+
+def read_dated_photos(spark: SparkSession, data: Data) -> DataFrame:
+    """The photos with their ``photo_date``. Where that is stored, a filter on it skips data."""
+    photos = _latest(spark, data, "photos")
+    return (
+        photos.select(*DATED_PHOTO) if "photo_date" in photos.columns else with_photo_date(photos)
+    )
 
 
 def read_tables(spark: SparkSession, data: Data, *names: str) -> list[DataFrame]:
@@ -45,6 +73,8 @@ def stream_table(
     plugged in.
     """
     table = ALL_TABLES[name]
+    if isinstance(data, Continued):
+        return stream_table(spark, data.given, name, files_per_batch)
     if isinstance(data, Mapping):
         return data[name].select(*table.columns)
     reader = spark.readStream.schema(table.ddl)
@@ -59,3 +89,17 @@ def stream_table(
 
 def table_path(folder: str | os.PathLike, name: str) -> str:
     return f"{os.fspath(folder)}/{name}.parquet"
+
+
+def _latest(spark: SparkSession, data: Data, name: str) -> DataFrame:
+    if isinstance(data, Continued):
+        return data.store.read(name) if name in data.store else _latest(spark, data.given, name)
+    if isinstance(data, Mapping):
+        return data[name]
+    reader, own = spark.read.schema(ALL_TABLES[name].ddl), Snapshots(spark, data)
+    for store in chain([own], (Snapshots(spark, folder) for folder in own.sources)):
+        if name in store:
+            return store.read(name)
+        if Files(spark).exists(path := table_path(store.folder, name)):
+            return reader.parquet(path)
+    return reader.parquet(table_path(data, name))

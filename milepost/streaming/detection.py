@@ -10,17 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.clock import DAY
 from milepost.functions.fines import tiered_fine
 from milepost.operators.fines import violations_per_owner
-from milepost.operators.increments import added_violations, new_violations
+from milepost.operators.history import on_days_of
+from milepost.operators.increments import added_violations, days_of_reach, new_violations
 from milepost.operators.speeding import speed_traps
 from milepost.operators.uploads import stored_among, trim_plates
 from milepost.schema import OWNER, PHOTOS, VEHICLE
 from milepost.sources.scratch import Output, stage
 from milepost.sources.snapshots import Append, Snapshots, Upsert
-from milepost.sources.tables import Data, read_tables, stream_table
-from milepost.streaming.runner import join_static, on_days_of, run_stream
+from milepost.sources.tables import Data, open_output, read_tables, stream_table
+from milepost.streaming.runner import join_static, run_stream
 
 
 class _Evidence:
@@ -28,7 +28,7 @@ class _Evidence:
 
     def __init__(self, store: Snapshots, traps: DataFrame):
         self._store, self._traps = store, traps
-        self._days_of_reach = traps.agg(F.ceil(F.max("reach") / DAY)).first()[0] or 0
+        self._days_of_reach = days_of_reach(traps)
 
     def among(self, stream: DataFrame) -> DataFrame:
         """Those photos, with a ``day`` that is null where any gap in time can be a violation."""
@@ -51,8 +51,8 @@ def stream_speeding_alerts(
     spark: SparkSession, data: Data, output: Output = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Append one alert for each speeding pair as soon as both of its photos have been uploaded."""
+    data, store = open_output(spark, data, output)
     traps = speed_traps(*read_tables(spark, data, "cameras", "highways"))
-    store = Snapshots(spark, output)
     evidence = _Evidence(store, traps)
 
     def changes_for(batch: DataFrame) -> dict:
@@ -83,9 +83,9 @@ def stream_owner_fines(
 
     An owner's first violation in the stream replaces what was stored, and later ones add to it.
     """
+    data, store = open_output(spark, data, output)
     vehicles, owners = read_tables(spark, data, "vehicles", "owners")
     traps = speed_traps(*read_tables(spark, data, "cameras", "highways"))
-    store = Snapshots(spark, output)
     evidence = _Evidence(store, traps)
     if "owner_fines" not in store:
         stored = [F.col(name).cast("bigint") for name in ("speeding_violations", "fine")]

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.operators.exits import closed_exits
+from milepost.operators.history import on_days_of
 from milepost.operators.requests import OPEN_EXITS, calls_of
 from milepost.operators.uploads import first_uploads, stored_among, trim_plates, upload_problem
 from milepost.schema import EXIT, PHOTO, PHOTO_FEED, VEHICLE
 from milepost.sources.scratch import Output
-from milepost.sources.snapshots import Snapshots, Upsert
-from milepost.sources.tables import Data, read_table, read_tables, stream_table
-from milepost.streaming.runner import join_static, on_days_of, run_stream
+from milepost.sources.snapshots import Upsert
+from milepost.sources.tables import Data, open_output, read_table, stream_table
+from milepost.streaming.runner import join_static, run_stream
 
 
 def stream_photo_ingest(
@@ -23,8 +24,8 @@ def stream_photo_ingest(
     Each camera and time keeps the valid upload with the lowest id, whenever it arrives. Invalid
     uploads go to ``rejected_uploads`` with their problem.
     """
+    data, store = open_output(spark, data, output)
     cameras = read_table(spark, data, "cameras").selectExpr("camera_id", "true AS has_camera")
-    store = Snapshots(spark, output)
 
     def changes_for(batch: DataFrame) -> dict:
         valid = batch.where("problem IS NULL").selectExpr(
@@ -59,13 +60,18 @@ def stream_exit_reopenings(
 
     The stream remembers each highway's lowest call, so one that arrives late corrects the log.
     """
-    highways, exits = read_tables(spark, data, "highways", "exits")
-    store = Snapshots(spark, output)
+    data, store = open_output(spark, data, output)
+    highways = read_table(spark, data, "highways")
     if "exits" not in store:
-        store.publish({"exits": exits})
+        store.publish({"exits": read_table(spark, data, "exits")})
 
     def changes_for(batch: DataFrame) -> dict:
-        opened = closed_exits(exits).join(batch.join(highways, "highway_num"), "highway_num")
+        exits = read_table(spark, data, "exits")
+        once_closed = closed_exits(exits)
+        if "reopenings" in store:
+            logged = exits.where("is_exit_open").join(store.read("reopenings"), EXIT, "left_semi")
+            once_closed = once_closed.unionByName(logged)
+        opened = once_closed.join(batch.join(highways, "highway_num"), "highway_num")
         now_open = opened.withColumn("is_exit_open", F.lit(True)).select(*exits.columns)
         return {
             "exits": Upsert(now_open, EXIT),

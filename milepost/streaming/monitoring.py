@@ -5,24 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.concurrency import side_by_side
-from milepost.functions.clock import SECOND, from_micros, to_micros
+from milepost.functions.clock import HOUR, floor_to, from_micros, to_micros
 from milepost.functions.plates import plate_is_read
+from milepost.operators.history import on_days_of
 from milepost.operators.sessions import SESSION, extend_sessions, sessions
-from milepost.operators.uploads import TIMELY_MICROS, delay_micros, trim_plates
-from milepost.schema import OWNER, PLATE_FIRST, VEHICLE
-from milepost.sources.scratch import Output, output_folder
-from milepost.sources.snapshots import Snapshots, Upsert
-from milepost.sources.tables import Data, read_table, read_tables, stream_table
+from milepost.operators.uploads import TIMELY_MICROS, delay_micros, stored_among, trim_plates
+from milepost.schema import OWNER, PHOTO, PLATE_FIRST, VEHICLE
+from milepost.sources.scratch import Output, stage
+from milepost.sources.snapshots import Append, Upsert
+from milepost.sources.tables import Data, open_output, read_table, read_tables, stream_table
 from milepost.streaming.runner import join_static, run_stream
 
+_WINDOW = ["highway_num", "window_start", "day"]
+_WINDOW_STEP = HOUR // 4
+
 
 def stream_camera_photo_counts(
     spark: SparkSession, data: Data, output: Output = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep every camera's location, photo count and latest photo time current."""
+    data, store = open_output(spark, data, output)
     places = read_table(spark, data, "cameras").select("camera_id", "highway_num", "mile_marker")
-    store = Snapshots(spark, output)
     if "camera_counts" not in store:
         idle = "0L AS photo_count", "0L AS unread_count", "NULL::timestamp_ntz AS last_photo_at"
         store.publish({"camera_counts": places.selectExpr("*", *idle)})
@@ -44,54 +47,50 @@ def stream_camera_photo_counts(
 
 
 def stream_highway_volume(
-    spark: SparkSession,
-    data: Data,
-    output: Output = None,
-    files_per_batch: int | None = None,
-    disorder_seconds: int = 3600,
+    spark: SparkSession, data: Data, output: Output = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Count each highway's photos in one-hour windows that start every quarter of an hour.
 
-    Uploads that are late or dated in the future are kept in the subfolder ``set_aside``. All others
-    are at most an hour old, so a watermark can forget older photos and windows. That relies on
-    files landing in order of ``received_at``, give or take ``disorder_seconds``. If they do not and
-    a photo goes uncounted, that run fails, and the counts must be rebuilt in a new folder.
+    Uploads that are late or dated in the future are kept in the table ``set_aside``. Files may land
+    in any order: repeats are recognised by the stored ``counted_photos`` of the batch's own days,
+    and a batch adds to just the windows that it touches.
     """
-    folder = output_folder(spark, output)
-    volumes, set_aside = Snapshots(spark, folder), Snapshots(spark, f"{folder}/set_aside")
-    feed = stream_table(spark, data, "photo_feed", files_per_batch)
+    data, store = open_output(spark, data, output)
+    highways = read_table(spark, data, "cameras").select("camera_id", "highway_num").dropna()
     is_timely = delay_micros().between(0, TIMELY_MICROS)
-    untimely = feed.where(~is_timely).withColumn(
-        "problem", F.when(delay_micros() < 0, "future").otherwise("late")
-    )
-    # Watermarks need instants. Reading the wall clock as UTC keeps the session's zone out of it.
-    counts = (
-        _on_highways(feed.where(is_timely), read_table(spark, data, "cameras"))
-        .withColumn("taken", F.timestamp_micros(to_micros("photo_timestamp")))
-        .withWatermark("taken", f"{TIMELY_MICROS // SECOND + disorder_seconds + 1} seconds")
-        .dropDuplicates(["camera_id", "taken"])
-        .groupBy("highway_num", F.window("taken", "1 hour", "15 minutes"))
-        .count()
-        .select(
-            "highway_num",
-            from_micros(F.unix_micros("window.start")).alias("window_start"),
-            from_micros(F.unix_micros("window.end")).alias("window_end"),
-            F.col("count").alias("photo_count"),
-        )
-    )
-
-    def store_counts(batch: DataFrame) -> dict:
-        return {"highway_volume": Upsert(batch, ["highway_num", "window_start"])}
-
-    def store_untimely(batch: DataFrame) -> dict:
-        return {"uploads": Upsert(batch.distinct(), ["upload_id"])}
+    latest_start = floor_to(to_micros("photo_timestamp"), _WINDOW_STEP)
+    starts = F.sequence(latest_start - HOUR + _WINDOW_STEP, latest_start, F.lit(_WINDOW_STEP))
 
-    streams = [(counts, volumes, store_counts, "update"), (untimely, set_aside, store_untimely)]
-    counting, _ = side_by_side(spark, lambda stream: run_stream(*stream), streams)
-    states = [state for batch in counting.recentProgress for state in batch.stateOperators]
-    if any(state.numRowsDroppedByWatermark for state in states):
-        raise RuntimeError(f"uploads landed more than {disorder_seconds} seconds out of order")
-    return volumes.read("highway_volume")
+    def changes_for(batch: DataFrame) -> dict:
+        fresh = batch.where(is_timely).selectExpr(*PHOTO, "date(photo_timestamp) AS day").distinct()
+        if "counted_photos" in store:
+            known = stored_among(on_days_of(store.read("counted_photos"), fresh, "day"), fresh)
+            fresh = fresh.join(known, PHOTO, "left_anti")
+        fresh = stage(fresh.join(highways, "camera_id"))
+        counts = (
+            fresh.select("highway_num", F.explode(starts).alias("start"))
+            .groupBy("highway_num", from_micros(F.col("start")).alias("window_start"))
+            .agg(F.count("*").alias("photo_count"))
+            .withColumn("day", F.expr("date(window_start)"))
+        )
+        if "highway_volume" in store:
+            stored = on_days_of(store.read("highway_volume"), fresh, "day", margin=1)
+            counts = (
+                counts.join(stored.withColumnRenamed("photo_count", "so_far"), _WINDOW, "left")
+                .withColumn("photo_count", F.expr("photo_count + coalesce(so_far, 0)"))
+                .select(*counts.columns)
+            )
+        problem = F.when(delay_micros() < 0, "future").otherwise("late")
+        untimely = batch.where(~is_timely).distinct().withColumn("problem", problem)
+        return {
+            "highway_volume": Upsert(counts.sortWithinPartitions("day"), _WINDOW),
+            "counted_photos": Append(fresh.select(*PHOTO, "day").sortWithinPartitions("day")),
+            "set_aside": Upsert(untimely, ["upload_id"]),
+        }
+
+    run_stream(stream_table(spark, data, "photo_feed", files_per_batch), store, changes_for)
+    window_end = from_micros(to_micros("window_start") + HOUR).alias("window_end")
+    return store.read("highway_volume").select(*_WINDOW[:2], window_end, "photo_count")
 
 
 def stream_vehicle_sessions(
@@ -102,7 +101,7 @@ def stream_vehicle_sessions(
     A photo may come any time later and join two stays, so they are kept in the table and not in
     the stream's state. A batch merges its photos with the stored stays of the same vehicles.
     """
-    store = Snapshots(spark, output)
+    data, store = open_output(spark, data, output)
 
     def changes_for(batch: DataFrame) -> dict:
         if "sessions" not in store:
@@ -120,6 +119,7 @@ def stream_fined_vehicle_watch(
     spark: SparkSession, data: Data, output: Output = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep the last known position of every vehicle whose owner has a fine outstanding."""
+    data, store = open_output(spark, data, output)
     vehicles, owners, cameras = read_tables(spark, data, "vehicles", "owners", "cameras")
     watched = vehicles.join(owners.where("fine > 0"), OWNER).select(*VEHICLE, *OWNER, "fine")
     shown = [*OWNER, "fine", "last_seen", "camera_id", "highway_num", "mile_marker"]
@@ -135,7 +135,6 @@ def stream_fined_vehicle_watch(
         .agg(F.max_by(F.struct(*shown), latest_then_lowest).alias("sighting"))
         .select(*VEHICLE, "sighting.*")
     )
-    store = Snapshots(spark, output)
     run_stream(positions, store, lambda batch: {"positions": Upsert(batch, VEHICLE)}, "update")
     return store.read("positions")
 

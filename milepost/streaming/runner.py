@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from milepost.operators.joins import in_lanes
 from milepost.settings import BROADCAST_ROWS
-from milepost.sources.scratch import counted, scratch_folder
+from milepost.sources.scratch import counted, releasing_staged, stage
 from milepost.sources.snapshots import Change, Snapshots
 
 _LANES = 16
@@ -29,12 +29,11 @@ def run_stream(
     """
 
     def apply(batch: DataFrame, number: int) -> None:
-        # Writing the batch out runs it once, which commits any state, however often it is read.
-        path = scratch_folder(store.spark)
-        batch.write.parquet(path)
-        if number > store.last_batch:
-            rows = store.spark.read.schema(batch.schema).parquet(path)
-            store.publish(changes_for(rows), batch=number)
+        with releasing_staged():
+            # Writing the batch out runs it once, which commits any state, however often it is read.
+            rows = stage(batch, reader=store.spark)
+            if number > store.last_batch:
+                store.publish(changes_for(rows), batch=number)
 
     query = (
         stream.writeStream.outputMode(mode)
@@ -63,13 +62,3 @@ def join_static(
         return stream.join(F.broadcast(table), list(key), how)
     dealt, copied = in_lanes(stream, table, _LANES)
     return dealt.join(copied.hint("merge"), [*key, "_lane"], how).drop("_lane")
-
-
-def on_days_of(stored: DataFrame, batch: DataFrame, day: str, margin: int = 0) -> DataFrame:
-    """The stored rows dated within ``margin`` days of some row of the batch, or not dated at all.
-
-    The days, which the calendar bounds, become a filter that skips the other days' files.
-    """
-    around = F.sequence(F.date_sub(day, margin), F.date_add(day, margin))
-    days = batch.select(day).distinct().select(F.explode(around)).distinct().collect()
-    return stored.where(F.col(day).isNull() | F.col(day).isin([row[0] for row in days]))

@@ -26,6 +26,7 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
     "decimal(4,1)": pa.decimal128(4, 1),
+    "decimal(7,2)": pa.decimal128(7, 2),
     "boolean": pa.bool_(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
@@ -42,7 +43,7 @@ def write_file(path: Path, name: str, rows: list[tuple]) -> None:
     columns = {}
     for place, field in enumerate(ALL_TABLES[name].fields):
         values = [row[place] if place < len(row) else None for row in rows]
-        if field.kind == "decimal":
+        if field.kind.startswith("decimal"):
             values = [None if value is None else Decimal(f"{value:.1f}") for value in values]
         columns[field.name] = pa.array(values, _ARROW_TYPES[field.spark_type])
     path.parent.mkdir(parents=True, exist_ok=True)

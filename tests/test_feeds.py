@@ -1,11 +1,15 @@
 """What the feed jobs store, and that applying a delivery again changes nothing."""
 
+import re
 from collections import Counter
 
+from milepost.operators.history import near_days_of
+from milepost.operators.increments import history_near
 from milepost.plans import enforcement_sql, feeds, feeds_sql
+from milepost.plans.evidence import read_evidence
 from milepost.sources.snapshots import Snapshots
-from milepost.sources.tables import read_tables
-from tests.support import assert_matches_sql, assert_same_rows, read_rows, rows_of, run_sql
+from milepost.sources.tables import read_dated_photos, read_table, read_tables
+from tests.support import assert_matches_sql, assert_same_rows, at, read_rows, rows_of, run_sql
 
 
 def test_merging_a_feed_twice_inserts_once(spark, awkward_data, tmp_path):
@@ -17,7 +21,7 @@ def test_merging_a_feed_twice_inserts_once(spark, awkward_data, tmp_path):
     assert first["inserted"] > 0 == second["inserted"]
 
     store, before = Snapshots(spark, tmp_path), read_rows(awkward_data, "photos")
-    photos = rows_of(store.read("photos"))
+    photos = rows_of(read_table(spark, tmp_path, "photos"))
     assert set(before) < set(photos)
     assert len({(row[0], row[3]) for row in photos}) == len(photos)
     assert len(photos) == len(before) + first["inserted"]
@@ -51,3 +55,47 @@ def test_vehicle_changes_may_come_in_any_deliveries(spark, awkward_data, tmp_pat
     }
     rejected = Snapshots(spark, tmp_path).read("rejected_changes")
     assert_same_rows(rejected.drop("problem"), list(unusable))
+
+
+ROADS = {
+    "highways": [(1, 9.0, 60), (2, 9.0, 0)],
+    "cameras": [(10, 1, 0.0), (11, 1, 9.0), (20, 2, 0.0), (21, 2, 9.0)],
+    "owners": [("A", "X")],
+    "vehicles": [("A", "CAR", "A", "X")],
+    "photos": [
+        (10, "A", "CAR", at(-60, days=-365)),
+        (20, "A", "CAR", at(days=-200)),
+        *((10, "A", "CAR", at(days=day)) for day in range(30)),
+    ],
+}
+
+
+def test_an_upload_dated_a_year_back_is_judged_against_that_time(spark, make_data, tmp_path):
+    """One new photo follows a stored one across midnight, and one by months under a limit of 0."""
+    times = [(10, at(-60, days=-365)), (11, at(60, days=-365)), (21, at(days=40))]
+    feed = [(n, camera, "A", "CAR", taken, at()) for n, (camera, taken) in enumerate(times)]
+    for data in (make_data(**ROADS), make_data(**ROADS, photo_feed=feed)):
+        verdicts = feeds.merge_photo_feed(spark, data, tmp_path)
+        changed = feeds.reassess_fines_after_feed(spark, data, tmp_path)
+    assert rows_of(verdicts) == [(0, "already_stored"), (1, "inserted"), (2, "inserted")]
+    assert rows_of(changed) == [("A", "X", 0, 2, 0, 40)]
+
+
+def test_the_days_of_a_delivery_reach_the_scan_of_the_history(spark, make_data, tmp_path, capsys):
+    data = make_data(**ROADS)
+    feeds.merge_photo_feed(spark, data, tmp_path)
+    photos, traps = read_evidence(spark, data)
+    arrived = photos.where("date(photo_timestamp) = DATE '2024-03-10'")
+    history = history_near(arrived, read_dated_photos(spark, tmp_path), traps)
+    history.explain("formatted")
+    (pushed,) = re.findall("PushedFilters: .*", capsys.readouterr().out)
+    assert "GreaterThanOrEqual(photo_date,2024-03-09)" in pushed
+    assert "LessThanOrEqual(photo_date,2024-03-11)" in pushed
+    assert history.count() == 3
+
+
+def test_a_delivery_of_very_many_days_misses_none_of_them(spark):
+    days = spark.range(3000).selectExpr("id", "date_from_unix_date(int(id)) AS day")
+    batch = days.where("id % 7 = 0 AND id < 1000")
+    near = {row.id for row in days.where(near_days_of(batch, "day", margin=1)).collect()}
+    assert {n for n in range(996) if n % 7 in (6, 0, 1)} <= near < set(range(996))

@@ -150,11 +150,24 @@ def test_fines_overwrite_those_of_offenders_and_leave_the_rest(spark, make_data,
     assert stored_fines(spark, tmp_path, 1) == stored_fines(spark, tmp_path, 2) == expected
 
 
-def test_a_fine_beyond_32_bits_is_stored_whole(spark, scenario):
+@pytest.mark.parametrize("fine", [10, 5 * 10**10])
+def test_any_fine_is_stored_whole_and_in_the_same_columns(spark, scenario, fine):
     columns = "owner_state string, owner_license_id string, speeding_violations bigint, fine bigint"
-    assessed = frame(spark, [("A", "X", 10**9, 5 * 10**10)], columns)
+    assessed = frame(spark, [("A", "X", 1, fine)], columns)
     fined = apply_fines(read_table(spark, scenario, "owners"), assessed)
-    assert [row[-1] for row in rows_of(fined)] == [5 * 10**10, 0, 0, 0, 0]
+    assert [row[-1] for row in rows_of(fined)] == [fine, 0, 0, 0, 0]
+    assert fined.dtypes[-2:] == [("speeding_violations", "bigint"), ("fine", "bigint")]
+
+
+def test_a_fine_beyond_32_bits_is_never_cut(spark, make_data, tmp_path):
+    """Under a limit of 0, 7,000 photos at each of two cameras make 49 million violations."""
+    photos = [(1 + n % 2, "A", "CAR", at(n)) for n in range(14_000)]
+    data = make_data(**SCENARIO | {"highways": [(10, 50.0, 0)], "photos": photos})
+    returned = apply_fines_snapshot(spark, data, tmp_path)
+    with pytest.raises(Exception, match="fine does not fit 32 bits: 2450000000"):
+        returned.collect()
+    loading.create_schema_tables(spark, tmp_path, "fined")
+    assert max(row.fine for row in spark.table("fined.owners").collect()) == 2_450_000_000
 
 
 def test_calls_are_served_in_order_and_once_across_runs(spark, tmp_path):

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from milepost.functions.clock import interval_hours
 from milepost.functions.fines import tiered_fine
 from milepost.functions.speed import average_speed
-from milepost.operators.speeding import speed_traps, violation_bundles, violation_counts
+from milepost.operators.speeding import violation_counts, violations_and_speeds
 from milepost.plans import enforcement
 from milepost.plans.evidence import read_evidence
-from milepost.sources.tables import read_tables
+from milepost.sources.tables import read_database
 from tests.support import at, rows_of, write_tables
 
 HIGHWAYS = [(1, 99.0, 60), (2, 99.0, 0), (3, 99.0, None), (4, 99.0, -1)]
@@ -71,24 +71,43 @@ def test_violations(spark, data, tile_rows):
     session.conf.set("spark.milepost.tileRows", tile_rows)
     expected = {plate: rule[2] for plate, rule in RULES.items() if rule[2]}
     assert plates(enforcement.speeding_violations(session, data)) == expected
-    for count in (violation_counts, violation_bundles):
+    for count in (violation_counts, violations_and_speeds):
         counted = count(*read_evidence(session, data)).groupBy("vehicle_license_plate")
         assert dict(rows_of(counted.sum("violations"))) == expected
 
 
-@pytest.mark.parametrize(("count", "cameras"), [(violation_counts, 2000), (violation_bundles, 2)])
-def test_a_crowded_plate_is_counted_without_forming_its_pairs(spark, make_data, count, cameras):
-    """Under a limit of 0, any two of 100,000 photos are a violation unless they share a camera."""
-    data = make_data(highways=[(1, 200.0, 0)], cameras=[(n, 1, n / 10) for n in range(cameras)])
-    photos = spark.range(100_000).selectExpr(
+def one_plate_everywhere(spark, data, photo_count, cameras):
+    """The tables of ``data``, with one plate seen every second at one camera after the other."""
+    photos = spark.range(photo_count).selectExpr(
         f"id % {cameras} AS camera_id",
         "'AA' AS vehicle_state",
         "'NOPLATE' AS vehicle_license_plate",
         "TIMESTAMP_NTZ '2024-03-01 00:00:00' + INTERVAL 1 SECOND * id AS photo_timestamp",
     )
-    counted = count(photos, speed_traps(*read_tables(spark, data, "cameras", "highways")))
-    expected = comb(100_000, 2) - cameras * comb(100_000 // cameras, 2)
-    assert counted.agg(F.sum("violations")).first()[0] == expected
+    return read_database(spark, data) | {"photos": photos}
+
+
+@pytest.mark.parametrize("cameras", [2, 2000])
+def test_a_crowded_plate_is_counted_without_forming_its_pairs(spark, make_data, cameras):
+    """Under a limit of 0, any two of 100,000 photos are a violation unless they share a camera."""
+    data = make_data(highways=[(1, 200.0, 0)], cameras=[(n, 1, n / 10) for n in range(cameras)])
+    tables = one_plate_everywhere(spark, data, 100_000, cameras)
+    summary = enforcement.highway_speeding_summary(spark, tables).first()
+    assert summary.violations == comb(100_000, 2) - cameras * comb(100_000 // cameras, 2)
+    assert summary.top_mph == pytest.approx((cameras - 1) * 360)
+
+
+def test_a_plate_at_thousands_of_cameras_is_judged_and_sampled(spark, make_data):
+    """One pass at 360 miles per hour makes a violation of any two photos."""
+    data = make_data(highways=[(1, 300.0, 60)], cameras=[(n, 1, n / 10) for n in range(3000)])
+    tables = one_plate_everywhere(spark, data, 3000, 3000)
+    assert rows_of(enforcement.cloned_plate_suspects(spark, tables)) == [
+        ("AA", "NOPLATE", comb(3000 - 9, 2), 0, 1, datetime(2024, 3, 1))
+    ]
+    sample = enforcement.violation_audit_sample(spark, tables).collect()
+    assert len(set(sample)) == 20
+    assert {row.highway_violations for row in sample} == {comb(3000, 2)}
+    assert all(row.first_camera_id < row.second_camera_id for row in sample)
 
 
 def test_fine_tiers(spark):

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from milepost.jobs import JOBS
 from milepost.plans.service_sql import OPEN_EXITS_SNAPSHOT
 from milepost.sources.files import Files
+from milepost.sources.scratch import scratch_folder
 from milepost.sources.snapshots import Snapshots
 from milepost.streaming import ingest, monitoring
 from tests.awkward import awkward_tables
@@ -46,8 +47,6 @@ def test_batches_and_stops_make_no_difference(spark, tmp_path, monkeypatch, name
     tables, source = awkward_tables(seed=2), SOURCES[name]
     rows = tables.pop(source)
     random.Random(0).shuffle(rows)
-    if name == "stream_highway_volume":
-        rows.sort(key=lambda upload: upload[-1])
     third = len(rows) // 3
     data, output = write_tables(tmp_path, **tables), tmp_path / "output"
     create_text = Files.create_text
@@ -101,7 +100,7 @@ def test_untimely_uploads_are_set_aside(spark, awkward_data, tmp_path):
     monitoring.stream_highway_volume(spark, awkward_data, tmp_path)
     feed = read_rows(awkward_data, "photo_feed")
     delays = {row[0]: (row[5] - row[4]).total_seconds() for row in feed if row[4]}
-    set_aside = Snapshots(spark, tmp_path / "set_aside").read("uploads")
+    set_aside = Snapshots(spark, tmp_path).read("set_aside")
     assert rows_of(set_aside.select("upload_id", "problem")) == sorted(
         (upload, "future" if delay < 0 else "late")
         for upload, delay in delays.items()
@@ -109,9 +108,23 @@ def test_untimely_uploads_are_set_aside(spark, awkward_data, tmp_path):
     )
 
 
-def test_volumes_fail_rather_than_lose_uploads_that_land_out_of_order(spark, make_data):
+def test_volumes_count_files_that_land_out_of_order(spark, make_data, tmp_path):
     data = make_data(cameras=[(1, 1)])
-    for number, day in enumerate([5, 6, 1]):
-        deliver(data, "photo_feed", number, [(number, 1, None, None, at(days=day), at(days=day))])
-    with pytest.raises(RuntimeError, match="out of order"):
-        monitoring.stream_highway_volume(spark, data, files_per_batch=1)
+
+    def counts_after(*days_by_file):
+        for number, day in days_by_file:
+            upload = number, 1, None, None, at(days=day), at(days=day)
+            deliver(data, "photo_feed", number, [upload])
+        volumes = monitoring.stream_highway_volume(spark, data, tmp_path, files_per_batch=1)
+        return [row.photo_count for row in volumes.collect()]
+
+    assert counts_after((0, 5), (1, 6), (2, 1)) == [1] * 12
+    assert counts_after() == [1] * 12
+    assert counts_after((3, 1), (4, -20_000)) == [1] * 16
+
+
+def test_batches_leave_no_staged_tables_behind(spark, awkward_data, tmp_path):
+    scratch = Path(scratch_folder(spark).removeprefix("file:")).parent
+    before = set(scratch.iterdir())
+    JOBS["stream_speeding_alerts"](spark, awkward_data, tmp_path)
+    assert set(scratch.iterdir()) == before
