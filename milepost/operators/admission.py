@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +17,10 @@ from milepost.operators.joins import lookup, union_all
 from milepost.operators.validation import has_null
 from milepost.schema import DATABASE, Table
 from milepost.sources.dumps import BLOCK, LINE
-from milepost.sources.scratch import measured, stage
+from milepost.sources.scratch import measured, release, stage
+
+# Enough for a fault to travel down the longest chain of foreign keys, and to see that it has.
+_PARALLEL_PASSES = 4
 
 
 def keyed_lines(parsed: Mapping[str, DataFrame]) -> DataFrame:
@@ -69,7 +73,8 @@ def block_statuses(blocks: DataFrame, keyed: DataFrame) -> DataFrame:
 
     A block's fate depends only on which earlier blocks loaded. So all blocks are judged at once
     against a guess of that, and again against the outcome, until no block that others depend on
-    changes. Each pass settles at least one more link of every chain of dependent blocks.
+    changes. Each pass settles at least one more link of every chain of dependent blocks, and dumps
+    that are settled retire. The few with longer chains are finished by one walk along their ties.
     """
     all_keys = "posexplode(array_prepend(parent_keys, row_key)) AS (place, key)"
     mentions = stage(
@@ -89,19 +94,33 @@ def block_statuses(blocks: DataFrame, keyed: DataFrame) -> DataFrame:
         .select(*blocks.columns, own_fault.alias("own_fault"))
         .withColumn("status", F.coalesce("own_fault", F.lit("loaded")))
     )
-    ties = stage(_ties_between_blocks(mentions.where("flaw IS NULL")))
+    # A block with a fault of its own neither loads nor depends on anything.
+    sound = mentions.join(judged.where("own_fault IS NULL"), BLOCK, "left_semi")
+    ties = stage(_ties_between_blocks(sound))
+    release(mentions)
+
     status = F.coalesce("own_fault", "fault", F.lit("loaded"))
     affects_others = F.col("holds_a_tie") & ((status == "loaded") != (F.col("status") == "loaded"))
-    is_unsettled = True
-    while is_unsettled:
+    settled, open_ties = [], ties
+    for _ in range(_PARALLEL_PASSES):
         judged, is_unsettled = measured(
-            judged.join(_faults_given(judged, ties), BLOCK, "left")
+            judged.join(_faults_given(judged, open_ties), BLOCK, "left")
             .withColumns({"status": status, "affects_others": affects_others})
             .drop("fault", "holds_a_tie"),
             F.bool_or("affects_others"),
             keep=stage,
         )
-    return judged.select(*blocks.columns, "status")
+        if not is_unsettled:
+            break
+        open_dumps = judged.where("affects_others").select("dump_id").distinct()
+        settled.append(lookup(judged, open_dumps, ["dump_id"], "left_anti"))
+        judged = lookup(judged, open_dumps, ["dump_id"], "left_semi")
+        open_ties = lookup(ties, open_dumps, ["dump_id"], "left_semi")
+    else:
+        judged = judged.join(_faults_in_order(open_ties), BLOCK, "left").withColumn(
+            "status", status
+        )
+    return stage(union_all([*settled, judged]).select(*blocks.columns, "status"))
 
 
 def _depth(table: Table) -> int:
@@ -128,10 +147,11 @@ def _ties_between_blocks(mentions: DataFrame) -> DataFrame:
     """Reduce the keys that each block holds or needs to the few that tie it to other blocks.
 
     A key that one block holds and none needs is left out, as nearly every photo's is. Keys that the
-    same one or two blocks hold, or none, share their fate and become a single ``tie``.
+    same blocks hold, or none, share their fate and become a single ``tie``, which is a 128-bit
+    fingerprint of those blocks.
     """
-    holder = "if(is_held, start_line, NULL)"
-    tie = f"if(count({holder}) > 2, key, concat_ws(' ', min({holder}), max({holder})))"
+    halves = (f"bit_xor(if(is_held, xxhash64({half}, start_line), 0))" for half in (1, 2))
+    tie = f"concat_ws(' ', {', '.join(halves)})"
     ties = (
         mentions.groupBy("dump_id", "key")
         .agg(F.expr(f"{tie} AS tie"), F.expr("count(*) > 1 OR NOT bool_and(is_held) AS matters"))
@@ -159,3 +179,35 @@ def _faults_given(judged: DataFrame, ties: DataFrame) -> DataFrame:
         .groupBy(*BLOCK)
         .agg(F.expr(fault).alias("fault"), F.bool_or("is_held").alias("holds_a_tie"))
     )
+
+
+def _faults_in_order(ties: DataFrame) -> DataFrame:
+    """The ``fault`` of each block, from streaming each dump's ties in the order of its blocks."""
+
+    # Nested so that it travels with the task, and executors need not have this package.
+    def walk(batches):
+        dump_id, stored = None, set()
+        for batch in batches:
+            faults = []
+            for block in batch.to_pylist():
+                if block["dump_id"] != dump_id:
+                    dump_id, stored = block["dump_id"], set()
+                if not stored.isdisjoint(block["held"]):
+                    faults.append("bad_key")
+                elif not stored.issuperset(block["needed"]):
+                    faults.append("orphan")
+                else:
+                    faults.append(None)
+                    stored.update(block["held"])
+            yield batch.select(BLOCK).append_column("fault", pa.array(faults, pa.string()))
+
+    return (
+        ties.groupBy(*BLOCK)
+        .agg(
+            F.expr("collect_list(if(is_held, tie, NULL)) AS held"),
+            F.expr("collect_list(if(is_held, NULL, tie)) AS needed"),
+        )
+        .repartition("dump_id")
+        .sortWithinPartitions(*BLOCK)
+        .mapInArrow(walk, "dump_id bigint, start_line bigint, fault string")
+    )

@@ -2,18 +2,23 @@
 
 from collections import Counter, defaultdict
 from decimal import Decimal
+from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
+from milepost.operators import admission
 from milepost.operators.validation import check_foreign_keys, check_primary_keys
 from milepost.plans import loading
 from milepost.plans.enforcement_sql import DISTANCES_AND_INTERVALS
 from milepost.schema import DATABASE
+from milepost.settings import TILE_ROWS
 from milepost.sources.delimited import MalformedLineError, load_delimited
 from milepost.sources.dumps import load_copy_dump, read_dump_files
+from milepost.sources.files import Files
 from milepost.sources.snapshots import Snapshots
 from tests import by_hand
-from tests.support import assert_matches_sql, assert_same_rows, read_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, at, read_rows, rows_of
 
 
 def test_large_files_keep_their_line_order_when_read_in_pieces(spark, tmp_path):
@@ -123,3 +128,66 @@ def test_a_namespace_that_owns_files_is_not_dropped(spark, empty_data, tmp_path)
     with pytest.raises(FileExistsError):
         loading.create_schema_tables(spark, empty_data, "payroll")
     assert spark.table("payroll.staff").count() == 1
+
+
+@pytest.mark.parametrize(("namespace", "reset"), [(loading.OWN_NAMESPACE, False), ("depot", True)])
+def test_a_reset_drops_managed_tables_and_keeps_their_files(
+    spark, empty_data, tmp_path, namespace, reset
+):
+    loading.create_schema_tables(spark, empty_data, namespace, tmp_path)
+    notes = spark.range(2).selectExpr("id", "'a/b' AS kind")
+    notes.write.saveAsTable(f"{namespace}.notes", partitionBy="kind")
+    files = set(tmp_path.rglob("notes/*/*.parquet"))
+    loading.create_schema_tables(spark, empty_data, namespace, tmp_path, reset)
+    assert not spark.catalog.tableExists(f"{namespace}.notes")
+    assert files and all(file.exists() for file in files)
+
+
+def test_the_stored_view_spreads_a_crowded_plate_over_tasks(spark, make_data):
+    session = spark.newSession()
+    session.conf.set(TILE_ROWS.key, 50)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    photos = [(n % 2, "AA", "NOPLATE", at(n)) for n in range(600)]
+    data = make_data(cameras=[(0, 1, 0.0), (1, 1, 5.0)], photos=photos)
+    loading.create_schema_tables(session, data, "crowded")
+    by_task = session.table("crowded.distances_and_intervals").groupBy(F.spark_partition_id())
+    pairs = [row["count"] for row in by_task.count().collect()]
+    assert sum(pairs) == 600 * 599 // 2
+    assert max(pairs) < sum(pairs) / 3
+
+
+def test_a_thousand_chained_blocks_load_in_a_few_passes(spark, make_data, monkeypatch):
+    """Each block repeats a key of the one before, so every second one loads."""
+    script = [
+        line for n in range(1000) for line in ("COPY highways", f"{n}|1|1", f"{n + 1}|1|1", "\\.")
+    ]
+    lines = [(1, *line) for line in enumerate(script)]
+    lines += [(2, *line) for line in enumerate(script[:8])]
+    faults_given, passes = admission._faults_given, []
+    monkeypatch.setattr(
+        admission, "_faults_given", lambda *tables: passes.append(1) or faults_given(*tables)
+    )
+    report = loading.load_dumps_strict(spark, make_data(dump_lines=lines))
+    assert [row[4] for row in rows_of(report)] == ["loaded", "bad_key"] * 501
+    assert len(passes) <= 4
+
+
+@pytest.mark.parametrize("renames_before_stop", [0, 3])
+def test_a_stopped_export_can_be_run_again(
+    spark, small_data, tmp_path, monkeypatch, renames_before_stop
+):
+    rename, renames = Files.rename, count()
+
+    def rename_or_stop(*arguments):
+        if next(renames) == renames_before_stop:
+            raise OSError("power cut")
+        rename(*arguments)
+
+    monkeypatch.setattr(Files, "rename", rename_or_stop)
+    with pytest.raises(OSError, match="power cut"):
+        loading.export_delimited_tables(spark, small_data, tmp_path)
+    lines = loading.export_delimited_tables(spark, small_data, tmp_path)
+    assert lines.count() == sum(len(read_rows(small_data, name)) for name in DATABASE)
+    with pytest.raises(FileExistsError):
+        loading.export_delimited_tables(spark, small_data, tmp_path)
