@@ -1,9 +1,8 @@
 """Graph algorithms over edge lists with the columns ``src`` and ``dst``.
 
-Components and shortest paths deal the edges into blocks of bounded size and settle each block in
-memory before exchanging results, which takes far fewer shuffles than moving one edge at a time.
-Nodes may be numbers or texts. Every iteration is stored, so a lost executor repeats only its share
-of the current one.
+Components, spanning forests and bridges take a number of rounds that is logarithmic in the size of
+the graph, however long its chains are. Nodes may be numbers or texts. Every round is stored, so a
+lost executor repeats only its share of the current one.
 
 The functions that run in tasks are nested, so that they travel with the task and executors need
 not have this package installed.
@@ -11,9 +10,7 @@ not have this package installed.
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections import defaultdict
 
 import numpy as np
 import pandas as pd
@@ -21,12 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.operators.joins import broadcast_if_small, lookup, spread, union_all
+from milepost.operators.ordering import Ordering
 from milepost.settings import BLOCK_EDGES
-from milepost.sources.scratch import counted, measured, pin, stage
+from milepost.sources.scratch import counted, measured, pin, release, stage
 
 # The two 64-bit halves of an edge's fingerprint.
 _MARKS = ["mark_1", "mark_2"]
 
+# A round follows this many pointers beyond the first.
+_HOPS = 3
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Every edge as it is and reversed."""
@@ -42,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     dealt without regard to their ends, so a node with very many burdens no task.
     """
     merges = []
-    edges, remaining = counted(_simple_edges(edges))
+    edges, remaining = counted(_simple_edges(edges), keep=stage)
     while remaining:
         blocks = _block_count(edges, remaining)
         merged = stage(_merge_within_blocks(edges, blocks, draw=len(merges)))
@@ -54,77 +55,54 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .join(merged.toDF("dst", "new_dst"), "dst")
             .selectExpr("new_src AS src", "new_dst AS dst")
         )
-        edges, remaining = counted(_simple_edges(contracted))
+        superseded = edges
+        edges, remaining = counted(_simple_edges(contracted), keep=stage)
+        release(superseded)
 
     if not merges:
         return edges.toDF("node", "component")
+    release(edges)
     components = merges.pop()
     for merged in reversed(merges):
-        followed = lookup(merged, components.toDF("component", "final"), ["component"])
+        coarser = components
+        followed = lookup(merged, coarser.toDF("component", "final"), ["component"])
         components = stage(followed.selectExpr("node", "coalesce(final, component) AS component"))
+        release(coarser, merged)
     return components
 
 
-def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """The least ``distance`` from any source ``node`` to each node in reach, and its ``parent``.
+def spanning_forest(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges of one tree per component, and one ``node`` of each tree.
 
-    Edges are directed and have a whole ``cost`` of 0 or more. Those with the same ``area`` share a
-    block, and an iteration follows paths as far as their block goes, so an area should be a
-    connected piece of modest size.
+    This is Borůvka's method with random weights. Every node points along its lightest edge, and a
+    group forms around each two that point at each other. Nearly all nodes get there in a few hops
+    and merge, by the edge that they point along; the others wait for the next round.
     """
-    edges, edge_count = counted(edges, keep=stage)
-    blocks = _block_count(edges, edge_count)
-    edges = edges.selectExpr("src", "dst", "cost", f"pmod(xxhash64(area), {blocks}) AS block")
-    entrances = edges.selectExpr("src AS node", "block AS entered").distinct()
-    best = sources.selectExpr("node", "0L AS distance", "true AS is_new")
-    while True:
-        frontier = best.where("is_new").select("node", "distance").join(entrances, "node")
-        ways = [
-            best.withColumn("is_new", F.lit(False)),
-            _paths_within_blocks(edges, frontier).withColumn("is_new", F.lit(True)),
-        ]
-        best, has_improved = measured(
-            union_all(ways)
-            .groupBy("node")
-            .agg(F.min(F.struct("distance", "is_new", "parent")).alias("way"))
-            .select("node", "way.*"),
-            F.bool_or("is_new"),
+    first, remaining = counted(
+        _simple_edges(edges).selectExpr(
+            "*", "struct(xxhash64(src, dst) AS weight, src, dst) AS edge"
+        ),
+        keep=stage,
+    )
+    edges, merges = first, [first.selectExpr("src AS node", "edge").limit(0)]
+    while remaining:
+        merges.append(_merge_along_lightest_edges(edges))
+        leaders, superseded = merges[-1].select("node", "leader"), edges
+        edges, remaining = counted(
+            edges.join(leaders.toDF("src", "one"), "src", "left")
+            .join(leaders.toDF("dst", "other"), "dst", "left")
+            .selectExpr("coalesce(one, src) AS one", "coalesce(other, dst) AS other", "edge")
+            .where("one != other")
+            .groupBy(F.least("one", "other").alias("src"), F.greatest("one", "other").alias("dst"))
+            .agg(F.min("edge").alias("edge")),
             keep=stage,
         )
-        if blocks == 1 or not has_improved:
-            return best.drop("is_new")
-
-
-def spanning_forest(edges: DataFrame) -> DataFrame:
-    """A shallow tree per component: each ``node`` with its ``parent`` and ``distance`` in edges.
-
-    The root, whose parent is null, is the node with the most edges.
-    """
-    edges = stage(_simple_edges(edges))
-    roots = (
-        both_ways(edges)
-        .groupBy(F.col("src").alias("node"))
-        .count()
-        .join(connected_components(edges), "node")
-        .groupBy("component")
-        .agg(F.max(F.struct("count", "node"))["node"].alias("node"))
-    )
-    hops = both_ways(edges).selectExpr("*", "1L AS cost", "xxhash64(src, dst) AS area")
-    return shortest_paths(hops, pin(roots))
-
-
-def paths_to_root(forest: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``root`` and the ``path`` of every ``step`` on the way there.
-
-    ``forest`` is a ``spanning_forest`` with a ``step`` from each node to its parent.
-    """
-    paths = forest.selectExpr(
-        "node", "coalesce(parent, node) AS root", "array_compact(array(step)) AS path"
-    )
-    for _ in range(_doublings(forest)):
-        onward = paths.join(paths.toDF("root", "further", "rest"), "root")
-        paths = stage(onward.selectExpr("node", "further AS root", "concat(path, rest) AS path"))
-    return paths
+        if superseded is not first:
+            release(superseded)
+    tree = stage(union_all(merges).select("node", "edge.src", "edge.dst"))
+    release(first, edges, *merges)
+    nodes = both_ways(tree.drop("node")).selectExpr("src AS node").distinct()
+    return tree.drop("node"), nodes.join(tree, "node", "left_anti")
 
 
 def bridges(edges: DataFrame) -> DataFrame:
@@ -133,21 +111,24 @@ def bridges(edges: DataFrame) -> DataFrame:
     A bridge lies in every spanning tree, and is the only edge that leaves the subtree below it.
     Each edge gets a 128-bit fingerprint. When those of all edges at a subtree's nodes are XORed,
     the inner ones cancel, so for a bridge just its own remains. Any other edge passes with
-    probability 2**-128.
+    probability 2**-128. A walk around the tree passes each edge twice and the subtree in between,
+    so the subtree's totals are the difference of two running totals along the walk.
     """
-    forest = spanning_forest(edges)
     own_marks = [F.bit_xor(mark).alias(name) for name, mark in _fingerprint("src", "dst").items()]
-    nodes = both_ways(_simple_edges(edges)).groupBy(F.col("src").alias("node")).agg(*own_marks)
-    subtrees = _subtree_totals(forest.join(nodes, "node"), _doublings(forest))
-    return (
-        subtrees.join(forest.where("parent IS NOT NULL"), "node")
-        .where(F.array(*_MARKS) == F.array(*_fingerprint("node", "parent").values()))
-        .join(subtrees.selectExpr("node AS root", "size AS whole"), "root")
-        .selectExpr(
-            "least(node, parent) AS src",
-            "greatest(node, parent) AS dst",
-            "least(size, whole - size) AS smaller_side",
+    nodes = both_ways(_simple_edges(edges)).groupBy("dst").agg(*own_marks)
+    walked = _totals_to_the_end(_walk_around(*spanning_forest(edges), nodes))
+    wholes = walked.groupBy("last").agg(F.max("size").alias("whole"))
+    sides = (
+        walked.groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+        .agg(
+            F.max("last").alias("last"),
+            F.expr("max(size) - min(size) AS side"),
+            *(F.bit_xor(name).alias(name) for name in _MARKS),
         )
+        .where(F.array(*_MARKS) == F.array(*_fingerprint("src", "dst").values()))
+    )
+    return lookup(sides, wholes, ["last"], "inner").selectExpr(
+        "src", "dst", "least(side, whole - side) AS smaller_side"
     )
 
 
@@ -221,34 +202,25 @@ def _merge_within_blocks(edges: DataFrame, blocks: int, draw: int) -> DataFrame:
     )
 
 
-def _paths_within_blocks(edges: DataFrame, frontier: DataFrame) -> DataFrame:
-    def dijkstra(block: pd.DataFrame, reached: pd.DataFrame) -> pd.DataFrame:
-        onward = defaultdict(list)
-        for src, dst, cost in zip(block.src, block.dst, block.cost):
-            onward[src].append((dst, cost))
-        distances, parents = dict(zip(reached.node, reached.distance)), {}
-        queue = sorted((distance, node) for node, distance in distances.items())
-        while queue:
-            distance, node = heapq.heappop(queue)
-            for dst, cost in onward.pop(node, ()):
-                if distance + cost < distances.get(dst, math.inf):
-                    distances[dst], parents[dst] = distance + cost, node
-                    heapq.heappush(queue, (distance + cost, dst))
-        found = [(node, distances[node], parent) for node, parent in parents.items()]
-        return pd.DataFrame(found, columns=["node", "distance", "parent"])
-
-    node = _node_type(edges)
-    return (
-        spread(edges, "block")
-        .groupBy("block")
-        .cogroup(frontier.groupBy("entered"))
-        .applyInPandas(dijkstra, f"node {node}, distance bigint, parent {node}")
+def _merge_along_lightest_edges(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that merges in this round, its ``leader``, and the ``edge`` it merges by."""
+    lightest = stage(
+        both_ways(edges)
+        .groupBy(F.col("src").alias("node"))
+        .agg(F.min(F.struct("edge", F.col("dst").alias("hop_0"))).alias("way"))
+        .select("node", "way.*")
     )
-
-
-def _doublings(forest: DataFrame) -> int:
-    """How often a step up the trees must be doubled to get past every root."""
-    return (forest.agg(F.max("distance")).first()[0] or 0).bit_length()
+    followed = lightest
+    for hop in range(_HOPS):
+        onward = lightest.select("node", "hop_0").toDF(f"hop_{hop}", f"hop_{hop + 1}")
+        followed = followed.join(onward, f"hop_{hop}")
+    merged = stage(
+        followed.where(f"hop_{_HOPS} = hop_{_HOPS - 2}")
+        .selectExpr("node", f"least(hop_{_HOPS - 1}, hop_{_HOPS}) AS leader", "edge")
+        .where("node != leader")
+    )
+    release(lightest)
+    return merged
 
 
 def _fingerprint(first: str, second: str) -> dict[str, Column]:
@@ -256,23 +228,53 @@ def _fingerprint(first: str, second: str) -> dict[str, Column]:
     return {name: F.xxhash64(F.lit(name), *ends) for name in _MARKS}
 
 
-def _subtree_totals(tree: DataFrame, doublings: int) -> DataFrame:
-    """The ``size`` and the XORed marks of every node's subtree, and its tree's ``root``.
+def _walk_around(tree: DataFrame, roots: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each tree edge in both directions, with the ``next`` one on a walk around its tree.
 
-    Each step hands a node's totals to its ``ancestor``, and then doubles how far up that lies.
+    The walk leaves a node for the neighbour after the one that it came from, and ends at the root.
+    Its arrival from a node's last neighbour carries that node: a ``size`` of 1, and its marks.
     """
-    below = tree.selectExpr("node", "parent AS ancestor", "node AS root", "1L AS size", *_MARKS)
-    for _ in range(doublings):
-        further = below.selectExpr("node AS ancestor", "ancestor AS further", "root AS higher")
-        handed_up = below.dropna().selectExpr("ancestor AS node", "size", *_MARKS)
-        below = stage(
-            union_all([below.join(further, "ancestor", "left"), handed_up])
-            .groupBy("node")
-            .agg(
-                F.max("further").alias("ancestor"),
-                F.max(F.coalesce("higher", "root")).alias("root"),
-                F.sum("size").alias("size"),
-                *(F.bit_xor(name).alias(name) for name in _MARKS),
+    arcs = both_ways(tree)
+    arcs = Ordering(arcs, ["dst"], ["src"]).following(arcs, onward="src")
+    turns = (
+        both_ways(tree)
+        .groupBy("dst")
+        .agg(F.min("src").alias("onward"))
+        .join(roots.toDF("dst"), "dst", "left_anti")
+    )
+    carrying = arcs.where("onward IS NULL").drop("onward").join(nodes, "dst")
+    carrying = carrying.join(turns, "dst", "left").selectExpr("*", "1L AS size")
+    return union_all([arcs.where("onward IS NOT NULL"), carrying]).selectExpr(
+        "src",
+        "dst",
+        "if(onward IS NULL, NULL, struct(dst AS src, onward AS dst)) AS next",
+        "dst AS last",
+        *(f"coalesce({name}, 0) AS {name}" for name in ["size", *_MARKS]),
+    )
+
+
+def _totals_to_the_end(walk: DataFrame) -> DataFrame:
+    """Total each step's ``size`` and marks up to the walk's ``last`` node, by pointer jumping."""
+    walk, unfinished = measured(walk, F.count("next"), keep=stage)
+    while unfinished:
+        ahead = walk.selectExpr("struct(src, dst) AS reached", "struct(*) AS ahead")
+        jumped = superseded = walk
+        for _ in range(_HOPS):
+            # A finished step looks itself up, so that the null pointers do not meet in one task.
+            onward = F.when(F.col("next").isNotNull(), F.col("ahead"))
+            jumped = (
+                jumped.withColumn("reached", F.expr("coalesce(next, struct(src, dst))"))
+                .join(ahead, "reached")
+                .withColumn("ahead", onward)
+                .selectExpr(
+                    "src",
+                    "dst",
+                    "ahead.next",
+                    "coalesce(ahead.last, last) AS last",
+                    "size + coalesce(ahead.size, 0) AS size",
+                    *(f"{name} ^ coalesce(ahead.{name}, 0) AS {name}" for name in _MARKS),
+                )
             )
-        )
-    return below
+        walk, unfinished = measured(jumped, F.count("next"), keep=stage)
+        release(superseded)
+    return walk

@@ -1,11 +1,12 @@
 """Graph algorithms and greedy covering against their textbook versions."""
 
+import math
 import random
 from collections import defaultdict
 
 import pytest
 
-from milepost.operators import graphs
+from milepost.operators import graphs, paths
 from milepost.operators.covering import greedy_cover
 from milepost.settings import BLOCK_EDGES
 from tests import by_hand
@@ -30,6 +31,10 @@ def session(spark, request):
     return session
 
 
+def recording(function, calls):
+    return lambda *arguments, **options: calls.append(1) or function(*arguments, **options)
+
+
 def test_connected_components(session):
     members = defaultdict(set)
     edges = frame(session, EDGES, "src bigint, dst bigint")
@@ -44,7 +49,7 @@ def test_shortest_paths(session):
     weighted = [(a, b, (a + b) % 5) for edge in EDGES for a, b in (edge, edge[::-1])]
     sources = [0, 289, 304, 2**63 - 1, 401]
     edges = frame(session, weighted, "src bigint, dst bigint, cost bigint")
-    found = graphs.shortest_paths(
+    found = paths.shortest_paths(
         edges.selectExpr("*", "src div 30 AS area"),
         frame(session, [(node,) for node in sources], "node bigint"),
     )
@@ -56,6 +61,55 @@ def test_bridges(spark):
     assert_same_rows(found, by_hand.bridges(EDGES))
 
 
+def test_a_long_chain_has_its_bridges_found_in_few_rounds(splitting_spark, monkeypatch):
+    rounds = []
+    for name in ("counted", "measured"):
+        monkeypatch.setattr(graphs, name, recording(getattr(graphs, name), rounds))
+    chain = splitting_spark.range(10_000).selectExpr("id AS src", "id + 1 AS dst")
+    expected = [(n, n + 1, min(n + 1, 10_000 - n)) for n in range(10_000)]
+    assert rows_of(graphs.bridges(chain)) == expected
+    assert len(rounds) <= 2 * math.log2(10_000)
+
+
+def test_a_search_runs_only_the_blocks_that_it_has_reached(splitting_spark, monkeypatch):
+    """Of 300 separate areas, the search crosses from the first into the second."""
+    relax, edges_seen = paths._relax_within_blocks, []
+
+    def count_and_relax(edges, *others):
+        edges_seen.append(edges.count())
+        return relax(edges, *others)
+
+    monkeypatch.setattr(paths, "_relax_within_blocks", count_and_relax)
+    edges = splitting_spark.range(3000).where("id % 10 < 9 OR id = 9")
+    found = paths.shortest_paths(
+        edges.selectExpr("id AS src", "id + 1 AS dst", "2L AS cost", "id div 10 AS area"),
+        splitting_spark.range(1).toDF("node"),
+    )
+    assert rows_of(found) == [(node, 2 * node) for node in range(20)]
+    assert len(edges_seen) == 2 and max(edges_seen) < 60
+
+
+def test_many_searches_give_the_steps_to_their_targets(session):
+    rng = random.Random(5)
+    pairs = {(n, (n + jump) % 50) for n in range(50) for jump in (1, rng.randrange(2, 50))}
+    costs = {pair: rng.randrange(1, 1000) for pair in sorted(pairs)}
+    weighted = [(*pair, cost) for pair, cost in costs.items()]
+    edges = frame(session, weighted, "src bigint, dst bigint, cost bigint")
+    wanted = [(source, (7 * source + k) % 50) for source in range(0, 50, 5) for k in (3, 21)]
+    found = paths.search_paths(
+        edges.selectExpr("*", "src div 10 AS area", "string(dst) AS step"),
+        session.range(0, 50, 5).selectExpr("id AS search", "id AS node", "2000L AS bound"),
+        frame(session, wanted, "search bigint, node bigint"),
+    ).collect()
+
+    exact = {(source, node): by_hand.relaxed(weighted, [source])[node] for source, node in wanted}
+    assert {row[:2]: row.distance for row in found} == {k: d for k, d in exact.items() if d < 2000}
+    assert 0 < len(found) < len(wanted)
+    for source, node, distance, steps in found:
+        way = [source, *map(int, steps)]
+        assert (way[-1], sum(map(costs.get, zip(way, way[1:])))) == (node, distance)
+
+
 @pytest.mark.parametrize("shortlist", [2, 62])
 def test_greedy_cover_is_exact_whatever_the_shortlist(spark, shortlist):
     sets = {name: set(_RNG.sample(range(30), 9)) for name in range(-6, 6)} | {2**40: {99}}
