@@ -17,17 +17,17 @@ from pyspark.sql import functions as F
 from milepost.functions.clock import SECOND, from_micros, hour_slot, to_micros
 from milepost.functions.speed import usable_limit
 from milepost.operators.fines import compare_assessments
-from milepost.operators.joins import dimension, spread
+from milepost.operators.joins import dimension, lookup, spread
 from milepost.operators.journeys import legs
 from milepost.operators.ordering import Ordering
 from milepost.operators.speeding import violation_counts
 from milepost.plans.evidence import read_evidence
 from milepost.schema import VEHICLE
-from milepost.sources.scratch import stage
+from milepost.sources.scratch import measured, release, stage
 from milepost.sources.tables import Data, read_tables
 
-# A direction needs this many legs for its median to withstand a stop or a cloned plate.
-MIN_LEGS = 5
+# With fewer legs than this, a direction's median may be a stop or a cloned plate, and counts less.
+ROBUST_LEGS = 5
 
 # Some cameras record whole seconds, so no travel time is surer than this.
 CLOCK_TICK_SECONDS = 1.0
@@ -36,9 +36,12 @@ CLOCK_TICK_SECONDS = 1.0
 WRONG_SHARE = 0.02
 WRONG_BY_SECONDS = 90.0
 
-# Clocks are fitted together in stretches of at most this many neighbouring cameras.
+# Clocks are fitted together in stretches of at most this many neighbouring cameras. The stretches
+# of a highway take turns to refit against each other's offsets, until none moves by this much.
 STRETCH_CAMERAS = 200
-_SEAT = ["highway_num", "stretch", "seat"]
+SETTLED_SECONDS = 0.05
+_MAX_TURNS = 200
+_STRETCH = ["highway_num", "stretch"]
 
 # For normal data: quartiles lie this many deviations apart, and a median varies this much more
 # than a mean.
@@ -58,27 +61,10 @@ def camera_clock_offsets(spark: SparkSession, data: Data, certainty: float = 3.5
     traffic in both directions.
     """
     photos, cameras, highways = read_tables(spark, data, "photos", "cameras", "highways")
-    along = Ordering(cameras, ["highway_num"], ["mile_marker", "camera_id"])
-    seats = along.numbered(cameras, "place").selectExpr(
-        "camera_id",
-        "highway_num",
-        f"place div {STRETCH_CAMERAS} AS stretch",
-        f"int(place % {STRETCH_CAMERAS}) AS seat",
-    )
-    neighbours = seats.drop("highway_num").toDF("neighbour", "other_stretch", "other_seat")
-    equations = (
-        _clock_differences(legs(photos, cameras), highways)
-        .join(seats, "camera_id")
-        .join(neighbours, "neighbour")
-        .groupBy(*_SEAT, F.expr("if(stretch = other_stretch, other_seat, -1) AS other"))
-        .agg(
-            F.sum("weight").alias("weight"),
-            F.expr("sum(weight * ahead) AS pull"),
-            F.count("*").alias("compared_cameras"),
-            F.sum("legs").alias("leg_count"),
-        )
-    )
-    fitted = seats.join(_fit_offsets(equations, certainty), _SEAT, "left")
+    differences = stage(_clock_differences(legs(photos, cameras), highways))
+    compared = cameras.join(differences.select("camera_id").distinct(), "camera_id")
+    offsets = _settled_offsets(differences, _stretches(compared), certainty)
+    fitted = cameras.join(offsets, "camera_id", "left")
     return fitted.withColumn("offset_seconds", _likely_offset()).selectExpr(
         "camera_id",
         "highway_num",
@@ -159,12 +145,13 @@ def _clock_differences(driven: DataFrame, highways: DataFrame) -> DataFrame:
             F.expr("percentile_approx(seconds - at_limit * quartiles[1], 0.5) AS delay"),
             F.expr(f"greatest(avg({deviation}), {CLOCK_TICK_SECONDS}) AS deviation"),
         )
-        .where(F.col("legs") >= MIN_LEGS)
     )
     seen_from_both_ends = """inline(array(
         struct(camera_id, neighbour, delay),
         struct(neighbour AS camera_id, camera_id AS neighbour, -delay AS delay)))"""
-    variance = f"{_MEDIAN_VARIANCE} * sum(pow(deviation, 2) / legs) / 4 + {CLOCK_TICK_SECONDS**2}"
+    sampling = f"{_MEDIAN_VARIANCE} * pow(deviation, 2) / legs"
+    doubt = f"pow(delay, 2) * greatest({ROBUST_LEGS} / legs - 1, 0)"
+    variance = f"sum({sampling} + {doubt}) / 4 + {CLOCK_TICK_SECONDS**2}"
     return (
         directions.selectExpr(seen_from_both_ends, "legs", "deviation")
         .groupBy("camera_id", "neighbour")
@@ -178,22 +165,73 @@ def _clock_differences(driven: DataFrame, highways: DataFrame) -> DataFrame:
     )
 
 
+def _stretches(compared: DataFrame) -> DataFrame:
+    """Cut each highway's cameras, in their order along it, into stretches of equal size."""
+    along = Ordering(compared, ["highway_num"], ["mile_marker", "camera_id"])
+    sizes = compared.groupBy("highway_num").count()
+    stretch = f"(place - 1) * ceil(count / {STRETCH_CAMERAS}) div count AS stretch"
+    placed = lookup(along.numbered(compared, "place"), sizes, ["highway_num"])
+    return stage(placed.selectExpr("camera_id", "highway_num", stretch))
+
+
+def _settled_offsets(differences: DataFrame, stretches: DataFrame, certainty: float) -> DataFrame:
+    """Fit each stretch by itself, and then even and odd ones in turn against their neighbours."""
+    others = stretches.selectExpr("camera_id AS neighbour", "stretch AS other_stretch")
+    equations, is_cut = measured(
+        differences.join(stretches, "camera_id")
+        .join(others, "neighbour")
+        .withColumn("is_inside", F.expr("stretch = other_stretch")),
+        F.bool_or(~F.col("is_inside")),
+        keep=stage,
+    )
+    alone = equations.where("is_inside").withColumn("is_suspect", F.lit(False))
+    offsets = _fit_offsets(alone, certainty)
+    if not is_cut:
+        return offsets
+
+    offsets, calm_turns = stage(offsets), 0
+    assumed = "if(is_suspect, offset, 0)"
+    for turn in range(_MAX_TURNS):
+        before = offsets.selectExpr("camera_id", f"{assumed} AS assumed")
+        given = (
+            equations.where(f"stretch % 2 = {turn % 2}")
+            .join(before.toDF("neighbour", "assumed"), "neighbour", "left")
+            .join(offsets.select("camera_id", "is_suspect"), "camera_id", "left")
+            .withColumn("ahead", F.expr("ahead + if(is_inside, 0, coalesce(assumed, 0))"))
+            .fillna({"is_suspect": False})
+        )
+        refitted, largest_move = measured(
+            _fit_offsets(given, certainty).join(before, "camera_id", "left"),
+            F.expr(f"coalesce(max(abs({assumed} - coalesce(assumed, 0))), 0)"),
+            keep=stage,
+        )
+        superseded, resting = offsets, offsets.join(refitted, "camera_id", "left_anti")
+        offsets = stage(resting.unionByName(refitted.drop("assumed")))
+        release(superseded, refitted)
+        calm_turns = calm_turns + 1 if largest_move < SETTLED_SECONDS else 0
+        if calm_turns == 2:
+            return offsets
+    raise RuntimeError("the clock offsets of neighbouring stretches do not settle")
+
+
 def _fit_offsets(equations: DataFrame, certainty: float) -> DataFrame:
-    """Stepwise weighted least squares within each stretch, cameras outside it counting as right.
+    """Stepwise weighted least squares within each stretch, starting from the present suspects.
 
     The camera whose error would explain the most becomes a suspect, and a suspect that the others
-    have made unnecessary is cleared again.
+    have made unnecessary is cleared again. ``ahead`` already allows for a neighbour outside.
     """
 
     # Nested so that it travels with the task, and executors need not have this package.
     def fit(rows: pa.Table) -> pa.Table:
         column = {name: rows[name].to_numpy() for name in rows.column_names}
-        seats, first_rows, own = np.unique(column["seat"], return_index=True, return_inverse=True)
+        ids, first_rows, own = np.unique(
+            column["camera_id"], return_index=True, return_inverse=True
+        )
         weight, pull = np.bincount(own, column["weight"]), np.bincount(own, column["pull"])
-        normal, inside = np.diag(weight), column["other"] >= 0
-        normal[own[inside], seats.searchsorted(column["other"][inside])] = -column["weight"][inside]
+        normal, inside = np.diag(weight), column["other"] != column["camera_id"]
+        normal[own[inside], ids.searchsorted(column["other"][inside])] = -column["weight"][inside]
 
-        suspect = np.zeros(len(seats), bool)
+        suspect = column["is_suspect"][first_rows]
         while True:
             covariance = np.linalg.inv(normal[suspect][:, suspect])
             absorbed = normal[:, suspect] @ covariance
@@ -208,15 +246,22 @@ def _fit_offsets(equations: DataFrame, certainty: float) -> DataFrame:
                 break
             suspect[excess.argmax()] ^= True
 
-        found = {name: column[name][first_rows] for name in _SEAT}
+        found = {"camera_id": ids}
         for name in ("compared_cameras", "leg_count"):
             found[name] = np.bincount(own, column[name]).astype(np.int64)
         return pa.table(found | {"offset": offset, "error": error, "is_suspect": suspect})
 
-    stretch = ["highway_num", "stretch"]
-    stretches = spread(equations, *stretch).groupBy(*stretch)
+    # All of a camera's neighbours outside make one row, so a stretch's rows are bounded.
+    other = F.expr("if(is_inside, neighbour, camera_id) AS other")
+    summed = equations.groupBy(*_STRETCH, "camera_id", "is_suspect", other).agg(
+        F.sum("weight").alias("weight"),
+        F.expr("sum(weight * ahead) AS pull"),
+        F.count("*").alias("compared_cameras"),
+        F.sum("legs").alias("leg_count"),
+    )
+    stretches = spread(summed, *_STRETCH).groupBy(*_STRETCH)
     return stretches.applyInArrow(
         fit,
-        "highway_num bigint, stretch bigint, seat int, compared_cameras bigint, leg_count bigint, "
+        "camera_id bigint, compared_cameras bigint, leg_count bigint, "
         "offset double, error double, is_suspect boolean",
     )

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import (
@@ -21,8 +22,11 @@ from milepost.operators.sightings import highway_photos
 from milepost.sources.scratch import stage
 from milepost.sources.tables import Data, read_tables
 
-# A day with less than this share of the busiest day's photos holds strays, not a day's traffic.
-ACTIVE_DAY_SHARE = 0.1
+# A day with less than this share of a typical day's photos counts as that much less than a day.
+FULL_DAY_SHARE = 0.5
+
+# A highway's day is scaled down to this multiple of its third busiest, plus room for chance.
+BURST_FACTOR, BURST_RANK, BURST_DEVIATIONS = 1.5, 3, 3
 
 # A highway's own rhythm outweighs the network's once it would have this many photos in a slot.
 SHRINKAGE_PHOTOS = 10
@@ -35,7 +39,8 @@ def highway_volume_forecast(
 
     A highway's total is spread over the hours of weekdays and weekend days as the whole network's
     is, and then corrected towards its own pattern as far as its volume lets that be told from
-    chance.
+    chance. Every day is learned from, but a burst counts as just a busy day, and a day with only
+    stray photos as just a small part of one.
     """
     start = micros_at(cutoff)
     if start % HOUR:
@@ -45,15 +50,18 @@ def highway_volume_forecast(
         .groupBy("highway_num", floor_to(to_micros("photo_timestamp"), HOUR).alias("hour"))
         .agg(F.count("*").alias("photos"))
     )
-    past = hourly.where(F.col("hour") < start).withColumns(
-        {"day": floor_to(F.col("hour"), DAY), "slot": hour_slot(F.col("hour"))}
+    past = stage(
+        _with_bursts_tamed(
+            hourly.where(F.col("hour") < start).withColumns(
+                {"day": floor_to(F.col("hour"), DAY), "slot": hour_slot(F.col("hour"))}
+            )
+        )
     )
-    active_days, days_seen, shares = _network_rhythm(past)
+    days_seen, shares = _network_rhythm(past)
 
-    learned = F.when(F.col("day").isin(active_days), F.col("photos")).otherwise(0)
     rhythms = (
         past.groupBy("highway_num", "slot")
-        .agg(F.sum(learned).alias("photos"))
+        .agg(F.sum("photos").alias("photos"))
         .groupBy("highway_num")
         .agg(
             F.sum("photos").alias("total"),
@@ -82,18 +90,42 @@ def highway_volume_forecast(
     )
 
 
-def _network_rhythm(past: DataFrame) -> tuple[list[int], list[int], list[float]]:
-    """The days to learn from and, per slot, how many of them have it and its share of photos.
+def _with_bursts_tamed(past: DataFrame) -> DataFrame:
+    """A highway has one row per clock hour, so the calendar bounds these windows."""
+    highway = Window.partitionBy("highway_num")
+    rank = F.dense_rank().over(highway.orderBy(F.desc("day_total"), "day"))
+    # With few days to go by, the middle one stands in for the third busiest.
+    usual_rank = F.least(F.ceil(F.max("rank").over(highway) / 2), F.lit(BURST_RANK))
+    busy_day = F.max(F.when(F.col("is_usual"), F.col("day_total"))).over(highway)
+    ceiling = BURST_FACTOR * busy_day + BURST_DEVIATIONS * F.sqrt(busy_day)
+    return (
+        past.repartition("highway_num")
+        .withColumn("day_total", F.sum("photos").over(Window.partitionBy("highway_num", "day")))
+        .withColumn("rank", rank)
+        .withColumn("is_usual", F.col("rank") >= usual_rank)
+        .withColumn("photos", F.col("photos") * F.least(ceiling / F.col("day_total"), F.lit(1)))
+        .select(*past.columns)
+    )
+
+
+def _network_rhythm(past: DataFrame) -> tuple[list[float], list[float]]:
+    """Per slot, how many days' worth of it has been seen, and its share of the photos.
 
     This collects one row per clock hour, which the calendar bounds.
     """
     hours = past.groupBy("day", "slot").agg(F.sum("photos").alias("photos")).toPandas()
-    day_totals = hours.groupby("day").photos.transform("sum")
-    hours = hours[day_totals >= ACTIVE_DAY_SHARE * day_totals.max()]
-    days_of_kind = hours.groupby(hours.slot // 24).day.nunique()
+    days_of_kind = {
+        kind: _days_worth(own.groupby("day").photos.sum().to_numpy())
+        for kind, own in hours.groupby(hours.slot // 24)
+    }
     shares = hours.groupby("slot").photos.sum() / hours.photos.sum()
     return (
-        hours.day.unique().tolist(),
-        [int(days_of_kind.get(slot // 24, 0)) for slot in range(48)],
+        [days_of_kind.get(slot // 24, 0.0) for slot in range(48)],
         [float(shares.get(slot, 0)) for slot in range(48)],
     )
+
+
+def _days_worth(day_totals: np.ndarray) -> float:
+    """The typical day is a median in which fuller days weigh more than days of strays."""
+    typical = np.quantile(day_totals, 0.5, weights=np.log1p(day_totals), method="inverted_cdf")
+    return float(np.minimum(day_totals / (FULL_DAY_SHARE * typical), 1).sum())

@@ -72,6 +72,16 @@ def test_volume_forecast(spark, medium_data):
     assert_same_rows(blind, [(*row[:2], row[3]) for row in rows])
 
 
+def test_neither_a_burst_nor_stray_photos_upset_the_forecast(spark, make_data):
+    """Two photos an hour for three weeks, so 336 are to be expected."""
+    times = [DEFAULT_CUTOFF - timedelta(minutes=30 * n + 1) for n in range(21 * 48)]
+    times += [DEFAULT_CUTOFF - timedelta(days=4, seconds=n + 0.5) for n in range(500)]
+    times += [DEFAULT_CUTOFF - timedelta(days=100 + n) for n in range(30)]
+    data = make_data(cameras=[(1, 1)], photos=[(1, None, None, taken) for taken in times])
+    week = highway_volume_forecast(spark, data).agg(F.sum("forecast_photos")).first()[0]
+    assert week == pytest.approx(336, rel=0.05)
+
+
 def test_speeding_risk(spark, medium_data):
     rows = rows_of(speeding_risk_model(spark, medium_data))
     query = f"""WITH {VIOLATIONS}
@@ -153,6 +163,46 @@ def test_wrong_clocks_are_found_and_their_neighbours_cleared(spark, make_data):
     assert (idle.offset_seconds, idle.leg_count, idle.is_suspect) == (None, 0, False)
 
 
+def shuttle_photos(cameras, errors, vehicles=30):
+    """Vehicles that pass all cameras, half of them in each direction, about 200 seconds apart."""
+    rng = random.Random(1)
+    for number in range(vehicles):
+        clock = number * 1000.5
+        for camera in sorted(cameras, reverse=number % 2):
+            clock += rng.uniform(195, 205)
+            yield camera, "AA", str(number), at(clock + errors.get(camera, 0))
+
+
+def test_idle_cameras_change_no_offset(spark, make_data):
+    active = [(camera, 1, 100.0 + 3 * camera) for camera in range(8)]
+    idle = [(100 + n, 1, n / 10) for n in range(195)]
+    photos = list(shuttle_photos(range(8), {3: 80, 4: 80}))
+    alone, among_idle = (
+        rows_of(camera_clock_offsets(spark, make_data(cameras=cameras, photos=photos)))[:8]
+        for cameras in (active, active + idle)
+    )
+    assert_same_rows(alone, among_idle)
+    assert [row[0] for row in alone if row[-1]] == [3, 4]
+
+
+def test_wrong_clocks_are_found_among_500_cameras(spark, make_data):
+    """The highway is cut after cameras 166 and 333, with wrong clocks on both sides of the cuts."""
+    errors = {0: 60, 90: -45, 166: 80, 167: 80, 333: -70, 335: 50, 499: 90}
+    cameras = [(camera, 1, 3.0 * camera - 750) for camera in range(500)]
+    data = make_data(cameras=cameras, photos=list(shuttle_photos(range(500), errors)))
+    found = camera_clock_offsets(spark, data).where("is_suspect").collect()
+    assert {row.camera_id: row.offset_seconds for row in found} == pytest.approx(errors, abs=3)
+
+
+def test_a_few_legs_are_used_but_a_stop_among_them_accuses_no_clock(spark, make_data):
+    photos = [(1, "AA", "STOP", at()), (2, "AA", "STOP", at(3000)), (1, "AA", "STOP", at(3200))]
+    cameras = [(camera, 1, 3.0 * camera) for camera in range(1, 6)]
+    data = make_data(cameras=cameras, photos=[*photos, *shuttle_photos(range(2, 6), {})])
+    first = min(camera_clock_offsets(spark, data).collect())
+    assert (first.leg_count, first.is_suspect) == (2, False)
+    assert abs(first.offset_seconds) < 1
+
+
 def test_correcting_a_clock_clears_the_owners_it_wronged(spark, make_data):
     """Everyone takes 200 seconds for three miles, but the middle clock is a minute ahead."""
     photos = [
