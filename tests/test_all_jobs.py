@@ -1,7 +1,8 @@
 """Every job on ordinary, awkward and empty tables, and with every key split into pieces.
 
 Exact results are compared with the job's DuckDB SQL or its sequential version. Estimates and models
-must give finite numbers here, and have their accuracy tested elsewhere.
+must give finite numbers here, and the same number of rows however their keys are split,
+and have their accuracy tested elsewhere.
 """
 
 import math
@@ -11,6 +12,7 @@ import pytest
 
 from milepost.jobs import JOBS
 from tests import by_hand
+from tests.result_columns import RESULT_COLUMNS
 from tests.support import assert_matches_sql, assert_same_rows, sql_of
 
 # The session and the data of each case.
@@ -22,26 +24,32 @@ CASES = {
 }
 
 
-def compare(spark, folder, name):
+def compare(spark, plain_spark, folder, name):
     result = JOBS[name](spark, folder)
+    if name in RESULT_COLUMNS:
+        promised = spark.createDataFrame([], RESULT_COLUMNS[name])
+        assert result.dtypes == promised.dtypes
     if sql_of(name):
         assert_matches_sql(result, folder, sql_of(name))
     elif hasattr(by_hand, name):
         assert_same_rows(result, getattr(by_hand, name)(folder))
     else:
-        numbers = [value for row in result.collect() for value in row if isinstance(value, float)]
+        rows = result.collect()
+        numbers = [value for row in rows for value in row if isinstance(value, float)]
         assert all(map(math.isfinite, numbers))
+        if spark is not plain_spark:
+            assert len(rows) == JOBS[name](plain_spark, folder).count() > 0
 
 
 @pytest.fixture(scope="module", params=CASES)
-def comparisons(request):
+def comparisons(request, spark):
     """The selected comparisons of one case, started together since each leaves most cores idle."""
-    spark, folder = map(request.getfixturevalue, CASES[request.param])
+    session, folder = map(request.getfixturevalue, CASES[request.param])
     items = request.session.items
     chosen = [item.callspec.params for item in items if item.module is request.module]
     names = [params["name"] for params in chosen if params["comparisons"] == request.param]
     pool = ThreadPoolExecutor(6)
-    yield {name: pool.submit(compare, spark, folder, name) for name in names}
+    yield {name: pool.submit(compare, session, spark, folder, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
