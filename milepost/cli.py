@@ -5,28 +5,28 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from milepost.jobs import JOBS
 from milepost.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    options = vars(_parser(jobs).parse_args(arguments))
     job, data, result, master = (options.pop(name) for name in ("job", "data", "result", "master"))
-    rows = JOBS[job](build_session(master), data, **options)
+    rows = jobs[job](build_session(master), data, **options)
     if result:
         rows.write.parquet(result)
     else:
         rows.show(truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's further parameters."""
-    parser = argparse.ArgumentParser(prog="milepost", description="Run a road-camera job.")
+    parser = argparse.ArgumentParser(prog="milepost", description="Run a job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data", help="folder of input tables")
