@@ -34,6 +34,7 @@ from pyspark.sql.types import StructType
 
 from milepost.llm.frames import attach
 from milepost.operators.joins import dimension, spread
+from milepost.sources.exports import export
 from milepost.sources.files import Files
 from milepost.sources.scratch import Output, output_folder, stage
 
@@ -46,7 +47,9 @@ _CHUNKS = """record_id string, chunk_number bigint, headers map<string, string>,
 _BATCH_BYTES = 16 << 20
 _MAX_HEAD_BYTES = 1 << 20
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def page_chunks(
@@ -131,7 +134,7 @@ def write_archives(
             yield pa.record_batch({"path": [path], "n_records": [n_records]})
 
     manifest = chunks.select(*_STORED).mapInArrow(write, "path string, n_records bigint")
-    manifest.write.parquet(f"{folder}/manifest")
+    export(spark, folder, ["manifest"], lambda draft: manifest.write.parquet(f"{draft}/manifest"))
     return spark.read.schema(manifest.schema).parquet(f"{folder}/manifest")
 
 
@@ -219,7 +222,7 @@ def _write_archive(path: str, rows: Iterator[dict], archive_bytes: int, level: i
 
 
 def _record_parts(first: dict, later: Iterator[dict]) -> Iterator[bytes]:
-    """The bytes of the record that begins with ``first``, taking its other chunks from ``later``."""
+    """The bytes of the record that begins with ``first``, with its other chunks from ``later``."""
     left = first["payload_bytes"]
     fields = [*first["headers"], ("Content-Length", len(first["http_head"]) + left)]
     lines = (f"{name}: {value}".replace("\r", "%0D").replace("\n", "%0A") for name, value in fields)
