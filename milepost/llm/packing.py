@@ -4,6 +4,7 @@ Let N(g) be the number of open sequences that have g tokens free. A piece goes w
 N(g)² becomes smallest, which keeps many different gaps in stock for later pieces to fill exactly.
 The rule was made for endless streams, where a spare sequence costs nothing. A corpus ends, so here
 pieces are placed longest first and a sequence is opened only for a piece that fits no open one.
+The pieces of sequences that stay open are then dealt again a few times, in other orders.
 """
 
 from __future__ import annotations
@@ -19,9 +20,11 @@ from milepost.llm.frames import put_back, set_aside
 from milepost.operators.joins import spread
 from milepost.sources.scratch import measured, stage
 
-# Pieces that one task packs. Each such shard leaves about one sequence partly empty.
+# Pieces that one task packs. Each such shard may leave its last sequence partly empty.
 SHARD_PIECES = 50_000
 
+_REDEALS = 16
+
 
 def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIECES) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, gapless from 0.
@@ -42,7 +45,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIEC
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("length", "descending"), ("number", "ascending")])
-        sequences, offsets = place_by_sum_of_squares(shard["length"].to_numpy().tolist(), capacity)
+        sequences, offsets = pack_lengths(shard["length"].to_numpy(), capacity)
         sequence_ids = sequences * shards + shard["shard"].to_numpy()
         return pa.table({"number": shard["number"], "sequence_id": sequence_ids, "offset": offsets})
 
@@ -57,7 +60,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIEC
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Each sequence's ``ids`` as bytes, its ``n_tokens``, and the ``doc_ids`` and their ``offsets``."""
+    """Each sequence's ``ids`` as bytes, ``n_tokens``, ``doc_ids`` and their ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")
@@ -72,8 +75,24 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence and offset of each of the descending lengths. A worse deal is discarded."""
+    sequences, offsets = place_by_sum_of_squares(lengths.tolist(), capacity)
+    shuffler = np.random.default_rng(0)
+    for _ in range(_REDEALS):
+        gaps = capacity - np.bincount(sequences, lengths)
+        if gaps.sum() < capacity:
+            break
+        reopened, loose = np.flatnonzero(gaps), np.flatnonzero(gaps[sequences])
+        loose = loose[np.argsort(-lengths[loose] * shuffler.uniform(0.5, 1, len(loose)))]
+        dealt, dealt_offsets = place_by_sum_of_squares(lengths[loose].tolist(), capacity)
+        if dealt.max() < len(reopened):
+            sequences[loose], offsets[loose] = reopened[dealt], dealt_offsets
+    return sequences, offsets
+
+
 def place_by_sum_of_squares(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence and offset of each length, placed in the given order. Ties go to the best fit."""
+    """The sequence and offset of each length, placed in this order. Ties go to the best fit."""
     stock = np.zeros(capacity + 1, np.int64)
     with_gap: list[list[int]] = [[] for _ in stock]
     sequences, offsets = np.zeros((2, len(lengths)), np.int64)
@@ -82,7 +101,9 @@ def place_by_sum_of_squares(lengths: list[int], capacity: int) -> tuple[np.ndarr
         leftovers = np.flatnonzero(stock[length:])
         if len(leftovers):
             # One sequence leaves its gap's stock, and joins the leftover's unless it is now full.
-            growth = 1 - 2 * stock[leftovers + length] + (2 * stock[leftovers] + 1) * (leftovers > 0)
+            growth = 1 - 2 * stock[leftovers + length] + (2 * stock[leftovers] + 1) * (
+                leftovers > 0
+            )
             gap = length + int(leftovers[growth.argmin()])
             sequence = with_gap[gap].pop()
             stock[gap] -= 1
