@@ -63,7 +63,8 @@ DEFAULT_RULES = {
     ),
     "sentences": Rule(
         bad="n_words >= 100 AND n_sentences < 0.005 * n_words",
-        good="n_sentences > 0.02 * n_words AND n_letters > 0.9 * word_chars",
+        good="n_sentences > 0.02 * n_words AND n_letters > 0.9 * word_chars"
+        " AND n_repeat_words < 0.5 * n_words",
     ),
 }
 
