@@ -41,7 +41,7 @@ BUCKET_BYTES = 12 << 20
 COMMON_SHARE = 1e-6
 
 # How far a context may trust its own counts over its suffix.
-WEIGHTS = (0.02, 0.1, 0.25, 0.45, 0.7, 0.95)
+WEIGHTS = (0.02, 0.1, 0.25, 0.45, 0.7, 0.9, 1.0)
 
 # Logarithms are added as whole multiples of this, so that their order makes no difference.
 _UNIT = 2.0**-32
