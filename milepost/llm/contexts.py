@@ -23,7 +23,7 @@ _END = "\n"
 
 @dataclass(frozen=True)
 class Tokens:
-    """The ``symbol`` of each token of some texts, its ``place`` in its text, and each text's count."""
+    """Each token's ``symbol`` and ``place`` in its text, and each text's number of tokens."""
 
     symbol: np.ndarray
     place: np.ndarray
@@ -33,9 +33,9 @@ class Tokens:
 class Contexts:
     """A tree in which each node's parent is its context without the earliest token.
 
-    Node 0 is the empty context. The frequent ``words`` are the symbols and the nodes 1, 2 and so on;
-    any other word's symbol is its hash, made negative. A longer context is a key in ``keys``, its
-    parent and earliest symbol in 32 bits each, and its node is its place there.
+    Node 0 is the empty context. The frequent ``words`` are the symbols and the nodes 1, 2 and so
+    on; any other word's symbol is its hash, made negative. A longer context is a key in ``keys``,
+    its parent and earliest symbol in 32 bits each, and its node is its place there.
     """
 
     def __init__(self, words: np.ndarray, keys: np.ndarray | None = None):
@@ -92,7 +92,7 @@ class Contexts:
         return Pairs.joined(levels)
 
     def buckets(self, transitions: Pairs, n_buckets: int) -> np.ndarray:
-        """Keeps together what smoothing needs, and spreads a frequent word by the word before it."""
+        """Keeps together what smoothing needs, and spreads a frequent word by the one before."""
         salt = np.where(transitions.symbol > 0, self.suffix[1, transitions.node] << 32, 0)
         return mix(transitions.symbol + salt) % n_buckets
 
@@ -138,7 +138,9 @@ class Transitions:
         self._keys, self._counts = pd.Index(codes << 32 | counts.node), np.append(counts.value, 0)
 
     def count(self, symbols: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
-        return self._counts[self._keys.get_indexer(self._symbols.get_indexer(symbols) << 32 | nodes)]
+        return self._counts[
+            self._keys.get_indexer(self._symbols.get_indexer(symbols) << 32 | nodes)
+        ]
 
     def root_count(self, symbols: np.ndarray) -> np.ndarray:
         counts, is_rare = self.tree.total[np.maximum(symbols, 0)], symbols < 0

@@ -30,7 +30,9 @@ TITLES = "Mr Mrs Ms Miss Mx Dr Prof Herr Frau Mme Mlle Sr Sra".split()
 # Given names by script and customary gender. A name is replaced by another from its own list.
 GivenNames = Mapping[tuple[str, str], Sequence[str]]
 GIVEN_NAMES: GivenNames = {
-    ("latin", "female"): "Alice Carmen Claire Emily Julia Linda Lucia Maria Mary Sarah Susan".split(),
+    (
+        "latin", "female"
+    ): "Alice Carmen Claire Emily Julia Linda Lucia Maria Mary Sarah Susan".split(),
     ("latin", "male"): "Carlos David George James John Klaus Michael Pablo Peter Robert".split(),
     ("latin", "either"): "Alex Casey Jamie Robin Sasha Taylor".split(),
     ("cyrillic", "female"): "Анна Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),

@@ -35,7 +35,7 @@ _SLICE_BYTES = 2 << 20
 
 @dataclass(frozen=True)
 class Classifier:
-    """``weights`` has one entry per feature and then the bias; ``calibration`` a slope and offset."""
+    """``weights`` are those of the features and the bias; ``calibration`` is slope and offset."""
 
     ratios: np.ndarray
     weights: np.ndarray
@@ -87,7 +87,9 @@ def fit_classifier(
     fitted = (
         annotate(_sample(labelled, max_rows, max_bytes), _feature_lists, "features array<int>")
         # Copies of a text share a fold, so none is validated against itself.
-        .select("draw", "label", "features", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).alias("fold"))
+        .select(
+            "draw", "label", "features", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).alias("fold")
+        )
         .repartition(1)
         .sortWithinPartitions("draw")
         .mapInArrow(fit, "weights binary, calibration binary")
@@ -172,7 +174,7 @@ def dual_coordinate_descent(
 
 
 def _class_counts(labelled: DataFrame) -> np.ndarray:
-    """In how many documents of each class each feature occurs. Tasks send one row per slot at most."""
+    """In how many documents of each class each feature occurs. A task sends each count once."""
 
     def count(batches):
         counts = np.zeros(2 * FEATURES, np.int64)

@@ -101,7 +101,9 @@ def drop_near_duplicates(
         .agg(F.min(rank).alias("keeper"), F.count("*").alias("rows"))
         .where("rows > 1")
     )
-    texts = lookup(members.select("component", "digest").distinct(), keepers, ["component"], "inner")
+    texts = lookup(
+        members.select("component", "digest").distinct(), keepers, ["component"], "inner"
+    )
     rows = set_aside(docs, "doc_id", "text").withColumn("digest", text_digest())
     rows = attach(rows, F.col("digest"), dimension(texts.select("digest", "keeper")))
     kept = rows.where("digest = keeper.digest AND doc_id <=> keeper.doc_id")

@@ -60,7 +60,7 @@ class Scheme:
         return both_sizes * (below - above) // (below + above)
 
     def bands(self, size: int) -> range:
-        """A pair meets in its larger set's band, so a set also visits its larger partners' bands."""
+        """A pair meets in its larger set's band, so a set also visits its partners' bands."""
         return range(max(size.bit_length(), 1), self._largest_partner(size).bit_length() + 1)
 
     def sketch(self, shingles: np.ndarray, band: int) -> np.ndarray:
@@ -125,7 +125,9 @@ class Tile:
     def __init__(self, scheme: Scheme, rows: pa.Table):
         self.scheme = scheme
         self.nodes, self.sizes = rows["node"].to_numpy(), rows["size"].to_numpy()
-        self.bits = np.frombuffer(b"".join(rows["bits"].to_numpy()), np.uint64).reshape(len(rows), -1)
+        self.bits = np.frombuffer(b"".join(rows["bits"].to_numpy()), np.uint64).reshape(
+            len(rows), -1
+        )
 
     def distances(self, row: int) -> np.ndarray:
         """The Hamming distance from one row to each, or ``FAR`` where it rules out a link."""

@@ -103,7 +103,7 @@ def near_duplicate_groups(spark: SparkSession, data: Folder) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data: Folder, output: Output = None) -> DataFrame:
-    """List where each document holds secrets. With ``output``, a later run scans only what is new."""
+    """List each document's secrets. With an ``output``, later runs scan only what is new."""
     docs = read(spark, data, "documents").select("doc_id", "text")
     base_kinds = [rule.kind for rule in secret_ledger.BASE_RULES]
 
@@ -123,7 +123,7 @@ def secret_findings(spark: SparkSession, data: Folder, output: Output = None) ->
 
 
 def url_verdicts(spark: SparkSession, data: Folder) -> DataFrame:
-    """Allow or block every page's URL: by rule, or else by how much junk its path template yields."""
+    """Allow or block every page's URL: by rule, or else by the junk that its template yields."""
     is_junk = url_templates.looks_like_junk(F.col("html"))
     return url_templates.judge_urls(read(spark, data, "pages"), is_junk, URL_RULES).select(
         "page_id", "host", "path", "rule", "verdict", "template", "purity"
@@ -170,7 +170,7 @@ def read(spark: SparkSession, folder: Folder, table: str) -> DataFrame:
 
 
 def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``score`` and ``predicted``, learning from the ``quality`` labels that are not held out."""
+    """Add ``score`` and ``predicted``, learning from the ``quality`` labels not held out."""
     training = labels.where(~_held_out(_CLASSIFIER_FOLDS)).selectExpr("doc_id", "quality AS label")
     return nbsvm.classify(docs, nbsvm.fit_classifier(docs, training), QUALITY_THRESHOLD)
 

@@ -32,7 +32,7 @@ _FINDINGS = "findings array<struct<rule_version: string, start: int, end: int>>"
 
 @dataclass(frozen=True)
 class Rule:
-    """The leftmost non-overlapping matches of ``pattern`` whose ``group`` is long and varied enough.
+    """Finds the non-overlapping matches of ``pattern`` whose ``group`` is long and varied enough.
 
     ``min_entropy`` is in bits per character. The span of a finding is the whole match.
     """
@@ -123,7 +123,7 @@ def redact_secrets(
     rules: Sequence[Rule] = DEFAULT_RULES,
     mark: str = "[REDACTED]",
 ) -> DataFrame:
-    """All documents, with ``mark`` in place of each finding. Other texts, null too, are unchanged."""
+    """All documents, with ``mark`` in place of each finding. Other texts are unchanged."""
 
     def redact(text: str | None, findings: list[dict]) -> str | None:
         spans = [(finding["start"], finding["end"]) for finding in findings]

@@ -1,7 +1,7 @@
 """Replacing personal data with keyed look-alikes, using built-in Spark functions only.
 
-E-mail and IP addresses and card, national id and telephone numbers are found by their form. A person
-is found by a title or a known given name, and from then on each word of the name is replaced
+E-mail and IP addresses and card, national id and telephone numbers are found by their form. A
+person is found by a title or a known given name, and from then on each word of the name is replaced
 wherever it stands in that document. See ``entities`` for the patterns.
 
 - **Type.** A surrogate keeps the layout, length, case and script of its original; a telephone's
@@ -79,7 +79,7 @@ def replace_entities(
 
 
 def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
-    """A ``surrogate`` for each ``kind`` and ``value``, unlike all values and all other surrogates."""
+    """A ``surrogate`` for each ``kind`` and ``value``, unlike any value or other surrogate."""
     values, n_pending = counted(mentions.select("kind", "value").distinct(), keep=stage)
     pending, settled = values, []
     for attempt in count():
@@ -111,7 +111,9 @@ def _pieces(affected: DataFrame, name_phrase: str, given_names: list[str]) -> Da
     forms = list(entities.FORMS.values())
     phrases = F.regexp_extract_all("text", F.lit(entities.whole_words([name_phrase])), 0)
     words = F.regexp_extract_all(F.array_join(phrases, " "), F.lit(entities.CAPITALISED), 0)
-    named = affected.select("row", "text", F.array_except(words, F.lit(entities.TITLES)).alias("names"))
+    named = affected.select(
+        "row", "text", F.array_except(words, F.lit(entities.TITLES)).alias("names")
+    )
 
     def cut(patterns: list[str]) -> Column:
         pattern = entities.whole_words(patterns)
@@ -252,4 +254,6 @@ def _permuted_names(given_names: entities.GivenNames, key: str) -> dict[str, str
 
 def _first_of(cases: Iterable[tuple[Column, Column | str]], otherwise: Column | str) -> Column:
     first, *others = cases
-    return reduce(lambda chain, case: chain.when(*case), others, F.when(*first)).otherwise(otherwise)
+    return reduce(lambda chain, case: chain.when(*case), others, F.when(*first)).otherwise(
+        otherwise
+    )

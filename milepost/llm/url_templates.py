@@ -1,4 +1,4 @@
-"""Judging URLs by explicit rules and by learned path templates, using built-in Spark functions only.
+"""Judging URLs by rules and by learned path templates, using built-in Spark functions only.
 
 Each host's paths form a tree, which is generalised from the root down:
 
@@ -66,11 +66,14 @@ def judge_urls(
 
     ``is_bad`` labels a page, and is null where nothing is known. The longest fitting rule decides,
     a block before an allow of equal length, and also overrides the label. Otherwise the verdict is
-    ``block`` for a rejected template and ``allow`` for any other, such as one without labels. A null
-    url, or one without ``://``, has an empty host and path. Repeated rows count each time.
+    ``block`` for a rejected template and ``allow`` for any other, such as one without labels. A
+    null url, or one without ``://``, has an empty host and path. Repeated rows count each time.
     """
     host, path = (F.coalesce(F.regexp_extract("url", _HOST_AND_PATH, n), F.lit("")) for n in (1, 2))
-    parts = {"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path}
+    parts = {
+        "host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase),
+        "path": path,
+    }
     rule = _longest_rule(rules)
     labelled = pages.select("url", is_bad.alias("label")).withColumns(parts)
     labelled = labelled.withColumn("label", F.coalesce(rule["is_block"], "label"))
@@ -83,7 +86,7 @@ def judge_urls(
 
 
 def looks_like_junk(html: Column) -> Column:
-    """A cheap label: symbols make up over a twentieth of the text outside tags. Null without text."""
+    """A cheap label: symbols are over a twentieth of the text outside tags. Null without text."""
     text = F.regexp_replace(html, r"<[^<>]*+>|&#?\w++;", "")
     plain = F.regexp_replace(text, r"[#*$%&|!]++", "")
     return F.try_divide(F.octet_length(plain), F.octet_length(text)) < 0.95
@@ -95,7 +98,9 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     fitting = [
         F.when(
             host.endswith(f".{rule.host}") & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.is_block).alias("is_block")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("name"), F.lit(rule.is_block).alias("is_block")
+            ),
         )
         for rule in ranked
     ]

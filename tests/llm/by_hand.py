@@ -33,7 +33,7 @@ def windows(items, width):
 
 def archive_pages(pages):
     first = {}
-    for page_id, html in sorted(pages, key=lambda page: page[0]):
+    for page_id, html in sorted(pages, key=lambda page: (page[0] is None, page[0])):
         html = html or ""
         original = first.setdefault(html, page_id) if len(html.encode()) >= 100 else page_id
         kind = ("response", None) if original == page_id else ("revisit", original)
@@ -108,7 +108,8 @@ def components(docs, width, threshold):
 
 
 def secret_findings(docs):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+    assign += "([A-Za-z0-9+/_.=-]+)"
     kinds = {
         "assign": (re.compile(assign, re.ASCII | re.IGNORECASE), 2, 6),
         "access": (re.compile("AKIA[A-Z0-9]+"), 0, 20),
@@ -168,3 +169,50 @@ def token_pieces(docs, tokenizer, max_tokens=2048):
             own = ids[start : start + max_tokens]
             checksum = zlib.crc32(b"".join(one.to_bytes(4, "little") for one in own))
             yield doc_id, piece, start, len(own), checksum
+
+
+def personal_data(text):
+    """The plainest forms of addresses and numbers."""
+    forms = r"\b[\w.]{1,64}@[\w.]+\w|\b\d+\.\d+\.\d+\.\d+|\b\d{16}\b|\(\d{3}\) \d{3}-\d{4}"
+    return set(re.findall(forms, text or ""))
+
+
+class SuffixTree:
+    """The probabilistic suffix tree, with contexts as tuples of words."""
+
+    def __init__(self, texts, weights, max_length, min_count, min_divergence):
+        self.max_length, self.counts, self.weight = max_length, defaultdict(Counter), {}
+        for text in texts:
+            for context, token in self.steps(text):
+                for start in range(len(context) + 1):
+                    self.counts[context[start:]][token] += 1
+        for context in sorted(self.counts, key=len)[1:]:
+            if self.counts[context].total() >= min_count:
+                gain, weight = max((self.gain(context, weight), weight) for weight in weights)
+                self.weight[context] = weight * (gain >= min_divergence)
+
+    def steps(self, text):
+        own = ("\n", *tokens(text))
+        return [(own[max(at - self.max_length, 0) : at], own[at]) for at in range(1, len(own))]
+
+    def gain(self, context, weight):
+        self.weight[context] = weight
+        return sum(
+            times * math.log(self.chance(context, token, 1) / self.chance(context[1:], token, 1))
+            for token, times in self.counts[context].items()
+        )
+
+    def chance(self, context, token, left_out=0):
+        counts = self.counts[context]
+        count, total = counts[token] - left_out, counts.total() - left_out
+        if not context:
+            return (count + 0.1) / (counts.total() + 0.1 * (len(counts) + 1))
+        shorter, weight = self.chance(context[1:], token, left_out), self.weight.get(context)
+        if not weight:
+            return shorter
+        variety = len(counts) - (left_out and not count)
+        own = (max(count - 0.9, 0) + 0.9 * variety * shorter) / total
+        return weight * own + (1 - weight) * shorter
+
+    def score(self, text):
+        return sum(math.log10(self.chance(*step)) for step in self.steps(text))
