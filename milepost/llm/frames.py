@@ -23,6 +23,11 @@ from milepost.operators.joins import lookup
 # Text that a task turns into arrays at once. A longer document makes a slice of its own.
 SLICE_BYTES = 4 << 20
 
+# What Spark hands to Python at once. Its default is several times this, and a batch is copied a few
+# times outside the JVM's heap.
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Shared:
     """A broadcast variable that can also hold objects of this package's classes."""
@@ -37,6 +42,12 @@ class Shared:
         return self._value
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches by ``BATCH_BYTES``, unless it has set a bound itself."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of rows that hold about ``slice_bytes`` of text each."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
@@ -51,6 +62,7 @@ def annotate(
 
     It is called with Arrow arrays of the ``text`` and of the columns ``more``.
     """
+    limit_batches(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_type(fields))
 

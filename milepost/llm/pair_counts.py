@@ -39,7 +39,7 @@ class Pairs(NamedTuple):
     @classmethod
     def of_cell(cls, cell: dict) -> Pairs:
         symbols, runs, nodes, values = (
-            _unpack(cell[name]) for name in ("symbols", "runs", "nodes", "values")
+            unpack(cell[name]) for name in ("symbols", "runs", "nodes", "values")
         )
         return cls(np.repeat(symbols, runs), nodes, values)
 
@@ -47,10 +47,10 @@ class Pairs(NamedTuple):
         starts = run_starts(self.symbol)
         return {
             "bucket": bucket,
-            "symbols": _pack(self.symbol[starts]),
-            "runs": _pack(np.diff(starts, append=len(self.symbol))),
-            "nodes": _pack(self.node),
-            "values": _pack(self.value),
+            "symbols": pack(self.symbol[starts]),
+            "runs": pack(np.diff(starts, append=len(self.symbol))),
+            "nodes": pack(self.node),
+            "values": pack(self.value),
         }
 
     def take(self, rows: np.ndarray) -> Pairs:
@@ -65,7 +65,9 @@ class Pairs(NamedTuple):
         order = np.argsort(keys)
         starts = run_starts(keys[order])
         first = order[starts]
-        return Pairs(self.symbol[first], self.node[first], np.add.reduceat(self.value[order], starts))
+        return Pairs(
+            self.symbol[first], self.node[first], np.add.reduceat(self.value[order], starts)
+        )
 
     def split(self, buckets: np.ndarray) -> Iterator[tuple[int, Pairs]]:
         """The pairs of each bucket, in their present order."""
@@ -87,7 +89,9 @@ def sum_cells(cells: DataFrame, finish: Callable[[Pairs], Pairs] | None = None)
                 parts, pending = [Pairs.joined(parts).summed()], 0
         total = Pairs.joined(parts).summed()
         parts.clear()
-        yield pa.RecordBatch.from_pylist([(finish(total) if finish else total).cell(cell["bucket"])])
+        yield pa.RecordBatch.from_pylist(
+            [(finish(total) if finish else total).cell(cell["bucket"])]
+        )
 
     return spread(cells, "bucket").groupBy("bucket").applyInArrow(add_up, CELL)
 
@@ -120,12 +124,12 @@ def each_cell(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield dict(zip(batch.column_names, values))
 
 
-def _pack(numbers: np.ndarray) -> bytes:
+def pack(numbers: np.ndarray) -> bytes:
     """All first bytes, then all second bytes and so on, so that small numbers take little room."""
     planes = np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(-1, 8).T
     return zstandard.compress(planes.tobytes(), 1)
 
 
-def _unpack(packed: bytes) -> np.ndarray:
+def unpack(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
     return np.stack(planes, axis=1).view("<i8").ravel()

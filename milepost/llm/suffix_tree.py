@@ -17,19 +17,31 @@ Words are told apart by 63-bit hashes.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from milepost.llm.contexts import Contexts, Transitions, Tree
-from milepost.llm.frames import Shared, text_slices
-from milepost.llm.pair_counts import CELL, Pairs, each_cell, frequent_pairs, map_cells, sum_cells
+from milepost.llm.frames import BATCH_BYTES, Shared, limit_batches, text_slices
+from milepost.llm.pair_counts import (
+    CELL,
+    Pairs,
+    each_cell,
+    frequent_pairs,
+    map_cells,
+    pack,
+    sum_cells,
+    unpack,
+)
 from milepost.llm.words import mix
 from milepost.operators.joins import spread, union_all
 from milepost.sources.scratch import release, stage
@@ -45,8 +57,10 @@ WEIGHTS = (0.02, 0.1, 0.25, 0.45, 0.7, 0.9, 1.0)
 
 # Logarithms are added as whole multiples of this, so that their order makes no difference.
 _UNIT = 2.0**-32
-_SLICE_BYTES = 8 << 20
-_SUMS = ["copies", "n_tokens", "n_known", "base_score", "score"]
+
+# What some tokens add to the documents of one block, which are given by their ``numbers`` in it.
+_SUMS = ["n_unknown", "base_score", "score"]
+_SHARE = ", ".join(["block bigint, numbers binary", *(f"{name} binary" for name in _SUMS)])
 
 
 @dataclass(frozen=True)
@@ -72,6 +86,7 @@ def fit_suffix_tree(
     ``min_divergence`` is in nats. Without texts the model has only a root that knows no token.
     """
     spark, texts = docs.sparkSession, docs.select("text")
+    limit_batches(spark)
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = max(math.ceil(text_bytes / bucket_bytes), spark.sparkContext.defaultParallelism)
 
@@ -112,55 +127,40 @@ def score_texts(
     tokens are those seen in training. A null text is scored as an empty one. Ids may be null or
     repeated, and other columns are ignored.
     """
+    limit_batches(docs.sparkSession)
+    doc_id = docs.select("doc_id").dtypes[0][1]
     least = max(math.ceil(common_share * model.tree.train_tokens), 1)
     tree = Shared(docs.sparkSession, model.tree)
     common = Shared(docs.sparkSession, frequent_pairs(model.transitions, least))
-    n_buckets = model.n_buckets
-
-    identity = F.struct("doc_id", F.xxhash64("doc_id", "text").alias("fingerprint"))
-    docs = docs.select(identity.alias("doc"), "text")
-    doc_type = docs.schema["doc"].dataType.simpleString()
-    parcel = StructType.fromDDL(f"{CELL}, docs array<{doc_type}>, sums array<bigint>")
-    parcel_schema = to_arrow_schema(parcel)
+    parcel = StructType.fromDDL(
+        f"{CELL}, {_SHARE}, doc_ids array<{doc_id}>, n_tokens array<bigint>"
+    )
+    parcel_schema, n_buckets = to_arrow_schema(parcel), model.n_buckets
 
     def send(batches):
         at_hand = Transitions(tree.get(), common.get())
-        for batch in batches:
-            for rows in text_slices(batch["text"], _SLICE_BYTES):
-                names = batch["doc"][rows].cast(parcel_schema.field("docs").type.value_type)
-                for cell in _parcels(batch["text"][rows], names, at_hand, n_buckets):
-                    yield _one_row(cell, parcel_schema)
+        blocks = (
+            batch[rows] for batch in batches for rows in text_slices(batch["text"], BATCH_BYTES)
+        )
+        for number, block in enumerate(blocks, TaskContext.get().partitionId() << 32):
+            parcels = [row | {"block": number} for row in _parcels(block, at_hand, n_buckets)]
+            yield pa.RecordBatch.from_pylist(parcels, parcel_schema)
 
     def answer(batches):
-        bucket = stored = None
-        for cell in each_cell(batches):
-            if cell["bucket"] != bucket:
-                # A bucket's counts, which belong to no documents, sort first if it has any.
-                counts = Pairs.of_cell(cell) if cell["docs"] is None else Pairs.joined([])
-                bucket, stored = cell["bucket"], Transitions(tree.get(), counts)
-            if cell["sums"] is not None:
-                sums = cell["sums"].to_numpy().reshape(len(_SUMS), -1)
-            elif cell["docs"] is not None:
-                sums = _sums(Pairs.of_cell(cell), len(cell["docs"]), stored)
-            else:
-                continue
-            yield pa.record_batch([*cell["docs"].flatten(), *sums], ["doc_id", "print", *_SUMS])
-
-    doc_id = docs.schema["doc"].dataType[0].dataType.simpleString()
-    shares = ", ".join([f"doc_id {doc_id}, print bigint", *(f"{name} bigint" for name in _SUMS)])
-    return (
-        spread(union_all([docs.mapInArrow(send, parcel), model.transitions]), "bucket")
-        .sortWithinPartitions("bucket", F.isnotnull("docs"))
-        .mapInArrow(answer, shares)
-        .groupBy("doc_id", "print")
-        .agg(*(F.sum(name).alias(name) for name in _SUMS))
-        .selectExpr("*", "explode(sequence(1, copies)) AS copy")
-        .selectExpr(
-            "doc_id",
-            *(f"{name} div copies AS {name}" for name in ("n_tokens", "n_known")),
-            *(f"({name} div copies) * {_UNIT}D AS {name}" for name in ("base_score", "score")),
-        )
+        for _, cells in groupby(each_cell(batches), itemgetter("bucket")):
+            yield from _answers(cells, tree.get())
+
+    # Stored, so that a repeated task cannot cut the documents into other blocks.
+    parcels = stage(docs.select("doc_id", "text").mapInArrow(send, parcel))
+    questions = parcels.where("bucket IS NOT NULL").select(*model.transitions.columns, "block")
+    answers = (
+        spread(union_all([questions, model.transitions]), "bucket")
+        .sortWithinPartitions("bucket", "block")
+        .mapInArrow(answer, _SHARE)
     )
+    heads = parcels.where("bucket IS NULL").drop(*model.transitions.columns)
+    scores = f"doc_id {doc_id}, n_tokens bigint, n_known bigint, base_score double, score double"
+    return union_all([heads, answers]).groupBy("block").applyInArrow(_add_shares, scores)
 
 
 def _count(
@@ -171,7 +171,7 @@ def _count(
 ) -> DataFrame:
     def deal(batches):
         for batch in batches:
-            for rows in text_slices(batch["text"], _SLICE_BYTES):
+            for rows in text_slices(batch["text"], BATCH_BYTES):
                 pairs = find(batch["text"][rows]).summed()
                 if cells := [own.cell(bucket) for bucket, own in pairs.split(buckets_of(pairs))]:
                     yield pa.RecordBatch.from_pylist(cells)
@@ -212,7 +212,7 @@ def _transition_counts(texts: DataFrame, contexts: Contexts, n_buckets: int) ->
 
 
 def _node_sums(transitions: DataFrame, measure: Callable, shape: tuple[int, int]) -> np.ndarray:
-    """Sum measures by node. For a bucket, ``measure`` gives nodes and the values of each measure."""
+    """Sum measures by node. For a bucket, ``measure`` gives nodes and each measure's values."""
     n_measures, n_nodes = shape
     names = [f"measure_{number}" for number in range(n_measures)]
 
@@ -249,45 +249,62 @@ def _divergences(transitions: DataFrame, tree: Tree, length: int) -> np.ndarray:
     return _node_sums(transitions, gains, (len(WEIGHTS), len(tree.weight)))
 
 
-def _parcels(texts: pa.Array, names: pa.Array, at_hand: Transitions, n_buckets: int):
-    """Score the tokens whose counts are ``at_hand``, and address the others to their buckets."""
+def _parcels(block: pa.RecordBatch, at_hand: Transitions, n_buckets: int) -> Iterator[dict]:
+    """The block's ids with the share of the tokens ``at_hand``, then the others by bucket."""
     contexts = at_hand.tree.contexts
-    tokens = contexts.tokens(texts)
+    tokens = contexts.tokens(block["text"])
     states = at_hand.tree.states()[contexts.longest(tokens)]
-    uses = Pairs(tokens.symbol, states, np.repeat(np.arange(len(texts)), tokens.counts))
+    uses = Pairs(tokens.symbol, states, np.repeat(np.arange(len(block)), tokens.counts))
     is_at_hand = (at_hand.count(uses.symbol, states) > 0) | ((states == 0) & (uses.symbol > 0))
-
-    # Like tokens, these sums are routed by their content alone, so a repeated task repeats them.
-    sums = _sums(uses.take(is_at_hand), len(texts), at_hand)
-    sums[_SUMS.index("copies")] = 1
-    homes = names.field("fingerprint").to_numpy() % n_buckets
-    for home in np.unique(homes).tolist():
-        yield {"bucket": home, "docs": names.filter(homes == home), "sums": sums[:, homes == home]}
+    head = {"doc_ids": block["doc_id"].to_pylist(), "n_tokens": tokens.counts}
+    yield head | _share(uses.take(is_at_hand), at_hand)
 
     uses = uses.take(~is_at_hand)
     uses = uses.take(np.argsort(uses.keys()))
     for bucket, own in uses.split(contexts.buckets(uses, n_buckets)):
-        owners, numbers = np.unique_inverse(own.value)
-        yield own._replace(value=numbers).cell(bucket) | {"docs": names.take(owners)}
-
+        yield own.cell(bucket)
 
-def _one_row(cell: dict, schema: pa.Schema) -> pa.RecordBatch:
-    def column(field: pa.Field) -> pa.Array:
-        value = cell.get(field.name)
-        if value is None or not pa.types.is_list(field.type):
-            return pa.array([value], field.type)
-        items = pa.array(value.ravel()) if isinstance(value, np.ndarray) else value
-        return pa.ListArray.from_arrays([0, len(items)], items, field.type)
 
-    return pa.record_batch(list(map(column, schema)), schema)
+def _answers(cells: Iterator[dict], tree: Tree) -> Iterator[pa.RecordBatch]:
+    """The shares of one bucket's tokens. Its counts, if any, are of no block and come first."""
+    stored = Transitions(tree, Pairs.joined([]))
+    for cell in cells:
+        if cell["block"] is None:
+            stored = Transitions(tree, Pairs.of_cell(cell))
+        else:
+            share = {"block": cell["block"]} | _share(Pairs.of_cell(cell), stored)
+            yield pa.RecordBatch.from_pylist([share])
 
 
-def _sums(uses: Pairs, n_docs: int, stored: Transitions) -> np.ndarray:
-    """``_SUMS`` for each document, over tokens whose value is their document's number."""
+def _share(uses: Pairs, stored: Transitions) -> dict:
+    """``_SUMS`` by document, over tokens whose value is their document's number."""
     counts = stored.root_count(uses.symbol)
     likelihoods = stored.tree.root_probability(counts), stored.probability(uses.symbol, uses.node)
-    units = (np.rint(np.log10(likelihood) / _UNIT).astype(np.int64) for likelihood in likelihoods)
-    sums = np.zeros((len(_SUMS), n_docs), np.int64)
-    for row, values in zip(sums[1:], [1, np.sign(counts), *units]):
-        np.add.at(row, uses.value, values)
-    return sums
+    terms = [counts == 0, *(np.rint(np.log10(likelihood) / _UNIT) for likelihood in likelihoods)]
+    numbers, places = np.unique_inverse(uses.value)
+    sums = np.zeros((len(_SUMS), len(numbers)), np.int64)
+    for row, values in zip(sums, terms):
+        np.add.at(row, places, values.astype(np.int64))
+    return dict(zip(["numbers", *_SUMS], map(pack, [np.diff(numbers, prepend=0), *sums])))
+
+
+def _add_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The scores of one block's documents."""
+    sums = np.zeros((len(_SUMS), 0), np.int64)
+    for share in each_cell(batches):
+        numbers = np.cumsum(unpack(share["numbers"]))
+        if share["doc_ids"] is not None:
+            doc_ids, n_tokens = share["doc_ids"], share["n_tokens"].to_numpy()
+        needed = numbers[-1] + 1 if share["doc_ids"] is None else len(doc_ids)
+        sums = np.pad(sums, [(0, 0), (0, max(needed - sums.shape[1], 0))])
+        sums[:, numbers] += [unpack(share[name]) for name in _SUMS]
+    n_unknown, base_score, score = sums
+    yield pa.record_batch(
+        {
+            "doc_id": doc_ids,
+            "n_tokens": n_tokens,
+            "n_known": n_tokens - n_unknown,
+            "base_score": base_score * _UNIT,
+            "score": score * _UNIT,
+        }
+    )
