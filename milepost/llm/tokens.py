@@ -19,10 +19,18 @@ ID_TYPE = np.dtype("<u4")
 
 _MEMO_BYTES = 48 << 20
 _TEXTS_PER_CALL = 4096
+_WORDS_PER_TEXT = 1024
+_DIVIDER = "\x01"
 _ID_LIST = pa.list_(pa.uint32())
 
-# A tokenizer that gives this text the ids of its words, one by one, ignores white space.
-_PROBE = " It's  a\ttest,\r\n\n12 34\v(of)\fe ́ ΟΔΟΣ 's  "
+# A word of Latin letters and then these marks is remembered as two parts, with A to Z in lower
+# case.
+_MARKS = ".,;:!?#*$%&"
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(192, 256)])))
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_MARKS}]*$"
+
+# Remembering is safe for a tokenizer that gives this text the same ids with and without.
+_PROBE = f" It's  A\ttest,\r\n\n12 34\v(of)\fe \u0301 ΟΔΟΣ 's Unhappiness{_MARKS} Café. U.S.  "
 
 
 def token_pieces(
@@ -70,7 +78,7 @@ def _pieces(
 
 
 class _Encoder:
-    """Encodes each distinct word only once, if white space makes no difference to the tokenizer."""
+    """Encodes each distinct word only once, if the tokenizer ignores white space and case."""
 
     def __init__(self, definition: str):
         # Spark already runs a task on every core.
@@ -78,17 +86,28 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, by_word = self._ids_of(pa.array([_PROBE])), self._ids_of(pa.array(_PROBE.split()))
-        self._works_by_word = whole.flatten().equals(by_word.flatten())
         self._forget()
+        probe = pa.array([_PROBE])
+        self._works_by_word = np.array_equal(self._by_word(probe)[0], self._ids_of(probe).flatten())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds between the texts."""
-        if not self._works_by_word:
-            ids = self._ids_of(texts.fill_null(""))
-            return ids.flatten().to_numpy(), ids.offsets.to_numpy()
+        if self._works_by_word:
+            return self._by_word(texts)
+        ids = self._ids_of(texts.fill_null(""))
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()
+
+    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
-        ids = self._remembered(words.vocabulary).take(words.codes)
+        spelled = words.vocabulary
+        is_plain = pc.match_substring_regex(spelled, _PLAIN_WORD)
+        stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(spelled, _MARKS)), spelled)
+        marks = pc.if_else(is_plain, pc.utf8_ltrim(spelled, _LETTERS), "")
+        parts = pa.concat_arrays([stems, marks]).dictionary_encode()
+        in_pairs = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+        part_ids = self._remembered(parts.dictionary).take(in_pairs)
+        word_ids = pa.ListArray.from_arrays(part_ids.offsets[::2], part_ids.values)
+        ids = word_ids.take(words.codes)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.bounds]
 
     def _remembered(self, words: pa.Array) -> pa.Array:
@@ -98,9 +117,25 @@ class _Encoder:
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._ids_of(new)])
+        self._ids = pa.concat_arrays([self._ids, self._ids_of_words(new)])
         return self._ids.take(places)
 
+    def _ids_of_words(self, words: pa.Array) -> pa.Array:
+        """Many words are encoded as one text, and their ids are cut apart again at a divider."""
+        divider = self._ids_of(pa.array([_DIVIDER]))[0].as_py()
+        parts = [pa.array([], _ID_LIST)]
+        for start in range(0, len(words), _WORDS_PER_TEXT):
+            some = words.slice(start, _WORDS_PER_TEXT)
+            text = f" {_DIVIDER} ".join([*some.to_numpy(zero_copy_only=False), ""])
+            ids = self._ids_of(pa.array([text])).flatten().to_numpy()
+            ends = np.flatnonzero(ids == divider[0]) if len(divider) == 1 else []
+            if len(ends) == len(some):
+                bounds = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+                parts.append(pa.ListArray.from_arrays(bounds, np.delete(ids, ends)))
+            else:
+                parts.append(self._ids_of(some))
+        return pa.concat_arrays(parts)
+
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _ID_LIST)
 
