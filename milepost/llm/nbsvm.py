@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.llm.frames import Shared, annotate, text_slices
+from milepost.llm.pair_counts import CELL, Pairs, each_cell, sum_cells
 from milepost.llm.words import sorted_distinct, split_words, string_hashes, window_hashes
-from milepost.operators.joins import dimension
+from milepost.operators.joins import dimension, union_all
 
 FEATURE_BITS = 20
 FEATURES = 1 << FEATURE_BITS
@@ -30,6 +31,7 @@ _SHAPES = {r"[\p{Ll}\p{Lo}\pM]+": "a", r"\p{Lu}+": "A", r"\pN+": "9"}
 # An n-gram of fewer documents says more about those documents than about their class.
 _MIN_DOCUMENTS = 3
 _FOLDS = 4
+_COUNT_BUCKETS = 32
 _SLICE_BYTES = 2 << 20
 
 
@@ -42,13 +44,16 @@ class Classifier:
     calibration: np.ndarray
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
+        margins = [self._margins(texts[rows]) for rows in text_slices(texts, _SLICE_BYTES)]
+        slope, offset = self.calibration
+        return _sigmoid(slope * np.concatenate(margins) + offset)
+
+    def _margins(self, texts: pa.Array) -> np.ndarray:
         owners, features = ngram_features(texts)
         values = self.ratios[features]
         norms = np.sqrt(np.bincount(owners, values * values, len(texts)))
         products = np.bincount(owners, values * self.weights[features], len(texts))
-        margins = products / np.where(norms > 0, norms, 1) + self.weights[-1]
-        slope, offset = self.calibration
-        return _sigmoid(slope * margins + offset)
+        return products / np.where(norms > 0, norms, 1) + self.weights[-1]
 
 
 def fit_classifier(
@@ -72,32 +77,37 @@ def fit_classifier(
         .selectExpr("doc_id", "int(share > 0.5) AS label")
     )
     labelled = docs.select("doc_id", "text").join(dimension(verdicts), "doc_id")
-    counts = _class_counts(labelled)
-    shared_counts = Shared(docs.sparkSession, counts)
+    sample = annotate(_sample(labelled, max_rows, max_bytes), _feature_lists, "features array<int>")
+    # Copies of a text share a fold, so none is validated against itself.
+    sample = sample.selectExpr("draw", "label", "features", f"pmod(xxhash64(text), {_FOLDS}) fold")
 
     def fit(batches):
-        examples, classes, folds = [], [], []
-        for batch in batches:
-            examples += [row.values.to_numpy() for row in batch["features"]]
-            classes += batch["label"].to_pylist()
-            folds += batch["fold"].to_pylist()
-        fitted = _fit(examples, np.array(classes, int), np.array(folds), shared_counts.get(), cost)
-        yield pa.record_batch([[part.tobytes()] for part in fitted], ["weights", "calibration"])
+        counts, examples, classes, folds = np.zeros((2, FEATURES), np.int64), [], [], []
+        for row in each_cell(batches):
+            if row["features"] is None:
+                features, label, documents = Pairs.of_cell(row)
+                counts[label, features] = documents
+            else:
+                examples.append(row["features"].to_numpy())
+                classes.append(row["label"])
+                folds.append(row["fold"])
+        fitted = _fit(examples, np.array(classes, int), np.array(folds), counts, cost)
+        parts = [
+            [part.astype(np.float32).tobytes()] for part in (log_count_ratios(counts), *fitted)
+        ]
+        yield pa.record_batch(parts, ["ratios", "weights", "calibration"])
 
+    # One task gets the bounded sample and the counts, of which there are two per feature.
     fitted = (
-        annotate(_sample(labelled, max_rows, max_bytes), _feature_lists, "features array<int>")
-        # Copies of a text share a fold, so none is validated against itself.
-        .select(
-            "draw", "label", "features", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).alias("fold")
-        )
+        union_all([sample, _class_counts(labelled)])
         .repartition(1)
         .sortWithinPartitions("draw")
-        .mapInArrow(fit, "weights binary, calibration binary")
+        .mapInArrow(fit, "ratios binary, weights binary, calibration binary")
         .collect()
     )
-    untrained = np.zeros(FEATURES + 1), np.zeros(2)
-    parts = map(np.frombuffer, fitted[0]) if fitted else untrained
-    return Classifier(log_count_ratios(counts), *parts)
+    if not fitted:
+        return Classifier(*(np.zeros(size, np.float32) for size in (FEATURES, FEATURES + 1, 2)))
+    return Classifier(*(np.frombuffer(part, np.float32) for part in fitted[0]))
 
 
 def classify(docs: DataFrame, classifier: Classifier, threshold: float = 0.5) -> DataFrame:
@@ -139,7 +149,8 @@ def log_count_ratios(counts: np.ndarray) -> np.ndarray:
     """
     sizes = counts.sum(axis=1, keepdims=True) + 1
     rates = counts / sizes + 2 / sizes.sum()
-    return np.where(counts.sum(axis=0) >= _MIN_DOCUMENTS, np.log(rates[1] / rates[0]), 0)
+    ratios = np.log(rates[1] / rates[0]).astype(np.float32)
+    return np.where(counts.sum(axis=0) >= _MIN_DOCUMENTS, ratios, 0)
 
 
 def dual_coordinate_descent(
@@ -173,28 +184,22 @@ def dual_coordinate_descent(
     return weights
 
 
-def _class_counts(labelled: DataFrame) -> np.ndarray:
-    """In how many documents of each class each feature occurs. A task sends each count once."""
+def _class_counts(labelled: DataFrame) -> DataFrame:
+    """Cells that say in how many documents of each class each feature occurs."""
 
     def count(batches):
         counts = np.zeros(2 * FEATURES, np.int64)
         for batch in batches:
             for rows in text_slices(batch["text"], _SLICE_BYTES):
                 owners, features = ngram_features(batch["text"][rows])
-                np.add.at(counts, batch["label"][rows].to_numpy()[owners] * FEATURES + features, 1)
-        slots = np.flatnonzero(counts)
-        yield pa.record_batch({"slot": slots, "documents": counts[slots]})
-
-    totals = (
-        labelled.select("text", "label")
-        .mapInArrow(count, "slot bigint, documents bigint")
-        .groupBy("slot")
-        .agg(F.sum("documents").alias("documents"))
-        .toArrow()
-    )
-    counts = np.zeros(2 * FEATURES, np.int64)
-    counts[totals["slot"].to_numpy()] = totals["documents"].to_numpy()
-    return counts.reshape(2, FEATURES)
+                np.add.at(counts, 2 * features + batch["label"][rows].to_numpy()[owners], 1)
+        for bucket, own in enumerate(counts.reshape(_COUNT_BUCKETS, -1)):
+            slots = bucket * len(own) + np.flatnonzero(own)
+            yield pa.RecordBatch.from_pylist(
+                [Pairs(*np.divmod(slots, 2), counts[slots]).cell(bucket)]
+            )
+
+    return sum_cells(labelled.select("text", "label").mapInArrow(count, CELL))
 
 
 def _sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
@@ -223,7 +228,7 @@ def _fit(
     """The weights from all examples, and the calibration from margins of examples left out."""
 
     def vectors(rows: np.ndarray, ratios: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        scaled = ((examples[row], ratios[examples[row]].astype(np.float32)) for row in rows)
+        scaled = ((examples[row], ratios[examples[row]]) for row in rows)
         return [(indices, values / (np.linalg.norm(values) or 1)) for indices, values in scaled]
 
     def train(rows: np.ndarray, ratios: np.ndarray) -> np.ndarray:
