@@ -22,7 +22,7 @@ from milepost.operators.joins import spread
 CELL = "bucket bigint, symbols binary, runs binary, nodes binary, values binary"
 
 # A bucket's pairs are summed whenever this many more have arrived.
-_PENDING_PAIRS = 1 << 20
+_PENDING_PAIRS = 1 << 18
 
 
 class Pairs(NamedTuple):

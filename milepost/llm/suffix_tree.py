@@ -31,7 +31,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from milepost.llm.contexts import Contexts, Transitions, Tree
-from milepost.llm.frames import BATCH_BYTES, Shared, limit_batches, text_slices
+from milepost.llm.frames import Shared, limit_batches, text_slices
 from milepost.llm.pair_counts import (
     CELL,
     Pairs,
@@ -47,7 +47,7 @@ from milepost.operators.joins import spread, union_all
 from milepost.sources.scratch import release, stage
 
 # The transitions of this much training text make one bucket, which a task holds in memory.
-BUCKET_BYTES = 12 << 20
+BUCKET_BYTES = 8 << 20
 
 # Transitions with this share of the tokens are broadcast, so that none of them crowds a bucket.
 COMMON_SHARE = 1e-6
@@ -139,9 +139,7 @@ def score_texts(
 
     def send(batches):
         at_hand = Transitions(tree.get(), common.get())
-        blocks = (
-            batch[rows] for batch in batches for rows in text_slices(batch["text"], BATCH_BYTES)
-        )
+        blocks = (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
         for number, block in enumerate(blocks, TaskContext.get().partitionId() << 32):
             parcels = [row | {"block": number} for row in _parcels(block, at_hand, n_buckets)]
             yield pa.RecordBatch.from_pylist(parcels, parcel_schema)
@@ -171,7 +169,7 @@ def _count(
 ) -> DataFrame:
     def deal(batches):
         for batch in batches:
-            for rows in text_slices(batch["text"], BATCH_BYTES):
+            for rows in text_slices(batch["text"]):
                 pairs = find(batch["text"][rows]).summed()
                 if cells := [own.cell(bucket) for bucket, own in pairs.split(buckets_of(pairs))]:
                     yield pa.RecordBatch.from_pylist(cells)
