@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.settings import BROADCAST_ROWS
-from milepost.sources.scratch import counted
+from milepost.sources.scratch import measured
 
 _LANES_PER_TASK = 8
 
+# A table with more text than this per row counts as that many more rows.
+_SHORT_ROW_BYTES = 64
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name, with nulls for the columns that a part lacks."""
@@ -24,12 +27,15 @@ def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
 
 
 def dimension(table: DataFrame) -> DataFrame:
-    """Compute a derived table of short rows now, and mark it for broadcast if it proves small.
+    """Compute a derived table now, and mark it for broadcast if it proves small.
 
     Spark's estimates for joins and aggregates are far too high, so it would shuffle the large side
     before learning better. A table over the limit is left to an ordinary shuffled join.
     """
-    return broadcast_if_small(*counted(table))
+    texts = [f"`{name}`" for name, kind in table.dtypes if kind in ("string", "binary")]
+    text_bytes = sum((F.zeroifnull(F.sum(F.octet_length(name))) for name in texts), F.lit(0))
+    size = F.greatest(F.count("*"), F.ceil(text_bytes / _SHORT_ROW_BYTES))
+    return broadcast_if_small(*measured(table, size))
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:

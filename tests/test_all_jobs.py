@@ -38,7 +38,9 @@ def compare(spark, plain_spark, folder, name):
         numbers = [value for row in rows for value in row if isinstance(value, float)]
         assert all(map(math.isfinite, numbers))
         if spark is not plain_spark:
-            assert len(rows) == JOBS[name](plain_spark, folder).count() > 0
+            assert len(rows) == JOBS[name](plain_spark, folder).count()
+            # No clock in these tables is wrong, so correcting them changes no fine.
+            assert bool(rows) == (name != "fines_with_corrected_clocks")
 
 
 @pytest.fixture(scope="module", params=CASES)

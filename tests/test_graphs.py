@@ -71,6 +71,15 @@ def test_a_long_chain_has_its_bridges_found_in_few_rounds(splitting_spark, monke
     assert len(rounds) <= 2 * math.log2(10_000)
 
 
+def test_a_long_chain_has_its_distances_found_in_few_rounds(splitting_spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(paths, "counted", recording(paths.counted, rounds))
+    chain = splitting_spark.range(1000).selectExpr("id src", "id + 1 dst", "3L cost", "id area")
+    found = paths.shortest_paths(graphs.both_ways(chain), splitting_spark.range(1).toDF("node"))
+    assert rows_of(found) == [(node, 3 * node) for node in range(1001)]
+    assert len(rounds) <= 2.5 * math.log2(1000)
+
+
 def test_a_search_runs_only_the_blocks_that_it_has_reached(splitting_spark, monkeypatch):
     """Of 300 separate areas, the search crosses from the first into the second."""
     relax, edges_seen = paths._relax_within_blocks, []
@@ -81,11 +90,11 @@ def test_a_search_runs_only_the_blocks_that_it_has_reached(splitting_spark, monk
 
     monkeypatch.setattr(paths, "_relax_within_blocks", count_and_relax)
     edges = splitting_spark.range(3000).where("id % 10 < 9 OR id = 9")
-    found = paths.shortest_paths(
-        edges.selectExpr("id AS src", "id + 1 AS dst", "2L AS cost", "id div 10 AS area"),
-        splitting_spark.range(1).toDF("node"),
+    found = paths.search_paths(
+        edges.selectExpr("id src", "id + 1 dst", "2L cost", "id div 10 area", "'' step"),
+        splitting_spark.range(1).selectExpr("id AS search", "id AS node", "99L AS bound"),
     )
-    assert rows_of(found) == [(node, 2 * node) for node in range(20)]
+    assert rows_of(found.select("node", "distance")) == [(node, 2 * node) for node in range(20)]
     assert len(edges_seen) == 2 and max(edges_seen) < 60
 
 

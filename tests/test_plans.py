@@ -5,7 +5,9 @@ import re
 import pytest
 
 from milepost.jobs import JOBS
+from milepost.operators.joins import dimension
 from milepost.plans import service
+from milepost.sources.tables import read_database
 
 
 def plan_of(result, capsys):
@@ -40,13 +42,38 @@ def test_a_single_camera_is_filtered_in_the_scan(spark, small_data, capsys):
 
 
 @pytest.mark.parametrize("name", ["speeding_violations", "vehicle_trips"])
-def test_photos_are_read_and_shuffled_once(spark, small_data, capsys, name):
+def test_the_final_plan_reads_and_shuffles_photos_once(spark, small_data, capsys, name):
     plan = plan_of(JOBS[name](spark, small_data), capsys)
     assert plan.count("photos.parquet") == 1
     shuffled = re.findall(r"\) Exchange\nInput .*", plan)
     assert len([columns for columns in shuffled if re.search(r"\bmicros#", columns)]) == 1
 
 
+@pytest.mark.parametrize(("session", "scans"), [("spark", 2), ("splitting_spark", 3)])
+def test_an_assessment_scans_photos_once_more_to_find_crowds_and_once_to_fetch_them(
+    request, session, scans, small_data
+):
+    spark = request.getfixturevalue(session)
+    tables, rows_read = read_database(spark, small_data), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    counting = tables["photos"].mapInArrow(count_rows, tables["photos"].schema)
+    service.assess_speeding_fines(spark, tables | {"photos": counting}, 100).collect()
+    assert rows_read.value == scans * tables["photos"].count()
+
+
+def test_a_few_rows_with_much_text_are_not_broadcast(splitting_spark):
+    def has_hint(length):
+        table = dimension(splitting_spark.range(1).selectExpr(f"repeat('P', {length}) AS plate"))
+        return "broadcast" in table._jdf.queryExecution().analyzed().toString()
+
+    assert has_hint(7) and not has_hint(500)
+
+
 @pytest.mark.parametrize("name", ["assess_speeding_fines", "highway_components"])
 def test_results_depend_on_nothing_that_an_executor_holds(spark, small_data, name):
     held = spark.sparkContext._jsc.getPersistentRDDs
