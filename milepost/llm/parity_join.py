@@ -33,9 +33,9 @@ from milepost.llm.frames import (
 )
 from milepost.llm.parity_sketch import Scheme, Sketcher, Tile, signatures
 from milepost.operators.graphs import connected_components
-from milepost.operators.joins import dimension, lookup, spread
+from milepost.operators.joins import broadcast_if_small, dimension, lookup, spread
 from milepost.settings import TILE_ROWS
-from milepost.sources.scratch import release, stage
+from milepost.sources.scratch import counted, release, stage
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -117,7 +117,7 @@ class _Join:
         if shingle_words < 1 or not 0 < threshold <= 1:
             raise ValueError("shingles need a word, and the threshold must be above 0 and up to 1")
         self.scheme = Scheme(shingle_words, Fraction(threshold).limit_denominator(10**6))
-        docs = docs.select("doc_id", "text", text_digest().alias("digest"))
+        self.docs = docs = docs.select("doc_id", "text", text_digest().alias("digest"))
 
         sketcher = Shared(docs.sparkSession, Sketcher(self.scheme, *self._repeated_segments(docs)))
         sketched = annotate(docs, lambda texts: sketcher.get()(texts), _SKETCHES).drop("text")
@@ -129,16 +129,13 @@ class _Join:
         )
         self.groups = stage(self._groups())
 
-        # Most nodes are in no group, and neither their sketches nor their texts move any further.
-        grouped = dimension(self.texts.join(self.groups.select("node").distinct(), "node"))
-        sketches = self.rows.join(grouped.select("node"), "node", "left_semi")
+        # Most nodes are in no group, and their sketches move no further.
+        sketches = self.rows.join(dimension(self.groups.select("node").distinct()), "node")
         self.sketches = stage(sketches.selectExpr("node", "size", "inline(arrays_zip(band, bits))"))
-        spelled = docs.drop("doc_id").join(grouped, "digest").select("node", "text")
-        self.spellings = stage(spelled.dropDuplicates(["node"]))
 
     def components(self) -> DataFrame:
         """The ``component`` of each ``node`` that has a link."""
-        forest = stage(self.verified(self._closest_pairs()))
+        forest = self.verified(self._closest_pairs())
         others = self.verified(self.pairs_between(connected_components(forest)))
         return connected_components(forest.union(others))
 
@@ -151,23 +148,33 @@ class _Join:
                 "doc_id", "digest", "n_shingles", "coalesce(component, node, row) AS component"
             )
         )
-        release(self.rows, self.texts, self.groups, self.sketches, self.spellings)
+        release(self.rows, self.texts, self.groups, self.sketches)
         return members
 
     def verified(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that are links. Only the texts in some pair are shuffled."""
         scheme = self.scheme
+        pairs, n_pairs = counted(pairs.distinct(), keep=stage)
+        if not n_pairs:
+            return pairs
+        ends = pairs.selectExpr("explode(array(src, dst)) AS node").distinct()
+        needed = dimension(self.texts.join(ends, "node").select("digest", "node"))
+        spelled = self.docs.join(needed, "digest").select("node", "text")
+        spelled = stage(spelled.dropDuplicates(["node"]))
 
         def check(*texts: pa.Array) -> dict:
             sides = (side.cast(pa.binary()).to_numpy(zero_copy_only=False) for side in texts)
             return {"is_link": list(map(scheme.are_linked, *sides))}
 
-        spelled = (
-            pairs.distinct()
-            .join(self.spellings.toDF("src", "other"), "src")
-            .join(self.spellings.toDF("dst", "text"), "dst")
+        both = (
+            broadcast_if_small(pairs, n_pairs)
+            .join(spelled.toDF("src", "other"), "src")
+            .join(spelled.toDF("dst", "text"), "dst")
         )
-        checked = annotate(spelled, check, "is_link boolean", "other")
-        return checked.where("is_link").select("src", "dst")
+        checked = annotate(both, check, "is_link boolean", "other")
+        links = stage(checked.where("is_link").select("src", "dst"))
+        release(pairs, spelled)
+        return links
 
     def pairs_between(self, components: DataFrame) -> DataFrame:
         """All pairs from different ``components`` that the sketches cannot rule out."""
