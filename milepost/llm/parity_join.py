@@ -44,7 +44,8 @@ THRESHOLD = 0.8
 # so the work, but never the result.
 _REPEATED_SEGMENTS = 250_000
 
-# A tile holds the sketches of sets with at most about this many shingles in all.
+# A tile holds at most about this many sketches, of sets with this many shingles in all.
+_TILE_SKETCHES = 256
 _TILE_SHINGLES = 1 << 23
 
 _GROUP = ["band", "pivot"]
@@ -236,7 +237,8 @@ class _Join:
 
     def _blocks(self, members: Column) -> Column:
         fitting = F.greatest(F.expr(f"shiftright({_TILE_SHINGLES}L, band)"), F.lit(2))
-        return F.ceil(members / F.least(fitting, F.lit(TILE_ROWS.get(self.rows.sparkSession))))
+        most = min(_TILE_SKETCHES, TILE_ROWS.get(self.rows.sparkSession))
+        return F.ceil(members / F.least(fitting, F.lit(most)))
 
     def _repeated_segments(self, docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         """The signatures that different texts of one batch share most often, and how often."""
