@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.operators.history import DATED_PHOTO, with_photo_date
-from milepost.schema import ALL_TABLES, DATABASE
+from milepost.schema import ALL_TABLES, DATABASE, RAW_INPUTS
 from milepost.sources.files import Files
 from milepost.sources.scratch import Output
 from milepost.sources.snapshots import Snapshots
@@ -38,7 +38,7 @@ def open_output(spark: SparkSession, data: Data, output: Output) -> tuple[Contin
     store = Snapshots(spark, output)
     if isinstance(data, (str, os.PathLike)):
         given = [Files(spark).qualified(os.fspath(data)), *Snapshots(spark, data).sources]
-        store.sources = list(dict.fromkeys([*given, *store.sources]))
+        store.sources = _still_needed(spark, [*given, *store.sources])
     return Continued(data, store), store
 
 
@@ -91,15 +91,31 @@ def table_path(folder: str | os.PathLike, name: str) -> str:
     return f"{os.fspath(folder)}/{name}.parquet"
 
 
-def _latest(spark: SparkSession, data: Data, name: str) -> DataFrame:
+def _latest(spark: SparkSession, data: Data, name: str, earlier: Sequence[str] = ()) -> DataFrame:
+    """``earlier`` folders supply what ``data`` lacks, so that a delivery need bring only itself."""
     if isinstance(data, Continued):
-        return data.store.read(name) if name in data.store else _latest(spark, data.given, name)
+        if name in data.store:
+            return data.store.read(name)
+        return _latest(spark, data.given, name, () if name in RAW_INPUTS else data.store.sources)
     if isinstance(data, Mapping):
         return data[name]
     reader, own = spark.read.schema(ALL_TABLES[name].ddl), Snapshots(spark, data)
-    for store in chain([own], (Snapshots(spark, folder) for folder in own.sources)):
+    exists = Files(spark).exists
+    others = [*own.sources, *earlier] if exists(own.folder) else []
+    for store in chain([own], (Snapshots(spark, folder) for folder in others)):
         if name in store:
             return store.read(name)
-        if Files(spark).exists(path := table_path(store.folder, name)):
+        if exists(path := table_path(store.folder, name)):
             return reader.parquet(path)
     return reader.parquet(table_path(data, name))
+
+
+def _still_needed(spark: SparkSession, folders: list[str]) -> list[str]:
+    """The folders that have some table which none before them has."""
+    needed, missing = [], set(ALL_TABLES)
+    for folder in folders:
+        store, files = Snapshots(spark, folder), Files(spark).names_in(folder)
+        if supplied := {name for name in missing if name in store or f"{name}.parquet" in files}:
+            needed.append(folder)
+            missing -= supplied
+    return needed

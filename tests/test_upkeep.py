@@ -4,12 +4,13 @@ Cameras 1 to 3 stand ten miles apart under a limit of 60, so under ten minutes i
 """
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from milepost.plans import enforcement, feeds, lookups, service, upkeep
 from milepost.sources.files import Files
 from milepost.sources.snapshots import Snapshots
 from milepost.sources.tables import read_table
-from tests.support import assert_same_rows, at, read_rows, rows_of
+from tests.support import assert_same_rows, at, read_rows, rows_of, write_file
 
 # The car is sold to the second owner, and the van is new. The uploads give the car three violations
 # and the van one, so the fines become 150 and 10, and the first owner's old fine of 7 stands.
@@ -54,6 +55,22 @@ def test_an_output_of_an_output_still_finds_every_table(spark, make_data, tmp_pa
     assert rows_of(offenders) == [("A", "Y", 3, 150), ("A", "Z", 1, 10)]
 
 
+def test_a_delivery_need_not_bring_the_other_tables(spark, make_data, tmp_path):
+    database = tmp_path / "database"
+    feeds.merge_vehicle_changes(spark, make_data(**TABLES), database)
+    for day, uploads in {"monday": slice(2), "tuesday": slice(2, 4)}.items():
+        write_file(
+            tmp_path / day / "photo_feed.parquet", "photo_feed", TABLES["photo_feed"][uploads]
+        )
+        feeds.merge_photo_feed(spark, tmp_path / day, database)
+    assert read_table(spark, database, "photos").count() == 5
+    assert len(Snapshots(spark, database).sources) == 2
+    with pytest.raises(AnalysisException):
+        feeds.merge_vehicle_changes(spark, tmp_path / "tuesday", database)
+    with pytest.raises(AnalysisException):
+        enforcement.apply_fines_snapshot(spark, tmp_path / "misspelt", database)
+
+
 def test_lookups_take_one_key_and_see_the_saved_tables(spark, make_data, tmp_path):
     data = make_data(**TABLES)
     assert rows_of(upkeep.run_enforcement_cycle(spark, data, tmp_path)) == AFTER_CYCLE
