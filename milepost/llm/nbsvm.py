@@ -31,7 +31,7 @@ _SHAPES = {r"[\p{Ll}\p{Lo}\pM]+": "a", r"\p{Lu}+": "A", r"\pN+": "9"}
 # An n-gram of fewer documents says more about those documents than about their class.
 _MIN_DOCUMENTS = 3
 _FOLDS = 4
-_COUNT_BUCKETS = 32
+_COUNT_BUCKETS = 256
 _SLICE_BYTES = 2 << 20
 
 
