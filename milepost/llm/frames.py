@@ -48,6 +48,17 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
+def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` on bounded batches, giving back the task's memory when it ends."""
+
+    def run(batches):
+        yield from function(batches)
+        _free_unused_memory()
+
+    limit_batches(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
+
+
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of rows that hold about ``slice_bytes`` of text each."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
@@ -73,6 +84,7 @@ def annotate(
                 values = compute(*(column[rows] for column in columns))
                 arrays = [pa.array(values[field.name], field.type) for field in arrow_fields]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
+        _free_unused_memory()
 
     # Marked so that a filter on the new columns does not get its own copy of the function.
     function = F.arrow_udf(run, fields).asNondeterministic()
@@ -129,3 +141,9 @@ def replace_spans(text: str, spans: list[tuple[int, int]], replacement: str) ->
             kept.append(text[position:start])
         position = max(position, end)
     return replacement.join([*kept, text[position:]])
+
+
+def _free_unused_memory() -> None:
+    """Workers outlive their tasks, and both allocators would keep what the last task needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.llm.frames import Shared, annotate, text_slices
+from milepost.llm.frames import Shared, annotate, map_batches, text_slices
 from milepost.llm.pair_counts import CELL, Pairs, each_cell, sum_cells
 from milepost.llm.words import sorted_distinct, split_words, string_hashes, window_hashes
 from milepost.operators.joins import dimension, union_all
@@ -98,13 +98,8 @@ def fit_classifier(
         yield pa.record_batch(parts, ["ratios", "weights", "calibration"])
 
     # One task gets the bounded sample and the counts, of which there are two per feature.
-    fitted = (
-        union_all([sample, _class_counts(labelled)])
-        .repartition(1)
-        .sortWithinPartitions("draw")
-        .mapInArrow(fit, "ratios binary, weights binary, calibration binary")
-        .collect()
-    )
+    task = union_all([sample, _class_counts(labelled)]).repartition(1).sortWithinPartitions("draw")
+    fitted = map_batches(task, fit, "ratios binary, weights binary, calibration binary").collect()
     if not fitted:
         return Classifier(*(np.zeros(size, np.float32) for size in (FEATURES, FEATURES + 1, 2)))
     return Classifier(*(np.frombuffer(part, np.float32) for part in fitted[0]))
@@ -199,7 +194,7 @@ def _class_counts(labelled: DataFrame) -> DataFrame:
                 [Pairs(*np.divmod(slots, 2), counts[slots]).cell(bucket)]
             )
 
-    return sum_cells(labelled.select("text", "label").mapInArrow(count, CELL))
+    return sum_cells(map_batches(labelled.select("text", "label"), count, CELL))
 
 
 def _sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from milepost.llm.frames import Shared, text_slices
+from milepost.llm.frames import Shared, map_batches, text_slices
 from milepost.llm.words import ranges, split_words
 
 # Ids are stored as little-endian unsigned 32-bit numbers, as training code maps them into memory.
@@ -55,7 +55,8 @@ def token_pieces(
 
     docs = docs.select("doc_id", "text")
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(cut, f"doc_id {doc_id}, piece int, start long, length long, ids binary")
+    schema = f"doc_id {doc_id}, piece int, start bigint, length bigint, ids binary"
+    return map_batches(docs, cut, schema)
 
 
 def _pieces(
