@@ -47,6 +47,7 @@ _CHUNKS = """record_id string, chunk_number bigint, headers map<string, string>,
 _BATCH_BYTES = 16 << 20
 _MAX_HEAD_BYTES = 1 << 20
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
+_STATED_DIGEST = "^sha256:([0-9a-f]{64})$"
 _HTTP_HEAD = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
@@ -114,14 +115,25 @@ def page_chunks(
     )
 
 
+def in_record_order(chunks: DataFrame) -> DataFrame:
+    """Bring the chunks of each record together again after they were stored, joined or shuffled.
+
+    A record that is in the table several times is kept once. Spark's sort spills, so a record may
+    be larger than a task's memory.
+    """
+    key = ["record_id", "chunk_number"]
+    return chunks.dropDuplicates(key).repartition("record_id").sortWithinPartitions(*key)
+
+
 def write_archives(
     chunks: DataFrame, folder: Output = None, archive_bytes: int = 256 << 20, level: int = 3
 ) -> DataFrame:
     """Write chunks as ``.warc.gz`` files, and return each one's ``path`` and ``n_records``.
 
-    A record's chunks must follow each other in one partition, as they do from ``page_chunks`` and
-    ``read_chunks``. The returned list is stored last, as ``manifest`` in the folder. It names only
-    the files of task attempts that succeeded, and an existing one is never replaced.
+    A record's chunks must follow each other in one partition, as they do from ``page_chunks``,
+    ``read_chunks`` and ``in_record_order``. The returned list is stored last, as ``manifest`` in
+    the folder. It names only the files of task attempts that succeeded, and an existing one is
+    never replaced.
     """
     spark = chunks.sparkSession
     folder = Files(spark).qualified(output_folder(spark, folder))
@@ -157,7 +169,10 @@ def resolve_records(chunks: DataFrame) -> DataFrame:
     """One row per record read, in which a revisit has the length and digest of its response.
 
     ``refers_to`` is that response's ``page_id``. All three are null if the response is missing.
+    ``is_intact`` says whether the payload read has the digest that the record states. It is null
+    without a payload to compare, or if no hexadecimal SHA-256 is stated.
     """
+    stated = F.regexp_extract(F.lower(_header("WARC-Payload-Digest")), _STATED_DIGEST, 1)
     records = stage(
         chunks.where("is_last").select(
             "record_id",
@@ -167,6 +182,7 @@ def resolve_records(chunks: DataFrame) -> DataFrame:
             _header("WARC-Refers-To").alias("target"),
             "payload_bytes",
             F.col("running_digest").alias("payload_digest"),
+            stated.alias("stated"),
         )
     )
     is_revisit = F.col("record_type").eqNullSafe("revisit")
@@ -183,7 +199,8 @@ def resolve_records(chunks: DataFrame) -> DataFrame:
         }
     )
     resolved = records.where(~is_revisit).unionByName(revisits, allowMissingColumns=True)
-    return resolved.drop("target", "holder")
+    is_intact = F.expr("payload_digest = nullif(stated, '')")
+    return resolved.withColumn("is_intact", is_intact).drop("target", "holder", "stated")
 
 
 def _urn(identity: Column) -> Column:

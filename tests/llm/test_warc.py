@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from milepost.llm import warc
 from tests.support import frame, rows_of
@@ -73,12 +74,36 @@ def test_chunks_that_were_read_can_be_written_to_new_archives(pages):
     assert rows_of(again) == rows_of(warc.resolve_records(chunks))
 
 
+def test_scattered_and_repeated_chunks_are_written_as_whole_records(pages):
+    chunks = warc.page_chunks(pages, chunk_bytes=7)
+    scattered = chunks.union(chunks).repartition(5)
+    archives = warc.write_archives(warc.in_record_order(scattered))
+    records = warc.resolve_records(warc.read_chunks(archives))
+    size = len(BODY.encode())
+    assert rows_of(records.select("page_id", "payload_bytes", "is_intact")) == [
+        (1, size, True),
+        (2, size, True),
+        (3, 0, True),
+    ]
+
+
+def test_an_altered_payload_shows_in_its_record_and_in_those_that_revisit_it(pages):
+    is_altered = F.col("chunk_number") == 3
+    chunks = warc.page_chunks(pages, chunk_bytes=7).withColumn(
+        "data", F.when(is_altered, F.lit(b"altered")).otherwise(F.col("data"))
+    )
+    records = warc.resolve_records(warc.read_chunks(warc.write_archives(chunks)))
+    assert rows_of(records.select("page_id", "is_intact")) == [(1, False), (2, False), (3, True)]
+
+
 @pytest.mark.parametrize(("name", "pack"), [("a.warc", bytes), ("a.warc.gz", gzip.compress)])
 def test_archives_of_other_writers_are_read(spark, tmp_path, name, pack):
     chunks = warc.read_chunks(archive_of(spark, tmp_path / name, pack(FOREIGN)))
     assert min(chunks.collect()).headers["Note"] == "two lines"
-    records = warc.resolve_records(chunks).select("record_id", "record_type", "payload_bytes")
-    assert rows_of(records) == [("<a>", "warcinfo", 7), ("<b>", "revisit", None)]
+    records = warc.resolve_records(chunks).select(
+        "record_id", "record_type", "payload_bytes", "is_intact"
+    )
+    assert rows_of(records) == [("<a>", "warcinfo", 7, None), ("<b>", "revisit", None, None)]
 
 
 def test_a_truncated_archive_raises(spark, tmp_path):
