@@ -62,9 +62,36 @@ def jaccard_components(
     id: rows that share one are not linked by it, and a null id never names a component.
     """
     join = _Join(docs, shingle_words, threshold)
-    members = join.members(join.components())
-    names = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return lookup(members, names, ["component"]).select("doc_id", "n_shingles", "component_id")
+    members = _with_component_id(join.members(join.components()))
+    return members.select("doc_id", "n_shingles", "component_id")
+
+
+def jaccard_link_counts(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
+    """The columns of ``jaccard_components``, and ``n_links``: how many other rows link with each.
+
+    Copies of a text are counted without being paired. Every link between different texts has to be
+    verified, though, so this costs as much as ``jaccard_links``.
+    """
+    join = _Join(docs, shingle_words, threshold)
+    links = join.links()
+    copies = join.texts.selectExpr("node AS other", "copies")
+    partners = (
+        links.selectExpr("stack(2, src, dst, dst, src) AS (node, other)")
+        .join(copies, "other")
+        .groupBy("node")
+        .agg(F.sum("copies").alias("partners"))
+    )
+    counts = stage(
+        join.texts.join(partners, "node", "left").selectExpr(
+            "digest", "copies - 1 + zeroifnull(partners) AS n_links"
+        )
+    )
+    members = _with_component_id(join.members(connected_components(links)))
+    return lookup(members, counts, ["digest"]).selectExpr(
+        "doc_id", "n_shingles", "component_id", "zeroifnull(n_links) AS n_links"
+    )
 
 
 def jaccard_links(
@@ -76,10 +103,9 @@ def jaccard_links(
     their number, so prefer ``jaccard_components`` where the groups are enough.
     """
     join = _Join(docs, shingle_words, threshold)
-    unconnected = join.texts.selectExpr("node", "node AS component")
     names = join.texts.select("node", "doc_id")
     return (
-        join.verified(join.pairs_between(unconnected))
+        join.links()
         .join(names.toDF("src", "first"), "src")
         .join(names.toDF("dst", "second"), "dst")
         .selectExpr("sort_array(array(first, second)) AS ids")
@@ -126,7 +152,11 @@ class _Join:
         self.texts = stage(
             self.rows.where("size > 0")
             .groupBy("digest")
-            .agg(F.min("node").alias("node"), F.min("doc_id").alias("doc_id"))
+            .agg(
+                F.min("node").alias("node"),
+                F.min("doc_id").alias("doc_id"),
+                F.count("*").alias("copies"),
+            )
         )
         self.groups = stage(self._groups())
 
@@ -140,6 +170,11 @@ class _Join:
         others = self.verified(self.pairs_between(connected_components(forest)))
         return connected_components(forest.union(others))
 
+    def links(self) -> DataFrame:
+        """Every link between two nodes, once."""
+        unconnected = self.texts.selectExpr("node", "node AS component")
+        return self.verified(self.pairs_between(unconnected))
+
     def members(self, components: DataFrame) -> DataFrame:
         """Every input row with its ``component``. This ends the join and frees its space."""
         rows = self.rows.selectExpr("doc_id", "digest", "size AS n_shingles", "node AS row")
@@ -288,6 +323,11 @@ class _Join:
         )
 
 
+def _with_component_id(members: DataFrame) -> DataFrame:
+    names = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return lookup(members, names, ["component"])
+
+
 def _in_tiles(members: DataFrame, find_pairs, *tile: str) -> DataFrame:
     key = [*_GROUP, *tile]
     return spread(members, *key).groupBy(*key).applyInArrow(find_pairs, "src bigint, dst bigint")

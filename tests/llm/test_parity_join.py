@@ -1,5 +1,7 @@
 import random
+from collections import Counter
 from fractions import Fraction
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +74,18 @@ def test_every_link_between_different_texts_is_listed(splitting_spark):
     assert_same_rows(parity_join.jaccard_links(documents(splitting_spark, families())), expected)
 
 
+def test_link_counts_equal_those_of_all_pairs(spark):
+    rows = [*families(), *families()[:3], (500, ""), (501, ""), (502, None)]
+    n_links = Counter(chain.from_iterable(by_hand.links(rows, 5, 0.8)))
+    components = by_hand.components(rows, 5, 0.8)
+    expected = [(*row, n_links[place]) for place, row in enumerate(components)]
+    assert_same_rows(parity_join.jaccard_link_counts(documents(spark, rows)), expected)
+
+
+def test_an_empty_table_has_no_link_counts(spark):
+    assert parity_join.jaccard_link_counts(documents(spark, [])).isEmpty()
+
+
 def test_exactly_the_threshold_links_and_links_chain(spark):
     texts = [numbered(0, 17), numbered(0, 20), numbered(3, 20), numbered(50, 66), numbered(50, 69)]
     found = parity_join.jaccard_components(documents(spark, texts), 1, 0.85)
