@@ -9,7 +9,8 @@ wherever it stands in that document. See ``entities`` for the patterns.
 - **Coreference.** Mentions are reduced to one value, whatever their case and separators, and a
   value has one surrogate throughout the corpus.
 - **Distinctness.** A surrogate that is some real value, or that another value has taken, is drawn
-  again. Given names are permuted within their lists instead.
+  again. Given names are permuted within their lists instead. In a document that names a person,
+  that goes for every listed name, so that nobody takes the name of someone mentioned in passing.
 
 Surrogates come from an HMAC of the value, so the same key gives the same ones in another run, bar
 collisions. The key can be recovered from query plans, so guard event logs as you guard the key.
@@ -126,7 +127,7 @@ def _pieces(affected: DataFrame, name_phrase: str, given_names: list[str]) -> Da
     kind = _first_of(
         [
             *((mention.rlike(f"^(?:{form})$"), kind) for kind, form in entities.FORMS.items()),
-            (F.col("is_name") & mention.isin(given_names), "given"),
+            (mention.isin(given_names), "given"),
             (F.col("is_name"), "surname"),
         ],
         "word",

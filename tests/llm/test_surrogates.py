@@ -88,6 +88,12 @@ def test_a_person_keeps_gender_and_identity_through_all_mentions(new):
     assert all(name.istitle() for name in names)
 
 
+def test_nobody_takes_the_given_name_of_someone_mentioned_in_passing(spark):
+    docs = documents(spark, ["Mary Quill thanked Sarah."])
+    result = surrogates.replace_entities(docs, "key", {("latin", "female"): ["Mary", "Sarah"]})
+    assert re.fullmatch(r"Sarah \w+ thanked Mary\.", result.first().text)
+
+
 def test_a_family_keeps_its_script_and_its_gendered_endings(new):
     first, stem, second = re.fullmatch(
         r"(\w+) ([А-Я][а-я]+)ова, (\w+) \2ов", new["cyrillic"]
