@@ -23,7 +23,7 @@ from milepost.operators.joins import lookup, spread
 from milepost.operators.ordering import Ordering
 from milepost.schema import OWNER
 from milepost.settings import PAGE_FINES
-from milepost.sources.scratch import counted
+from milepost.sources.scratch import counted, release, stage
 
 # The answer to a cap of 0 or less.
 INVALID_CAP = -1
@@ -71,10 +71,15 @@ class FineLadder:
     def walk(self, requests: DataFrame, above: str = "-1") -> DataFrame:
         """Add ``total_fines`` and ``fines_counted`` for each ``max_fine_total`` of 0 or more.
 
-        ``above`` names a column to end the walk early: only fines above it are looked at.
+        ``above`` names a column to end the walk early: only fines above it are looked at. The walks
+        are stored between pages, so that no query has more than one page to send to its tasks.
         """
-        walkers = requests.withColumn("_walk", F.expr(_START))
-        for page in self.pages:
+        walkers = stored = requests.withColumn("_walk", F.expr(_START))
+        for number, page in enumerate(self.pages):
+            if number:
+                walkers = stage(walkers)
+                release(stored)
+                stored = walkers
             if self.by:
                 walkers = lookup(walkers, page, self.by)
             else:

@@ -55,6 +55,15 @@ def test_long_ladders(spark, page_fines):
     assert_totals(session, fines, [*exact_fits, *rng.sample(range(700_000), 500), 2**63 - 1])
 
 
+def test_a_query_holds_one_page_however_long_the_ladder(spark):
+    session = spark.newSession()
+    session.conf.set(PAGE_FINES.key, 5)
+    caps = frame(session, [(100,)], "max_fine_total bigint")
+    totals = capped_fine_total(owners_with(session, range(1, 21)), caps)
+    assert rows_of(totals) == [(100, total_by_loop(range(1, 21), 100))]
+    assert totals._jdf.queryExecution().analyzed().subqueriesAll().size() == 1
+
+
 def test_registering_the_function_again_replaces_it(spark):
     query = "SELECT fits(165), fits(0), fits(NULL)"
     register_fines_function(owners_with(spark, [150, 40, 40, 10]), "fits")
