@@ -17,6 +17,9 @@ PSEUDO_COUNT = 0.1
 # Every other context takes this off each of its counts, and leaves it to its shorter suffix.
 DISCOUNT = 0.9
 
+# How far a context may trust its own counts over its suffix.
+WEIGHTS = (0.02, 0.1, 0.25, 0.45, 0.7, 0.9, 1.0)
+
 # The token that ends a text and also comes before the next one. No word is spelled like it.
 _END = "\n"
 
@@ -125,6 +128,21 @@ class Tree:
         imagined = PSEUDO_COUNT * (self.vocabulary_size + 1)
         return (counts + PSEUDO_COUNT) / (self.train_tokens + imagined)
 
+    def root_count(self, symbols: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return np.where(symbols < 0, counts[0], self.total[np.maximum(symbols, 0)])
+
+    def probability(
+        self, symbols: np.ndarray, nodes: np.ndarray, counts: np.ndarray, left_out: int = 0
+    ) -> np.ndarray:
+        """The predictions for transitions with these ``suffix_counts``."""
+        result = self.root_probability(self.root_count(symbols, counts) - left_out)
+        for suffixes, times in zip(self.contexts.suffix[1:], counts[1:]):
+            at = np.flatnonzero((self.weight[suffixes] > 0)[nodes])
+            states, shorter = suffixes[nodes[at]], result[at]
+            own = discounted(times[at], self.total[states], self.variety[states], shorter, left_out)
+            result[at] = shorter + self.weight[states] * (own - shorter)
+        return result
+
 
 class Transitions:
     """A tree's predictions for some of its transitions, each counted under all its suffixes.
@@ -142,25 +160,34 @@ class Transitions:
             self._keys.get_indexer(self._symbols.get_indexer(symbols) << 32 | nodes)
         ]
 
-    def root_count(self, symbols: np.ndarray) -> np.ndarray:
-        counts, is_rare = self.tree.total[np.maximum(symbols, 0)], symbols < 0
-        counts[is_rare] = self.count(symbols[is_rare], 0)
+    def suffix_counts(self, symbols: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """By length, the counts that the tree lacks: of rare words, and after retained suffixes."""
+        counts = np.zeros((len(self.tree.contexts.suffix), len(symbols)), np.int64)
+        counts[0, symbols < 0] = self.count(symbols[symbols < 0], 0)
+        for suffixes, row in zip(self.tree.contexts.suffix[1:], counts[1:]):
+            at = np.flatnonzero((self.tree.weight[suffixes] > 0)[nodes])
+            row[at] = self.count(symbols[at], suffixes[nodes[at]])
         return counts
 
     def probability(self, symbols: np.ndarray, nodes: np.ndarray, left_out: int = 0) -> np.ndarray:
-        result = self.tree.root_probability(self.root_count(symbols) - left_out)
-        for suffixes in self.tree.contexts.suffix[1:]:
-            at = np.flatnonzero((self.tree.weight[suffixes] > 0)[nodes])
-            states, shorter = suffixes[nodes[at]], result[at]
-            own = self.own_estimate(symbols[at], states, shorter, left_out)
-            result[at] = shorter + self.tree.weight[states] * (own - shorter)
-        return result
+        return self.tree.probability(symbols, nodes, self.suffix_counts(symbols, nodes), left_out)
 
     def own_estimate(
         self, symbols: np.ndarray, nodes: np.ndarray, shorter: np.ndarray, left_out: int
     ) -> np.ndarray:
-        """A node's discounted counts, with the freed mass shared out as its suffix would."""
-        counts = self.count(symbols, nodes) - left_out
-        freed = DISCOUNT * (self.tree.variety[nodes] - left_out * (counts == 0))
-        kept = np.maximum(counts - DISCOUNT, 0)
-        return (kept + freed * shorter) / (self.tree.total[nodes] - left_out)
+        total, variety = self.tree.total[nodes], self.tree.variety[nodes]
+        return discounted(self.count(symbols, nodes), total, variety, shorter, left_out)
+
+    def can_predict(self, symbols: np.ndarray, states: np.ndarray) -> np.ndarray:
+        """Whether these counts, being all above some number, include all that a token needs."""
+        return (self.count(symbols, states) > 0) | ((states == 0) & (symbols > 0))
+
+
+def discounted(
+    counts: np.ndarray, total: np.ndarray, variety: np.ndarray, shorter: np.ndarray, left_out: int
+) -> np.ndarray:
+    """A context's discounted counts, with the freed mass shared out as its suffix would."""
+    counts = counts - left_out
+    freed = DISCOUNT * (variety - left_out * (counts == 0))
+    kept = np.maximum(counts - DISCOUNT, 0)
+    return (kept + freed * shorter) / (total - left_out)

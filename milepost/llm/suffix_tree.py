@@ -2,8 +2,9 @@
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text.
 
-1. Contexts that precede at least ``min_share`` of all tokens are candidates. There are at most
-   ``1 / min_share`` of each length, so the tree's nodes can be broadcast.
+1. Every context that occurs ``min_count`` times is a candidate. Those that precede ``min_share`` of
+   all tokens are broadcast, at most ``1 / min_share`` of each length. The others are tested and
+   looked up in buckets (see ``branches``), so ``min_share`` steers the work but not the scores.
 2. Every token is counted after each of its candidate contexts. These counts and the vocabulary grow
    with the corpus; they stay distributed, and none is dropped.
 3. A context is retained if its next-token distribution diverges from its suffix's: its count times
@@ -18,8 +19,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from itertools import groupby
+from dataclasses import dataclass, replace
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -30,8 +31,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from milepost.llm.contexts import Contexts, Transitions, Tree
-from milepost.llm.frames import Shared, limit_batches, text_slices
+from milepost.llm.branches import PACKED, Branches, Uses, fit_branches, mark_places, pack_arrays
+from milepost.llm.contexts import WEIGHTS, Contexts, Transitions, Tree
+from milepost.llm.frames import Shared, limit_batches, map_batches, text_slices
 from milepost.llm.pair_counts import (
     CELL,
     Pairs,
@@ -42,7 +44,7 @@ from milepost.llm.pair_counts import (
     sum_cells,
     unpack,
 )
-from milepost.llm.words import mix
+from milepost.llm.words import mix, run_starts
 from milepost.operators.joins import spread, union_all
 from milepost.sources.scratch import release, stage
 
@@ -52,8 +54,9 @@ BUCKET_BYTES = 8 << 20
 # Transitions with this share of the tokens are broadcast, so that none of them crowds a bucket.
 COMMON_SHARE = 1e-6
 
-# How far a context may trust its own counts over its suffix.
-WEIGHTS = (0.02, 0.1, 0.25, 0.45, 0.7, 0.9, 1.0)
+# The most 64-bit words in the bitmap that spares tokens the trip to a branch that retains nothing.
+# A fuller bitmap spares fewer of them, and changes no score.
+_MARK_WORDS = 1 << 20
 
 # Logarithms are added as whole multiples of this, so that their order makes no difference.
 _UNIT = 2.0**-32
@@ -62,14 +65,24 @@ _UNIT = 2.0**-32
 _SUMS = ["n_unknown", "base_score", "score"]
 _SHARE = ", ".join(["block bigint, numbers binary", *(f"{name} binary" for name in _SUMS)])
 
+# Uses on their way to the ``home`` bucket of their branches, or first to that of their counts.
+_USES = f"counts_in bigint, home bigint, {PACKED}"
+
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """The ``tree``, and its ``transitions`` as a stored table with one cell per bucket."""
+    """The broadcast ``tree``, with ``transitions`` and ``branches`` stored in one cell per bucket.
+
+    ``marks`` has a bit set for each branch with a retained context. If every candidate is in the
+    ``tree``, there are neither branches nor marks.
+    """
 
     tree: Tree
     transitions: DataFrame
     n_buckets: int
+    max_length: int
+    branches: DataFrame | None = None
+    marks: np.ndarray | None = None
 
 
 def fit_suffix_tree(
@@ -79,6 +92,7 @@ def fit_suffix_tree(
     min_count: int = 10,
     min_divergence: float = 2.0,
     bucket_bytes: int = BUCKET_BYTES,
+    common_share: float = COMMON_SHARE,
 ) -> SuffixTreeModel:
     """Learn from every ``text``; a null one is just an end, and a repeated row counts each time.
 
@@ -97,7 +111,8 @@ def fit_suffix_tree(
         "tokens bigint, words bigint",
     )
     train_tokens, vocabulary_size = (total or 0 for total in sizes.groupBy().sum().first())
-    least = max(math.ceil(min_share * train_tokens), min_count, 2)
+    min_count = max(min_count, 2)
+    least = max(math.ceil(min_share * train_tokens), min_count)
     contexts = Contexts(frequent_pairs(vocabulary, least).symbol)
     release(vocabulary)
     for length in range(1, max_length):
@@ -115,7 +130,11 @@ def fit_suffix_tree(
         divergences = _divergences(transitions, tree, length)
         retained = (contexts.length == length) & (divergences.max(axis=0) >= min_divergence)
         tree.weight[retained] = np.take(WEIGHTS, divergences.argmax(axis=0))[retained]
-    return SuffixTreeModel(tree, transitions, n_buckets)
+    model = SuffixTreeModel(tree, transitions, n_buckets, max_length)
+    if least == min_count:
+        return model
+    branches = _tested_branches(texts, model, min_count, min_divergence, common_share)
+    return replace(model, branches=branches, marks=_marks(branches, train_tokens))
 
 
 def score_texts(
@@ -129,19 +148,20 @@ def score_texts(
     """
     limit_batches(docs.sparkSession)
     doc_id = docs.select("doc_id").dtypes[0][1]
-    least = max(math.ceil(common_share * model.tree.train_tokens), 1)
-    tree = Shared(docs.sparkSession, model.tree)
-    common = Shared(docs.sparkSession, frequent_pairs(model.transitions, least))
+    tree, marks = Shared(docs.sparkSession, model.tree), Shared(docs.sparkSession, model.marks)
+    common = _common_transitions(model, common_share)
     parcel = StructType.fromDDL(
-        f"{CELL}, {_SHARE}, doc_ids array<{doc_id}>, n_tokens array<bigint>"
+        f"{CELL}, {_USES}, {_SHARE}, doc_ids array<{doc_id}>, n_tokens array<bigint>"
     )
-    parcel_schema, n_buckets = to_arrow_schema(parcel), model.n_buckets
+    parcel_schema = to_arrow_schema(parcel)
+    n_buckets, max_length = model.n_buckets, model.max_length
 
     def send(batches):
         at_hand = Transitions(tree.get(), common.get())
         blocks = (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
         for number, block in enumerate(blocks, TaskContext.get().partitionId() << 32):
-            parcels = [row | {"block": number} for row in _parcels(block, at_hand, n_buckets)]
+            rows = _parcels(block, number, at_hand, marks.get(), max_length, n_buckets)
+            parcels = [row | {"block": number} for row in rows]
             yield pa.RecordBatch.from_pylist(parcels, parcel_schema)
 
     def answer(batches):
@@ -149,16 +169,19 @@ def score_texts(
             yield from _answers(cells, tree.get())
 
     # Stored, so that a repeated task cannot cut the documents into other blocks.
-    parcels = stage(docs.select("doc_id", "text").mapInArrow(send, parcel))
+    parcels = stage(map_batches(docs.select("doc_id", "text"), send, parcel))
     questions = parcels.where("bucket IS NOT NULL").select(*model.transitions.columns, "block")
     answers = (
         spread(union_all([questions, model.transitions]), "bucket")
         .sortWithinPartitions("bucket", "block")
         .mapInArrow(answer, _SHARE)
     )
-    heads = parcels.where("bucket IS NULL").drop(*model.transitions.columns)
+    heads = parcels.where("numbers IS NOT NULL").select(*answers.columns, "doc_ids", "n_tokens")
+    shares = [heads, answers]
+    if model.branches is not None:
+        shares.append(_branch_shares(_with_counts(parcels, model, tree), model.branches, tree))
     scores = f"doc_id {doc_id}, n_tokens bigint, n_known bigint, base_score double, score double"
-    return union_all([heads, answers]).groupBy("block").applyInArrow(_add_shares, scores)
+    return union_all(shares).groupBy("block").applyInArrow(_add_shares, scores)
 
 
 def _count(
@@ -247,13 +270,144 @@ def _divergences(transitions: DataFrame, tree: Tree, length: int) -> np.ndarray:
     return _node_sums(transitions, gains, (len(WEIGHTS), len(tree.weight)))
 
 
-def _parcels(block: pa.RecordBatch, at_hand: Transitions, n_buckets: int) -> Iterator[dict]:
-    """The block's ids with the share of the tokens ``at_hand``, then the others by bucket."""
+def _common_transitions(model: SuffixTreeModel, share: float) -> Shared:
+    least = max(math.ceil(share * model.tree.train_tokens), 1)
+    return Shared(model.transitions.sparkSession, frequent_pairs(model.transitions, least))
+
+
+def _tested_branches(
+    texts: DataFrame, model: SuffixTreeModel, min_count: int, min_divergence: float, share: float
+) -> DataFrame:
+    """A stored cell of retained contexts for each ``home`` bucket."""
+    tree, common = Shared(texts.sparkSession, model.tree), _common_transitions(model, share)
+    n_buckets, max_length = model.n_buckets, model.max_length
+    schema = to_arrow_schema(StructType.fromDDL(_USES))
+
+    def send(batches):
+        at_hand, contexts = Transitions(tree.get(), common.get()), tree.get().contexts
+        for batch in batches:
+            for rows in text_slices(batch["text"]):
+                tokens = contexts.tokens(batch["text"][rows])
+                _, uses = Uses.of_tokens(tokens, contexts.longest(tokens), contexts, max_length)
+                yield pa.RecordBatch.from_pylist(list(_routed(uses, at_hand, n_buckets)), schema)
+
+    def test(batches):
+        for home, cells in groupby(each_cell(batches), itemgetter("home")):
+            cell = fit_branches(list(cells), tree.get(), min_count, min_divergence)
+            yield pa.RecordBatch.from_pylist([{"home": home} | cell])
+
+    sent = stage(map_batches(texts, send, _USES))
+    at_home = spread(_with_counts(sent, model, tree), "home").sortWithinPartitions("home")
+    branches = stage(map_batches(at_home, test, f"home bigint, {PACKED}"))
+    release(sent)
+    return branches
+
+
+def _marks(branches: DataFrame, train_tokens: int) -> np.ndarray:
+    n_words = min(train_tokens // 64 + 1, _MARK_WORDS)
+
+    def places(batches):
+        for cell in each_cell(batches):
+            words, bits = mark_places(Branches(cell).hashes, n_words)
+            yield pa.record_batch({"word": words, "bits": bits})
+
+    rows = map_batches(branches, places, "word bigint, bits bigint")
+    rows = rows.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    marks = np.zeros(n_words, np.int64)
+    marks[rows["word"].to_numpy()] = rows["bits"].to_numpy()
+    return marks
+
+
+def _routed(uses: Uses, at_hand: Transitions, n_buckets: int) -> Iterator[dict]:
+    """Cells of ``_USES``. Those whose counts are ``at_hand`` go straight home."""
+    states = at_hand.tree.states()[uses.node]
+    is_at_hand = at_hand.can_predict(uses.symbol, states)
+    detours = n_buckets + at_hand.tree.contexts.buckets(Pairs(uses.symbol, states, None), n_buckets)
+    for target, own in uses.split(np.where(is_at_hand, uses.branch() % n_buckets, detours)):
+        if target < n_buckets:
+            yield {"home": target} | pack_arrays(_counted(own, at_hand))
+        else:
+            yield {"counts_in": target - n_buckets} | pack_arrays(own)
+
+
+def _counted(uses: Uses, stored: Transitions) -> Uses:
+    """A node with a branch is not of the greatest length, so that length's counts are left out."""
+    return uses._replace(counts=stored.suffix_counts(uses.symbol, uses.node)[: len(uses.earlier)])
+
+
+def _with_counts(sent: DataFrame, model: SuffixTreeModel, tree: Shared) -> DataFrame:
+    """All uses that were ``sent``, with their counts and addressed to their ``home``."""
+    n_buckets, packed = model.n_buckets, StructType.fromDDL(PACKED).names
+
+    def forward(batches):
+        for _, cells in groupby(each_cell(batches), itemgetter("bucket")):
+            first = next(cells)
+            if first["narrow"] is None:
+                stored = Transitions(tree.get(), Pairs.of_cell(first))
+            else:
+                stored, cells = Transitions(tree.get(), Pairs.joined([])), chain([first], cells)
+            for uses in Uses.gathered(cells):
+                parts = _counted(uses, stored).split(uses.branch() % n_buckets)
+                yield pa.RecordBatch.from_pylist(
+                    [{"home": home} | pack_arrays(own) for home, own in parts]
+                )
+
+    questions = sent.where("counts_in IS NOT NULL").selectExpr("counts_in AS bucket", *packed)
+    asked = spread(union_all([questions, model.transitions]), "bucket").sortWithinPartitions(
+        "bucket", F.isnotnull("narrow")
+    )
+    forwarded = map_batches(asked, forward, f"home bigint, {PACKED}")
+    return union_all([sent.where("home IS NOT NULL").select("home", *packed), forwarded])
+
+
+def _branch_shares(uses: DataFrame, branches: DataFrame, tree: Shared) -> DataFrame:
+    """The shares of the tokens that follow a branch. A bucket's contexts, if any, come first."""
+
+    def answer(batches):
+        for _, cells in groupby(each_cell(batches), itemgetter("home")):
+            first = next(cells)
+            stored = None if first["is_use"] else Branches(first)
+            for some in Uses.gathered(cells if stored else chain([first], cells)):
+                chances = tree.get().probability(some.symbol, some.node, some.counts)
+                chances = stored.probability(some, chances) if stored else chances
+                counts = tree.get().root_count(some.symbol, some.counts)
+                blocks, numbers = some.owner
+                order = np.argsort(blocks, kind="stable")
+                yield pa.RecordBatch.from_pylist(
+                    [
+                        {"block": blocks[own[0]]}
+                        | _sums(numbers[own], counts[own], chances[own], tree.get())
+                        for own in np.split(order, run_starts(blocks[order]))[1:]
+                    ]
+                )
+
+    both = union_all([uses.withColumn("is_use", F.lit(True)), branches])
+    return map_batches(spread(both, "home").sortWithinPartitions("home", "is_use"), answer, _SHARE)
+
+
+def _parcels(
+    block: pa.RecordBatch,
+    number: int,
+    at_hand: Transitions,
+    marks: np.ndarray | None,
+    max_length: int,
+    n_buckets: int,
+) -> Iterator[dict]:
+    """A block's tokens after marked branches, its ids with the share ``at_hand``, and the rest."""
     contexts = at_hand.tree.contexts
     tokens = contexts.tokens(block["text"])
-    states = at_hand.tree.states()[contexts.longest(tokens)]
-    uses = Pairs(tokens.symbol, states, np.repeat(np.arange(len(block)), tokens.counts))
-    is_at_hand = (at_hand.count(uses.symbol, states) > 0) | ((states == 0) & (uses.symbol > 0))
+    nodes, documents = contexts.longest(tokens), np.repeat(np.arange(len(block)), tokens.counts)
+    uses = Pairs(tokens.symbol, at_hand.tree.states()[nodes], documents)
+    if marks is not None:
+        at, further = Uses.of_tokens(tokens, nodes, contexts, max_length)
+        words, bits = mark_places(further.branch(), len(marks))
+        is_marked = (marks[words] & bits) != 0
+        at, further = at[is_marked], further.take(is_marked)
+        owner = np.stack([np.full_like(at, number), documents[at]])
+        yield from _routed(further._replace(owner=owner), at_hand, n_buckets)
+        uses = uses.take(np.delete(np.arange(len(nodes)), at))
+
+    is_at_hand = at_hand.can_predict(uses.symbol, uses.node)
     head = {"doc_ids": block["doc_id"].to_pylist(), "n_tokens": tokens.counts}
     yield head | _share(uses.take(is_at_hand), at_hand)
 
@@ -276,10 +430,16 @@ def _answers(cells: Iterator[dict], tree: Tree) -> Iterator[pa.RecordBatch]:
 
 def _share(uses: Pairs, stored: Transitions) -> dict:
     """``_SUMS`` by document, over tokens whose value is their document's number."""
-    counts = stored.root_count(uses.symbol)
-    likelihoods = stored.tree.root_probability(counts), stored.probability(uses.symbol, uses.node)
+    tree, counts = stored.tree, stored.suffix_counts(uses.symbol, uses.node)
+    chances = tree.probability(uses.symbol, uses.node, counts)
+    return _sums(uses.value, tree.root_count(uses.symbol, counts), chances, tree)
+
+
+def _sums(documents: np.ndarray, counts: np.ndarray, chances: np.ndarray, tree: Tree) -> dict:
+    """``_SUMS`` by document, from each token's count at the root and its chance by the tree."""
+    likelihoods = tree.root_probability(counts), chances
     terms = [counts == 0, *(np.rint(np.log10(likelihood) / _UNIT) for likelihood in likelihoods)]
-    numbers, places = np.unique_inverse(uses.value)
+    numbers, places = np.unique_inverse(documents)
     sums = np.zeros((len(_SUMS), len(numbers)), np.int64)
     for row, values in zip(sums, terms):
         np.add.at(row, places, values.astype(np.int64))

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from milepost.llm.branches import Branches
 from milepost.llm.suffix_tree import WEIGHTS, fit_suffix_tree, score_texts
 from tests.llm import by_hand
 from tests.llm.support import documents
@@ -40,6 +41,20 @@ def test_scores_equal_those_of_the_plain_tree(spark, model, plain_model, common_
     assert [row.score for row in scored] == pytest.approx(list(map(plain_model.score, texts)))
 
 
+@pytest.mark.parametrize(("min_share", "common_share"), [(0.02, 0.01), (0.09, 1), (1, 1e-6)])
+def test_contexts_too_rare_to_broadcast_still_count(spark, plain_model, min_share, common_share):
+    options = {"min_share": min_share, "common_share": common_share, **OPTIONS}
+    model = fit_suffix_tree(documents(spark, TRAINING), bucket_bytes=300, **options)
+    texts = [*sentences(1, 60), *TRAINING[-20:], "x y unknown a x y d", "y b"]
+    scored = sorted(score_texts(documents(spark, texts), model, common_share).collect())
+    assert [row.score for row in scored] == pytest.approx(list(map(plain_model.score, texts)))
+
+    in_buckets = sum(Branches(cell).n_retained() for cell in model.branches.collect())
+    retained = sum(weight > 0 for weight in plain_model.weight.values())
+    assert 0 < in_buckets == retained - (model.tree.weight > 0).sum()
+    assert len(model.tree.weight) <= 1 + OPTIONS["max_length"] / min_share
+
+
 @pytest.mark.parametrize("context", [(), ("\n",), ("x", "y"), ("a", "x", "y"), ("e", "rare1")])
 def test_each_state_has_a_probability_distribution(plain_model, context):
     symbols = [*plain_model.counts[()], "an unknown word"]
