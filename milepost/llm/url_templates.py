@@ -28,6 +28,9 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _HEX_ID = r"(?i)\b(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,}+)\b"
 _COUNTS = ["n_urls", "n_labelled", "n_bad"]
 
+# A shape's ``segments`` are those that its ``template`` does not cover yet.
+_GOES_ON = "size(segments) > 0"
+
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -44,8 +47,9 @@ class TreeOptions:
 
     A segment of fewer than ``min_support`` URLs is rare, and ``min_variants`` rare siblings make a
     wildcard. Branches with ``min_support`` labels merge if a two-proportion test stays within
-    ``max_z``. Segments beyond ``max_depth`` count as one ``**``. Purity is smoothed by
-    ``prior_weight`` imagined pages, and rejects from ``min_purity`` up.
+    ``max_z``. Purity is smoothed by ``prior_weight`` imagined pages, and rejects from
+    ``min_purity`` up. Segments beyond ``max_depth`` are shown as one ``**`` where too few bad pages
+    lie below for any branch to be rejected, so that depth changes no verdict.
     """
 
     min_support: int = 5
@@ -79,7 +83,7 @@ def judge_urls(
     labelled = labelled.withColumn("label", F.coalesce(rule["is_block"], "label"))
     templates = _templates(labelled, options)
 
-    judged = attach(pages.withColumns(parts), _shape(options.max_depth), templates)
+    judged = attach(pages.withColumns(parts), _shape(), templates)
     is_rejected = F.col("purity") >= options.min_purity
     verdict = F.when(F.coalesce(rule["is_block"], is_rejected), "block").otherwise("allow")
     return judged.withColumns({"rule": rule["name"], "verdict": verdict})
@@ -107,10 +111,9 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, is_block: boolean>"))
 
 
-def _shape(max_depth: int) -> Column:
-    """The host and the path, with its numbers, ids and surplus segments masked."""
-    shallow = F.regexp_replace("path", rf"(?s)^((?:/[^/]*+){{{max_depth}}})/.*", "$1/**")
-    masked = F.regexp_replace(F.regexp_replace(shallow, _HEX_ID, "{id}"), r"\d+", "{n}")
+def _shape() -> Column:
+    """The host and the path, with its numbers and ids masked."""
+    masked = F.regexp_replace(F.regexp_replace("path", _HEX_ID, "{id}"), r"\d+", "{n}")
     return F.concat("host", masked)
 
 
@@ -118,19 +121,22 @@ def _templates(labelled: DataFrame, options: TreeOptions) -> DataFrame:
     """For each shape its ``template``, and that template's ``purity``, null without labels."""
     counts = [F.count("*"), F.count("label"), F.count_if("label")]
     shapes, deepest, n_labelled, n_bad = measured(
-        labelled.groupBy(_shape(options.max_depth).alias("shape"))
+        labelled.groupBy(_shape().alias("shape"))
         .agg(*(total.alias(name) for total, name in zip(counts, _COUNTS)))
         .withColumn("segments", F.split("shape", "/"))
-        .withColumn("template", F.col("segments")[0]),
+        .withColumns({"template": F.col("segments")[0], "segments": _segments_after(1)}),
         F.max(F.size("segments")),
         F.sum("n_labelled"),
         F.sum("n_bad"),
         keep=stage,
     )
-    for depth in range(1, deepest or 0):
-        shapes = _descend(shapes, depth, options)
-
     imagined_bad = options.prior_weight * ((n_bad or 0) + 1) / ((n_labelled or 0) + 2)
+    for _ in range(min(deepest or 0, options.max_depth)):
+        shapes = _descend(shapes, options)
+    if (deepest or 0) > options.max_depth:
+        deep = _follow_tails(shapes.where(_GOES_ON), imagined_bad, options)
+        shapes = union_all([shapes.where(f"NOT {_GOES_ON}"), deep])
+
     purity = (F.sum("n_bad") + imagined_bad) / (F.sum("n_labelled") + options.prior_weight)
     purities = shapes.groupBy("template").agg(
         F.when(F.sum("n_labelled") > 0, purity).alias("purity")
@@ -138,9 +144,50 @@ def _templates(labelled: DataFrame, options: TreeOptions) -> DataFrame:
     return lookup(shapes, purities, ["template"]).select("shape", "template", "purity")
 
 
-def _descend(shapes: DataFrame, depth: int, options: TreeOptions) -> DataFrame:
-    """Extend every ``template`` that has a segment at this depth by what that segment becomes."""
-    at_depth = shapes.withColumn("segment", F.get("segments", depth))
+def _follow_tails(shapes: DataFrame, imagined_bad: float, options: TreeOptions) -> DataFrame:
+    """Descend to the end of each path, or until no branch below its node can be rejected."""
+    n_bad = F.sum("n_bad")
+    purest = (n_bad + imagined_bad) / (F.greatest(n_bad, F.lit(1)) + options.prior_weight)
+    is_harmless = (F.sum("n_labelled") == 0) | (purest < options.min_purity)
+    while not shapes.where(_GOES_ON).isEmpty():
+        going_on = shapes.where(_GOES_ON)
+        nodes = going_on.groupBy("template").agg(is_harmless.alias("is_harmless"))
+        judged = stage(lookup(going_on, nodes, ["template"]))
+        collapsed = judged.where("is_harmless").withColumns(
+            {"template": F.concat("template", F.lit("/**")), "segments": F.slice("segments", 1, 0)}
+        )
+        followed = judged.where("NOT is_harmless")
+        if options.min_variants > 1:
+            followed = _skip_to_fork(followed)
+        parts = [shapes.where(f"NOT {_GOES_ON}"), collapsed, followed]
+        at_forks = stage(union_all(parts).select(*shapes.columns))
+        release(shapes, judged)
+        shapes = _descend(at_forks, options)
+    return shapes
+
+
+def _skip_to_fork(shapes: DataFrame) -> DataFrame:
+    """A segment without siblings stays as it is, so a whole run of them takes one step."""
+    longest = shapes.groupBy("template").agg(
+        F.max_by("segments", F.size("segments")).alias("longest")
+    )
+    differs = F.array_position(F.zip_with("segments", "longest", lambda a, b: a != b), True)
+    agreed = F.when(differs > 0, differs - 1).otherwise(F.size("longest")).cast("int")
+    compared = lookup(shapes, longest, ["template"])
+    runs = compared.groupBy("template").agg(F.min(agreed).alias("run"))
+    template = F.concat_ws("/", "template", F.slice("segments", 1, F.col("run")))
+    return lookup(shapes, runs, ["template"]).withColumns(
+        {"template": template, "segments": _segments_after(F.col("run"))}
+    )
+
+
+def _segments_after(count: Column | int) -> Column:
+    return F.slice("segments", count + 1, F.size("segments"))
+
+
+def _descend(shapes: DataFrame, options: TreeOptions) -> DataFrame:
+    """Extend every ``template`` that has a next segment by what that segment becomes."""
+    at_depth = shapes.withColumns({"segment": F.get("segments", 0), "segments": _segments_after(1)})
     going_on = at_depth.where("segment IS NOT NULL")
     children = stage(_with_wildcards(_summed(going_on, "template", "segment"), options))
     merges = _similar_branches(_summed(children, "template", "branch"), options)

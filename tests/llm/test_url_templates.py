@@ -47,6 +47,18 @@ def test_ids_and_surplus_segments_are_masked(spark):
     assert judged(spark, [(url, None)], max_depth=3)[url].template == "h/item-{n}/{id}/a/**"
 
 
+@pytest.mark.parametrize("depth", [8, 500])
+def test_branches_that_part_deep_in_the_path_get_their_own_verdicts(spark, depth):
+    stem = "h" + "/a" * depth
+    rows = [(f"x://{stem}/{end}/{n}", end == "tag") for end in ("tag", "news") for n in range(20)]
+    rows += [(f"x://{stem}", False), (f"x://{stem}/tag/99", None)]
+    assert {(row.template, row.verdict) for row in judged(spark, rows).values()} == {
+        (stem, "allow"),
+        (stem + "/tag/{n}", "block"),
+        (stem + "/news/**", "allow"),
+    }
+
+
 def test_the_longest_rule_wins_over_other_rules_and_over_labels(spark):
     rules = [UrlRule("example", "/", True), UrlRule("a.example", "/ok", False)]
     rows = [(f"x://www.a.example/ok/{n}", True) for n in range(20)] + [("x://aa.example/ok", False)]
