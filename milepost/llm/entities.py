@@ -1,9 +1,8 @@
-"""What personal data looks like: Java patterns, and the names and alphabets behind them."""
+"""What personal data looks like: Java patterns, and the titles and alphabets behind them."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
@@ -23,24 +22,11 @@ FORMS = {
 COUNTRY_CODE = r"^\+(?:[17]|\d{2,3}(?=\D)|\d\d)"
 
 CAPITALISED = r"(?:[OD]['’])?\p{Lu}\p{L}{0,40}\p{Ll}"
+_NAME = f"{CAPITALISED}(?:-{CAPITALISED})?"
 
 # Forms of address. They mark the words after them as a name, and stay as they are.
 TITLES = "Mr Mrs Ms Miss Mx Dr Prof Herr Frau Mme Mlle Sr Sra".split()
 
-# Given names by script and customary gender. A name is replaced by another from its own list.
-GivenNames = Mapping[tuple[str, str], Sequence[str]]
-GIVEN_NAMES: GivenNames = {
-    (
-        "latin", "female"
-    ): "Alice Carmen Claire Emily Julia Linda Lucia Maria Mary Sarah Susan".split(),
-    ("latin", "male"): "Carlos David George James John Klaus Michael Pablo Peter Robert".split(),
-    ("latin", "either"): "Alex Casey Jamie Robin Sasha Taylor".split(),
-    ("cyrillic", "female"): "Анна Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
-    ("cyrillic", "male"): "Алексей Андрей Дмитрий Иван Михаил Николай Павел Сергей".split(),
-    ("greek", "female"): "Αθηνά Δήμητρα Ελένη Κατερίνα Μαρία Σοφία".split(),
-    ("greek", "male"): "Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Πέτρος".split(),
-}
-
 # Endings of surnames that show gender. They are kept, and only the stem is replaced.
 SURNAME_ENDINGS = (
     "ová ova ov ska ski dóttir sson ова ов ева ев ина ин ская ский όπουλος οπούλου ος ου ης η"
@@ -66,9 +52,12 @@ def whole_words(patterns: Iterable[str]) -> str:
     return rf"(?:(?<![\p{{L}}\d])|(?=[+(]))(?:{'|'.join(patterns)})(?![\p{{L}}\d])"
 
 
-def name_phrase(given_names: GivenNames) -> str:
-    """A title before one or two capitalised words, or known given names before a surname."""
-    given = "|".join(re.escape(name) for names in given_names.values() for name in names)
-    surname = f"{CAPITALISED}(?:-{CAPITALISED})?"
-    titled = rf"(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}(?:{CAPITALISED} )?"
-    return rf"(?=\p{{Lu}})(?:{titled}|(?:(?:{given}) ){{1,3}}(?:\p{{Lu}}\. )?){surname}"
+def titled_name() -> str:
+    """A title before one or two capitalised words."""
+    return rf"(?=\p{{Lu}})(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}(?:{CAPITALISED} )?{_NAME}"
+
+
+def possible_name() -> str:
+    """Group 1 is two capitalised words, perhaps around an initial. Such pairs may overlap."""
+    pair = rf"{_NAME} (?:\p{{Lu}}\. )?{_NAME}"
+    return rf"(?=\p{{Lu}})(?<![\p{{L}}\d])(?=({pair})(?![\p{{L}}\d]))"

@@ -20,15 +20,17 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import json
 from collections.abc import Iterable
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.llm import entities
 from milepost.llm.frames import put_back, set_aside
+from milepost.llm.given_names import GIVEN_NAMES, GivenNames
 from milepost.operators.joins import union_all
 from milepost.sources.scratch import counted, release, stage
 
@@ -41,26 +43,23 @@ _REDRAWS = 16
 _TRIES_IN_FORM = 6
 
 
-def replace_entities(
-    docs: DataFrame, key: str, given_names: entities.GivenNames = entities.GIVEN_NAMES
-) -> DataFrame:
+def replace_entities(docs: DataFrame, key: str, given_names: GivenNames = GIVEN_NAMES) -> DataFrame:
     """All documents, with surrogates in their ``text`` and their number in ``n_replaced``.
 
     Texts without personal data, empty and null ones included, are unchanged and never shuffled.
     Rows are not told apart by any column, so ids may be null or repeated.
     """
     stand_ins = _permuted_names(given_names, key)
-    name_phrase = entities.name_phrase(given_names)
-    anything = entities.whole_words([*entities.FORMS.values(), name_phrase])
-    has_entity = F.coalesce(F.col("text").rlike(anything), F.lit(False))
+    untitled = _untitled_names(list(stand_ins))
+    evident = entities.whole_words([*entities.FORMS.values(), entities.titled_name()])
+    has_entity = F.coalesce(F.col("text").rlike(evident) | (F.size(untitled) > 0), F.lit(False))
     rows = set_aside(docs, "text")
     affected = stage(rows.where(has_entity).withColumn("row", F.monotonically_increasing_id()))
 
-    pieces = stage(_pieces(affected, name_phrase, list(stand_ins)))
+    pieces = stage(_pieces(affected, untitled, _name_table(docs.sparkSession, stand_ins)))
     is_drawn = ~F.col("kind").isin("word", "given")
     surrogates = assign_surrogates(pieces.where(is_drawn), key)
-    stand_in = F.map_from_arrays(F.lit(["", *stand_ins]), F.lit(["", *stand_ins.values()]))
-    fixed = F.when(F.col("kind") == "given", stand_in[F.col("mention")]).otherwise(F.col("mention"))
+    fixed = F.coalesce("stand_in", "mention")
     replaced = [
         pieces.where(is_drawn).join(surrogates, ["kind", "value"]).withColumn("new", _rendered()),
         pieces.where(~is_drawn).withColumn("new", fixed),
@@ -107,10 +106,24 @@ def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
             return union_all(settled)
 
 
-def _pieces(affected: DataFrame, name_phrase: str, given_names: list[str]) -> DataFrame:
+def _untitled_names(given_names: list[str]) -> Column:
+    """The text's known given names, each with the name after it. One look-up in a set each."""
+    pairs = F.regexp_extract_all("text", F.lit(entities.possible_name()), 1)
+    return F.filter(pairs, lambda pair: F.substring_index(pair, " ", 1).isin(given_names))
+
+
+def _name_table(spark: SparkSession, stand_ins: dict[str, str]) -> DataFrame:
+    """Each given name as a ``mention`` with its ``stand_in``."""
+    pairs = F.from_json(F.lit(json.dumps(list(stand_ins.items()))), "array<array<string>>")
+    rows = spark.range(0, 1, numPartitions=1).select(F.explode(pairs).alias("pair"))
+    return rows.selectExpr("pair[0] AS mention", "pair[1] AS stand_in")
+
+
+def _pieces(affected: DataFrame, untitled: Column, stand_ins: DataFrame) -> DataFrame:
     """Each text as a run of pieces: a ``gap`` and then a ``mention``, which may be a plain word."""
     forms = list(entities.FORMS.values())
-    phrases = F.regexp_extract_all("text", F.lit(entities.whole_words([name_phrase])), 0)
+    titled = F.regexp_extract_all("text", F.lit(entities.whole_words([entities.titled_name()])), 0)
+    phrases = F.concat(titled, untitled)
     words = F.regexp_extract_all(F.array_join(phrases, " "), F.lit(entities.CAPITALISED), 0)
     named = affected.select(
         "row", "text", F.array_except(words, F.lit(entities.TITLES)).alias("names")
@@ -127,7 +140,7 @@ def _pieces(affected: DataFrame, name_phrase: str, given_names: list[str]) -> Da
     kind = _first_of(
         [
             *((mention.rlike(f"^(?:{form})$"), kind) for kind, form in entities.FORMS.items()),
-            (mention.isin(given_names), "given"),
+            (F.isnotnull("stand_in"), "given"),
             (F.col("is_name"), "surname"),
         ],
         "word",
@@ -136,7 +149,8 @@ def _pieces(affected: DataFrame, name_phrase: str, given_names: list[str]) -> Da
         named.select("row", F.posexplode(parts).alias("place", "part"))
         .select("row", "place", "part.*")
         .join(names, ["row", "mention"], "left")
-        .select("row", "place", "gap", "mention", kind.alias("kind"))
+        .join(F.broadcast(stand_ins), "mention", "left")
+        .select("row", "place", "gap", "mention", "stand_in", kind.alias("kind"))
         .withColumn("value", _value())
     )
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.llm import surrogates
-from milepost.llm.entities import GIVEN_NAMES
+from milepost.llm.given_names import GIVEN_NAMES
 from tests.llm.support import documents
 from tests.support import frame, rows_of
 
@@ -88,6 +88,16 @@ def test_a_person_keeps_gender_and_identity_through_all_mentions(new):
     assert all(name.istitle() for name in names)
 
 
+def test_common_given_names_mark_a_person_and_keep_their_gender(spark):
+    text = "Thanks Jennifer Smith, Dr. Ahmed Quill, Priya K. Vane and Hans Jürgen Ortho."
+    new = surrogates.replace_entities(documents(spark, [text]), "key").first().text
+    form = r"Thanks (\w+) (\w+), Dr\. (\w+) (\w+), (\w+) K\. (\w+) and (\w+) (\w+) (\w+)\."
+    names, originals = (re.fullmatch(form, one).groups() for one in (new, text))
+    assert all(name != original for name, original in zip(names, originals))
+    assert {names[0], names[4]} <= set(GIVEN_NAMES["latin", "female"])
+    assert {names[2], names[6], names[7]} <= set(GIVEN_NAMES["latin", "male"])
+
+
 def test_nobody_takes_the_given_name_of_someone_mentioned_in_passing(spark):
     docs = documents(spark, ["Mary Quill thanked Sarah."])
     result = surrogates.replace_entities(docs, "key", {("latin", "female"): ["Mary", "Sarah"]})
