@@ -48,6 +48,9 @@ _REPEATED_SEGMENTS = 250_000
 _TILE_SKETCHES = 256
 _TILE_SHINGLES = 1 << 23
 
+# Links are counted between two blocks at a time, each with about this much text at most.
+_BLOCK_BYTES = 2 << 20
+
 _GROUP = ["band", "pivot"]
 _SKETCHES = """size bigint, band array<int>, bits array<binary>,
     rare array<array<bigint>>, common array<array<bigint>>"""
@@ -71,24 +74,18 @@ def jaccard_link_counts(
 ) -> DataFrame:
     """The columns of ``jaccard_components``, and ``n_links``: how many other rows link with each.
 
-    Copies of a text are counted without being paired. Every link between different texts has to be
-    verified, though, so this costs as much as ``jaccard_links``.
+    No pairs are listed. Copies of a text are counted as one, and the different texts of a component
+    are compared in bounded tiles, whose number grows with the square of the component's size.
     """
     join = _Join(docs, shingle_words, threshold)
-    links = join.links()
-    copies = join.texts.selectExpr("node AS other", "copies")
-    partners = (
-        links.selectExpr("stack(2, src, dst, dst, src) AS (node, other)")
-        .join(copies, "other")
-        .groupBy("node")
-        .agg(F.sum("copies").alias("partners"))
-    )
+    components = join.components()
+    partners = join.partners(components)
     counts = stage(
         join.texts.join(partners, "node", "left").selectExpr(
             "digest", "copies - 1 + zeroifnull(partners) AS n_links"
         )
     )
-    members = _with_component_id(join.members(connected_components(links)))
+    members = _with_component_id(join.members(components))
     return lookup(members, counts, ["digest"]).selectExpr(
         "doc_id", "n_shingles", "component_id", "zeroifnull(n_links) AS n_links"
     )
@@ -175,6 +172,42 @@ class _Join:
         unconnected = self.texts.selectExpr("node", "node AS component")
         return self.verified(self.pairs_between(unconnected))
 
+    def partners(self, components: DataFrame) -> DataFrame:
+        """For each ``node`` of ``components``, its ``partners``: the linked rows of other texts."""
+        scheme, most = self.scheme, TILE_ROWS.get(self.rows.sparkSession)
+        nodes = self.texts.join(components, "node").select("digest", "node", "copies", "component")
+        spelled = self.docs.join(dimension(nodes), "digest").drop("doc_id", "digest")
+        spelled = stage(spelled.dropDuplicates(["node"]))
+        needed = F.greatest(F.count("*") / most, F.sum(F.octet_length("text")) / _BLOCK_BYTES)
+        sizes = spelled.groupBy("component").agg(
+            F.least(F.ceil(needed), F.count("*")).alias("blocks")
+        )
+        tiles = (
+            lookup(spelled, dimension(sizes), ["component"], "inner")
+            .selectExpr("*", "pmod(xxhash64(node), blocks) AS block")
+            .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
+            .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+        )
+
+        def count(rows: pa.Table) -> pa.Table:
+            block, copies = rows["block"].to_numpy(), rows["copies"].to_numpy()
+            low, high = (np.flatnonzero(block == rows[end].to_numpy()) for end in ("low", "high"))
+            is_link = scheme.link_matrix(rows["text"].combine_chunks(), low, high)
+            partners = np.zeros(len(rows), np.int64)
+            partners[low], partners[high] = is_link @ copies[high], copies[low] @ is_link
+            return pa.table({"node": rows["node"], "partners": partners})
+
+        key = ["component", "low", "high"]
+        counts = stage(
+            spread(tiles, *key)
+            .groupBy(*key)
+            .applyInArrow(count, "node bigint, partners bigint")
+            .groupBy("node")
+            .agg(F.sum("partners").alias("partners"))
+        )
+        release(spelled)
+        return counts
+
     def members(self, components: DataFrame) -> DataFrame:
         """Every input row with its ``component``. This ends the join and frees its space."""
         rows = self.rows.selectExpr("doc_id", "digest", "size AS n_shingles", "node AS row")

@@ -20,7 +20,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from milepost.llm.words import GOLDEN, sorted_distinct, split_words, string_hashes, window_hashes
+from milepost.llm.words import (
+    GOLDEN,
+    run_starts,
+    sorted_distinct,
+    split_words,
+    string_hashes,
+    window_hashes,
+)
 
 PARITY_BITS = 16
 
@@ -28,6 +35,9 @@ PARITY_BITS = 16
 # boilerplate can be passed over.
 _CHOICE = 2
 
+# Overlaps are counted over this many shingles at a time.
+_SHINGLES_AT_ONCE = 2048
+
 
 @dataclass(frozen=True)
 class Scheme:
@@ -54,6 +64,22 @@ class Scheme:
         shared = len(ours & theirs)
         return shared >= self.threshold * (len(ours) + len(theirs) - shared)
 
+    def link_matrix(self, texts: pa.Array, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The exact test for each text in ``rows`` with each other one in ``columns``."""
+        shingles, owners = self._numbered_shingles(texts)
+        sizes = np.bincount(owners, minlength=len(texts))
+        is_shared = np.bincount(shingles)[shingles] > 1
+        shingles, owners = pd.factorize(shingles[is_shared])[0], owners[is_shared]
+        parts, places = np.divmod(shingles, _SHINGLES_AT_ONCE)
+        shared = np.zeros((len(rows), len(columns)), np.int64)
+        for start, end in pairwise([*run_starts(parts), len(parts)]):
+            holds = np.zeros((len(texts), places[end - 1] + 1), np.float32)
+            holds[owners[start:end], places[start:end]] = 1
+            shared += (holds[rows] @ holds[columns].T).astype(np.int64)
+        above, below = self.threshold.as_integer_ratio()
+        either = sizes[rows, None] + sizes[columns] - shared
+        return (below * shared >= above * either) & (rows[:, None] != columns)
+
     def max_difference(self, both_sizes):
         """The largest symmetric difference of two linked sets whose sizes have this sum."""
         above, below = self.threshold.as_integer_ratio()
@@ -78,6 +104,17 @@ class Scheme:
     def _largest_partner(self, size: int) -> int:
         return size * self.threshold.denominator // self.threshold.numerator
 
+    def _numbered_shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted distinct pairs of shingle and text, numbered by spelling and not by hash."""
+        words = split_words(texts, lower=True)
+        remaining, owners = words.remaining(), words.owners()
+        starts = np.flatnonzero(remaining >= np.minimum(words.counts(), self.width)[owners])
+        codes, shingles = np.pad(words.codes + 1, (0, self.width)), np.zeros_like(starts)
+        for step in range(self.width):
+            word = np.where(remaining[starts] > step, codes[starts + step], 0)
+            shingles = pd.factorize(shingles << 32 | word)[0]
+        return np.divmod(sorted_distinct(shingles << 32 | owners[starts]), 1 << 32)
+
     def _spelled_shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()
         return set(zip(*(words[step:] for step in range(self.width)))) or {tuple(words)}

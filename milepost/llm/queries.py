@@ -97,9 +97,9 @@ def language_model_scores(spark: SparkSession, data: Folder) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data: Folder) -> DataFrame:
-    """Group the documents whose sets of four-word shingles are at least 85% similar."""
+    """Group documents whose sets of four-word shingles are at least 85% alike, and count links."""
     docs = read(spark, data, "documents")
-    return parity_join.jaccard_components(docs, shingle_words=4, threshold=0.85)
+    return parity_join.jaccard_link_counts(docs, shingle_words=4, threshold=0.85)
 
 
 def secret_findings(spark: SparkSession, data: Folder, output: Output = None) -> DataFrame:

@@ -82,6 +82,18 @@ def test_link_counts_equal_those_of_all_pairs(spark):
     assert_same_rows(parity_join.jaccard_link_counts(documents(spark, rows)), expected)
 
 
+def test_a_crowd_has_its_links_counted_without_listing_them(spark, monkeypatch):
+    session, rng = spark.newSession(), random.Random(2)
+    session.conf.set(TILE_ROWS.key, 25)
+    base = prose(rng, 120)
+    texts = [edited(rng, base, rng.randrange(1, 3)) for _ in range(90)]
+    rows = list(enumerate([*texts, *texts[:5], "a b", "A  b", "a b c"]))
+    n_links = Counter(chain.from_iterable(by_hand.links(rows, 5, 0.8)))
+    monkeypatch.delattr(parity_join._Join, "links")
+    found = parity_join.jaccard_link_counts(documents(session, rows)).select("doc_id", "n_links")
+    assert_same_rows(found, [(place, n_links[place]) for place, _ in rows])
+
+
 def test_an_empty_table_has_no_link_counts(spark):
     assert parity_join.jaccard_link_counts(documents(spark, [])).isEmpty()
 

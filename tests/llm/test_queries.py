@@ -73,8 +73,12 @@ def test_language_model_scores(spark, folder, docs):
 
 def test_near_duplicate_groups(spark, folder, docs):
     result = queries.near_duplicate_groups(spark, folder)
-    rows = collected(result, "doc_id bigint, n_shingles bigint, component_id bigint")
-    assert_same_rows(rows, list(by_hand.components(docs, 4, 0.85)))
+    rows = collected(
+        result, "doc_id bigint, n_shingles bigint, component_id bigint, n_links bigint"
+    )
+    n_links = Counter(row for link in by_hand.links(docs, 4, 0.85) for row in link)
+    components = by_hand.components(docs, 4, 0.85)
+    assert_same_rows(rows, [(*row, n_links[place]) for place, row in enumerate(components)])
 
 
 def test_secret_findings(spark, folder, docs):
