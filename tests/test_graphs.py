@@ -56,6 +56,21 @@ def test_shortest_paths(session):
     assert dict(rows_of(found.select("node", "distance"))) == by_hand.relaxed(weighted, sources)
 
 
+def test_a_graph_that_fits_one_block_is_still_shared_among_the_cores(spark, monkeypatch):
+    relax, blocks = paths._relax_within_blocks, set()
+
+    def note_and_relax(edges, *others):
+        blocks.update(rows_of(edges.select("block").distinct()))
+        return relax(edges, *others)
+
+    monkeypatch.setattr(paths, "_relax_within_blocks", note_and_relax)
+    weighted = [(a, b, 2 + a * b % 5 + b % 4) for a in range(12) for b in range(12) if a != b]
+    edges = frame(spark, weighted, "src bigint, dst bigint, cost bigint")
+    found = paths.shortest_paths(edges.selectExpr("*", "src AS area"), spark.range(1).toDF("node"))
+    assert dict(rows_of(found)) == by_hand.relaxed(weighted, [0])
+    assert len(blocks) >= min(spark.sparkContext.defaultParallelism, 2)
+
+
 def test_bridges(spark):
     found = graphs.bridges(frame(spark, EDGES, "src bigint, dst bigint"))
     assert_same_rows(found, by_hand.bridges(EDGES))
