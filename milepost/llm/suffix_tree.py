@@ -12,7 +12,8 @@ Tokens are the words between ASCII white space, with A to Z in lower case, and o
    ``min_divergence``. The same estimate chooses how far it is smoothed towards that suffix.
 4. A token is scored in the state of its longest retained context.
 
-Words are told apart by 63-bit hashes.
+Words are told apart by 63-bit hashes. With their contexts the tokens outweigh the text, so a large
+corpus sends them to the buckets in several passes, and on from there in waves (see ``waves``).
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from itertools import chain, groupby
+from functools import partial
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -44,9 +46,10 @@ from milepost.llm.pair_counts import (
     sum_cells,
     unpack,
 )
+from milepost.llm.waves import Waves
 from milepost.llm.words import mix, run_starts
-from milepost.operators.joins import spread, union_all
-from milepost.sources.scratch import release, stage
+from milepost.operators.joins import union_all
+from milepost.sources.scratch import release, releasing_shuffles, stage
 
 # The transitions of this much training text make one bucket, which a task holds in memory.
 BUCKET_BYTES = 8 << 20
@@ -58,6 +61,9 @@ COMMON_SHARE = 1e-6
 # A fuller bitmap spares fewer of them, and changes no score.
 _MARK_WORDS = 1 << 20
 
+# The tokens of a large corpus are sent to the buckets in this many passes.
+_MOST_PASSES = 3
+
 # Logarithms are added as whole multiples of this, so that their order makes no difference.
 _UNIT = 2.0**-32
 
@@ -65,8 +71,11 @@ _UNIT = 2.0**-32
 _SUMS = ["n_unknown", "base_score", "score"]
 _SHARE = ", ".join(["block bigint, numbers binary", *(f"{name} binary" for name in _SUMS)])
 
-# Uses on their way to the ``home`` bucket of their branches, or first to that of their counts.
-_USES = f"counts_in bigint, home bigint, {PACKED}"
+# Uses on their way to the ``home`` of their branches, or first to their counts' ``bucket``.
+_USES = f"bucket bigint, home bigint, {PACKED}"
+
+# The columns that address a row, in the order in which a token visits those places.
+_STOPS = ["bucket", "home", "block"]
 
 
 @dataclass(frozen=True)
@@ -83,6 +92,7 @@ class SuffixTreeModel:
     max_length: int
     branches: DataFrame | None = None
     marks: np.ndarray | None = None
+    bucket_bytes: int = BUCKET_BYTES
 
 
 def fit_suffix_tree(
@@ -101,40 +111,39 @@ def fit_suffix_tree(
     """
     spark, texts = docs.sparkSession, docs.select("text")
     limit_batches(spark)
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(math.ceil(text_bytes / bucket_bytes), spark.sparkContext.defaultParallelism)
-
-    vocabulary = stage(_word_counts(texts, n_buckets))
-    sizes = map_cells(
-        vocabulary,
-        lambda words: {"tokens": [words.value.sum()], "words": [len(words.value)]},
-        "tokens bigint, words bigint",
-    )
-    train_tokens, vocabulary_size = (total or 0 for total in sizes.groupBy().sum().first())
-    min_count = max(min_count, 2)
-    least = max(math.ceil(min_share * train_tokens), min_count)
-    contexts = Contexts(frequent_pairs(vocabulary, least).symbol)
-    release(vocabulary)
-    for length in range(1, max_length):
-        if contexts.depth == length:
-            children = _child_counts(texts, contexts, n_buckets)
-            contexts = contexts.with_children(frequent_pairs(children, least))
-
-    transitions = stage(_transition_counts(texts, contexts, n_buckets))
-    n_nodes = len(contexts.keys)
-    total, variety = _node_sums(
-        transitions, lambda counts: (counts.node, [counts.value, 1]), (2, n_nodes)
-    ).astype(np.int64)
-    tree = Tree(contexts, train_tokens, vocabulary_size, total, variety, np.zeros(n_nodes))
-    for length in range(1, contexts.depth + 1):
-        divergences = _divergences(transitions, tree, length)
-        retained = (contexts.length == length) & (divergences.max(axis=0) >= min_divergence)
-        tree.weight[retained] = np.take(WEIGHTS, divergences.argmax(axis=0))[retained]
-    model = SuffixTreeModel(tree, transitions, n_buckets, max_length)
-    if least == min_count:
-        return model
-    branches = _tested_branches(texts, model, min_count, min_divergence, common_share)
-    return replace(model, branches=branches, marks=_marks(branches, train_tokens))
+    with releasing_shuffles(spark):
+        n_buckets = _bucket_count(texts, bucket_bytes)
+        vocabulary = stage(_word_counts(texts, n_buckets))
+        sizes = map_cells(
+            vocabulary,
+            lambda words: {"tokens": [words.value.sum()], "words": [len(words.value)]},
+            "tokens bigint, words bigint",
+        )
+        train_tokens, vocabulary_size = (total or 0 for total in sizes.groupBy().sum().first())
+        min_count = max(min_count, 2)
+        least = max(math.ceil(min_share * train_tokens), min_count)
+        contexts = Contexts(frequent_pairs(vocabulary, least).symbol)
+        release(vocabulary)
+        for length in range(1, max_length):
+            if contexts.depth == length:
+                children = _child_counts(texts, contexts, n_buckets)
+                contexts = contexts.with_children(frequent_pairs(children, least))
+
+        transitions = stage(_transition_counts(texts, contexts, n_buckets))
+        n_nodes = len(contexts.keys)
+        total, variety = _node_sums(
+            transitions, lambda counts: (counts.node, [counts.value, 1]), (2, n_nodes)
+        ).astype(np.int64)
+        tree = Tree(contexts, train_tokens, vocabulary_size, total, variety, np.zeros(n_nodes))
+        for length in range(1, contexts.depth + 1):
+            divergences = _divergences(transitions, tree, length)
+            retained = (contexts.length == length) & (divergences.max(axis=0) >= min_divergence)
+            tree.weight[retained] = np.take(WEIGHTS, divergences.argmax(axis=0))[retained]
+        model = SuffixTreeModel(tree, transitions, n_buckets, max_length, bucket_bytes=bucket_bytes)
+        if least == min_count:
+            return model
+        branches = _tested_branches(texts, model, min_count, min_divergence, common_share)
+        return replace(model, branches=branches, marks=_marks(branches, train_tokens))
 
 
 def score_texts(
@@ -151,7 +160,7 @@ def score_texts(
     tree, marks = Shared(docs.sparkSession, model.tree), Shared(docs.sparkSession, model.marks)
     common = _common_transitions(model, common_share)
     parcel = StructType.fromDDL(
-        f"{CELL}, {_USES}, {_SHARE}, doc_ids array<{doc_id}>, n_tokens array<bigint>"
+        f"{CELL}, home bigint, {PACKED}, {_SHARE}, doc_ids array<{doc_id}>, n_tokens array<bigint>"
     )
     parcel_schema = to_arrow_schema(parcel)
     n_buckets, max_length = model.n_buckets, model.max_length
@@ -164,24 +173,40 @@ def score_texts(
             parcels = [row | {"block": number} for row in rows]
             yield pa.RecordBatch.from_pylist(parcels, parcel_schema)
 
-    def answer(batches):
-        for _, cells in groupby(each_cell(batches), itemgetter("bucket")):
-            yield from _answers(cells, tree.get())
-
-    # Stored, so that a repeated task cannot cut the documents into other blocks.
-    parcels = stage(map_batches(docs.select("doc_id", "text"), send, parcel))
-    questions = parcels.where("bucket IS NOT NULL").select(*model.transitions.columns, "block")
-    answers = (
-        spread(union_all([questions, model.transitions]), "bucket")
-        .sortWithinPartitions("bucket", "block")
-        .mapInArrow(answer, _SHARE)
-    )
-    heads = parcels.where("numbers IS NOT NULL").select(*answers.columns, "doc_ids", "n_tokens")
-    shares = [heads, answers]
-    if model.branches is not None:
-        shares.append(_branch_shares(_with_counts(parcels, model, tree), model.branches, tree))
+    def add_up(batches):
+        for _, shares in groupby(each_cell(batches), itemgetter("block")):
+            yield _add_shares(shares)
+
+    waves, scored = Waves(docs.sparkSession, _STOPS, n_buckets), []
     scores = f"doc_id {doc_id}, n_tokens bigint, n_known bigint, base_score double, score double"
-    return union_all(shares).groupBy("block").applyInArrow(_add_shares, scores)
+    shares = [*StructType.fromDDL(_SHARE).names, "doc_ids", "n_tokens"]
+    with releasing_shuffles(docs.sparkSession):
+        n_passes = _pass_count(docs, _bucket_count(docs, model.bucket_bytes))
+        for number in range(n_passes):
+            own = docs.where(f"pmod(xxhash64(doc_id, text), {n_passes}) = {number}")
+            # Stored, so that a repeated task cannot cut the documents into other blocks.
+            waves.put(map_batches(own.select("doc_id", "text"), send, parcel))
+            for asked in waves.take("bucket", model.transitions):
+                waves.put(_looked_up(asked, tree, n_buckets))
+            if model.branches is not None:
+                for at_home in waves.take("home", model.branches):
+                    waves.put(_branch_shares(at_home, tree))
+            for returned in waves.take("block"):
+                by_block = returned.select(shares).sortWithinPartitions("block")
+                scored.append(stage(map_batches(by_block, add_up, scores)))
+    return union_all(scored)
+
+
+def _bucket_count(docs: DataFrame, bucket_bytes: int) -> int:
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(text_bytes / bucket_bytes), cores)
+
+
+def _pass_count(docs: DataFrame, n_buckets: int) -> int:
+    """No more passes than leave each of them about one bucket per core."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return min(math.ceil(n_buckets / cores), _MOST_PASSES)
 
 
 def _count(
@@ -281,26 +306,36 @@ def _tested_branches(
     """A stored cell of retained contexts for each ``home`` bucket."""
     tree, common = Shared(texts.sparkSession, model.tree), _common_transitions(model, share)
     n_buckets, max_length = model.n_buckets, model.max_length
-    schema = to_arrow_schema(StructType.fromDDL(_USES))
+    schema, n_passes = to_arrow_schema(StructType.fromDDL(_USES)), _pass_count(texts, n_buckets)
 
-    def send(batches):
-        at_hand, contexts = Transitions(tree.get(), common.get()), tree.get().contexts
-        for batch in batches:
-            for rows in text_slices(batch["text"]):
-                tokens = contexts.tokens(batch["text"][rows])
-                _, uses = Uses.of_tokens(tokens, contexts.longest(tokens), contexts, max_length)
-                yield pa.RecordBatch.from_pylist(list(_routed(uses, at_hand, n_buckets)), schema)
+    def of_pass(some: pa.Array, number: int) -> Uses:
+        contexts = tree.get().contexts
+        tokens = contexts.tokens(some)
+        _, uses = Uses.of_tokens(tokens, contexts.longest(tokens), contexts, max_length)
+        return uses.take(uses.branch() % n_buckets * n_passes // n_buckets == number)
+
+    def send(batches, number):
+        at_hand = Transitions(tree.get(), common.get())
+        slices = (batch["text"][rows] for batch in batches for rows in text_slices(batch["text"]))
+        while parts := [of_pass(some, number) for some in islice(slices, n_passes)]:
+            cells = _routed(Uses.joined(parts), at_hand, n_buckets)
+            parts.clear()
+            yield pa.RecordBatch.from_pylist(list(cells), schema)
 
     def test(batches):
         for home, cells in groupby(each_cell(batches), itemgetter("home")):
             cell = fit_branches(list(cells), tree.get(), min_count, min_divergence)
             yield pa.RecordBatch.from_pylist([{"home": home} | cell])
 
-    sent = stage(map_batches(texts, send, _USES))
-    at_home = spread(_with_counts(sent, model, tree), "home").sortWithinPartitions("home")
-    branches = stage(map_batches(at_home, test, f"home bigint, {PACKED}"))
-    release(sent)
-    return branches
+    waves, branches = Waves(texts.sparkSession, _STOPS, n_buckets), []
+    for number in range(n_passes):
+        waves.put(map_batches(texts, partial(send, number=number), _USES))
+        for asked in waves.take("bucket", model.transitions):
+            waves.put(_looked_up(asked, tree, n_buckets).select(schema.names[1:]))
+        for uses in waves.take("home"):
+            at_home = uses.sortWithinPartitions("home")
+            branches.append(stage(map_batches(at_home, test, f"home bigint, {PACKED}")))
+    return union_all(branches)
 
 
 def _marks(branches: DataFrame, train_tokens: int) -> np.ndarray:
@@ -327,7 +362,7 @@ def _routed(uses: Uses, at_hand: Transitions, n_buckets: int) -> Iterator[dict]:
         if target < n_buckets:
             yield {"home": target} | pack_arrays(_counted(own, at_hand))
         else:
-            yield {"counts_in": target - n_buckets} | pack_arrays(own)
+            yield {"bucket": target - n_buckets} | pack_arrays(own)
 
 
 def _counted(uses: Uses, stored: Transitions) -> Uses:
@@ -335,38 +370,43 @@ def _counted(uses: Uses, stored: Transitions) -> Uses:
     return uses._replace(counts=stored.suffix_counts(uses.symbol, uses.node)[: len(uses.earlier)])
 
 
-def _with_counts(sent: DataFrame, model: SuffixTreeModel, tree: Shared) -> DataFrame:
-    """All uses that were ``sent``, with their counts and addressed to their ``home``."""
-    n_buckets, packed = model.n_buckets, StructType.fromDDL(PACKED).names
+def _looked_up(asked: DataFrame, tree: Shared, n_buckets: int) -> DataFrame:
+    """Uses with their counts, addressed to their ``home``, and the shares of all other tokens.
 
-    def forward(batches):
+    A bucket's counts, if any, come first.
+    """
+    replies = StructType.fromDDL(f"home bigint, {PACKED}, {_SHARE}")
+    schema = to_arrow_schema(replies)
+
+    def reply(batches):
         for _, cells in groupby(each_cell(batches), itemgetter("bucket")):
             first = next(cells)
-            if first["narrow"] is None:
+            if first["is_stored"]:
                 stored = Transitions(tree.get(), Pairs.of_cell(first))
             else:
                 stored, cells = Transitions(tree.get(), Pairs.joined([])), chain([first], cells)
-            for uses in Uses.gathered(cells):
-                parts = _counted(uses, stored).split(uses.branch() % n_buckets)
-                yield pa.RecordBatch.from_pylist(
-                    [{"home": home} | pack_arrays(own) for home, own in parts]
-                )
+            for are_uses, some in groupby(cells, lambda cell: cell["narrow"] is not None):
+                found = _forwarded(some, stored, n_buckets) if are_uses else _answers(some, stored)
+                yield from (pa.RecordBatch.from_pylist(rows, schema) for rows in found)
+
+    cells = asked.drop("home", "numbers", *_SUMS, "doc_ids", "n_tokens")
+    in_order = cells.sortWithinPartitions("bucket", F.desc("is_stored"), F.isnotnull("narrow"))
+    return map_batches(in_order, reply, replies)
 
-    questions = sent.where("counts_in IS NOT NULL").selectExpr("counts_in AS bucket", *packed)
-    asked = spread(union_all([questions, model.transitions]), "bucket").sortWithinPartitions(
-        "bucket", F.isnotnull("narrow")
-    )
-    forwarded = map_batches(asked, forward, f"home bigint, {PACKED}")
-    return union_all([sent.where("home IS NOT NULL").select("home", *packed), forwarded])
 
+def _forwarded(cells: Iterator[dict], stored: Transitions, n_buckets: int) -> Iterator[list[dict]]:
+    for uses in Uses.gathered(cells):
+        parts = _counted(uses, stored).split(uses.branch() % n_buckets)
+        yield [{"home": home} | pack_arrays(own) for home, own in parts]
 
-def _branch_shares(uses: DataFrame, branches: DataFrame, tree: Shared) -> DataFrame:
+
+def _branch_shares(at_home: DataFrame, tree: Shared) -> DataFrame:
     """The shares of the tokens that follow a branch. A bucket's contexts, if any, come first."""
 
     def answer(batches):
         for _, cells in groupby(each_cell(batches), itemgetter("home")):
             first = next(cells)
-            stored = None if first["is_use"] else Branches(first)
+            stored = Branches(first) if first["is_stored"] else None
             for some in Uses.gathered(cells if stored else chain([first], cells)):
                 chances = tree.get().probability(some.symbol, some.node, some.counts)
                 chances = stored.probability(some, chances) if stored else chances
@@ -381,8 +421,8 @@ def _branch_shares(uses: DataFrame, branches: DataFrame, tree: Shared) -> DataFr
                     ]
                 )
 
-    both = union_all([uses.withColumn("is_use", F.lit(True)), branches])
-    return map_batches(spread(both, "home").sortWithinPartitions("home", "is_use"), answer, _SHARE)
+    cells = at_home.select("home", "is_stored", *StructType.fromDDL(PACKED).names)
+    return map_batches(cells.sortWithinPartitions("home", F.desc("is_stored")), answer, _SHARE)
 
 
 def _parcels(
@@ -417,15 +457,9 @@ def _parcels(
         yield own.cell(bucket)
 
 
-def _answers(cells: Iterator[dict], tree: Tree) -> Iterator[pa.RecordBatch]:
-    """The shares of one bucket's tokens. Its counts, if any, are of no block and come first."""
-    stored = Transitions(tree, Pairs.joined([]))
+def _answers(cells: Iterator[dict], stored: Transitions) -> Iterator[list[dict]]:
     for cell in cells:
-        if cell["block"] is None:
-            stored = Transitions(tree, Pairs.of_cell(cell))
-        else:
-            share = {"block": cell["block"]} | _share(Pairs.of_cell(cell), stored)
-            yield pa.RecordBatch.from_pylist([share])
+        yield [{"block": cell["block"]} | _share(Pairs.of_cell(cell), stored)]
 
 
 def _share(uses: Pairs, stored: Transitions) -> dict:
@@ -446,10 +480,10 @@ def _sums(documents: np.ndarray, counts: np.ndarray, chances: np.ndarray, tree:
     return dict(zip(["numbers", *_SUMS], map(pack, [np.diff(numbers, prepend=0), *sums])))
 
 
-def _add_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_shares(shares: Iterator[dict]) -> pa.RecordBatch:
     """The scores of one block's documents."""
     sums = np.zeros((len(_SUMS), 0), np.int64)
-    for share in each_cell(batches):
+    for share in shares:
         numbers = np.cumsum(unpack(share["numbers"]))
         if share["doc_ids"] is not None:
             doc_ids, n_tokens = share["doc_ids"], share["n_tokens"].to_numpy()
@@ -457,7 +491,7 @@ def _add_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.pad(sums, [(0, 0), (0, max(needed - sums.shape[1], 0))])
         sums[:, numbers] += [unpack(share[name]) for name in _SUMS]
     n_unknown, base_score, score = sums
-    yield pa.record_batch(
+    return pa.record_batch(
         {
             "doc_id": doc_ids,
             "n_tokens": n_tokens,

@@ -30,6 +30,8 @@ _staged: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 # What has been staged within the innermost ``releasing_staged`` block.
 _staged_in_block: ContextVar[list[DataFrame]] = ContextVar("staged_in_block")
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared checkpoint folder. Only a local session may do without the setting."""
@@ -72,6 +74,15 @@ def stage(
     return staged
 
 
+def stage_parts(rows: DataFrame, part: Column, n_parts: int) -> list[DataFrame]:
+    """``stage`` in one pass the rows of each ``part`` from 0 on, to be released one by one."""
+    whole = stage(rows.withColumn("_part", part), partition_by="_part")
+    parts = [whole.where(F.col("_part") == number).drop("_part") for number in range(n_parts)]
+    for number, own in enumerate(parts):
+        _staged[own] = f"{_staged[whole]}/_part={number}"
+    return parts
+
+
 def release(*tables: DataFrame) -> None:
     """Free the space of results of ``stage`` that nothing will read again. Others are ignored."""
     for table in tables:
@@ -91,6 +102,20 @@ def releasing_staged() -> Iterator[None]:
         release(*tables)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, have Spark free an action's shuffle files as soon as the action ends.
+
+    Otherwise they pile up until the driver happens to collect its garbage.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage. Cheaper than ``stage`` for narrow results."""
     checkpoint_folder(rows.sparkSession)

@@ -6,7 +6,7 @@ from milepost.llm.branches import Branches
 from milepost.llm.suffix_tree import WEIGHTS, fit_suffix_tree, score_texts
 from tests.llm import by_hand
 from tests.llm.support import documents
-from tests.support import rows_of
+from tests.support import Leftovers, rows_of
 
 OPTIONS = {"max_length": 3, "min_count": 8, "min_divergence": 2.0}
 
@@ -77,3 +77,17 @@ def test_scores_do_not_depend_on_partitioning_or_repeats(spark, model):
     once = rows_of(score_texts(docs.coalesce(1), model, common_share=0.01))
     twice = score_texts(docs.union(docs).repartition(7), model, common_share=0.01)
     assert rows_of(twice) == rows_of(once * 2)
+
+
+def test_passes_and_waves_leave_only_the_model_and_the_scores_on_disk(spark, plain_model):
+    docs, leftovers = documents(spark, TRAINING), Leftovers(spark)
+    text_bytes = sum(len(text or "") for text in TRAINING)
+    bucket_bytes = text_bytes // (4 * spark.sparkContext.defaultParallelism)
+    options = {"min_share": 0.02, "common_share": 0.01, **OPTIONS}
+    model = fit_suffix_tree(docs, bucket_bytes=bucket_bytes, **options)
+    scored = score_texts(docs, model, common_share=0.01)
+
+    scores = [row.score for row in sorted(scored.collect())]
+    assert scores == pytest.approx(list(map(plain_model.score, TRAINING)))
+    assert not leftovers.tables(model.transitions, model.branches, scored)
+    assert not leftovers.shuffles()

@@ -5,9 +5,12 @@ from __future__ import annotations
 import importlib
 import importlib.util
 import math
+import os
+import time
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -18,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from milepost.jobs import JOBS
 from milepost.schema import ALL_TABLES
+from milepost.sources.scratch import checkpoint_folder
 
 # A Monday.
 START = datetime(2024, 3, 4)
@@ -34,6 +38,34 @@ _ARROW_TYPES = {
 }
 
 
+class Leftovers:
+    """The files that a local session leaves on disk from now on."""
+
+    def __init__(self, spark: SparkSession):
+        manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        self._folders = [urlparse(checkpoint_folder(spark)).path, *manager.localDirsString()]
+        self._earlier = self._files()
+
+    def tables(self, *results: DataFrame) -> set[Path]:
+        """The folders of stored rows that none of the ``results`` reads."""
+        read = {Path(urlparse(name).path) for result in results for name in result.inputFiles()}
+        return {path.parent for path in self._new(".parquet") - read}
+
+    def shuffles(self) -> set[Path]:
+        """The shuffle files, after a moment for Spark to remove those that it has given up."""
+        deadline = time.monotonic() + 5
+        while self._new(".data") and time.monotonic() < deadline:
+            time.sleep(0.1)
+        return self._new(".data")
+
+    def _new(self, suffix: str) -> set[Path]:
+        return {path for path in self._files() - self._earlier if path.suffix == suffix}
+
+    def _files(self) -> set[Path]:
+        walks = (step for folder in self._folders for step in os.walk(folder))
+        return {Path(parent, name) for parent, _, names in walks for name in names}
+
+
 def at(seconds: float = 0, **more) -> datetime:
     return START + timedelta(seconds=seconds, **more)
 
