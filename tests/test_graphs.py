@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from milepost.operators import graphs, paths
+from milepost.operators import graphs, pair_paths, paths
 from milepost.operators.covering import greedy_cover
 from milepost.settings import BLOCK_EDGES
 from tests import by_hand
@@ -134,6 +134,42 @@ def test_many_searches_give_the_steps_to_their_targets(session):
         assert (way[-1], sum(map(costs.get, zip(way, way[1:])))) == (node, distance)
 
 
+def test_searches_from_both_ends_find_the_shortest_paths(session):
+    rng = random.Random(6)
+    pairs = {(n, (n + jump) % 30) for n in range(30) for jump in (1, rng.randrange(2, 30))}
+    costs = {pair: rng.randrange(1000) for pair in sorted(pairs | {(30, 31)})}
+    weighted = [(*pair, cost) for pair, cost in costs.items()]
+    edges = frame(session, weighted, "src bigint, dst bigint, cost bigint")
+    searches = [
+        [{node: rng.randrange(300) for node in nodes} for nodes in (drawn[:2], drawn[2:])]
+        for drawn in (rng.sample(range(32), rng.choice([3, 4])) for _ in range(200))
+    ]
+    ends = [
+        (0, search, 1500, node, bool(side), cost)
+        for search, sides in enumerate(searches)
+        for side, nodes in enumerate(sides)
+        for node, cost in nodes.items()
+    ]
+    columns = "graph int, search bigint, bound bigint, node bigint, is_target boolean, cost bigint"
+    found = pair_paths.paths_between(
+        edges.selectExpr("*", "0 AS graph", "src div 15 AS area", "concat(src, '>', dst) AS step"),
+        frame(session, ends, columns),
+    ).collect()
+
+    between = {source: by_hand.relaxed(weighted, [source]) for source in range(32)}
+    exact = [
+        min(starts[a] + between[a].get(b, math.inf) + targets[b] for a in starts for b in targets)
+        for starts, targets in searches
+    ]
+    assert sorted(row[:2] for row in found) == [(n, d) for n, d in enumerate(exact) if d < 1500]
+    assert 0 < len(found) < len(searches)
+    for search, distance, steps in found:
+        way = [tuple(map(int, step.split(">"))) for step in steps]
+        starts, targets = searches[search]
+        assert all(one[1] == other[0] for one, other in zip(way, way[1:]))
+        assert starts[way[0][0]] + sum(map(costs.get, way)) + targets[way[-1][1]] == distance
+
+
 @pytest.mark.parametrize("shortlist", [2, 62])
 def test_greedy_cover_is_exact_whatever_the_shortlist(spark, shortlist):
     sets = {name: set(_RNG.sample(range(30), 9)) for name in range(-6, 6)} | {2**40: {99}}
