@@ -5,6 +5,9 @@ of a table. ``Ordering`` finds such keys in a sample and cuts each of them, alon
 into chunks. The window then runs per chunk, and the little that a chunk needs from the ones before
 it, a few rows or one subtotal, is handed across. The sample only decides where the cuts fall, so
 results are exact. Without large keys the plan is a plain window.
+
+A large table is dealt over tasks by its number of rows. Spark would go by compressed bytes and the
+session's number of partitions, and so let a task's sort and aggregates grow with the table.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from milepost.settings import CHUNK_ROWS
+from milepost.settings import CHUNK_ROWS, SORT_ROWS
 from milepost.sources.scratch import measured
 
 # Chunks grow rather than exceed this number, which bounds the sample and both broadcasts below.
@@ -58,9 +61,9 @@ class Ordering:
         self.keys, self.order = list(keys), list(order)
         number = next(_instances)
         self._chunk, self._is_cut = f"_chunk_{number}", f"_is_cut_{number}"
-        self._cuts, self._most_cuts = self._find_cuts(
-            rows, rows.count() if row_count is None else row_count
-        )
+        row_count = rows.count() if row_count is None else row_count
+        self._cuts, self._most_cuts = self._find_cuts(rows, row_count)
+        self._tasks = math.ceil(row_count / SORT_ROWS.get(rows.sparkSession))
 
     @property
     def splits_keys(self) -> bool:
@@ -83,23 +86,20 @@ class Ordering:
         window = self._window()
         columns = {name: shift(value, steps).over(window) for name, (value, steps) in lags.items()}
         if not self.splits_keys:
-            return rows.withColumns(columns)
+            return self._dealt(rows).withColumns(columns)
         rows = self._chunked(rows)
         borrowed = self._borrowed_rows(rows, max(steps for _, steps in lags.values()), reverse)
-        return (
-            rows.withColumn("_borrowed", F.lit(False))
-            .unionByName(borrowed.withColumn("_borrowed", F.lit(True)))
-            .withColumns(columns)
-            .where("NOT _borrowed")
-            .drop("_borrowed")
+        both = rows.withColumn("_borrowed", F.lit(False)).unionByName(
+            borrowed.withColumn("_borrowed", F.lit(True))
         )
+        return self._dealt(both).withColumns(columns).where("NOT _borrowed").drop("_borrowed")
 
     def running(self, rows: DataFrame, **totals: Total) -> DataFrame:
         """Add running aggregates from a key's first row up to and including the current one."""
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         local = {name: total(value).over(so_far) for name, (total, value) in totals.items()}
         if not self.splits_keys:
-            return rows.withColumns(local)
+            return self._dealt(rows).withColumns(local)
 
         rows = self._chunked(rows)
         subtotals = (
@@ -120,7 +120,8 @@ class Ordering:
             for name, (total, _) in totals.items()
         }
         return (
-            rows.withColumns(local)
+            self._dealt(rows)
+            .withColumns(local)
             .join(F.broadcast(carries), chunk == F.col("_of"), "left")
             .withColumns(combined)
             .drop("_of", "_carry")
@@ -130,10 +131,18 @@ class Ordering:
         """Add each row's place within its key, from 1, as a 64-bit number."""
         return self.running(rows, **{name: (F.sum, F.lit(1))})
 
-    def _window(self) -> WindowSpec:
+    def _groups(self) -> list[str]:
         # With the flag among these, a filter for cut keys passes through the window to the scan.
-        chunk = [self._is_cut, self._chunk] if self.splits_keys else []
-        return Window.partitionBy(*self.keys, *chunk).orderBy(*self.order)
+        return [*self.keys, self._is_cut, self._chunk] if self.splits_keys else self.keys
+
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self._groups()).orderBy(*self.order)
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """The rows in tasks of bounded size. Spark does not move rows that are dealt so already."""
+        if self._tasks <= rows.sparkSession.sparkContext.defaultParallelism or not self._groups():
+            return rows
+        return rows.repartition(self._tasks, *self._groups())
 
     def _find_cuts(self, rows: DataFrame, row_count: int) -> tuple[DataFrame | None, int | None]:
         """One row per large key with its sorted cuts, and the most cuts that any key has."""

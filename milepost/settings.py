@@ -22,6 +22,9 @@ class Setting:
 # Rows of one key that a task sorts before the key is cut into chunks.
 CHUNK_ROWS = Setting("spark.milepost.chunkRows", 250_000)
 
+# Rows of all keys together that a task sorts for a window, on average.
+SORT_ROWS = Setting("spark.milepost.sortRows", 500_000)
+
 # Rows of one group that a task pairs up before the group is cut into tiles.
 TILE_ROWS = Setting("spark.milepost.tileRows", 1024)
 

@@ -11,7 +11,7 @@ from milepost.operators.joins import combinations, dimension, lookup
 from milepost.operators.ordering import Ordering
 from milepost.operators.pairing import crowded_groups, in_time_slices, with_partners
 from milepost.operators.ranges import count_in_ranges, with_each_number
-from milepost.settings import BROADCAST_ROWS, CHUNK_ROWS
+from milepost.settings import BROADCAST_ROWS, CHUNK_ROWS, SORT_ROWS
 from tests.support import assert_same_rows, frame, rows_of
 
 _RNG = random.Random(0)
@@ -133,3 +133,20 @@ def test_only_a_small_dimension_is_broadcast(spark, capsys, size, is_broadcast):
     session.conf.set(BROADCAST_ROWS.key, 10)
     session.range(100).join(dimension(session.range(size)), "id").explain()
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+
+
+@pytest.mark.parametrize("key", ["id % 1000", "if(id % 2 = 0, -1, id % 1000)"])
+def test_a_window_task_does_not_grow_with_the_table(spark, key):
+    session, row_count = spark.newSession(), 2000 * spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    session.conf.set(SORT_ROWS.key, 1000)
+    session.conf.set(CHUNK_ROWS.key, 200)
+    rows = session.range(row_count).selectExpr(f"{key} AS key", "id")
+    ordering = Ordering(rows, ["key"], ["id"])
+    numbered = ordering.numbered(ordering.previous(rows, before="id"), "place")
+    found = numbered.select("id", "before", "place", F.spark_partition_id()).collect()
+
+    window = Window.partitionBy("key").orderBy("id")
+    plain = rows.select("id", F.lag("id").over(window), F.row_number().over(window))
+    assert_same_rows([row[:3] for row in found], plain)
+    assert max(Counter(row[3] for row in found).values()) < 2500
