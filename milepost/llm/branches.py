@@ -7,7 +7,7 @@ branch is tested and looked up. Its contexts are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -42,11 +42,17 @@ class Uses(NamedTuple):
 
     @classmethod
     def of_tokens(
-        cls, tokens: Tokens, nodes: np.ndarray, contexts: Contexts, max_length: int
+        cls,
+        tokens: Tokens,
+        nodes: np.ndarray,
+        contexts: Contexts,
+        max_length: int,
+        is_wanted: Callable[[np.ndarray], np.ndarray],
     ) -> tuple[np.ndarray, Uses]:
-        """Where tokens have a longer context than their ``nodes``, and those tokens."""
+        """Where tokens follow a ``branch`` whose hash ``is_wanted``, and those tokens."""
         lengths, reach = contexts.length[nodes], np.minimum(tokens.place + 1, max_length)
         at = np.flatnonzero(lengths < reach)
+        at = at.compress(is_wanted(_extended(mix(nodes[at]), tokens.symbol[at - lengths[at] - 1])))
         nearest, further = at - lengths[at] - 1, (reach - lengths)[at]
         earlier = np.zeros((max(max_length, 1), len(at)), np.int64)
         for step, row in enumerate(earlier):
@@ -181,7 +187,7 @@ def pack_arrays(arrays: Iterable[np.ndarray]) -> dict:
     return {
         "shapes": [size for array in arrays for size in array.shape],
         "narrow": zstandard.compress(np.array([narrow, narrow >> 8], np.uint8).tobytes(), 1),
-        "wide": zstandard.compress(numbers[narrow == _WIDE].tobytes(), 1),
+        "wide": zstandard.compress(numbers.compress(narrow == _WIDE).tobytes(), 1),
     }
 
 
@@ -190,7 +196,8 @@ def unpack_arrays(cell: dict) -> list[np.ndarray]:
     low, high = np.frombuffer(zstandard.decompress(cell["narrow"]), np.uint8).reshape(2, -1)
     narrow = high.astype(np.uint16) << 8 | low
     numbers = narrow.astype(np.int64)
-    numbers[narrow == _WIDE] = np.frombuffer(zstandard.decompress(cell["wide"]), "<i8")
+    wide = np.frombuffer(zstandard.decompress(cell["wide"]), "<i8")
+    numbers[np.flatnonzero(narrow == _WIDE)] = wide
     shapes = np.asarray(cell["shapes"]).reshape(-1, 2)
     return list(map(np.reshape, np.split(numbers, np.cumsum(shapes.prod(axis=1))), shapes))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,21 @@ WEIGHTS = (0.02, 0.1, 0.25, 0.45, 0.7, 0.9, 1.0)
 _END = "\n"
 
 
+class HashedTexts(NamedTuple):
+    """Texts of ``counts`` tokens each. One after the other, the tokens are ``hashes[codes]``."""
+
+    hashes: np.ndarray
+    codes: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> HashedTexts:
+        words = split_words(texts, lower=True)
+        hashes = np.append(string_hashes(words.vocabulary), string_hashes(pa.array([_END])))
+        codes = np.insert(words.codes, words.bounds[1:], len(words.vocabulary))
+        return cls((hashes | np.uint64(1 << 63)).view(np.int64), codes, words.counts() + 1)
+
+
 @dataclass(frozen=True)
 class Tokens:
     """Each token's ``symbol`` and ``place`` in its text, and each text's number of tokens."""
@@ -58,13 +74,9 @@ class Contexts:
     def with_children(self, children: Pairs) -> Contexts:
         return Contexts(self.words, np.append(self.keys, children.node << 32 | children.symbol))
 
-    def tokens(self, texts: pa.Array) -> Tokens:
-        words = split_words(texts, lower=True)
-        hashes = np.append(string_hashes(words.vocabulary), string_hashes(pa.array([_END])))
-        hashes = (hashes | np.uint64(1 << 63)).view(np.int64)
+    def tokens(self, texts: HashedTexts) -> Tokens:
+        hashes, codes, counts = texts
         frequent = pd.Index(self.words).get_indexer(hashes) + 1
-        codes = np.insert(words.codes, words.bounds[1:], len(words.vocabulary))
-        counts = words.counts() + 1
         place = np.arange(len(codes)) - np.repeat(np.cumsum(counts) - counts, counts)
         return Tokens(np.where(frequent > 0, frequent, hashes)[codes], place, counts)
 
@@ -78,10 +90,10 @@ class Contexts:
         return nodes
 
     def possible_children(self, tokens: Tokens) -> Pairs:
-        """The occurrences of contexts one token longer than the longest, that may be frequent."""
+        """The counts of contexts one token longer than the longest, that may be frequent."""
         nodes = self.longest(tokens)
         at, earlier = self._extensible(tokens, nodes, self.depth)
-        return Pairs(earlier, nodes[at], np.ones_like(at))
+        return Pairs.counted(earlier, nodes[at])
 
     def with_suffix_counts(self, counts: Pairs) -> Pairs:
         """Count each transition under every suffix of its context too.
@@ -156,17 +168,16 @@ class Transitions:
         self._keys, self._counts = pd.Index(codes << 32 | counts.node), np.append(counts.value, 0)
 
     def count(self, symbols: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
-        return self._counts[
-            self._keys.get_indexer(self._symbols.get_indexer(symbols) << 32 | nodes)
-        ]
+        return self._count_of_codes(self._symbols.get_indexer(symbols), nodes)
 
     def suffix_counts(self, symbols: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """By length, the counts that the tree lacks: of rare words, and after retained suffixes."""
         counts = np.zeros((len(self.tree.contexts.suffix), len(symbols)), np.int64)
-        counts[0, symbols < 0] = self.count(symbols[symbols < 0], 0)
+        codes, rare = self._symbols.get_indexer(symbols), np.flatnonzero(symbols < 0)
+        counts[0, rare] = self._count_of_codes(codes[rare], 0)
         for suffixes, row in zip(self.tree.contexts.suffix[1:], counts[1:]):
             at = np.flatnonzero((self.tree.weight[suffixes] > 0)[nodes])
-            row[at] = self.count(symbols[at], suffixes[nodes[at]])
+            row[at] = self._count_of_codes(codes[at], suffixes[nodes[at]])
         return counts
 
     def probability(self, symbols: np.ndarray, nodes: np.ndarray, left_out: int = 0) -> np.ndarray:
@@ -182,6 +193,9 @@ class Transitions:
         """Whether these counts, being all above some number, include all that a token needs."""
         return (self.count(symbols, states) > 0) | ((states == 0) & (symbols > 0))
 
+    def _count_of_codes(self, codes: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
+        return self._counts[self._keys.get_indexer(codes << 32 | nodes)]
+
 
 def discounted(
     counts: np.ndarray, total: np.ndarray, variety: np.ndarray, shorter: np.ndarray, left_out: int

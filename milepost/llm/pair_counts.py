@@ -36,6 +36,13 @@ class Pairs(NamedTuple):
     def joined(cls, parts: Iterable[Pairs]) -> Pairs:
         return cls(*map(np.concatenate, zip(np.zeros((3, 0), np.int64), *parts)))
 
+    @classmethod
+    def counted(cls, symbols: np.ndarray, nodes: np.ndarray) -> Pairs:
+        """The distinct pairs, each with the number of times that it is given."""
+        codes, distinct = pd.factorize(symbols)
+        keys, counts = np.unique(codes << 32 | nodes, return_counts=True)
+        return cls(distinct[keys >> 32], keys & 0xFFFFFFFF, counts)
+
     @classmethod
     def of_cell(cls, cell: dict) -> Pairs:
         symbols, runs, nodes, values = (
@@ -125,11 +132,14 @@ def each_cell(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on, so that small numbers take little room."""
-    planes = np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(-1, 8).T
-    return zstandard.compress(planes.tobytes(), 1)
+    """The bytes needed per number, then all first bytes, all second ones and so on, compressed."""
+    unsigned = np.ascontiguousarray(numbers, "<i8").view("<u8")
+    width = np.min_scalar_type(unsigned.max(initial=0)).itemsize
+    planes = unsigned.view(np.uint8).reshape(-1, 8).T[:width]
+    return bytes([width]) + zstandard.compress(np.ascontiguousarray(planes).ravel(), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.stack(planes, axis=1).view("<i8").ravel()
+    width = packed[0]
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(width, -1)
+    return np.stack(planes, axis=1).view(f"<u{width}").ravel().astype(np.int64)

@@ -12,8 +12,12 @@ Tokens are the words between ASCII white space, with A to Z in lower case, and o
    ``min_divergence``. The same estimate chooses how far it is smoothed towards that suffix.
 4. A token is scored in the state of its longest retained context.
 
-Words are told apart by 63-bit hashes. With their contexts the tokens outweigh the text, so a large
-corpus sends them to the buckets in several passes, and on from there in waves (see ``waves``).
+Words are told apart by 63-bit hashes, and the training texts are stored in that form while the tree
+is fitted. With their contexts the tokens outweigh the text, so a large corpus sends them to the
+buckets in several passes, and on from there in waves (see ``waves``).
+
+No task runs more than one Python step. Each step needs a worker of its own, and an executor keeps
+all its workers and uses them in turn, so one such task would add their memory to every later stage.
 """
 
 from __future__ import annotations
@@ -34,7 +38,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from milepost.llm.branches import PACKED, Branches, Uses, fit_branches, mark_places, pack_arrays
-from milepost.llm.contexts import WEIGHTS, Contexts, Transitions, Tree
+from milepost.llm.contexts import WEIGHTS, Contexts, HashedTexts, Transitions, Tree
 from milepost.llm.frames import Shared, limit_batches, map_batches, text_slices
 from milepost.llm.pair_counts import (
     CELL,
@@ -64,9 +68,16 @@ _MARK_WORDS = 1 << 20
 # The tokens of a large corpus are sent to the buckets in this many passes.
 _MOST_PASSES = 3
 
+# A task hands its cells to Spark whenever it has this many bytes of them.
+_PENDING_BYTES = 1 << 20
+
 # Logarithms are added as whole multiples of this, so that their order makes no difference.
 _UNIT = 2.0**-32
 
+# One slice of texts to a row. Spark holds a file's rows in memory together, so a file has few.
+_HASHED = ", ".join(f"{name} binary" for name in HashedTexts._fields)
+_SLICES_PER_FILE = 8
+
 # What some tokens add to the documents of one block, which are given by their ``numbers`` in it.
 _SUMS = ["n_unknown", "base_score", "score"]
 _SHARE = ", ".join(["block bigint, numbers binary", *(f"{name} binary" for name in _SUMS)])
@@ -109,10 +120,11 @@ def fit_suffix_tree(
     A candidate context has up to ``max_length`` tokens and occurs at least ``min_count`` times.
     ``min_divergence`` is in nats. Without texts the model has only a root that knows no token.
     """
-    spark, texts = docs.sparkSession, docs.select("text")
+    spark = docs.sparkSession
     limit_batches(spark)
     with releasing_shuffles(spark):
-        n_buckets = _bucket_count(texts, bucket_bytes)
+        n_buckets = _bucket_count(docs, bucket_bytes)
+        texts = stage(_hashed(docs), maxRecordsPerFile=_SLICES_PER_FILE)
         vocabulary = stage(_word_counts(texts, n_buckets))
         sizes = map_cells(
             vocabulary,
@@ -126,8 +138,8 @@ def fit_suffix_tree(
         release(vocabulary)
         for length in range(1, max_length):
             if contexts.depth == length:
-                children = _child_counts(texts, contexts, n_buckets)
-                contexts = contexts.with_children(frequent_pairs(children, least))
+                children = _frequent_children(texts, contexts, n_buckets, least)
+                contexts = contexts.with_children(children)
 
         transitions = stage(_transition_counts(texts, contexts, n_buckets))
         n_nodes = len(contexts.keys)
@@ -140,10 +152,11 @@ def fit_suffix_tree(
             retained = (contexts.length == length) & (divergences.max(axis=0) >= min_divergence)
             tree.weight[retained] = np.take(WEIGHTS, divergences.argmax(axis=0))[retained]
         model = SuffixTreeModel(tree, transitions, n_buckets, max_length, bucket_bytes=bucket_bytes)
-        if least == min_count:
-            return model
-        branches = _tested_branches(texts, model, min_count, min_divergence, common_share)
-        return replace(model, branches=branches, marks=_marks(branches, train_tokens))
+        if least > min_count:
+            branches = _tested_branches(texts, model, min_count, min_divergence, common_share)
+            model = replace(model, branches=branches, marks=_marks(branches, train_tokens))
+        release(texts)
+        return model
 
 
 def score_texts(
@@ -170,8 +183,7 @@ def score_texts(
         blocks = (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
         for number, block in enumerate(blocks, TaskContext.get().partitionId() << 32):
             rows = _parcels(block, number, at_hand, marks.get(), max_length, n_buckets)
-            parcels = [row | {"block": number} for row in rows]
-            yield pa.RecordBatch.from_pylist(parcels, parcel_schema)
+            yield from _in_batches((row | {"block": number} for row in rows), parcel_schema)
 
     def add_up(batches):
         for _, shares in groupby(each_cell(batches), itemgetter("block")):
@@ -209,45 +221,59 @@ def _pass_count(docs: DataFrame, n_buckets: int) -> int:
     return min(math.ceil(n_buckets / cores), _MOST_PASSES)
 
 
+def _hashed(docs: DataFrame) -> DataFrame:
+    def split(batches):
+        for batch in batches:
+            for rows in text_slices(batch["text"]):
+                arrays = HashedTexts.of(batch["text"][rows])
+                yield pa.record_batch([[pack(array)] for array in arrays], HashedTexts._fields)
+
+    return map_batches(docs.select("text"), split, _HASHED)
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[HashedTexts]:
+    return (HashedTexts(*map(unpack, cell.values())) for cell in each_cell(batches))
+
+
 def _count(
     texts: DataFrame,
-    find: Callable[[pa.Array], Pairs],
+    count: Callable[[HashedTexts], Pairs],
     buckets_of: Callable[[Pairs], np.ndarray],
     finish: Callable[[Pairs], Pairs] | None = None,
 ) -> DataFrame:
     def deal(batches):
-        for batch in batches:
-            for rows in text_slices(batch["text"]):
-                pairs = find(batch["text"][rows]).summed()
-                if cells := [own.cell(bucket) for bucket, own in pairs.split(buckets_of(pairs))]:
-                    yield pa.RecordBatch.from_pylist(cells)
+        for pairs in map(count, _slices(batches)):
+            if cells := [own.cell(bucket) for bucket, own in pairs.split(buckets_of(pairs))]:
+                yield pa.RecordBatch.from_pylist(cells)
 
-    return sum_cells(texts.mapInArrow(deal, CELL), finish)
+    return sum_cells(map_batches(texts, deal, CELL), finish)
 
 
 def _word_counts(texts: DataFrame, n_buckets: int) -> DataFrame:
-    def words(some: pa.Array) -> Pairs:
-        symbols, counts = np.unique_counts(Contexts(np.zeros(0, np.int64)).tokens(some).symbol)
-        return Pairs(symbols, np.zeros_like(symbols), counts)
+    def words(some: HashedTexts) -> Pairs:
+        return Pairs(some.hashes, np.zeros_like(some.hashes), np.bincount(some.codes))
 
     return _count(texts, words, lambda pairs: mix(pairs.symbol) % n_buckets)
 
 
-def _child_counts(texts: DataFrame, contexts: Contexts, n_buckets: int) -> DataFrame:
+def _frequent_children(texts: DataFrame, contexts: Contexts, n_buckets: int, least: int) -> Pairs:
+    """The next longer contexts that occur ``least`` times, picked by the step that sums them."""
     shared = Shared(texts.sparkSession, contexts)
-    return _count(
+    cells = _count(
         texts,
         lambda some: shared.get().possible_children(shared.get().tokens(some)),
         lambda pairs: mix(pairs.node << 32 | pairs.symbol) % n_buckets,
+        lambda pairs: pairs.take(pairs.value >= least),
     )
+    return Pairs.joined(map(Pairs.of_cell, each_cell(cells.toArrow().to_batches())))
 
 
 def _transition_counts(texts: DataFrame, contexts: Contexts, n_buckets: int) -> DataFrame:
     shared = Shared(texts.sparkSession, contexts)
 
-    def transitions(some: pa.Array) -> Pairs:
+    def transitions(some: HashedTexts) -> Pairs:
         tokens = shared.get().tokens(some)
-        return Pairs(tokens.symbol, shared.get().longest(tokens), np.ones_like(tokens.symbol))
+        return Pairs.counted(tokens.symbol, shared.get().longest(tokens))
 
     return _count(
         texts,
@@ -308,19 +334,20 @@ def _tested_branches(
     n_buckets, max_length = model.n_buckets, model.max_length
     schema, n_passes = to_arrow_schema(StructType.fromDDL(_USES)), _pass_count(texts, n_buckets)
 
-    def of_pass(some: pa.Array, number: int) -> Uses:
+    def of_pass(some: HashedTexts, number: int) -> Uses:
+        def is_due(branches: np.ndarray) -> np.ndarray:
+            return branches % n_buckets * n_passes // n_buckets == number
+
         contexts = tree.get().contexts
         tokens = contexts.tokens(some)
-        _, uses = Uses.of_tokens(tokens, contexts.longest(tokens), contexts, max_length)
-        return uses.take(uses.branch() % n_buckets * n_passes // n_buckets == number)
+        return Uses.of_tokens(tokens, contexts.longest(tokens), contexts, max_length, is_due)[1]
 
     def send(batches, number):
-        at_hand = Transitions(tree.get(), common.get())
-        slices = (batch["text"][rows] for batch in batches for rows in text_slices(batch["text"]))
+        at_hand, slices = Transitions(tree.get(), common.get()), _slices(batches)
         while parts := [of_pass(some, number) for some in islice(slices, n_passes)]:
             cells = _routed(Uses.joined(parts), at_hand, n_buckets)
             parts.clear()
-            yield pa.RecordBatch.from_pylist(list(cells), schema)
+            yield from _in_batches(cells, schema)
 
     def test(batches):
         for home, cells in groupby(each_cell(batches), itemgetter("home")):
@@ -353,6 +380,19 @@ def _marks(branches: DataFrame, train_tokens: int) -> np.ndarray:
     return marks
 
 
+def _in_batches(cells: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Small batches, since each is copied several times on its way into the JVM's heap."""
+    rows, pending = [], 0
+    for cell in cells:
+        rows.append(cell)
+        pending += sum(len(value) for value in cell.values() if isinstance(value, bytes))
+        if pending > _PENDING_BYTES:
+            yield pa.RecordBatch.from_pylist(rows, schema)
+            rows, pending = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
 def _routed(uses: Uses, at_hand: Transitions, n_buckets: int) -> Iterator[dict]:
     """Cells of ``_USES``. Those whose counts are ``at_hand`` go straight home."""
     states = at_hand.tree.states()[uses.node]
@@ -434,29 +474,41 @@ def _parcels(
     n_buckets: int,
 ) -> Iterator[dict]:
     """A block's tokens after marked branches, its ids with the share ``at_hand``, and the rest."""
-    contexts = at_hand.tree.contexts
-    tokens = contexts.tokens(block["text"])
-    nodes, documents = contexts.longest(tokens), np.repeat(np.arange(len(block)), tokens.counts)
-    uses = Pairs(tokens.symbol, at_hand.tree.states()[nodes], documents)
-    if marks is not None:
-        at, further = Uses.of_tokens(tokens, nodes, contexts, max_length)
-        words, bits = mark_places(further.branch(), len(marks))
-        is_marked = (marks[words] & bits) != 0
-        at, further = at[is_marked], further.take(is_marked)
-        owner = np.stack([np.full_like(at, number), documents[at]])
-        yield from _routed(further._replace(owner=owner), at_hand, n_buckets)
-        uses = uses.take(np.delete(np.arange(len(nodes)), at))
+    n_tokens, further, uses = _by_marks(block["text"], number, at_hand.tree, marks, max_length)
+    if further is not None:
+        yield from _routed(further, at_hand, n_buckets)
+    del further
 
     is_at_hand = at_hand.can_predict(uses.symbol, uses.node)
-    head = {"doc_ids": block["doc_id"].to_pylist(), "n_tokens": tokens.counts}
-    yield head | _share(uses.take(is_at_hand), at_hand)
+    head = {"doc_ids": block["doc_id"].to_pylist(), "n_tokens": n_tokens}
+    yield head | _share(uses.take(np.flatnonzero(is_at_hand)), at_hand)
 
-    uses = uses.take(~is_at_hand)
+    uses = uses.take(np.flatnonzero(~is_at_hand))
     uses = uses.take(np.argsort(uses.keys()))
-    for bucket, own in uses.split(contexts.buckets(uses, n_buckets)):
+    for bucket, own in uses.split(at_hand.tree.contexts.buckets(uses, n_buckets)):
         yield own.cell(bucket)
 
 
+def _by_marks(
+    texts: pa.Array, block: int, tree: Tree, marks: np.ndarray | None, max_length: int
+) -> tuple[np.ndarray, Uses | None, Pairs]:
+    """Each text's number of tokens, those after marked branches, and the others in their states."""
+
+    def is_marked(branches: np.ndarray) -> np.ndarray:
+        words, bits = mark_places(branches, len(marks))
+        return (marks[words] & bits) != 0
+
+    tokens = tree.contexts.tokens(HashedTexts.of(texts))
+    nodes = tree.contexts.longest(tokens)
+    documents = np.repeat(np.arange(len(texts)), tokens.counts)
+    if marks is None:
+        return tokens.counts, None, Pairs(tokens.symbol, tree.states()[nodes], documents)
+    at, further = Uses.of_tokens(tokens, nodes, tree.contexts, max_length, is_marked)
+    further = further._replace(owner=np.stack([np.full_like(at, block), documents[at]]))
+    others = Pairs(tokens.symbol, nodes, documents).take(np.delete(np.arange(len(nodes)), at))
+    return tokens.counts, further, others._replace(node=tree.states()[others.node])
+
+
 def _answers(cells: Iterator[dict], stored: Transitions) -> Iterator[list[dict]]:
     for cell in cells:
         yield [{"block": cell["block"]} | _share(Pairs.of_cell(cell), stored)]

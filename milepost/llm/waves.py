@@ -15,7 +15,7 @@ from milepost.sources.scratch import release, stage_parts
 
 _MOST_WAVES = 4
 
-# A task takes about this many of a wave's buckets, and a wave has a task for every core.
+# A task takes about this many of a wave's buckets, and every core gets equally many of its tasks.
 _BUCKETS_PER_TASK = 3
 
 
@@ -29,7 +29,7 @@ class Waves:
     def __init__(self, spark: SparkSession, keys: Sequence[str], n_buckets: int):
         cores, tasks = spark.sparkContext.defaultParallelism, n_buckets / _BUCKETS_PER_TASK
         self._keys, self._count = keys, min(math.ceil(tasks / cores), _MOST_WAVES)
-        self._tasks = max(math.ceil(tasks / self._count), cores)
+        self._tasks = cores * max(round(tasks / self._count / cores), 1)
         self._waiting: dict[tuple[str, int], list[DataFrame]] = defaultdict(list)
 
     def put(self, rows: DataFrame) -> None:

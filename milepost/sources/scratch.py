@@ -58,16 +58,16 @@ def output_folder(spark: SparkSession, output: Output) -> str:
 
 
 def stage(
-    rows: DataFrame, partition_by: str | None = None, reader: SparkSession | None = None
+    rows: DataFrame, partition_by: str | None = None, reader: SparkSession | None = None, **options
 ) -> DataFrame:
     """Write ``rows`` as a table and read them back, in their own session or in ``reader``.
 
     Use it for a large result that is read several times: every reader gets column pruning and
-    filter pushdown, and the planner knows the true size.
+    filter pushdown, and the planner knows the true size. ``options`` go to the Parquet writer.
     """
     spark = reader or rows.sparkSession
     path = scratch_folder(spark)
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.options(**options).parquet(path, partitionBy=partition_by)
     staged = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
     _staged[staged] = path
     _staged_in_block.get([]).append(staged)

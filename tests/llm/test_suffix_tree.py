@@ -1,9 +1,15 @@
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from milepost.llm.branches import Branches
-from milepost.llm.suffix_tree import WEIGHTS, fit_suffix_tree, score_texts
+from milepost.llm.contexts import Transitions
+from milepost.llm.pair_counts import Pairs, pack, unpack
+from milepost.llm.suffix_tree import WEIGHTS, _parcels, fit_suffix_tree, score_texts
+from milepost.llm.waves import Waves
 from tests.llm import by_hand
 from tests.llm.support import documents
 from tests.support import Leftovers, rows_of
@@ -91,3 +97,42 @@ def test_passes_and_waves_leave_only_the_model_and_the_scores_on_disk(spark, pla
     assert scores == pytest.approx(list(map(plain_model.score, TRAINING)))
     assert not leftovers.tables(model.transitions, model.branches, scored)
     assert not leftovers.shuffles()
+
+
+def test_no_task_needs_a_second_python_worker(spark, monkeypatch, capsys):
+    docs, steps_before = documents(spark, TRAINING), []
+    map_in_arrow = type(docs).mapInArrow
+
+    def recorded(rows, *arguments):
+        rows.explain()
+        steps_before.append(capsys.readouterr().out.split("Exchange")[0])
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", recorded)
+    score_texts(docs, fit_suffix_tree(docs, min_share=0.02, **OPTIONS))
+    assert steps_before and not [plan for plan in steps_before if "InArrow" in plan]
+
+
+def test_sending_a_block_takes_little_memory_per_token(model):
+    texts = sentences(2, 20_000)
+    block = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    at_hand, marks = Transitions(model.tree, Pairs.joined([])), np.full(8, 0xFFFFFFFF)
+    tracemalloc.start()
+    try:
+        n_parcels = sum(1 for _ in _parcels(block, 0, at_hand, marks, max_length=4, n_buckets=64))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_parcels > 1 and peak / sum(len(text.split()) + 1 for text in texts) < 100
+
+
+def test_a_wave_has_equally_many_tasks_for_every_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    waves = Waves(spark, ["bucket"], 15 * cores)
+    waves.put(spark.range(15 * cores).toDF("bucket"))
+    assert {wave.rdd.getNumPartitions() for wave in waves.take("bucket")} == {cores}
+
+
+def test_numbers_of_every_width_survive_packing():
+    for numbers in ([], [0], [255, 1], [256], [1 << 16, 3], [1 << 32], [-1, 5], [-(1 << 63)]):
+        assert unpack(pack(np.array(numbers, np.int64))).tolist() == numbers
