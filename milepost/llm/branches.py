@@ -3,19 +3,24 @@
 A *branch* is a context that is not in the broadcast tree although its suffix is, together with all
 longer contexts that end in it. It precedes few tokens, so they fit one bucket, where the whole
 branch is tested and looked up. Its contexts are told apart by 64-bit hashes.
+
+A branch is counted first and tested afterwards. In between, the counts of its suffix are fetched
+once for each token that follows it repeatedly. The test needs no others (see ``gains``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import zstandard
 
-from milepost.llm.contexts import WEIGHTS, Contexts, Tokens, Tree, discounted
-from milepost.llm.words import mix, run_starts
+from milepost.llm.contexts import WEIGHTS, Contexts, Tokens, Tree, discounted, gains, pair_keys
+from milepost.llm.keys import KeyIndex, bucket_of, groups, in_chunks, numbered, stable_order
+from milepost.llm.pair_counts import Pairs, quick_compressor
+from milepost.llm.words import GOLDEN, mix
 
 PACKED = "shapes array<bigint>, narrow binary, wide binary"
 
@@ -31,7 +36,8 @@ class Uses(NamedTuple):
 
     ``node`` is the longest broadcast context, and ``earlier`` has the symbols before that, the
     nearest first and then zeros. ``counts`` are the token's ``suffix_counts``, and ``owner`` is its
-    block and its document's number. Either has no rows while it is not known or not needed.
+    block and its document's number, or in fitting its number among its bucket's repeated tokens.
+    Either has no rows while it is not known or not needed.
     """
 
     symbol: np.ndarray
@@ -50,19 +56,37 @@ class Uses(NamedTuple):
         is_wanted: Callable[[np.ndarray], np.ndarray],
     ) -> tuple[np.ndarray, Uses]:
         """Where tokens follow a ``branch`` whose hash ``is_wanted``, and those tokens."""
-        lengths, reach = contexts.length[nodes], np.minimum(tokens.place + 1, max_length)
-        at = np.flatnonzero(lengths < reach)
-        at = at.compress(is_wanted(_extended(mix(nodes[at]), tokens.symbol[at - lengths[at] - 1])))
-        nearest, further = at - lengths[at] - 1, (reach - lengths)[at]
-        earlier = np.zeros((max(max_length, 1), len(at)), np.int64)
+
+        def is_chosen(nodes: np.ndarray, nearest: np.ndarray) -> np.ndarray:
+            return is_wanted(_extended(_seeds(nodes), tokens.symbol.take(nearest)))
+
+        lengths = contexts.length.take(nodes)
+        further = np.minimum(tokens.place + 1, max_length) - lengths
+        nearest = np.arange(-1, len(nodes) - 1, dtype=np.int32) - lengths
+        np.maximum(nearest, -1, out=nearest)
+        at = np.flatnonzero((further > 0) & in_chunks(is_chosen, nodes, nearest))
+        nearest, further = nearest.take(at).astype(np.int64), further.take(at)
+        earlier = np.empty((max(max_length, 1), len(at)), np.int64)
         for step, row in enumerate(earlier):
-            row[further > step] = tokens.symbol[nearest[further > step] - step]
-        return at, cls(tokens.symbol[at], nodes[at], earlier, earlier[:0], earlier[:0])
+            tokens.symbol.take(nearest - step, out=row, mode="wrap")
+            row *= further > step
+        return at, cls(tokens.symbol.take(at), nodes.take(at), earlier, earlier[:0], earlier[:0])
 
     @classmethod
-    def of_cell(cls, cell: dict) -> Uses:
-        (symbol,), (node,), *others = unpack_arrays(cell)
-        return cls(symbol, node, *others)
+    def of_cells(cls, cells: Iterable[dict]) -> Uses:
+        """The uses in some ``cells``, which are widened only once they are together."""
+        decompress, planes, wides = zstandard.ZstdDecompressor().decompress, [], []
+        for cell in cells:
+            size, n_earlier, n_counts, *n_wide = cell["shapes"].to_numpy().tolist()
+            planes.append(np.frombuffer(decompress(cell["narrow"]), np.uint8).reshape(2, -1, size))
+            wide = np.frombuffer(decompress(cell["wide"]), "<i8")
+            wides.append([wide[start:end] for start, end in pairwise([0, *accumulate(n_wide)])])
+        planes = np.concatenate(planes, axis=-1)
+        rows = np.empty(planes.shape[1:], np.int64)
+        for row, low, high, wide in zip(rows, *planes, zip(*wides)):
+            row[:] = narrow = high.astype(np.uint16) << 8 | low
+            row[np.flatnonzero(narrow == _WIDE)] = np.concatenate(wide)
+        return cls(*rows[:2], *np.split(rows[2:], [n_earlier, n_earlier + n_counts]))
 
     @classmethod
     def joined(cls, parts: Iterable[Uses]) -> Uses:
@@ -72,118 +96,173 @@ class Uses(NamedTuple):
     def gathered(cls, cells: Iterable[dict]) -> Iterator[Uses]:
         parts, pending = [], 0
         for cell in cells:
-            parts.append(cls.of_cell(cell))
-            pending += len(parts[-1].symbol)
+            parts.append(cell)
+            pending += cell["shapes"][0].as_py()
             if pending > _PENDING_USES:
-                whole, parts, pending = cls.joined(parts), [], 0
+                whole, parts, pending = cls.of_cells(parts), [], 0
                 yield whole
         if parts:
-            yield cls.joined(parts)
+            yield cls.of_cells(parts)
 
     def take(self, rows: np.ndarray) -> Uses:
         rows = np.flatnonzero(rows) if rows.dtype == bool else rows
         return Uses(*(array.take(rows, axis=-1) for array in self))
 
-    def split(self, labels: np.ndarray) -> Iterator[tuple[int, Uses]]:
-        """The uses with each label, in their present order."""
-        narrow = labels.astype(np.min_scalar_type(labels.max(initial=0)))
-        order = np.argsort(narrow, kind="stable")
-        for rows in np.split(order, run_starts(narrow[order]))[1:]:
-            yield int(labels[rows[0]]), self.take(rows)
-
-    def branch(self) -> np.ndarray:
-        """The hash of the shortest context that is not broadcast."""
-        return _extended(mix(self.node), self.earlier[0])
+    def cells(self, key: str, buckets: np.ndarray) -> Iterator[dict]:
+        """The uses of each bucket in the columns of ``PACKED``, with its number as ``key``.
+
+        ``shapes`` has the number of uses, of ``earlier`` and ``counts`` rows, and of each row's
+        wide numbers.
+        """
+        order, sizes = stable_order(buckets), np.bincount(buckets)
+        bounds = np.cumulative_sum(sizes, include_initial=True)
+        rows = [self.symbol, self.node, *self.earlier, *self.counts, *self.owner]
+        planes, wides = np.empty((2, len(rows), len(order)), np.uint8), []
+        for row, low, high in zip(rows, *planes):
+            narrow = in_chunks(_narrowed, row).take(order)
+            low[:], high[:] = narrow, narrow >> 8
+            at = np.flatnonzero(narrow == _WIDE)
+            wides.append((row.take(order.take(at)), np.searchsorted(at, bounds).tolist()))
+
+        compress = quick_compressor()
+        for bucket in np.flatnonzero(sizes).tolist():
+            wide = [numbers[cuts[bucket] : cuts[bucket + 1]] for numbers, cuts in wides]
+            yield {
+                key: bucket,
+                "shapes": [sizes[bucket], len(self.earlier), len(self.counts), *map(len, wide)],
+                "narrow": compress(planes[..., bounds[bucket] : bounds[bucket + 1]].ravel()),
+                "wide": compress(np.concatenate(wide, dtype="<i8")),
+            }
+
+    def homes(self, n_buckets: int) -> np.ndarray:
+        """The bucket of each token's branch, by the hash of its shortest context."""
+
+        def of_chunk(nodes: np.ndarray, nearest: np.ndarray) -> np.ndarray:
+            return bucket_of(_extended(_seeds(nodes), nearest), n_buckets)
+
+        return in_chunks(of_chunk, self.node, self.earlier[0])
 
 
 class Branches:
     """The retained contexts of one bucket and their counts, from a cell of ``fit_branches``."""
 
     def __init__(self, cell: dict):
-        (keys, self._total, self._variety, choices, steps), (nodes, symbols, counts) = (
-            unpack_arrays(cell)
-        )
-        codes, symbols = pd.factorize(symbols)
-        self.hashes = keys[steps == 0].view(np.uint64)
-        self._keys, self._symbols = pd.Index(keys.view(np.uint64)), pd.Index(symbols)
-        self._pairs, self._counts = pd.Index(codes << 32 | nodes), np.append(counts, 0)
-        self._weight = np.take((0, *WEIGHTS), choices)
+        (keys, self._total, self._variety, choices, _), (symbols, counts) = unpack_arrays(cell)
+        nodes = np.repeat(np.arange(len(keys)), self._variety * (choices > 0))
+        self._keys, self._pairs = KeyIndex(keys), KeyIndex(pair_keys(symbols, nodes))
+        self._counts, self._weight = np.append(counts, 0), np.take((0, *WEIGHTS), choices)
 
     def probability(self, uses: Uses, shorter: np.ndarray) -> np.ndarray:
         """Refine the ``shorter`` probabilities, which are those by the broadcast contexts."""
-        result, symbols = shorter.copy(), self._symbols.get_indexer(uses.symbol)
-        at, keys = np.arange(len(result)), mix(uses.node)
-        for earlier in uses.earlier:
-            keys = _extended(keys, earlier[at])
-            nodes = self._keys.get_indexer(keys)
-            is_known = (nodes >= 0) & (earlier[at] != 0)
-            at, keys, nodes = at[is_known], keys[is_known], nodes[is_known]
-            counts = self._counts[self._pairs.get_indexer(symbols[at] << 32 | nodes)]
-            own = discounted(counts, self._total[nodes], self._variety[nodes], result[at], 0)
-            result[at] += self._weight[nodes] * (own - result[at])
-        return result
+        return in_chunks(self._probability, uses.symbol, uses.node, uses.earlier, shorter)
 
     def n_retained(self) -> int:
         return np.count_nonzero(self._weight)
 
+    def _probability(
+        self, symbols: np.ndarray, suffixes: np.ndarray, earlier: np.ndarray, shorter: np.ndarray
+    ) -> np.ndarray:
+        result, at, keys = shorter.copy(), np.arange(len(shorter)), _seeds(suffixes)
+        for row in earlier:
+            longer = np.flatnonzero((added := row.take(at)) != 0)
+            at, keys = at.take(longer), _extended(keys.take(longer), added.take(longer))
+            nodes = self._keys.find(keys)
+            known = np.flatnonzero(nodes >= 0)
+            at, keys, nodes = at.take(known), keys.take(known), nodes.take(known)
+            counts = self._counts[self._pairs.find(pair_keys(symbols.take(at), nodes))]
+            shorter = result.take(at)
+            own = discounted(counts, self._total.take(nodes), self._variety.take(nodes), shorter, 0)
+            result[at] = shorter + self._weight.take(nodes) * (own - shorter)
+        return result
 
-def fit_branches(cells: list[dict], tree: Tree, min_count: int, min_divergence: float) -> dict:
-    """Test every context of a bucket that occurs ``min_count`` times, given all their uses.
 
-    The cell returned has the retained contexts, those on the way to one, and the former's counts.
+def count_branches(uses: Uses, min_count: int) -> tuple[dict, Uses]:
+    """Count what follows each context of a bucket that occurs ``min_count`` times in its ``uses``.
+
+    Gives a cell for ``fit_branches``, and one use of each token that follows a branch repeatedly.
+    The cell has the contexts, their transitions in that order, and for each repeated transition the
+    number of the one that smooths it, which for a branch's shortest context is its own.
     """
-    uses = _of_candidates(cells, min_count)
-    chance = tree.probability(uses.symbol, uses.node, uses.counts, left_out=1)
-    symbols = pd.factorize(uses.symbol)[0]
-    at, keys, levels = np.arange(len(chance)), mix(uses.node), []
-    deepest = np.full(len(chance), -1, np.int32)
+    at, keys = np.arange(len(uses.symbol)), _seeds(uses.node)
+    contexts, transitions, links = [], [], []
+    nodes = smoothing = at
     for step, earlier in enumerate(uses.earlier):
-        goes_on = earlier[at] != 0
-        at, keys = at[goes_on], _extended(keys[goes_on], earlier[at[goes_on]])
-        nodes = pd.factorize(keys)[0]
-        is_candidate = np.bincount(nodes)[nodes] >= min_count
-        at, keys = at[is_candidate], keys[is_candidate]
-        nodes, names = pd.factorize(keys)
-
-        pairs, distinct = pd.factorize(symbols[at] << 32 | nodes)
-        times, node = np.bincount(pairs), distinct & 0xFFFFFFFF
-        total, variety = np.bincount(nodes), np.bincount(node)
-        pair_use = np.zeros_like(times)
-        pair_use[pairs] = at
-        shorter = chance[pair_use]
-        own = discounted(times, total[node], variety[node], shorter, left_out=1)
-        excess = own / shorter - 1
-        gains = np.array([np.bincount(node, times * np.log1p(one * excess)) for one in WEIGHTS])
-        choice = np.where(gains.max(axis=0) >= min_divergence, gains.argmax(axis=0) + 1, 0)
-
-        chance[at] = (shorter + np.take((0, *WEIGHTS), choice)[node] * (own - shorter))[pairs]
-        deepest[at[choice[nodes] > 0]] = step
-        steps = np.full_like(total, step)
-        contexts = np.stack([names.view(np.int64), total, variety, choice, steps])
-        counts = np.stack([node, uses.symbol[pair_use], times])[:, choice[node] > 0]
-        levels.append((at, nodes, contexts, counts))
-
-    all_contexts, all_counts, n_kept = [], [], 0
-    for step, (at, nodes, contexts, counts) in enumerate(levels):
-        is_kept = np.bincount(nodes[deepest[at] >= step], minlength=contexts.shape[1]) > 0
-        counts[0] = (n_kept + np.cumsum(is_kept) - 1)[counts[0]]
-        all_contexts.append(contexts[:, is_kept])
-        all_counts.append(counts[:, np.argsort(counts[0])])
-        n_kept += is_kept.sum()
-    return pack_arrays([np.hstack(all_contexts), np.hstack(all_counts)])
+        keys = in_chunks(_extended, keys, earlier.take(at))
+        codes, examples = numbered(keys)
+        total = np.bincount(codes)
+        chosen = np.flatnonzero(total >= min_count)
+        chosen = chosen[earlier[at[examples[chosen]]] != 0]
+        names, parents = keys[examples[chosen]].view(np.int64), nodes[examples[chosen]]
+        codes = _places_among(chosen, len(total)).take(codes)
+        kept = np.flatnonzero(codes >= 0)
+        at, keys, smoothing = at.take(kept), keys.take(kept), smoothing.take(kept)
+        nodes = codes.take(kept).astype(np.int64)
+
+        codes, examples = numbered(pair_keys(uses.symbol.take(at), nodes))
+        order = stable_order(nodes.take(examples))
+        times, examples = np.bincount(codes).take(order), examples.take(order)
+        variety, repeats = np.bincount(nodes.take(examples)), np.flatnonzero(times > 1)
+        if step == 0:
+            asked = uses.take(at[examples[repeats]])._replace(owner=np.arange(len(repeats))[None])
+            asked.earlier[1:] = 0
+        n_earlier = sum(map(len, links))
+        links.append(smoothing[examples[repeats]] if step else asked.owner[0])
+        smoothing = n_earlier + _places_among(order[repeats], len(order)).take(codes)
+        nodes += sum(level.shape[1] for level in contexts)
+        steps = np.full_like(chosen, step)
+        contexts.append(np.stack([names, total[chosen], variety, parents * (step > 0), steps]))
+        transitions.append(np.stack([uses.symbol.take(at.take(examples)), times]))
+    return pack_arrays(map(np.hstack, [contexts, transitions, links])), asked
+
+
+def fit_branches(cell: dict, asked: Iterable[Uses], tree: Tree, min_divergence: float) -> dict:
+    """Test the contexts that ``count_branches`` found, given the uses it asked for with counts.
+
+    The cell returned has the retained contexts, those on the way to one, and the former's counts.
+    """
+    (names, total, variety, parents, steps), transitions, (links,) = unpack_arrays(cell)
+    chance, choices = np.zeros(len(links)), np.zeros_like(steps)
+    for uses in asked:
+        chance[uses.owner[0]] = tree.probability(uses.symbol, uses.node, uses.counts, left_out=1)
+
+    levels, n_counts, n_repeats = [level for _, level in groups(steps)], 0, 0
+    for level in levels:
+        nodes = np.repeat(level, variety[level])
+        symbols, times = transitions[:, n_counts : n_counts + len(nodes)]
+        counts = Pairs(symbols, nodes, times)
+        _, nodes, times = counts.take(times > 1)
+        repeats = slice(n_repeats, n_repeats + len(times))
+        shorter = chance[links[repeats]]
+        gainers, terms = gains(counts, shorter, total, variety)
+        sums = np.array([np.bincount(gainers - level[0], row) for row in terms])
+        choices[level] = np.where(sums.max(axis=0) >= min_divergence, sums.argmax(axis=0) + 1, 0)
+        own = discounted(times, total[nodes], variety[nodes], shorter, left_out=1)
+        chance[repeats] = shorter + np.take((0, *WEIGHTS), choices[nodes]) * (own - shorter)
+        n_counts, n_repeats = n_counts + len(symbols), repeats.stop
+
+    is_kept = choices > 0
+    for level in reversed(levels[1:]):
+        is_kept[parents[level[is_kept[level]]]] = True
+    contexts = np.stack([names, total, variety, choices, steps])[:, is_kept]
+    return pack_arrays([contexts, transitions.compress(np.repeat(choices > 0, variety), axis=1)])
+
+
+def retaining_branches(cell: dict) -> np.ndarray:
+    """The hashes of the branches in a cell of ``fit_branches``."""
+    (keys, *_, steps), _ = unpack_arrays(cell)
+    return keys[steps == 0].view(np.uint64)
 
 
 def mark_places(branches: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The word and the bit that stand for each branch in a bitmap of 64-bit words."""
-    words, bits = (branches >> 6) % n_words, np.uint64(1) << (branches & 63)
-    return words.view(np.int64), bits.view(np.int64)
+    return bucket_of(branches, n_words), (np.uint64(1) << (branches & 63)).view(np.int64)
 
 
 def pack_arrays(arrays: Iterable[np.ndarray]) -> dict:
     """The columns of ``PACKED``, for arrays in which small numbers are mixed with hashes."""
     arrays = list(map(np.atleast_2d, arrays))
-    numbers = np.concatenate([array.ravel() for array in arrays], dtype="<i8").view("<u8")
-    narrow = np.minimum(numbers, _WIDE).astype("<u2")
+    numbers = np.concatenate([array.ravel() for array in arrays], dtype="<i8")
+    narrow = _narrowed(numbers)
     return {
         "shapes": [size for array in arrays for size in array.shape],
         "narrow": zstandard.compress(np.array([narrow, narrow >> 8], np.uint8).tobytes(), 1),
@@ -202,14 +281,21 @@ def unpack_arrays(cell: dict) -> list[np.ndarray]:
     return list(map(np.reshape, np.split(numbers, np.cumsum(shapes.prod(axis=1))), shapes))
 
 
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    return np.minimum(numbers.view(np.uint64), _WIDE).astype(np.uint16)
+
+
+def _seeds(nodes: np.ndarray) -> np.ndarray:
+    """Numbers so far apart that adding a frequent word's symbol to one never gives another."""
+    return nodes.view(np.uint64) * GOLDEN
+
+
 def _extended(keys: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return mix(keys + symbols.view(np.uint64))
 
 
-def _of_candidates(cells: list[dict], min_count: int) -> Uses:
-    """The uses of branches that occur ``min_count`` times. The others are never all unpacked."""
-    hashes = [uses.branch() for uses in Uses.gathered(cells)]
-    branches = pd.factorize(np.concatenate(hashes))[0]
-    is_candidate = np.bincount(branches)[branches] >= min_count
-    wanted = np.split(is_candidate, np.cumsum(list(map(len, hashes))))
-    return Uses.joined(map(Uses.take, Uses.gathered(cells), wanted))
+def _places_among(chosen: np.ndarray, count: int) -> np.ndarray:
+    """For each number below ``count``, its place in ``chosen`` or else -1."""
+    places = np.full(count, -1, np.int32)
+    places[chosen] = np.arange(len(chosen))
+    return places

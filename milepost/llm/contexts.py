@@ -6,11 +6,13 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
+from milepost.llm.frames import text_slices
+from milepost.llm.keys import KeyIndex, bucket_of, in_chunks, numbered, stable_order
 from milepost.llm.pair_counts import Pairs
-from milepost.llm.words import mix, split_words, string_hashes
+from milepost.llm.words import mix, word_hashes
 
 # The root adds this to the count of every token, and of one more that stands for all unknown ones.
 PSEUDO_COUNT = 0.1
@@ -21,8 +23,11 @@ DISCOUNT = 0.9
 # How far a context may trust its own counts over its suffix.
 WEIGHTS = (0.02, 0.1, 0.25, 0.45, 0.7, 0.9, 1.0)
 
-# The token that ends a text and also comes before the next one. No word is spelled like it.
-_END = "\n"
+# The hash of the token that ends a text and also comes before the next one.
+_END = 0
+
+# This much text is split into words at once, so that its arrays stay in a core's cache.
+_PIECE_BYTES = 1 << 18
 
 
 class HashedTexts(NamedTuple):
@@ -34,10 +39,13 @@ class HashedTexts(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array) -> HashedTexts:
-        words = split_words(texts, lower=True)
-        hashes = np.append(string_hashes(words.vocabulary), string_hashes(pa.array([_END])))
-        codes = np.insert(words.codes, words.bounds[1:], len(words.vocabulary))
-        return cls((hashes | np.uint64(1 << 63)).view(np.int64), codes, words.counts() + 1)
+        """Frequent words get the small codes, which pack best."""
+        hashes, counts = _token_hashes(texts)
+        codes, examples = numbered(hashes)
+        order = stable_order(np.minimum(np.bincount(codes), 0xFFFF))[::-1]
+        ranks = np.empty_like(order)
+        ranks[order] = np.arange(len(order))
+        return cls(hashes[examples[order]], ranks.take(codes), counts)
 
 
 @dataclass(frozen=True)
@@ -48,6 +56,12 @@ class Tokens:
     place: np.ndarray
     counts: np.ndarray
 
+    @classmethod
+    def of(cls, symbols: np.ndarray, counts: np.ndarray) -> Tokens:
+        place = np.arange(len(symbols), dtype=np.int32)
+        place -= np.repeat((np.cumsum(counts) - counts).astype(np.int32), counts)
+        return cls(symbols, place, counts)
+
 
 class Contexts:
     """A tree in which each node's parent is its context without the earliest token.
@@ -64,58 +78,74 @@ class Contexts:
         upwards = [nodes]
         while upwards[-1].any():
             upwards.append(self.keys[upwards[-1]] >> 32)
-        self.length = np.count_nonzero(upwards, axis=0)
+        self.length = np.count_nonzero(upwards, axis=0).astype(np.int32)
         self.depth = len(upwards) - 1
         # Each node's suffix of each length, or 0 where the node is shorter than that.
         self.suffix = np.zeros((max(self.depth, 1) + 1, len(nodes)), np.int64)
         for ancestors in upwards:
             self.suffix[self.length[ancestors], nodes] = ancestors
+        self._words, self._keys = KeyIndex(self.words), KeyIndex(self.keys)
 
     def with_children(self, children: Pairs) -> Contexts:
         return Contexts(self.words, np.append(self.keys, children.node << 32 | children.symbol))
 
+    def symbols(self, hashes: np.ndarray) -> np.ndarray:
+        frequent = self._words.find(hashes) + 1
+        return frequent + (frequent == 0) * hashes
+
     def tokens(self, texts: HashedTexts) -> Tokens:
-        hashes, codes, counts = texts
-        frequent = pd.Index(self.words).get_indexer(hashes) + 1
-        place = np.arange(len(codes)) - np.repeat(np.cumsum(counts) - counts, counts)
-        return Tokens(np.where(frequent > 0, frequent, hashes)[codes], place, counts)
+        return Tokens.of(self.symbols(texts.hashes).take(texts.codes), texts.counts)
+
+    def read(self, texts: pa.Array) -> Tokens:
+        hashes, counts = _token_hashes(texts)
+        return Tokens.of(in_chunks(self.symbols, hashes), counts)
 
     def longest(self, tokens: Tokens) -> np.ndarray:
         """For each token, the node of the longest context in the tree that comes before it."""
-        nodes, index = np.maximum(np.roll(tokens.symbol, 1), 0), pd.Index(self.keys)
+        nodes = np.roll(tokens.symbol, 1)
+        is_long = np.maximum(nodes, 0, out=nodes) > 0
         for length in range(1, self.depth):
-            at, earlier = self._extensible(tokens, nodes, length)
-            children = index.get_indexer(nodes[at] << 32 | earlier)
-            nodes[at] = np.where(children < 0, nodes[at], children)
+            at, earlier = _extensible(tokens, is_long, length)
+            children = self._keys.find(nodes.take(at) << 32 | earlier)
+            found = np.flatnonzero(children >= 0)
+            at, is_long = at.take(found), np.zeros_like(is_long)
+            nodes[at], is_long[at] = children.take(found), True
         return nodes
 
     def possible_children(self, tokens: Tokens) -> Pairs:
         """The counts of contexts one token longer than the longest, that may be frequent."""
         nodes = self.longest(tokens)
-        at, earlier = self._extensible(tokens, nodes, self.depth)
-        return Pairs.counted(earlier, nodes[at])
+        at, earlier = _extensible(tokens, (self.length == self.depth).take(nodes), self.depth)
+        return Pairs.counted(earlier, nodes.take(at))
+
+    def transitions(self, texts: HashedTexts) -> Pairs:
+        """The counts of tokens after their longest contexts."""
+        symbols = self.symbols(texts.hashes)
+        nodes = self.longest(Tokens.of(symbols.take(texts.codes), texts.counts))
+        counts = Pairs.counted(texts.codes, nodes)
+        return counts._replace(symbol=symbols.take(counts.symbol))
 
     def with_suffix_counts(self, counts: Pairs) -> Pairs:
-        """Count each transition under every suffix of its context too.
+        """Count each of these ``summed`` transitions under every suffix of its context too.
 
         The root's counts of frequent words are left out: they are the totals of those words' nodes.
         """
-        levels = []
+        codes = np.cumsum(np.diff(counts.symbol, prepend=0) != 0)
+        lengths, levels = self.length[counts.node], []
         for length, suffixes in enumerate(self.suffix):
-            own = counts.take(self.length[counts.node] >= length if length else counts.symbol < 0)
-            levels.append(own._replace(node=suffixes[own.node]).summed())
+            at = np.flatnonzero(lengths >= length if length else counts.symbol < 0)
+            own = counts.take(at)
+            levels.append(own._replace(node=suffixes[own.node]).summed(codes[at]))
         return Pairs.joined(levels)
 
     def buckets(self, transitions: Pairs, n_buckets: int) -> np.ndarray:
         """Keeps together what smoothing needs, and spreads a frequent word by the one before."""
-        salt = np.where(transitions.symbol > 0, self.suffix[1, transitions.node] << 32, 0)
-        return mix(transitions.symbol + salt) % n_buckets
 
-    def _extensible(self, tokens: Tokens, nodes: np.ndarray, length: int) -> tuple:
-        """A context can be frequent only if it is so without its first or its last token."""
-        is_long = self.length[nodes] >= length
-        at = np.flatnonzero(is_long & np.roll(is_long, 1) & (tokens.place >= length))
-        return at, tokens.symbol[at - length - 1]
+        def of_chunk(symbols: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+            salt = (symbols > 0) * self.suffix[1].take(nodes)
+            return bucket_of(mix(pair_keys(symbols, salt)), n_buckets)
+
+        return in_chunks(of_chunk, transitions.symbol, transitions.node)
 
 
 @dataclass
@@ -147,13 +177,19 @@ class Tree:
         self, symbols: np.ndarray, nodes: np.ndarray, counts: np.ndarray, left_out: int = 0
     ) -> np.ndarray:
         """The predictions for transitions with these ``suffix_counts``."""
-        result = self.root_probability(self.root_count(symbols, counts) - left_out)
-        for suffixes, times in zip(self.contexts.suffix[1:], counts[1:]):
-            at = np.flatnonzero((self.weight[suffixes] > 0)[nodes])
-            states, shorter = suffixes[nodes[at]], result[at]
-            own = discounted(times[at], self.total[states], self.variety[states], shorter, left_out)
-            result[at] = shorter + self.weight[states] * (own - shorter)
-        return result
+        is_retained = self.weight > 0
+
+        def of_chunk(symbols: np.ndarray, nodes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+            result = self.root_probability(self.root_count(symbols, counts) - left_out)
+            for suffixes, times in zip(self.contexts.suffix[1:], counts[1:]):
+                at = np.flatnonzero(is_retained.take(states := suffixes.take(nodes)))
+                states, shorter = states.take(at), result.take(at)
+                total, variety = self.total.take(states), self.variety.take(states)
+                own = discounted(times.take(at), total, variety, shorter, left_out)
+                result[at] = shorter + self.weight.take(states) * (own - shorter)
+            return result
+
+        return in_chunks(of_chunk, symbols, nodes, counts)
 
 
 class Transitions:
@@ -163,38 +199,53 @@ class Transitions:
     """
 
     def __init__(self, tree: Tree, counts: Pairs):
-        codes, symbols = pd.factorize(counts.symbol)
-        self.tree, self._symbols = tree, pd.Index(symbols)
-        self._keys, self._counts = pd.Index(codes << 32 | counts.node), np.append(counts.value, 0)
+        self.tree, self._counts = tree, np.append(counts.value, 0)
+        self._keys = KeyIndex(pair_keys(counts.symbol, counts.node))
+        self._is_retained = (tree.weight > 0)[tree.contexts.suffix]
 
     def count(self, symbols: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
-        return self._count_of_codes(self._symbols.get_indexer(symbols), nodes)
+        return self._counts[self._keys.find(pair_keys(symbols, nodes))]
 
     def suffix_counts(self, symbols: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """By length, the counts that the tree lacks: of rare words, and after retained suffixes."""
-        counts = np.zeros((len(self.tree.contexts.suffix), len(symbols)), np.int64)
-        codes, rare = self._symbols.get_indexer(symbols), np.flatnonzero(symbols < 0)
-        counts[0, rare] = self._count_of_codes(codes[rare], 0)
-        for suffixes, row in zip(self.tree.contexts.suffix[1:], counts[1:]):
-            at = np.flatnonzero((self.tree.weight[suffixes] > 0)[nodes])
-            row[at] = self._count_of_codes(codes[at], suffixes[nodes[at]])
+        suffix, rare = self.tree.contexts.suffix, np.flatnonzero(symbols < 0)
+        counts = np.zeros((len(suffix), len(symbols)), np.int64)
+        counts[0][rare] = self.count(symbols.take(rare), 0)
+        for suffixes, is_retained, row in zip(suffix[1:], self._is_retained[1:], counts[1:]):
+            at = np.flatnonzero(is_retained.take(nodes))
+            row[at] = self.count(symbols.take(at), suffixes.take(nodes.take(at)))
         return counts
 
     def probability(self, symbols: np.ndarray, nodes: np.ndarray, left_out: int = 0) -> np.ndarray:
         return self.tree.probability(symbols, nodes, self.suffix_counts(symbols, nodes), left_out)
 
-    def own_estimate(
-        self, symbols: np.ndarray, nodes: np.ndarray, shorter: np.ndarray, left_out: int
-    ) -> np.ndarray:
-        total, variety = self.tree.total[nodes], self.tree.variety[nodes]
-        return discounted(self.count(symbols, nodes), total, variety, shorter, left_out)
-
     def can_predict(self, symbols: np.ndarray, states: np.ndarray) -> np.ndarray:
         """Whether these counts, being all above some number, include all that a token needs."""
-        return (self.count(symbols, states) > 0) | ((states == 0) & (symbols > 0))
+        is_counted = self._keys.find(pair_keys(symbols, states)) >= 0
+        return is_counted | ((states == 0) & (symbols > 0))
+
+
+def pair_keys(symbols: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
+    """One number per pair: exact for a frequent word, and else as good a hash as the word's."""
+    return nodes << 32 ^ symbols
+
+
+def gains(
+    counts: Pairs, shorter: np.ndarray, total: np.ndarray, variety: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Nodes, which may repeat, and for each weight the log-likelihood they gain over their suffix.
 
-    def _count_of_codes(self, codes: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
-        return self._counts[self._keys.get_indexer(codes << 32 | nodes)]
+    ``shorter`` has the suffix's predictions for only the transitions that were counted repeatedly.
+    Any other, once left out, gets a fixed share of that prediction, whatever it is.
+    """
+    _, nodes, times = counts.take(counts.value > 1)
+    n_single = np.bincount(counts.node.compress(counts.value == 1))
+    with_single = np.flatnonzero(n_single)
+    ones = np.ones_like(with_single)
+    nodes, shorter = np.append(nodes, with_single), np.append(shorter, ones)
+    own = discounted(np.append(times, ones), total[nodes], variety[nodes], shorter, left_out=1)
+    n_tokens = np.append(times, n_single[with_single])
+    return nodes, n_tokens * np.log1p(np.outer(WEIGHTS, own / shorter - 1))
 
 
 def discounted(
@@ -205,3 +256,19 @@ def discounted(
     freed = DISCOUNT * (variety - left_out * (counts == 0))
     kept = np.maximum(counts - DISCOUNT, 0)
     return (kept + freed * shorter) / (total - left_out)
+
+
+def _extensible(tokens: Tokens, is_long: np.ndarray, length: int) -> tuple:
+    """A context can be frequent only if it is so without its first or its last token."""
+    at = np.flatnonzero(is_long & np.roll(is_long, 1) & (tokens.place >= length))
+    return at, tokens.symbol.take(at - (length + 1))
+
+
+def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Every token's hash, made negative, and each text's number of tokens."""
+    parts = []
+    for rows in text_slices(texts, _PIECE_BYTES):
+        hashes, bounds = word_hashes(pc.ascii_lower(texts[rows]))
+        hashes = np.insert(hashes, bounds[1:], _END) | np.uint64(1 << 63)
+        parts.append((hashes.view(np.int64), np.diff(bounds) + 1))
+    return tuple(map(np.concatenate, zip(np.zeros((2, 0), np.int64), *parts)))

@@ -11,18 +11,26 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
+from milepost.llm.keys import groups, numbered, stable_order
 from milepost.llm.words import run_starts
 from milepost.operators.joins import spread
 
 CELL = "bucket bigint, symbols binary, runs binary, nodes binary, values binary"
 
-# A bucket's pairs are summed whenever this many more have arrived.
-_PENDING_PAIRS = 1 << 18
+# Options for storing cells, in which the Parquet writer would find nothing to compress or to index.
+AS_THEY_ARE = {
+    "compression": "none",
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled": False,
+}
+
+# Pairs are dealt once there are this many. A bucket's are summed whenever this many more have
+# arrived, and as many as it had before.
+_PENDING_PAIRS = 1 << 19
 
 
 class Pairs(NamedTuple):
@@ -36,52 +44,64 @@ class Pairs(NamedTuple):
     def joined(cls, parts: Iterable[Pairs]) -> Pairs:
         return cls(*map(np.concatenate, zip(np.zeros((3, 0), np.int64), *parts)))
 
+    @classmethod
+    def gathered(cls, parts: Iterable[Pairs]) -> Iterator[Pairs]:
+        """Small parts joined, since a cell has its cost however few pairs it holds."""
+        pending = []
+        for part in parts:
+            pending.append(part)
+            if sum(len(one.value) for one in pending) > _PENDING_PAIRS:
+                whole, pending = cls.joined(pending), []
+                yield whole
+        if pending:
+            yield cls.joined(pending)
+
     @classmethod
     def counted(cls, symbols: np.ndarray, nodes: np.ndarray) -> Pairs:
-        """The distinct pairs, each with the number of times that it is given."""
-        codes, distinct = pd.factorize(symbols)
-        keys, counts = np.unique(codes << 32 | nodes, return_counts=True)
-        return cls(distinct[keys >> 32], keys & 0xFFFFFFFF, counts)
+        """The distinct pairs, each with the number of times that it is given. Symbols are small."""
+        bits = int(nodes.max(initial=0)).bit_length()
+        keys = symbols << bits | nodes
+        keys = keys.astype(np.uint32) if keys.max(initial=0) < 1 << 32 else keys
+        keys.sort()
+        starts = run_starts(keys)
+        distinct, counts = keys[starts].astype(np.int64), np.diff(starts, append=len(keys))
+        return cls(distinct >> bits, distinct & ((1 << bits) - 1), counts)
 
     @classmethod
     def of_cell(cls, cell: dict) -> Pairs:
-        symbols, runs, nodes, values = (
-            unpack(cell[name]) for name in ("symbols", "runs", "nodes", "values")
-        )
-        return cls(np.repeat(symbols, runs), nodes, values)
+        runs, nodes, values = (unpack(cell[name]) for name in ("runs", "nodes", "values"))
+        symbols = unpack_symbols(cell["symbols"])
+        return cls(symbols if len(runs) == len(nodes) else np.repeat(symbols, runs), nodes, values)
 
     def cell(self, bucket: int) -> dict:
         starts = run_starts(self.symbol)
         return {
             "bucket": bucket,
-            "symbols": pack(self.symbol[starts]),
+            "symbols": pack_symbols(self.symbol[starts]),
             "runs": pack(np.diff(starts, append=len(self.symbol))),
             "nodes": pack(self.node),
             "values": pack(self.value),
         }
 
     def take(self, rows: np.ndarray) -> Pairs:
-        return Pairs(*(column[rows] for column in self))
-
-    def keys(self) -> np.ndarray:
-        """One number per pair, equal for equal pairs, that sorts those of a symbol together."""
-        return pd.factorize(self.symbol)[0] << 32 | self.node
-
-    def summed(self) -> Pairs:
-        keys = self.keys()
-        order = np.argsort(keys)
-        starts = run_starts(keys[order])
-        first = order[starts]
-        return Pairs(
-            self.symbol[first], self.node[first], np.add.reduceat(self.value[order], starts)
-        )
+        rows = np.flatnonzero(rows) if rows.dtype == bool else rows
+        return Pairs(*(column.take(rows) for column in self))
+
+    def summed(self, codes: np.ndarray | None = None) -> Pairs:
+        """Each pair once, those of a symbol together. ``codes`` number the symbols, if known."""
+        codes = numbered(self.symbol)[0] if codes is None else codes
+        keys = codes * (self.node.max(initial=0) + 1) + self.node
+        del codes
+        order = stable_order(keys)
+        starts = run_starts(keys.take(order))
+        del keys
+        sums = np.cumulative_sum(self.value.take(order), include_initial=True)
+        sums, first = np.diff(sums.take(starts), append=sums[-1]), order.take(starts)
+        return Pairs(self.symbol.take(first), self.node.take(first), sums)
 
     def split(self, buckets: np.ndarray) -> Iterator[tuple[int, Pairs]]:
         """The pairs of each bucket, in their present order."""
-        narrow = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
-        order = np.argsort(narrow, kind="stable")
-        for rows in np.split(order, run_starts(narrow[order]))[1:]:
-            yield int(buckets[rows[0]]), self.take(rows)
+        return ((bucket, self.take(rows)) for bucket, rows in groups(buckets))
 
 
 def sum_cells(cells: DataFrame, finish: Callable[[Pairs], Pairs] | None = None) -> DataFrame:
@@ -92,10 +112,9 @@ def sum_cells(cells: DataFrame, finish: Callable[[Pairs], Pairs] | None = None)
         for cell in each_cell(batches):
             parts.append(Pairs.of_cell(cell))
             pending += len(parts[-1].value)
-            if pending > _PENDING_PAIRS:
-                parts, pending = [Pairs.joined(parts).summed()], 0
-        total = Pairs.joined(parts).summed()
-        parts.clear()
+            if pending > max(_PENDING_PAIRS, len(parts[0].value)):
+                parts, pending = [_drained_sum(parts)], 0
+        total = _drained_sum(parts)
         yield pa.RecordBatch.from_pylist(
             [(finish(total) if finish else total).cell(cell["bucket"])]
         )
@@ -142,4 +161,37 @@ def pack(numbers: np.ndarray) -> bytes:
 def unpack(packed: bytes) -> np.ndarray:
     width = packed[0]
     planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(width, -1)
-    return np.stack(planes, axis=1).view(f"<u{width}").ravel().astype(np.int64)
+    numbers = planes[-1].astype(f"u{width}")
+    for plane in planes[-2::-1]:
+        numbers <<= 8
+        numbers |= plane
+    return numbers.astype(np.int64)
+
+
+def quick_compressor() -> Callable[[np.ndarray], bytes]:
+    """Compression that spends little time looking for repeats, of which tokens have few."""
+    parameters = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_FAST, hash_log=8, min_match=7
+    )
+    return zstandard.ZstdCompressor(compression_params=parameters).compress
+
+
+def pack_symbols(symbols: np.ndarray) -> bytes:
+    """Like ``pack``, where negative numbers are hashes. Those are kept whole, after the rest."""
+    small = np.maximum(symbols, -1) + 1
+    head, hashes = pack(small), symbols.compress(symbols < 0).astype("<i8", copy=False)
+    return len(head).to_bytes(4, "little") + head + quick_compressor()(hashes)
+
+
+def unpack_symbols(packed: bytes) -> np.ndarray:
+    packed, end = memoryview(packed), 4 + int.from_bytes(packed[:4], "little")
+    symbols = unpack(packed[4:end]) - 1
+    symbols[np.flatnonzero(symbols < 0)] = np.frombuffer(zstandard.decompress(packed[end:]), "<i8")
+    return symbols
+
+
+def _drained_sum(parts: list[Pairs]) -> Pairs:
+    """The list is emptied first, so that summing can use its memory."""
+    whole = Pairs.joined(parts)
+    parts.clear()
+    return whole.summed()

@@ -12,9 +12,9 @@ Tokens are the words between ASCII white space, with A to Z in lower case, and o
    ``min_divergence``. The same estimate chooses how far it is smoothed towards that suffix.
 4. A token is scored in the state of its longest retained context.
 
-Words are told apart by 63-bit hashes, and the training texts are stored in that form while the tree
-is fitted. With their contexts the tokens outweigh the text, so a large corpus sends them to the
-buckets in several passes, and on from there in waves (see ``waves``).
+Words, and the transitions to rare ones, are told apart by 63-bit hashes. The training texts are
+stored in that form while the tree is fitted. With their contexts the tokens outweigh the text, so a
+large corpus sends them to the buckets in several passes, and on from there in ``waves``.
 
 No task runs more than one Python step. Each step needs a worker of its own, and an executor keeps
 all its workers and uses them in turn, so one such task would add their memory to every later stage.
@@ -26,10 +26,11 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import chain, groupby, islice
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -37,18 +38,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from milepost.llm.branches import PACKED, Branches, Uses, fit_branches, mark_places, pack_arrays
-from milepost.llm.contexts import WEIGHTS, Contexts, HashedTexts, Transitions, Tree
+from milepost.llm.branches import (
+    PACKED,
+    Branches,
+    Uses,
+    count_branches,
+    fit_branches,
+    mark_places,
+    retaining_branches,
+)
+from milepost.llm.contexts import WEIGHTS, Contexts, HashedTexts, Transitions, Tree, gains
 from milepost.llm.frames import Shared, limit_batches, map_batches, text_slices
+from milepost.llm.keys import CHUNK, bucket_of, stable_order
 from milepost.llm.pair_counts import (
+    AS_THEY_ARE,
     CELL,
     Pairs,
     each_cell,
     frequent_pairs,
     map_cells,
     pack,
+    pack_symbols,
     sum_cells,
     unpack,
+    unpack_symbols,
 )
 from milepost.llm.waves import Waves
 from milepost.llm.words import mix, run_starts
@@ -78,9 +91,9 @@ _UNIT = 2.0**-32
 _HASHED = ", ".join(f"{name} binary" for name in HashedTexts._fields)
 _SLICES_PER_FILE = 8
 
-# What some tokens add to the documents of one block, which are given by their ``numbers`` in it.
-_SUMS = ["n_unknown", "base_score", "score"]
-_SHARE = ", ".join(["block bigint, numbers binary", *(f"{name} binary" for name in _SUMS)])
+# What some tokens add to the documents of one block. ``sums`` has four rows: the steps from one
+# document's number to the next, the unknown tokens, and the negated base scores and scores.
+_SHARE = "block bigint, sums binary"
 
 # Uses on their way to the ``home`` of their branches, or first to their counts' ``bucket``.
 _USES = f"bucket bigint, home bigint, {PACKED}"
@@ -124,7 +137,7 @@ def fit_suffix_tree(
     limit_batches(spark)
     with releasing_shuffles(spark):
         n_buckets = _bucket_count(docs, bucket_bytes)
-        texts = stage(_hashed(docs), maxRecordsPerFile=_SLICES_PER_FILE)
+        texts = stage(_hashed(docs), maxRecordsPerFile=_SLICES_PER_FILE, **AS_THEY_ARE)
         vocabulary = stage(_word_counts(texts, n_buckets))
         sizes = map_cells(
             vocabulary,
@@ -204,8 +217,8 @@ def score_texts(
                 for at_home in waves.take("home", model.branches):
                     waves.put(_branch_shares(at_home, tree))
             for returned in waves.take("block"):
-                by_block = returned.select(shares).sortWithinPartitions("block")
-                scored.append(stage(map_batches(by_block, add_up, scores)))
+                in_turn = returned.select(shares).sortWithinPartitions("block", F.isnull("doc_ids"))
+                scored.append(stage(map_batches(in_turn, add_up, scores)))
     return union_all(scored)
 
 
@@ -225,14 +238,16 @@ def _hashed(docs: DataFrame) -> DataFrame:
     def split(batches):
         for batch in batches:
             for rows in text_slices(batch["text"]):
-                arrays = HashedTexts.of(batch["text"][rows])
-                yield pa.record_batch([[pack(array)] for array in arrays], HashedTexts._fields)
+                hashes, codes, counts = HashedTexts.of(batch["text"][rows])
+                cell = [[pack_symbols(hashes)], [pack(codes)], [pack(counts)]]
+                yield pa.record_batch(cell, HashedTexts._fields)
 
     return map_batches(docs.select("text"), split, _HASHED)
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[HashedTexts]:
-    return (HashedTexts(*map(unpack, cell.values())) for cell in each_cell(batches))
+    for hashes, codes, counts in map(dict.values, each_cell(batches)):
+        yield HashedTexts(unpack_symbols(hashes), unpack(codes), unpack(counts))
 
 
 def _count(
@@ -242,7 +257,7 @@ def _count(
     finish: Callable[[Pairs], Pairs] | None = None,
 ) -> DataFrame:
     def deal(batches):
-        for pairs in map(count, _slices(batches)):
+        for pairs in Pairs.gathered(map(count, _slices(batches))):
             if cells := [own.cell(bucket) for bucket, own in pairs.split(buckets_of(pairs))]:
                 yield pa.RecordBatch.from_pylist(cells)
 
@@ -270,14 +285,9 @@ def _frequent_children(texts: DataFrame, contexts: Contexts, n_buckets: int, lea
 
 def _transition_counts(texts: DataFrame, contexts: Contexts, n_buckets: int) -> DataFrame:
     shared = Shared(texts.sparkSession, contexts)
-
-    def transitions(some: HashedTexts) -> Pairs:
-        tokens = shared.get().tokens(some)
-        return Pairs.counted(tokens.symbol, shared.get().longest(tokens))
-
     return _count(
         texts,
-        transitions,
+        lambda some: shared.get().transitions(some),
         lambda pairs: shared.get().buckets(pairs, n_buckets),
         lambda pairs: shared.get().with_suffix_counts(pairs),
     )
@@ -311,14 +321,15 @@ def _divergences(transitions: DataFrame, tree: Tree, length: int) -> np.ndarray:
     """For each weight and node of this length, the log-likelihood gained over the node's suffix."""
     shared = Shared(transitions.sparkSession, tree)
 
-    def gains(counts: Pairs) -> tuple:
-        stored = Transitions(shared.get(), counts)
-        symbols, nodes, times = counts.take(stored.tree.contexts.length[counts.node] == length)
+    def of_bucket(counts: Pairs) -> tuple:
+        tree = shared.get()
+        lengths, is_repeated = tree.contexts.length[counts.node], counts.value > 1
+        stored = Transitions(tree, counts.take(is_repeated & (lengths < length)))
+        symbols, nodes, _ = counts.take(is_repeated & (lengths == length))
         shorter = stored.probability(symbols, nodes, left_out=1)
-        excess = stored.own_estimate(symbols, nodes, shorter, left_out=1) / shorter - 1
-        return nodes, (times * np.log1p(weight * excess) for weight in WEIGHTS)
+        return gains(counts.take(lengths == length), shorter, tree.total, tree.variety)
 
-    return _node_sums(transitions, gains, (len(WEIGHTS), len(tree.weight)))
+    return _node_sums(transitions, of_bucket, (len(WEIGHTS), len(tree.weight)))
 
 
 def _common_transitions(model: SuffixTreeModel, share: float) -> Shared:
@@ -331,38 +342,67 @@ def _tested_branches(
 ) -> DataFrame:
     """A stored cell of retained contexts for each ``home`` bucket."""
     tree, common = Shared(texts.sparkSession, model.tree), _common_transitions(model, share)
-    n_buckets, max_length = model.n_buckets, model.max_length
+    waves, branches = Waves(texts.sparkSession, _STOPS, model.n_buckets), []
+    for uses in _uses_at_home(texts, tree, model.max_length, model.n_buckets):
+        waves.put(_branch_counts(uses, tree, common, min_count, model.n_buckets))
+    for asked in waves.take("bucket", model.transitions):
+        waves.put(_looked_up(asked, tree, model.n_buckets).drop("block", "sums"))
+
+    def test(batches):
+        for home, cells in groupby(each_cell(batches), itemgetter("home")):
+            cell = fit_branches(next(cells), Uses.gathered(cells), tree.get(), min_divergence)
+            yield pa.RecordBatch.from_pylist([{"home": home} | cell])
+
+    for cells in waves.take("home"):
+        at_home = cells.sortWithinPartitions("home", F.desc("has_contexts"))
+        branches.append(stage(map_batches(at_home, test, f"home bigint, {PACKED}")))
+    return union_all(branches)
+
+
+def _uses_at_home(
+    texts: DataFrame, tree: Shared, max_length: int, n_buckets: int
+) -> Iterator[DataFrame]:
+    """The tokens that follow a branch, in waves that each hold all of them for some homes."""
     schema, n_passes = to_arrow_schema(StructType.fromDDL(_USES)), _pass_count(texts, n_buckets)
 
     def of_pass(some: HashedTexts, number: int) -> Uses:
-        def is_due(branches: np.ndarray) -> np.ndarray:
-            return branches % n_buckets * n_passes // n_buckets == number
+        is_due = np.arange(n_buckets) * n_passes // n_buckets == number
+
+        def is_wanted(branches: np.ndarray) -> np.ndarray:
+            return is_due.take(bucket_of(branches, n_buckets))
 
         contexts = tree.get().contexts
         tokens = contexts.tokens(some)
-        return Uses.of_tokens(tokens, contexts.longest(tokens), contexts, max_length, is_due)[1]
+        return Uses.of_tokens(tokens, contexts.longest(tokens), contexts, max_length, is_wanted)[1]
 
     def send(batches, number):
-        at_hand, slices = Transitions(tree.get(), common.get()), _slices(batches)
+        slices = _slices(batches)
         while parts := [of_pass(some, number) for some in islice(slices, n_passes)]:
-            cells = _routed(Uses.joined(parts), at_hand, n_buckets)
+            cells = _sent_home(Uses.joined(parts), n_buckets)
             parts.clear()
             yield from _in_batches(cells, schema)
 
-    def test(batches):
+    waves = Waves(texts.sparkSession, ["home"], n_buckets)
+    for number in range(n_passes):
+        waves.put(map_batches(texts, partial(send, number=number), _USES).drop("bucket"))
+        yield from waves.take("home")
+
+
+def _branch_counts(
+    uses: DataFrame, tree: Shared, common: Shared, min_count: int, n_buckets: int
+) -> DataFrame:
+    """For each home a cell that ``has_contexts``, and the uses that fetch what its test needs."""
+    rows = StructType.fromDDL(f"{_USES}, has_contexts boolean")
+    schema = to_arrow_schema(rows)
+
+    def count(batches):
+        at_hand = Transitions(tree.get(), common.get())
         for home, cells in groupby(each_cell(batches), itemgetter("home")):
-            cell = fit_branches(list(cells), tree.get(), min_count, min_divergence)
-            yield pa.RecordBatch.from_pylist([{"home": home} | cell])
+            cell, asked = count_branches(Uses.of_cells(cells), min_count)
+            cell |= {"home": home, "has_contexts": True}
+            yield from _in_batches(chain([cell], _routed(asked, at_hand, n_buckets)), schema)
 
-    waves, branches = Waves(texts.sparkSession, _STOPS, n_buckets), []
-    for number in range(n_passes):
-        waves.put(map_batches(texts, partial(send, number=number), _USES))
-        for asked in waves.take("bucket", model.transitions):
-            waves.put(_looked_up(asked, tree, n_buckets).select(schema.names[1:]))
-        for uses in waves.take("home"):
-            at_home = uses.sortWithinPartitions("home")
-            branches.append(stage(map_batches(at_home, test, f"home bigint, {PACKED}")))
-    return union_all(branches)
+    return map_batches(uses.sortWithinPartitions("home"), count, rows)
 
 
 def _marks(branches: DataFrame, train_tokens: int) -> np.ndarray:
@@ -370,7 +410,7 @@ def _marks(branches: DataFrame, train_tokens: int) -> np.ndarray:
 
     def places(batches):
         for cell in each_cell(batches):
-            words, bits = mark_places(Branches(cell).hashes, n_words)
+            words, bits = mark_places(retaining_branches(cell), n_words)
             yield pa.record_batch({"word": words, "bits": bits})
 
     rows = map_batches(branches, places, "word bigint, bits bigint")
@@ -393,16 +433,18 @@ def _in_batches(cells: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
+def _sent_home(uses: Uses, n_buckets: int) -> Iterator[dict]:
+    return uses.cells("home", uses.homes(n_buckets))
+
+
 def _routed(uses: Uses, at_hand: Transitions, n_buckets: int) -> Iterator[dict]:
     """Cells of ``_USES``. Those whose counts are ``at_hand`` go straight home."""
     states = at_hand.tree.states()[uses.node]
     is_at_hand = at_hand.can_predict(uses.symbol, states)
-    detours = n_buckets + at_hand.tree.contexts.buckets(Pairs(uses.symbol, states, None), n_buckets)
-    for target, own in uses.split(np.where(is_at_hand, uses.branch() % n_buckets, detours)):
-        if target < n_buckets:
-            yield {"home": target} | pack_arrays(_counted(own, at_hand))
-        else:
-            yield {"bucket": target - n_buckets} | pack_arrays(own)
+    yield from _sent_home(_counted(uses.take(is_at_hand), at_hand), n_buckets)
+    others = uses.take(~is_at_hand)
+    asked = Pairs(others.symbol, states.compress(~is_at_hand), None)
+    yield from others.cells("bucket", at_hand.tree.contexts.buckets(asked, n_buckets))
 
 
 def _counted(uses: Uses, stored: Transitions) -> Uses:
@@ -429,15 +471,14 @@ def _looked_up(asked: DataFrame, tree: Shared, n_buckets: int) -> DataFrame:
                 found = _forwarded(some, stored, n_buckets) if are_uses else _answers(some, stored)
                 yield from (pa.RecordBatch.from_pylist(rows, schema) for rows in found)
 
-    cells = asked.drop("home", "numbers", *_SUMS, "doc_ids", "n_tokens")
+    cells = asked.drop("home", "sums", "doc_ids", "n_tokens")
     in_order = cells.sortWithinPartitions("bucket", F.desc("is_stored"), F.isnotnull("narrow"))
     return map_batches(in_order, reply, replies)
 
 
 def _forwarded(cells: Iterator[dict], stored: Transitions, n_buckets: int) -> Iterator[list[dict]]:
     for uses in Uses.gathered(cells):
-        parts = _counted(uses, stored).split(uses.branch() % n_buckets)
-        yield [{"home": home} | pack_arrays(own) for home, own in parts]
+        yield list(_sent_home(_counted(uses, stored), n_buckets))
 
 
 def _branch_shares(at_home: DataFrame, tree: Shared) -> DataFrame:
@@ -451,15 +492,7 @@ def _branch_shares(at_home: DataFrame, tree: Shared) -> DataFrame:
                 chances = tree.get().probability(some.symbol, some.node, some.counts)
                 chances = stored.probability(some, chances) if stored else chances
                 counts = tree.get().root_count(some.symbol, some.counts)
-                blocks, numbers = some.owner
-                order = np.argsort(blocks, kind="stable")
-                yield pa.RecordBatch.from_pylist(
-                    [
-                        {"block": blocks[own[0]]}
-                        | _sums(numbers[own], counts[own], chances[own], tree.get())
-                        for own in np.split(order, run_starts(blocks[order]))[1:]
-                    ]
-                )
+                yield pa.RecordBatch.from_pylist(_sums(*some.owner, counts, chances, tree.get()))
 
     cells = at_home.select("home", "is_stored", *StructType.fromDDL(PACKED).names)
     return map_batches(cells.sortWithinPartitions("home", F.desc("is_stored")), answer, _SHARE)
@@ -473,18 +506,18 @@ def _parcels(
     max_length: int,
     n_buckets: int,
 ) -> Iterator[dict]:
-    """A block's tokens after marked branches, its ids with the share ``at_hand``, and the rest."""
+    """A block's ids, its tokens after marked branches, the share ``at_hand``, and the rest."""
     n_tokens, further, uses = _by_marks(block["text"], number, at_hand.tree, marks, max_length)
+    yield {"doc_ids": block["doc_id"].to_pylist(), "n_tokens": n_tokens}
     if further is not None:
         yield from _routed(further, at_hand, n_buckets)
     del further
 
     is_at_hand = at_hand.can_predict(uses.symbol, uses.node)
-    head = {"doc_ids": block["doc_id"].to_pylist(), "n_tokens": n_tokens}
-    yield head | _share(uses.take(np.flatnonzero(is_at_hand)), at_hand)
+    own = uses.take(is_at_hand)
+    yield from _shares(np.full_like(own.value, number), own, at_hand)
 
-    uses = uses.take(np.flatnonzero(~is_at_hand))
-    uses = uses.take(np.argsort(uses.keys()))
+    uses = uses.take(~is_at_hand)
     for bucket, own in uses.split(at_hand.tree.contexts.buckets(uses, n_buckets)):
         yield own.cell(bucket)
 
@@ -498,51 +531,70 @@ def _by_marks(
         words, bits = mark_places(branches, len(marks))
         return (marks[words] & bits) != 0
 
-    tokens = tree.contexts.tokens(HashedTexts.of(texts))
+    tokens = tree.contexts.read(texts)
     nodes = tree.contexts.longest(tokens)
     documents = np.repeat(np.arange(len(texts)), tokens.counts)
     if marks is None:
         return tokens.counts, None, Pairs(tokens.symbol, tree.states()[nodes], documents)
     at, further = Uses.of_tokens(tokens, nodes, tree.contexts, max_length, is_marked)
     further = further._replace(owner=np.stack([np.full_like(at, block), documents[at]]))
-    others = Pairs(tokens.symbol, nodes, documents).take(np.delete(np.arange(len(nodes)), at))
+    is_other = np.ones(len(nodes), bool)
+    is_other[at] = False
+    others = Pairs(tokens.symbol, nodes, documents).take(is_other)
     return tokens.counts, further, others._replace(node=tree.states()[others.node])
 
 
 def _answers(cells: Iterator[dict], stored: Transitions) -> Iterator[list[dict]]:
+    """The shares of the cells' tokens. Small cells are looked up together."""
+    blocks, parts, pending = [], [], 0
     for cell in cells:
-        yield [{"block": cell["block"]} | _share(Pairs.of_cell(cell), stored)]
-
-
-def _share(uses: Pairs, stored: Transitions) -> dict:
-    """``_SUMS`` by document, over tokens whose value is their document's number."""
+        parts.append(Pairs.of_cell(cell))
+        blocks.append(np.full_like(parts[-1].value, cell["block"]))
+        pending += len(blocks[-1])
+        if pending > CHUNK:
+            yield _shares(np.concatenate(blocks), Pairs.joined(parts), stored)
+            blocks, parts, pending = [], [], 0
+    if parts:
+        yield _shares(np.concatenate(blocks), Pairs.joined(parts), stored)
+
+
+def _shares(blocks: np.ndarray, uses: Pairs, stored: Transitions) -> list[dict]:
+    """Rows of ``_SHARE``, over tokens whose value is their document's number."""
     tree, counts = stored.tree, stored.suffix_counts(uses.symbol, uses.node)
     chances = tree.probability(uses.symbol, uses.node, counts)
-    return _sums(uses.value, tree.root_count(uses.symbol, counts), chances, tree)
+    return _sums(blocks, uses.value, tree.root_count(uses.symbol, counts), chances, tree)
+
 
+def _sums(
+    blocks: np.ndarray, documents: np.ndarray, counts: np.ndarray, chances: np.ndarray, tree: Tree
+) -> list[dict]:
+    """Rows of ``_SHARE``, from each token's count at the root and its chance by the tree."""
+    runs = run_starts(blocks)
+    firsts = pd.factorize(blocks[runs])[0] * (documents.max(initial=0) + 1)
+    owners = np.repeat(firsts, np.diff(runs, append=len(blocks))) + documents
+    order = stable_order(owners)
+    starts = run_starts(owners.take(order))
 
-def _sums(documents: np.ndarray, counts: np.ndarray, chances: np.ndarray, tree: Tree) -> dict:
-    """``_SUMS`` by document, from each token's count at the root and its chance by the tree."""
     likelihoods = tree.root_probability(counts), chances
-    terms = [counts == 0, *(np.rint(np.log10(likelihood) / _UNIT) for likelihood in likelihoods)]
-    numbers, places = np.unique_inverse(documents)
-    sums = np.zeros((len(_SUMS), len(numbers)), np.int64)
-    for row, values in zip(sums, terms):
-        np.add.at(row, places, values.astype(np.int64))
-    return dict(zip(["numbers", *_SUMS], map(pack, [np.diff(numbers, prepend=0), *sums])))
+    terms = [counts == 0, *(np.rint(np.log10(likelihood) / -_UNIT) for likelihood in likelihoods)]
+    sums = [np.add.reduceat(values.take(order).astype(np.int64), starts) for values in terms]
+    blocks, rows = blocks[order[starts]], np.stack([documents[order[starts]], *sums])
+    rows[0, 1:] -= rows[0, :-1] * (blocks[1:] == blocks[:-1])
+    return [
+        {"block": blocks[start], "sums": pack(rows[:, start:end].ravel())}
+        for start, end in pairwise([*run_starts(blocks), len(blocks)])
+    ]
 
 
 def _add_shares(shares: Iterator[dict]) -> pa.RecordBatch:
-    """The scores of one block's documents."""
-    sums = np.zeros((len(_SUMS), 0), np.int64)
+    """The scores of one block's documents. Its ids come first."""
+    head = next(shares)
+    doc_ids, n_tokens = head["doc_ids"], head["n_tokens"].to_numpy()
+    sums = np.zeros((3, len(doc_ids)), np.int64)
     for share in shares:
-        numbers = np.cumsum(unpack(share["numbers"]))
-        if share["doc_ids"] is not None:
-            doc_ids, n_tokens = share["doc_ids"], share["n_tokens"].to_numpy()
-        needed = numbers[-1] + 1 if share["doc_ids"] is None else len(doc_ids)
-        sums = np.pad(sums, [(0, 0), (0, max(needed - sums.shape[1], 0))])
-        sums[:, numbers] += [unpack(share[name]) for name in _SUMS]
-    n_unknown, base_score, score = sums
+        rows = unpack(share["sums"]).reshape(4, -1)
+        sums[:, np.cumsum(rows[0])] += rows[1:]
+    n_unknown, (base_score, score) = sums[0], -sums[1:]
     return pa.record_batch(
         {
             "doc_id": doc_ids,

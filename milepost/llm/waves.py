@@ -10,6 +10,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.llm.pair_counts import AS_THEY_ARE
 from milepost.operators.joins import union_all
 from milepost.sources.scratch import release, stage_parts
 
@@ -36,7 +37,8 @@ class Waves:
         keys = [key for key in self._keys if key in rows.columns]
         part = F.coalesce(*(at * self._count + self._wave(key) for at, key in enumerate(keys)))
         addresses = list(product(keys, range(self._count)))
-        for address, stored in zip(addresses, stage_parts(rows, part, len(addresses))):
+        parts = stage_parts(rows, part, len(addresses), **AS_THEY_ARE)
+        for address, stored in zip(addresses, parts):
             self._waiting[address].append(stored)
 
     def take(self, key: str, table: DataFrame | None = None) -> Iterator[DataFrame]:

@@ -18,6 +18,10 @@ NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# Words of up to this many bytes are hashed all together, eight bytes at a time.
+_SHORT_WORD = 64
+_BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+
 
 @dataclass(frozen=True)
 class Words:
@@ -72,6 +76,32 @@ def string_hashes(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for every word between ``WHITE_SPACE``, and the bounds between the texts."""
+    texts = texts.cast(pa.binary()).fill_null(b"")
+    data = LINE_FEED.join([*texts.to_numpy(zero_copy_only=False), 8 * LINE_FEED])
+    text_starts = np.cumulative_sum(pc.binary_length(texts).to_numpy() + 1, include_initial=True)
+
+    octets = np.frombuffer(data, np.uint8)
+    in_word = (octets != ord(" ")) & ((octets < ord("\t")) | (octets > ord("\r")))
+    edges = np.flatnonzero(np.diff(in_word, prepend=False))
+    starts, sizes = edges[::2].copy(), edges[1::2] - edges[::2]
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+    def part(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return eights[places] & _BYTE_MASKS[np.minimum(left, 8)]
+
+    hashes = mix(sizes.view(np.uint64) * GOLDEN + part(starts, sizes))
+    at, done = np.flatnonzero(sizes > 8), 8
+    while len(at) and done < _SHORT_WORD:
+        left = sizes[at] - done
+        hashes[at] = mix(hashes[at] + part(starts[at] + done, left))
+        at, done = at.compress(left > 8), done + 8
+    long_words = (data[start : start + size] for start, size in zip(starts[at], sizes[at]))
+    hashes[at] = np.fromiter(map(xxh3_64_intdigest, long_words), np.uint64, len(at))
+    return hashes, np.searchsorted(starts, text_starts)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers, so that any of their bits can serve as a hash."""
     values = values.astype(np.uint64)

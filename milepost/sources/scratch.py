@@ -74,9 +74,9 @@ def stage(
     return staged
 
 
-def stage_parts(rows: DataFrame, part: Column, n_parts: int) -> list[DataFrame]:
+def stage_parts(rows: DataFrame, part: Column, n_parts: int, **options) -> list[DataFrame]:
     """``stage`` in one pass the rows of each ``part`` from 0 on, to be released one by one."""
-    whole = stage(rows.withColumn("_part", part), partition_by="_part")
+    whole = stage(rows.withColumn("_part", part), partition_by="_part", **options)
     parts = [whole.where(F.col("_part") == number).drop("_part") for number in range(n_parts)]
     for number, own in enumerate(parts):
         _staged[own] = f"{_staged[whole]}/_part={number}"

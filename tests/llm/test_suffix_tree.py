@@ -5,9 +5,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from milepost.llm.branches import Branches
+from milepost.llm import suffix_tree
+from milepost.llm.branches import Branches, Uses
 from milepost.llm.contexts import Transitions
-from milepost.llm.pair_counts import Pairs, pack, unpack
+from milepost.llm.pair_counts import Pairs, each_cell, pack, unpack
 from milepost.llm.suffix_tree import WEIGHTS, _parcels, fit_suffix_tree, score_texts
 from milepost.llm.waves import Waves
 from tests.llm import by_hand
@@ -99,6 +100,34 @@ def test_passes_and_waves_leave_only_the_model_and_the_scores_on_disk(spark, pla
     assert not leftovers.shuffles()
 
 
+def test_fitting_looks_up_a_repeated_transition_once_and_no_other(spark, monkeypatch):
+    texts = [*30 * ["a b"], *(f"a once{number}" for number in range(30))]
+    looked_up, asked = suffix_tree._looked_up, []
+
+    def recorded(rows, *arguments):
+        cells = each_cell(rows.where("NOT is_stored").toArrow().to_batches())
+        asked.extend(len(uses.symbol) for uses in Uses.gathered(cells))
+        return looked_up(rows, *arguments)
+
+    monkeypatch.setattr(suffix_tree, "_looked_up", recorded)
+    model = fit_suffix_tree(documents(spark, texts), min_share=1, common_share=1, **OPTIONS)
+    monkeypatch.undo()
+    # "a" at the start, "b" after "a", and the end after "b".
+    assert sum(asked) == 3
+
+    plain = by_hand.SuffixTree(texts, WEIGHTS, **OPTIONS)
+    scored = sorted(score_texts(documents(spark, texts), model).collect())
+    assert [row.score for row in scored] == pytest.approx(list(map(plain.score, texts)))
+
+
+@pytest.mark.parametrize("max_length", [1, 2, 5])
+def test_branches_of_any_depth_score_as_the_plain_tree(spark, max_length):
+    options, docs = OPTIONS | {"max_length": max_length}, documents(spark, TRAINING)
+    plain = by_hand.SuffixTree(TRAINING, WEIGHTS, **options)
+    scored = sorted(score_texts(docs, fit_suffix_tree(docs, min_share=0.09, **options)).collect())
+    assert [row.score for row in scored] == pytest.approx(list(map(plain.score, TRAINING)))
+
+
 def test_no_task_needs_a_second_python_worker(spark, monkeypatch, capsys):
     docs, steps_before = documents(spark, TRAINING), []
     map_in_arrow = type(docs).mapInArrow
